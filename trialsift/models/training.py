@@ -1,0 +1,61 @@
+"""What the models share: a repeatable held-out split, and features made of text tokens."""
+
+from collections.abc import Mapping
+
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from trialsift.functions.columns import col
+from trialsift.operators.frequency import most_frequent
+
+# Groups are hashed into this many slots, and whole slots are held out.
+SLOTS = 1000
+
+
+def with_holdout(
+    df: DataFrame, label: str, group: str, id_column: str, share: float = 0.2
+) -> DataFrame:
+    """Add ``held_out``, true for about ``share`` of the rows that have a label.
+
+    The rows of one ``group`` stay on the same side, so no copy of a test record is learned from.
+    Rows without a group are placed one by one. What a row's label is plays no part.
+    """
+    labelled = col(label).isNotNull()
+    slot = F.pmod(F.xxhash64(col(group), F.when(col(group).isNull(), col(id_column))), F.lit(SLOTS))
+    sizes = dict(df.where(labelled).groupBy(slot).count().collect())
+    held = _held_slots(sizes, share)
+    mask = "".join("1" if number in held else "0" for number in range(SLOTS))
+    return df.withColumn("held_out", labelled & (F.substr(F.lit(mask), slot + 1, F.lit(1)) == "1"))
+
+
+def _held_slots(sizes: Mapping[int, int], share: float) -> set[int]:
+    """The first slots, unless a very large group puts their share off; then the first that fit."""
+    wanted = share * sum(sizes.values())
+    first = set(range(int(share * SLOTS)))
+    if abs(sum(sizes.get(slot, 0) for slot in first) - wanted) <= wanted / 5:
+        return first
+    fitting = set()
+    for slot in sorted(sizes):
+        if sizes[slot] <= wanted:
+            fitting.add(slot)
+            wanted -= sizes[slot]
+    return fitting
+
+
+def training_rows(df: DataFrame, label: str) -> DataFrame:
+    """The labelled rows that are not held out."""
+    return df.where(col(label).isNotNull() & ~F.col("held_out"))
+
+
+def fit_vectorizer(training: DataFrame, size: int, min_count: int) -> CountVectorizerModel:
+    """Turn ``tokens`` into 0/1 ``features`` for the ``size`` commonest tokens.
+
+    Unlike MLlib's own fit this settles ties by the token, so the model is the same in every run.
+    """
+    tokens = training.select(F.explode("tokens").alias("token"))
+    counts = tokens.groupBy("token").agg(F.count("*").alias("frequency"))
+    commonest = most_frequent(counts.where(F.col("frequency") >= min_count), "token", size)
+    # MLlib rejects an empty vocabulary; with an idle token it learns from the labels alone.
+    vocabulary = [row.token for row in commonest.collect()] or ["<none>"]
+    return CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "features", binary=True)

@@ -20,6 +20,11 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs all its tasks in one process on this machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply runtime settings inside a ``with`` block and put the earlier ones back after it."""

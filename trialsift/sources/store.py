@@ -5,6 +5,7 @@ marker there. Nothing is overwritten, so readers always see a complete result.
 """
 
 import uuid
+from collections import deque
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,8 @@ from pyspark.sql.types import StructType
 from trialsift.sources.tables import empty_table
 from trialsift.sources.workspace import hadoop_path
 
+KEPT_SNAPSHOTS = 20
+
 
 class Version(NamedTuple):
     """One finished write."""
@@ -48,12 +51,24 @@ class VersionedFolder:
 
 
 class SnapshotTable(VersionedFolder):
-    """A Parquet table whose every write replaces the one before."""
+    """A Parquet table whose every write replaces the one before.
+
+    A long run, such as a stream, keeps only its last ``KEPT_SNAPSHOTS`` writes. What other runs
+    wrote is never removed.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path)
+        self._written: deque[str] = deque()
 
     def replace(self, df: DataFrame, number: int | None = None) -> DataFrame:
         """Make ``df`` the table's content, and return it as stored."""
         path = self.next_path(number)
         df.write.parquet(path)
+        self._written.append(path)
+        if len(self._written) > KEPT_SNAPSHOTS:
+            file_system, oldest = hadoop_path(self.spark, self._written.popleft())
+            file_system.delete(oldest, True)
         return self.spark.read.schema(df.schema).parquet(path)
 
     def read(self, schema: StructType | None = None) -> DataFrame:
