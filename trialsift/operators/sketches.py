@@ -3,10 +3,11 @@
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialsift.functions.columns import col, cols
+from trialsift.sources.tables import null_row
 
 # The tasks' sketches are merged in this many lanes first, so the last task merges no more than
 # this many however large the input is.
@@ -16,15 +17,17 @@ MERGE_LANES = 256
 _HLL_LOG_REGISTERS = 14
 
 
-def _lane() -> Column:
-    return (F.spark_partition_id() % MERGE_LANES).alias("_lane")
+def _in_lanes(df: DataFrame) -> DataFrame:
+    """Add each row's lane, and a row of nulls so that even an empty table has a sketch."""
+    rows = df.union(null_row(df.sparkSession, df.schema))
+    return rows.withColumn("_lane", F.spark_partition_id() % MERGE_LANES)
 
 
 def approx_distinct(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per ``column_name``: the exact number ``n`` of values, and about how many are distinct."""
     # Hashing first makes the sketch accept any type, and count the empty text that it would skip.
     hashes = F.array(*[F.when(column.isNotNull(), F.xxhash64(column)) for column in cols(columns)])
-    hashed = df.select(_lane(), F.posexplode(hashes).alias("_column", "_hash"))
+    hashed = _in_lanes(df).select("_lane", F.posexplode(hashes).alias("_column", "_hash"))
     lanes = hashed.groupBy("_lane", "_column").agg(
         F.count("_hash").alias("n"), F.hll_sketch_agg("_hash", _HLL_LOG_REGISTERS).alias("sketch")
     )
@@ -44,21 +47,16 @@ def approx_frequent(df: DataFrame, item: str, min_share: float) -> DataFrame:
     # A frequent-items sketch of m counters errs by at most 3.5 / m of the total.
     counters = F.lit(math.ceil(0.75 * 3.5 / (min_share / 4)))
     most_listed = F.lit(math.ceil(2 / min_share))
-    lanes = (
-        df.where(col(item).isNotNull())
-        .groupBy(_lane())
-        .agg(
-            F.count("*").alias("n"),
-            F.call_function("approx_top_k_accumulate", col(item), counters).alias("sketch"),
-        )
-    )
+    sketch = F.call_function("approx_top_k_accumulate", col(item), counters).alias("sketch")
+    lanes = _in_lanes(df).groupBy("_lane").agg(F.count(col(item)).alias("n"), sketch)
     merged = lanes.agg(
         F.sum("n").alias("total_items"),
         F.call_function("approx_top_k_combine", F.col("sketch"), counters).alias("sketch"),
     )
     leaders = F.call_function("approx_top_k_estimate", F.col("sketch"), most_listed)
     estimates = merged.select(F.inline(leaders).alias(item, "frequency"), "total_items")
-    return estimates.where(F.col("frequency") / F.col("total_items") >= min_share)
+    share = F.try_divide("frequency", "total_items")
+    return estimates.where(col(item).isNotNull() & (share >= min_share))
 
 
 def approx_quantiles(

@@ -17,7 +17,8 @@ from pyspark.sql.types import StructType
 from trialsift.functions.csv_lines import ends_in_quotes, is_blank_line
 from trialsift.operators.skew import Lookup
 from trialsift.sources.csv_files import LINE_SCHEMA, LINES_PER_FILE, CsvExport
-from trialsift.sources.workspace import materialize, scratch_folder
+from trialsift.sources.tables import empty_table
+from trialsift.sources.workspace import hadoop_path, materialize, scratch_folder
 
 _HEADER_PART = -1
 
@@ -30,6 +31,9 @@ class RestoredExport(CsvExport):
 
     def _load(self, reader: DataFrameReader, schema: StructType) -> DataFrame:
         schema = StructType([*schema, *self.folder_columns])
+        file_system, folders = hadoop_path(self.spark, f"{self.path}/file_id=*")
+        if not file_system.globStatus(folders):
+            return empty_table(self.spark, schema)
         return reader.schema(schema).option("lineSep", "\n").load(self.path)
 
     def leading_lines(self) -> DataFrame:

@@ -48,7 +48,12 @@ def stream_table(
     return reader.parquet(table_path(data_dir, "{" + name + "}"))
 
 
+def null_row(spark: SparkSession, schema: StructType) -> DataFrame:
+    """One row that is null in every column."""
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    return spark.range(1, numPartitions=1).select(nulls)
+
+
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table without rows, which the optimizer removes from unions and joins."""
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(1).select(nulls).limit(0)
+    return null_row(spark, schema).limit(0)
