@@ -57,7 +57,8 @@ def cut_line(line):
             return [*fields, line[start + 1 :]], True
         comma = line.find(",", closing)
         end = len(line) if comma < 0 else comma
-        fields.append(line[start + 1 : closing] if quoted and end == closing + 1 else line[start:end])
+        fully_quoted = quoted and end == closing + 1
+        fields.append(line[start + 1 : closing] if fully_quoted else line[start:end])
         if comma < 0:
             return fields, False
         start = comma + 1

@@ -2,7 +2,12 @@ import os
 
 import pytest
 
-from trialsift.operators.skew import BROADCAST_LIMIT_SETTING, DEFAULT_BROADCAST_LIMIT
+from trialsift.operators.skew import (
+    BROADCAST_LIMIT_SETTING,
+    DEFAULT_BROADCAST_LIMIT,
+    DEFAULT_GROUP_LIMIT,
+    GROUP_LIMIT_SETTING,
+)
 from trialsift.session import build_session, session_settings
 
 
@@ -37,3 +42,9 @@ def either_ansi_mode(request, spark):
 def either_join(request, spark):
     with session_settings(spark, {BROADCAST_LIMIT_SETTING: str(request.param)}):
         yield
+
+
+@pytest.fixture(params=[DEFAULT_GROUP_LIMIT, 0], ids=["window", "sliced"])
+def either_grouping(request, spark):
+    with session_settings(spark, {GROUP_LIMIT_SETTING: str(request.param)}):
+        yield

@@ -27,11 +27,13 @@ def numbered(records):
 
 
 def add_file(data_dir, name, rows, schema=None):
-    """Add one Parquet file to a table of a data folder."""
+    """Add one Parquet file to a table of a data folder, so that no stream sees half of it."""
     folder = data_dir / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     file = folder / f"{len(list(folder.iterdir())):04d}.parquet"
-    pq.write_table(arrow_table(rows, schema or name), file)
+    hidden = folder / "_arriving"
+    pq.write_table(arrow_table(rows, schema or name), hidden)
+    hidden.rename(file)
 
 
 def rows_of(df):

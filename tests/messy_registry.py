@@ -107,7 +107,7 @@ def write_messy(data_dir, seed=1):
     rng = random.Random(seed)
     records = [random_record(rng) for _ in range(600)]
     records += rng.choices(records, k=40) + [{}, {}]
-    measures = [(key, key % 7, None, key * 1.5, 0.1 if key == 3 else None, -key) for key in range(9)]
+    measures = [(n, n % 7, None, n * 1.5, 0.1 if n == 3 else None, -n) for n in range(9)]
     tables = {
         "trial_records": numbered(records),
         "trial_updates": random_updates(rng, 300),

@@ -19,9 +19,9 @@ from trialsift.sources.store import SnapshotTable
 LINE_FIELDS = [
     *["", "", " ", "\t", "a", " b ", "#c", "é研😀", "null", "a\\b", "a\\", 'a"b', 'a""', ' "a,b"'],
     *['""', '" "', '"a"', '"a,b"', '" a, "', '","', '"a\\b"', '"a"b', '"a,b"c"', '"a ""b"", c"'],
-    *['"a, ""b"" c"', 'a\\"b', "a;b", "a b", "a\x85"],
+    *['"a, ""b"" c"', 'a\\"b', "a;b", "a\u2028b", "a\x85"],
 ]
-VALUE_PARTS = [*'ab ,,""\\\t#é研😀 ', "\n", "\n", "\n \n", "null", "N/A"]
+VALUE_PARTS = [*'ab ,,""\\\t#é研😀\u2028', "\n", "\n", "\n \n", "null", "N/A"]
 
 
 def archive(spark, files, first=1, step=1):
@@ -75,7 +75,9 @@ def quoted_file(seed, n_records):
     return "\n".join(texts).split("\n"), records[1:]
 
 
-@pytest.mark.parametrize("lines_per_part, first, step", [(10_000, 1, 1), (100, 1, 1), (400, -900, 3)])
+@pytest.mark.parametrize(
+    "lines_per_part, first, step", [(10_000, 1, 1), (100, 1, 1), (400, -900, 3)]
+)
 def test_line_by_line_load_matches_brute_force(spark, lines_per_part, first, step):
     files = damaged_files(seed=lines_per_part)
     export = restore_export(archive(spark, files, first, step), lines_per_part=lines_per_part)
@@ -142,7 +144,7 @@ def test_written_files_load_again_unchanged(spark, tmp_path):
     rng = random.Random(5)
     records = numbered(
         [{name: rng.choice([None, random_value(rng)]) for name in FIELDS} for _ in range(3000)]
-        + [{}, {"nct_number": "﻿", "study_title": "a\x00b", "completion_date": "x" * 50_000}]
+        + [{}, {"nct_number": "\ufeff", "study_title": "a\x00b", "completion_date": "x" * 50_000}]
     )
     written = frame(spark, records, "trial_records").repartition(3)
     write_csv(written, str(tmp_path / "out"))

@@ -40,7 +40,8 @@ def data_dir(request, spark, data_root, tmp_path_factory):
     if request.param == "sample":
         return f"{data_root}/sf0.01"
     folder = tmp_path_factory.mktemp(request.param)
-    {"messy": messy_registry.write_messy, "empty": messy_registry.write_empty}[request.param](folder)
+    write = messy_registry.write_messy if request.param == "messy" else messy_registry.write_empty
+    write(folder)
     return str(folder)
 
 

@@ -11,11 +11,13 @@ states how many records contributed to its answer.
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trialsift.functions.columns import computed_once
 from trialsift.functions.dates import FULL_DATES_ONLY, DatePolicy
 from trialsift.functions.text import contains_any, piece_count
 from trialsift.operators import dates, frequency, trends
@@ -35,19 +37,17 @@ def clean(records: DataFrame, policy: DatePolicy = FULL_DATES_ONLY) -> DataFrame
     return dates.normalize_dates(records, DATE_FIELDS, policy)
 
 
-def is_completed() -> Column:
-    """True for a cleaned record of a trial that was completed on a known date."""
-    return (F.col("study_status") == COMPLETED) & F.col("completion_date").isNotNull()
-
-
 def is_completed_on_topic(terms: Sequence[str] = DIABETES_TERMS) -> Column:
-    """True for a completed trial whose conditions mention one of the terms, in the same case."""
-    return contains_any("conditions", terms) & is_completed()
+    """True for a trial completed on a known date whose conditions mention one of the terms."""
+    completed = F.col("study_status") == COMPLETED
+    return completed & contains_any("conditions", terms) & F.col("completion_date").isNotNull()
 
 
 def completed_trials(trials: DataFrame) -> DataFrame:
     """The completed trials among cleaned records, with their ``completion_year``."""
-    return trials.where(is_completed()).withColumn("completion_year", F.year("completion_date"))
+    completed = computed_once(trials.where(F.col("study_status") == COMPLETED), ["completion_date"])
+    dated = completed.where(F.col("completion_date").isNotNull())
+    return dated.withColumn("completion_year", F.year("completion_date"))
 
 
 @dataclass(frozen=True)
@@ -128,10 +128,9 @@ class Analysis:
             .agg(F.count("*").alias("n")),
             "contributed": contributions.unpivot([], None, "label", "n"),
         }
-        first, *others = [rows.withColumn("section", F.lit(name)) for name, rows in sections.items()]
-        for rows in others:
-            first = first.unionByName(rows, allowMissingColumns=True)
-        return first.select("section", "label", "n", "months")
+        named = [rows.withColumn("section", F.lit(name)) for name, rows in sections.items()]
+        stacked = reduce(lambda top, rows: top.unionByName(rows, allowMissingColumns=True), named)
+        return stacked.select("section", "label", "n", "months")
 
     def register_views(self, header_names: bool = False) -> None:
         """Open ``trials`` and ``q1_filtered`` to ``q4_filtered`` to SQL, replacing older views.

@@ -1,7 +1,7 @@
-"""Naming columns literally, and telling when they hold nothing."""
+"""Naming columns literally, telling when they hold nothing, and computing them only once."""
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -44,3 +44,16 @@ def is_missing(df: DataFrame, name: str) -> Column:
     if isinstance(df.schema[name].dataType, StringType):
         return ~is_filled(name)
     return col(name).isNull()
+
+
+def computed_once(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The same table, but later filters read these columns instead of computing them again.
+
+    Spark pushes a filter below a projection by copying the projected expression into it, however
+    costly that is. It does not push one through a generator, even one that gives a single row.
+    """
+    aliases = {name: f"_once_{index}" for index, name in enumerate(names)}
+    generated = df.select("*", F.inline(F.array(F.struct(*cols(names)))).alias(*aliases.values()))
+    return generated.withColumns({name: F.col(alias) for name, alias in aliases.items()}).drop(
+        *aliases.values()
+    )

@@ -30,20 +30,24 @@ def separator_name(line: ColumnOrName) -> Column:
     return F.coalesce(*[F.when(count == most, name) for name, count in counts.items()])
 
 
-def _outline(line: ColumnOrName) -> Column:
-    """The line with a comma before each field, and its closed quotes and their text blanked."""
-    return F.regexp_replace(F.concat(F.lit(","), col(line)), ',"[^"]*+"', ",_")
+def outline(line: ColumnOrName) -> Column:
+    """Line by line: the line with a comma before each field and no others.
 
+    A quoted stretch becomes ``_``, or ``"_`` if it is never closed.
+    """
+    fields = F.concat(F.lit(","), col(line))
+    blanked = F.regexp_replace(fields, ',"[^"]*+"|,(")[^"]*+', ",$1_")
+    return F.when(col(line).contains('"'), blanked).otherwise(fields)
 
-def has_open_quote(line: ColumnOrName) -> Column:
-    """Line by line: true if no quote follows the quote that opens some field."""
-    return _outline(line).contains(',"')
 
+def has_open_quote(line_outline: ColumnOrName) -> Column:
+    """For an ``outline``: true if no quote follows the quote that opens the last field."""
+    return col(line_outline).endswith(',"_')
 
-def field_count(line: ColumnOrName) -> Column:
-    """Line by line: the number of fields, empty ones included."""
-    closed_at_line_end = F.regexp_replace(F.concat(F.lit(","), col(line)), ',"[^"]*+"?', ",_")
-    return occurrences(closed_at_line_end, ",")
+
+def field_count(line_outline: ColumnOrName) -> Column:
+    """For an ``outline``: the number of fields, empty ones included."""
+    return occurrences(line_outline, ",")
 
 
 def ends_in_quotes(line: ColumnOrName, starts_in_quotes: bool = False) -> Column:

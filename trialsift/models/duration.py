@@ -10,12 +10,14 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trialsift.functions.columns import cols
 from trialsift.functions.numbers import head_count
-from trialsift.functions.text import distinct_items, spelling_key
+from trialsift.functions.text import distinct_items
 from trialsift.models.training import fit_vectorizer, training_rows, with_holdout
 from trialsift.operators.dates import with_duration
 from trialsift.operators.quantiles import distribution
 from trialsift.registry import DATE_FIELDS
+from trialsift.sources.workspace import materialize
 
 LABEL = "duration_months"
 
@@ -33,7 +35,7 @@ def _plausible(months: Column) -> Column:
 
 def _with_tokens(trials: DataFrame) -> DataFrame:
     """The listed conditions, and one token each for the other inputs and the leading condition."""
-    conditions = distinct_items(spelling_key(F.coalesce("conditions", F.lit(""))))
+    conditions = distinct_items(F.lower(F.coalesce("conditions", F.lit(""))))
     traits = {
         "type": F.col("study_type"),
         "funder": F.col("funder_type"),
@@ -46,28 +48,35 @@ def _with_tokens(trials: DataFrame) -> DataFrame:
     return listed.withColumn("tokens", F.concat("tokens", F.array(*named)))
 
 
-def fit(training: DataFrame) -> PipelineModel:
-    """Learn from records that have a ``duration_months``; there must be at least one."""
-    examples = _with_tokens(training).withColumn("label", F.log1p(_plausible(F.col(LABEL))))
+def fit(training: DataFrame) -> PipelineModel | None:
+    """Learn from records that have a ``duration_months``; ``None`` if there are none.
+
+    Records with the same inputs are merged into one weighted example first.
+    """
+    merged = _with_tokens(training).groupBy("tokens")
+    label = F.avg(F.log1p(_plausible(F.col(LABEL))))
+    examples = materialize(merged.agg(label.alias("label"), F.count("*").alias("weight")))
+    if examples.isEmpty():
+        return None
     vectorizer = fit_vectorizer(examples, VOCABULARY_SIZE, MIN_TOKEN_COUNT)
-    regression = LinearRegression(solver="normal", regParam=RIDGE_PENALTY, standardization=False)
+    regression = LinearRegression(
+        weightCol="weight", solver="normal", regParam=RIDGE_PENALTY, standardization=False
+    )
     return PipelineModel([vectorizer, regression.fit(vectorizer.transform(examples))])
 
 
-def predict(model: PipelineModel, trials: DataFrame) -> DataFrame:
+def predict(model: PipelineModel | None, trials: DataFrame) -> DataFrame:
     """Add ``predicted_months``, which is finite also for null and unseen inputs."""
+    if model is None:
+        return trials.withColumn("predicted_months", F.lit(0.0))
     months = _plausible(F.expm1("prediction")).alias("predicted_months")
-    return model.transform(_with_tokens(trials)).select(*trials.columns, months)
+    return model.transform(_with_tokens(trials)).select(*cols(trials.columns), months)
 
 
 def estimate_durations(trials: DataFrame) -> DataFrame:
     """Per cleaned record: its known duration, whether it was ``held_out``, and the estimate."""
     rows = with_holdout(with_duration(trials, *DATE_FIELDS), LABEL, "nct_number", "row_id")
-    training = training_rows(rows, LABEL)
-    if training.isEmpty():
-        estimated = rows.withColumn("predicted_months", F.lit(0.0))
-    else:
-        estimated = predict(fit(training), rows)
+    estimated = predict(fit(training_rows(rows, LABEL)), rows)
     return estimated.select("row_id", LABEL, "held_out", "predicted_months")
 
 

@@ -7,11 +7,13 @@ however the rows are partitioned.
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import IndexToString, StringIndexer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trialsift.functions.columns import cols
 from trialsift.models.training import fit_vectorizer, training_rows, with_holdout
 from trialsift.operators.skew import Lookup
+from trialsift.sources.workspace import materialize
 
 LABEL = "known_type"
 
@@ -19,38 +21,44 @@ VOCABULARY_SIZE = 1024
 MIN_TOKEN_COUNT = 3
 
 
-def _with_tokens(records: DataFrame) -> DataFrame:
-    title = F.lower(F.coalesce("study_title", F.lit("")))
-    words = F.regexp_extract_all(title, F.lit(r"[\p{L}\p{N}]++"), 0)
-    funder = F.concat_ws("", F.lit("funder:"), "funder_type")
-    return records.withColumn("tokens", F.array_append(words, funder))
+def _tokens() -> Column:
+    words = F.split(F.lower(F.coalesce("study_title", F.lit(""))), " ")
+    # No word holds a space, so none can be mistaken for the funder's token.
+    return F.concat(words, F.array(F.concat_ws("", F.lit("funder "), "funder_type")))
 
 
-def fit(training: DataFrame) -> PipelineModel:
-    """Learn from records that have a ``known_type``; there must be at least one."""
-    indexer = StringIndexer(inputCol=LABEL, outputCol="label").fit(training)
-    examples = indexer.transform(_with_tokens(training))
+def fit(training: DataFrame) -> PipelineModel | None:
+    """Learn from records that have a ``known_type``; ``None`` if there are none.
+
+    The classifier sees one weighted example per type and token, so a type's prior is its share of
+    the tokens, and a dominant type is spread over the tasks by its tokens.
+    """
+    tokens = training.select(LABEL, F.explode(_tokens()).alias("token"))
+    counts = materialize(tokens.groupBy(LABEL, "token").agg(F.count("*").alias("weight")))
+    if counts.isEmpty():
+        return None
+    indexer = StringIndexer(inputCol=LABEL, outputCol="label").fit(counts)
+    examples = indexer.transform(counts).withColumn("tokens", F.array("token"))
     vectorizer = fit_vectorizer(examples, VOCABULARY_SIZE, MIN_TOKEN_COUNT)
-    classifier = NaiveBayes().fit(vectorizer.transform(examples))
+    classifier = NaiveBayes(weightCol="weight").fit(vectorizer.transform(examples))
     namer = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=indexer.labels)
     return PipelineModel([vectorizer, classifier, namer])
 
 
-def predict(model: PipelineModel, records: DataFrame) -> DataFrame:
+def predict(model: PipelineModel | None, records: DataFrame) -> DataFrame:
     """Add ``predicted_type``, always one of the types that the model learned from."""
-    return model.transform(_with_tokens(records)).select(*records.columns, "predicted_type")
+    if model is None:
+        return records.withColumn("predicted_type", F.lit(None).cast("string"))
+    predicted = model.transform(records.withColumn("tokens", _tokens()))
+    return predicted.select(*cols(records.columns), "predicted_type")
 
 
 def suggest_types(records: DataFrame, codes: DataFrame) -> DataFrame:
-    """Per record: its type if ``codes`` lists it, whether it was ``held_out``, and the suggestion."""
+    """Per record: its type if ``codes`` lists it, whether it was ``held_out``, and a suggestion."""
     types = codes.where(F.col("field_name") == "study_type").select("code", "code").distinct()
     valid = Lookup(types.toDF("study_type", LABEL), ["study_type"])
     rows = with_holdout(valid.join(records, "left", ["row_id"]), LABEL, "nct_number", "row_id")
-    training = training_rows(rows, LABEL)
-    if training.isEmpty():
-        suggested = rows.withColumn("predicted_type", F.lit(None).cast("string"))
-    else:
-        suggested = predict(fit(training), rows)
+    suggested = predict(fit(training_rows(rows, LABEL)), rows)
     return suggested.select("row_id", LABEL, "held_out", "predicted_type")
 
 

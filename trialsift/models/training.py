@@ -6,11 +6,11 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trialsift.functions.columns import col
+from trialsift.functions.columns import col, computed_once
 from trialsift.operators.frequency import most_frequent
 
 # Groups are hashed into this many slots, and whole slots are held out.
-SLOTS = 1000
+SLOTS = 250
 
 
 def with_holdout(
@@ -24,9 +24,7 @@ def with_holdout(
     labelled = col(label).isNotNull()
     slot = F.pmod(F.xxhash64(col(group), F.when(col(group).isNull(), col(id_column))), F.lit(SLOTS))
     sizes = dict(df.where(labelled).groupBy(slot).count().collect())
-    held = _held_slots(sizes, share)
-    mask = "".join("1" if number in held else "0" for number in range(SLOTS))
-    return df.withColumn("held_out", labelled & (F.substr(F.lit(mask), slot + 1, F.lit(1)) == "1"))
+    return df.withColumn("held_out", slot.isin(sorted(_held_slots(sizes, share))) & labelled)
 
 
 def _held_slots(sizes: Mapping[int, int], share: float) -> set[int]:
@@ -45,17 +43,17 @@ def _held_slots(sizes: Mapping[int, int], share: float) -> set[int]:
 
 def training_rows(df: DataFrame, label: str) -> DataFrame:
     """The labelled rows that are not held out."""
-    return df.where(col(label).isNotNull() & ~F.col("held_out"))
+    return computed_once(df, [label, "held_out"]).where(col(label).isNotNull() & ~F.col("held_out"))
 
 
-def fit_vectorizer(training: DataFrame, size: int, min_count: int) -> CountVectorizerModel:
-    """Turn ``tokens`` into 0/1 ``features`` for the ``size`` commonest tokens.
+def fit_vectorizer(examples: DataFrame, size: int, min_count: int) -> CountVectorizerModel:
+    """Turn ``tokens`` into ``features`` for the ``size`` tokens of greatest total ``weight``.
 
     Unlike MLlib's own fit this settles ties by the token, so the model is the same in every run.
     """
-    tokens = training.select(F.explode("tokens").alias("token"))
-    counts = tokens.groupBy("token").agg(F.count("*").alias("frequency"))
+    tokens = examples.select("weight", F.explode("tokens").alias("token"))
+    counts = tokens.groupBy("token").agg(F.sum("weight").alias("frequency"))
     commonest = most_frequent(counts.where(F.col("frequency") >= min_count), "token", size)
     # MLlib rejects an empty vocabulary; with an idle token it learns from the labels alone.
     vocabulary = [row.token for row in commonest.collect()] or ["<none>"]
-    return CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "features", binary=True)
+    return CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "features")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trialsift.functions.columns import col, cols, is_filled
 from trialsift.operators.frequency import cells, value_counts
-from trialsift.operators.skew import Lookup, fits_broadcast, with_group_totals
+from trialsift.operators.skew import Lookup, fits_broadcast, has_large_group, with_group_totals
 from trialsift.sources.workspace import materialize
 
 _CELL = ["column_name", "value"]
@@ -27,8 +27,9 @@ def flag_rare_values(
         marked, is_rare = df, {}
         for index, name in enumerate(columns):
             match = f"_frequent_{index}"
-            values = frequent.where(F.col("column_name") == name).select(F.col("value").alias(match))
-            marked = marked.join(F.broadcast(values), col(name).cast("string") == col(match), "left")
+            values = frequent.where(F.col("column_name") == name).select("value").toDF(match)
+            is_match = col(name).cast("string") == col(match)
+            marked = marked.join(F.broadcast(values), is_match, "left")
             is_rare[name] = col(name).isNotNull() & col(match).isNull()
     else:
         rare = Lookup(counts.where(F.col("n") < min_count), _CELL)
@@ -55,16 +56,20 @@ def unlisted_values(df: DataFrame, columns: Sequence[str], codes: DataFrame) ->
 
 
 def frequent_crosstab(df: DataFrame, group: str, category: str, min_count: int) -> DataFrame:
-    """Rows ``n`` per pair of two text columns' frequent values, and their ``share`` of the group.
+    """Rows ``n`` per pair of two columns' frequent values, and their ``share`` of the group.
 
     A value is frequent if it is on ``min_count`` rows of the whole table, which is read once.
     """
     pairs = materialize(df.groupBy(col(group), col(category)).agg(F.count("*").alias("n")))
-    totals = cells(pairs, [group, category], keep=["n"]).groupBy(_CELL).agg(F.sum("n").alias("n"))
-    frequent = Lookup(totals.where(F.col("n") >= min_count).drop("n"), _CELL)
-    for name in (group, category):
-        keyed = pairs.withColumns({"column_name": F.lit(name), "value": col(name)})
-        pairs = frequent.join(keyed, "left_semi", spread_by=[group, category])
-    totalled = with_group_totals(pairs, [group], spread_by=[category], total=(F.sum, "n"))
-    share = (F.col("n") / F.col("total")).alias("share")
-    return totalled.select(col(group), col(category), "n", share)
+    sliced = has_large_group(pairs, [])
+
+    def with_total(rows: DataFrame, key: str) -> DataFrame:
+        totals = {"_total": (F.sum, "n")}
+        return with_group_totals(rows.drop("_total"), [key], totals, [group, category], sliced)
+
+    is_frequent = F.col("_total") >= min_count
+    marked = with_total(with_total(pairs, category).withColumn("_frequent", is_frequent), group)
+    kept = marked.where(F.col("_frequent") & is_frequent)
+    shares = with_total(kept.where(col(group).isNotNull() & col(category).isNotNull()), group)
+    share = (F.col("n") / F.col("_total")).alias("share")
+    return shares.select(col(group), col(category), "n", share)

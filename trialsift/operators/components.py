@@ -3,32 +3,37 @@
 The method is the randomised one of Bögeholz, Brand and Todor, "In-database connected component
 analysis" (ICDE 2020). In each step every node merges into its neighbour of lowest hash, which
 removes a constant share of the nodes on average. The number of steps therefore grows with the
-logarithm of a component's size, even where the component is one long chain.
+logarithm of a component's size, even where the component is one long chain. The last steps would
+be all overhead, so a remainder of bounded size is finished by union-find inside a task.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trialsift.operators.skew import Lookup
+from trialsift.operators.skew import Lookup, has_large_group
 from trialsift.sources.workspace import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Per ``node`` of a two-column table of non-null edges, a member that names its ``component``."""
+    """Per ``node`` of a two-column table of non-null edges, the member naming its ``component``.
+
+    The result is a stored table.
+    """
     edges = materialize(edges.toDF("node", "other"))
-    steps: list[Lookup] = []
-    while not steps or not edges.isEmpty():
-        leaders = Lookup(materialize(_leaders(edges, seed=len(steps))), ["node"])
-        edges = materialize(_between_leaders(edges, leaders))
-        steps.append(leaders)
+    steps = []
+    while has_large_group(edges, []):
+        steps.append(materialize(_leaders(edges, seed=len(steps))))
+        edges = materialize(_between_leaders(edges, Lookup(steps[-1], ["node"])))
 
-    members = steps[0].table.toDF("member", "node")
-    for leaders in steps[1:]:
-        followed = leaders.join(members, "left", spread_by=["member"])
-        members = followed.select("member", F.coalesce("leader", "node").alias("node"))
-        if not leaders.is_small:
-            members = materialize(members)
-    return members.toDF("node", "component")
+    components = materialize(_finish(edges))
+    for leaders in reversed(steps):
+        known = Lookup(components.toDF("leader", "component"), ["leader"])
+        component = F.coalesce("component", "leader").alias("component")
+        components = materialize(known.join(leaders, "left", ["node"]).select("node", component))
+    return components
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
@@ -52,3 +57,25 @@ def _between_leaders(edges: DataFrame, leaders: Lookup) -> DataFrame:
     return both.select(
         F.least("first", "leader").alias("node"), F.greatest("first", "leader").alias("other")
     ).distinct()
+
+
+def _finish(edges: DataFrame) -> DataFrame:
+    """The components of a graph that has been measured to fit one task."""
+
+    def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parents = {}
+
+        def root(node: object) -> object:
+            while (parent := parents.setdefault(node, node)) != node:
+                parents[node] = parents[parent]
+                node = parents[node]
+            return node
+
+        for batch in batches:
+            for node, other in zip(*batch.to_pydict().values(), strict=True):
+                low, high = sorted([root(node), root(other)])
+                parents[high] = low
+        if parents:
+            yield pa.record_batch([list(parents), list(map(root, parents))], schema=batch.schema)
+
+    return edges.coalesce(1).mapInArrow(union_find, edges.schema).toDF("node", "component")

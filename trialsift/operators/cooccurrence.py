@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from trialsift.functions.columns import col
 from trialsift.functions.text import LIST_DELIMITER, distinct_items
 from trialsift.operators.components import connected_components
-from trialsift.operators.skew import Lookup, with_group_totals
+from trialsift.operators.skew import Lookup, has_large_group, with_group_totals
 from trialsift.sources.workspace import materialize
 
 # A list is cut into blocks of this many items, and no task ever pairs up more than two blocks.
@@ -60,7 +60,7 @@ def item_pairs(
 
 
 def _tiles(members: DataFrame, block_size: int) -> DataFrame:
-    """One row per list and pair of its blocks, with the ``left`` and the ``right`` block's items."""
+    """One row per list and pair of its blocks, with their items as ``left`` and ``right``."""
     block, other = F.floor(F.col("place") / block_size), F.col("other_block")
     low, high = F.least(block, other), F.greatest(block, other)
     entry = F.struct("item", "n")
@@ -90,13 +90,10 @@ def item_families(
         F.col("n_both") * one_in >= commoner
     )
     linked = connected_components(links.select("item_a", "item_b")).toDF("item", "component")
-    families = with_group_totals(
-        linked.join(support, "item"),
-        keys=["component"],
-        spread_by=["item"],
-        commonest=(F.min, F.struct(-F.col("n"), "item")),
-        size=(F.sum, F.lit(1)),
-    )
+    totals = {"commonest": (F.min, F.struct(-F.col("n"), "item")), "size": (F.sum, F.lit(1))}
+    sliced = has_large_group(linked, ["component"])
+    members = linked.join(support, "item")
+    families = with_group_totals(members, ["component"], totals, ["item"], sliced)
     return support.join(families, "item", "left").select(
         "item",
         F.coalesce("commonest.item", "item").alias("family"),

@@ -1,13 +1,13 @@
 """Cleaning date columns, measuring durations, and explaining what the cleaning loses."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
-from trialsift.functions.columns import col
-from trialsift.functions.dates import FULL_DATES_ONLY, DatePolicy, months_from
+from trialsift.functions.columns import col, computed_once
+from trialsift.functions.dates import FIRST_OF_MONTH, FULL_DATES_ONLY, DatePolicy, months_from
 from trialsift.functions.numbers import rounded_mean
 from trialsift.functions.text import text_shape
 from trialsift.operators.frequency import value_counts
@@ -21,6 +21,18 @@ def normalize_dates(
     return df.withColumns({name: policy.parse(col(name).cast("string")) for name in unparsed})
 
 
+def normalize_dates_assuming_day(df: DataFrame, flags: Mapping[str, str]) -> DataFrame:
+    """Replace text columns by dates, taking a year and month as the first of that month.
+
+    ``flags`` maps each column to the name of a new one that tells where the day was assumed.
+    """
+    for name, flag in flags.items():
+        date = F.coalesce(col(flag), FIRST_OF_MONTH.full_date(name))
+        assumed = df.withColumn(flag, FIRST_OF_MONTH.month_start(name))
+        df = assumed.withColumns({name: date, flag: col(flag).isNotNull()})
+    return df
+
+
 def with_duration(df: DataFrame, start: str, end: str) -> DataFrame:
     """Add ``duration_months``, which is null unless the row has both dates."""
     return df.withColumn("duration_months", months_from(start, end))
@@ -28,11 +40,8 @@ def with_duration(df: DataFrame, start: str, end: str) -> DataFrame:
 
 def dated_rows(df: DataFrame, start: str, end: str) -> DataFrame:
     """The rows that have both dates, with their ``duration_months``."""
-    # A plain filter would be pushed below the date cleaning and so parse every text twice.
-    dates = F.array(F.struct(col(start).alias("_start"), col(end).alias("_end")))
-    both = df.select("*", F.inline(dates)).where("_start IS NOT NULL AND _end IS NOT NULL")
-    restored = both.withColumns({start: F.col("_start"), end: F.col("_end")})
-    return with_duration(restored.drop("_start", "_end"), start, end)
+    both = computed_once(df, [start, end]).where(col(start).isNotNull() & col(end).isNotNull())
+    return with_duration(both, start, end)
 
 
 def mean_duration(df: DataFrame, start: str, end: str, digits: int = 2) -> DataFrame:
@@ -43,6 +52,27 @@ def mean_duration(df: DataFrame, start: str, end: str, digits: int = 2) -> DataF
     )
 
 
+def mean_duration_by_policy(df: DataFrame, start: str, end: str, digits: int = 2) -> DataFrame:
+    """``mean_duration`` of two text columns for each ``missing_day`` policy, from one pass."""
+    full = {"_start": FIRST_OF_MONTH.full_date(start), "_end": FIRST_OF_MONTH.full_date(end)}
+    durations = df.withColumns(full).select(
+        months_from("_start", "_end").alias("drop"),
+        months_from(
+            F.coalesce("_start", FIRST_OF_MONTH.month_start(start)),
+            F.coalesce("_end", FIRST_OF_MONTH.month_start(end)),
+        ).alias("first"),
+    )
+    means = [
+        F.struct(
+            F.lit(policy).alias("missing_day"),
+            F.count(policy).alias("contributed_rows"),
+            rounded_mean(policy, digits).alias("average_duration_months"),
+        )
+        for policy in durations.columns
+    ]
+    return durations.agg(F.array(*means).alias("means")).select(F.inline("means"))
+
+
 def format_census(
     df: DataFrame, columns: Sequence[str], policy: DatePolicy = FULL_DATES_ONLY
 ) -> DataFrame:

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from trialsift.functions.columns import col, cols, is_filled
 from trialsift.functions.text import LIST_DELIMITER, pieces, spelling_key
-from trialsift.operators.skew import with_group_totals
+from trialsift.operators.skew import has_large_group, with_group_totals
+from trialsift.sources.workspace import materialize
 
 
 def cells(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -88,12 +89,11 @@ def most_frequent_per_group(counts: DataFrame, item: str, by: Sequence[str], k:
 
 def preferred_spellings(counts: DataFrame, item: str) -> DataFrame:
     """Add to item counts the commonest variant in case and spacing, and all variants' total."""
-    variants = with_group_totals(
-        counts.withColumn("_key", spelling_key(item)),
-        keys=["_key"],
-        spread_by=[item],
-        commonest=(F.min, F.struct(-F.col("frequency"), col(item).alias("spelling"))),
-        total_frequency=(F.sum, "frequency"),
-    )
+    keyed = materialize(counts.withColumn("_key", spelling_key(item)))
+    totals = {
+        "commonest": (F.min, F.struct(-F.col("frequency"), col(item).alias("spelling"))),
+        "total_frequency": (F.sum, "frequency"),
+    }
+    variants = with_group_totals(keyed, ["_key"], totals, [item], has_large_group(keyed, ["_key"]))
     preferred = F.col("commonest.spelling").alias("preferred")
     return variants.select(col(item), "frequency", preferred, "total_frequency")

@@ -6,8 +6,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from trialsift.functions.columns import all_of
-from trialsift.functions.csv_lines import field_count, has_open_quote, is_blank_line, separator_name
+from trialsift.functions.columns import all_of, computed_once
+from trialsift.functions.csv_lines import (
+    field_count,
+    has_open_quote,
+    is_blank_line,
+    outline,
+    separator_name,
+)
 from trialsift.operators.skew import Lookup
 
 
@@ -38,8 +44,8 @@ def inspect_files(lines: DataFrame, header_marks: Sequence[str]) -> DataFrame:
 def file_headers(lines: DataFrame) -> DataFrame:
     """Each file's first line that is not blank: ``file_id``, ``header_no`` and ``header``."""
     numbered = F.struct(F.col("line_no").alias("header_no"), F.col("line_text").alias("header"))
-    filled = lines.where(~is_blank_line("line_text"))
-    return filled.groupBy("file_id").agg(F.min(numbered).alias("first")).select("file_id", "first.*")
+    files = lines.where(~is_blank_line("line_text")).groupBy("file_id")
+    return files.agg(F.min(numbered).alias("first")).select("file_id", "first.*")
 
 
 def judge_lines(lines: DataFrame, headers: DataFrame, expected_fields: int) -> DataFrame:
@@ -49,13 +55,16 @@ def judge_lines(lines: DataFrame, headers: DataFrame, expected_fields: int) -> D
     """
     filled = lines.where(~is_blank_line("line_text"))
     headed = Lookup(headers, ["file_id"]).join(filled, "inner", spread_by=["line_no"])
-    records = headed.where("line_no != header_no").withColumn("n_fields", field_count("line_text"))
+    outlined = headed.where("line_no != header_no").withColumn("outline", outline("line_text"))
+    measured = outlined.withColumns(
+        {"n_fields": field_count("outline"), "is_open": has_open_quote("outline")}
+    )
+    records = computed_once(measured, ["n_fields", "is_open"])
     reason = (
         F.when(F.col("line_text") == F.col("header"), "repeated_header")
-        .when(F.col("line_text").contains('"') & has_open_quote("line_text"), "open_quote")
-        .when(F.col("n_fields") == expected_fields, None)
+        .when(F.col("is_open"), "open_quote")
         .when(F.col("n_fields") < expected_fields, "too_few_fields")
-        .otherwise("too_many_fields")
+        .when(F.col("n_fields") > expected_fields, "too_many_fields")
     )
     return records.select("file_id", "line_no", reason.alias("reason"), "n_fields", "line_text")
 

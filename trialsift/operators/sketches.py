@@ -26,15 +26,22 @@ def _in_lanes(df: DataFrame) -> DataFrame:
 def approx_distinct(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per ``column_name``: the exact number ``n`` of values, and about how many are distinct."""
     # Hashing first makes the sketch accept any type, and count the empty text that it would skip.
-    hashes = F.array(*[F.when(column.isNotNull(), F.xxhash64(column)) for column in cols(columns)])
-    hashed = _in_lanes(df).select("_lane", F.posexplode(hashes).alias("_column", "_hash"))
-    lanes = hashed.groupBy("_lane", "_column").agg(
-        F.count("_hash").alias("n"), F.hll_sketch_agg("_hash", _HLL_LOG_REGISTERS).alias("sketch")
-    )
-    name = F.lit(list(columns))[F.col("_column")].alias("column_name")
-    return lanes.groupBy(name).agg(
-        F.sum("n").alias("n"),
-        F.least(F.hll_sketch_estimate(F.hll_union_agg("sketch")), F.sum("n")).alias("n_distinct"),
+    sketches = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.count(col(name)).alias("n"),
+            F.hll_sketch_agg(
+                F.when(col(name).isNotNull(), F.xxhash64(col(name))), _HLL_LOG_REGISTERS
+            ).alias("sketch"),
+        )
+        for name in columns
+    ]
+    lanes = _in_lanes(df).groupBy("_lane").agg(F.array(*sketches).alias("sketches"))
+    estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
+    return (
+        lanes.select(F.inline("sketches"))
+        .groupBy("column_name")
+        .agg(F.sum("n").alias("n"), F.least(estimate, F.sum("n")).alias("n_distinct"))
     )
 
 

@@ -1,6 +1,6 @@
 """Joins and group totals that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,18 +11,18 @@ from trialsift.functions.columns import ColumnOrName, col, cols
 BROADCAST_LIMIT_SETTING = "spark.trialsift.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 
+GROUP_LIMIT_SETTING = "spark.trialsift.groupLimitRows"
+DEFAULT_GROUP_LIMIT = 250_000
+
 SALT = "_salt"
+_SIZE_BUCKETS = 2**16
 _BYTES_PER_FIELD = 16
 
 
-def salt_count(df: DataFrame) -> int:
-    """Into how many slices a hot key is cut: enough to reach every shuffle partition."""
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def with_salt(df: DataFrame, spread_by: Sequence[str]) -> DataFrame:
     """Add each row's slice. It follows from the row's values, so a retried task repeats it."""
-    return df.withColumn(SALT, F.pmod(F.xxhash64(*cols(spread_by)), F.lit(salt_count(df))))
+    slices = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.withColumn(SALT, F.pmod(F.xxhash64(*cols(spread_by)), F.lit(slices)))
 
 
 def fits_broadcast(df: DataFrame) -> bool:
@@ -58,23 +58,41 @@ class Lookup:
         return salted.join(slices.join(self.table, self.keys), [*self.keys, SALT], how).drop(SALT)
 
 
+def has_large_group(df: DataFrame, keys: Sequence[str]) -> bool:
+    """Measure whether some group may be too large for one task; with no keys, the whole table.
+
+    Groups are counted by hash bucket, which bounds their sizes without shuffling their keys.
+    """
+    limit = int(df.sparkSession.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
+    if df.count() <= limit:
+        return False
+    buckets = df.groupBy(F.pmod(F.xxhash64(F.lit(0), *cols(keys)), F.lit(_SIZE_BUCKETS))).count()
+    return (buckets.agg(F.max("count")).first()[0] or 0) > limit
+
+
 def with_group_totals(
     df: DataFrame,
     keys: Sequence[str],
+    totals: Mapping[str, tuple[Callable[[Column], Column], ColumnOrName]],
     spread_by: Sequence[str],
-    **totals: tuple[Callable[[Column], Column], ColumnOrName],
+    sliced: bool,
 ) -> DataFrame:
-    """Add aggregates of each row's group, as a window would, without giving a group to one task.
+    """Add aggregates of each row's group.
 
-    Each total is ``name=(function, column)`` with a function that can merge its own results:
-    ``sum``, ``min`` or ``max``. Rows with a null key are left out.
+    Each total is a column and a function that can merge its own results: ``sum``, ``min`` or
+    ``max``. If ``has_large_group`` says so, pass ``sliced``: groups are then totalled slice by
+    slice and the totals joined back. Otherwise a window does it in one shuffle.
     """
-    salted = with_salt(df, spread_by)
-    slices = salted.groupBy(*cols(keys), SALT).agg(
+    if not sliced:
+        group = Window.partitionBy(*cols(keys))
+        return df.withColumns(
+            {name: merge(col(column)).over(group) for name, (merge, column) in totals.items()}
+        )
+    # As a struct the key joins to itself even where it is null.
+    salted = with_salt(df, spread_by).withColumn("_group", F.struct(*cols(keys)))
+    slices = salted.groupBy("_group", SALT).agg(
         *[merge(col(column)).alias(name) for name, (merge, column) in totals.items()]
     )
-    group = Window.partitionBy(*cols(keys))
-    merged = slices.withColumns(
-        {name: merge(col(name)).over(group) for name, (merge, _) in totals.items()}
-    )
-    return salted.join(merged, [*keys, SALT]).drop(SALT)
+    merges = {name: (merge, name) for name, (merge, _) in totals.items()}
+    merged = with_group_totals(slices, ["_group"], merges, spread_by, sliced=False)
+    return salted.join(merged, ["_group", SALT]).drop("_group", SALT)

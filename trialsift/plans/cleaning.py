@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialsift.functions.dates import FIRST_OF_MONTH
 from trialsift.operators import categories, dates, versions
 from trialsift.plans.inputs import cleaned_trials, raw_records
 from trialsift.registry import CATEGORY_FIELDS, DATE_FIELDS, MIN_ROWS
@@ -20,21 +19,9 @@ def normalize_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_dates_first_of_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's dates, taking a year and month as the first of that month, and where it did."""
-    assumed = raw_records(spark, data_dir).withColumns(
-        {
-            "start_day_assumed": FIRST_OF_MONTH.month_start("start_date"),
-            "completion_day_assumed": FIRST_OF_MONTH.month_start("completion_date"),
-        }
-    )
-    flags = dict(zip(DATE_FIELDS, assumed.columns[-2:]))
-    return assumed.select(
-        "row_id",
-        *[
-            F.coalesce(flag, FIRST_OF_MONTH.full_date(name)).alias(name)
-            for name, flag in flags.items()
-        ],
-        *[F.col(flag).isNotNull().alias(flag) for flag in flags.values()],
-    )
+    flags = {"start_date": "start_day_assumed", "completion_date": "completion_day_assumed"}
+    dated = dates.normalize_dates_assuming_day(raw_records(spark, data_dir), flags)
+    return dated.select("row_id", *flags, *flags.values())
 
 
 def date_format_census(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialsift.functions.columns import is_filled
-from trialsift.functions.dates import FULL_DATES_ONLY, months_from
-from trialsift.functions.numbers import head_count, rounded_mean
+from trialsift.functions.numbers import head_count
 from trialsift.functions.text import distinct_items
-from trialsift.operators.dates import with_duration
+from trialsift.operators.dates import mean_duration_by_policy, with_duration
 from trialsift.operators.quantiles import QUARTILES, distribution
 from trialsift.operators.sketches import approx_quantiles
 from trialsift.plans.inputs import cleaned_trials, dated_trials, raw_records
@@ -74,19 +73,4 @@ def study_type_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mean_duration_by_date_policy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean trial length when dates without a day are dropped, and when they mean the first."""
-    full = {f"full_{name}": FULL_DATES_ONLY.full_date(name) for name in DATE_FIELDS}
-    assumed = [F.coalesce(f"full_{name}", FULL_DATES_ONLY.month_start(name)) for name in DATE_FIELDS]
-    durations = (
-        raw_records(spark, data_dir)
-        .withColumns(full)
-        .select(months_from(*full).alias("drop"), months_from(*assumed).alias("first"))
-    )
-    means = [
-        F.struct(
-            F.lit(policy).alias("missing_day"),
-            F.count(policy).alias("contributed_rows"),
-            rounded_mean(policy, 2).alias("average_duration_months"),
-        )
-        for policy in durations.columns
-    ]
-    return durations.agg(F.array(*means).alias("means")).select(F.inline("means"))
+    return mean_duration_by_policy(raw_records(spark, data_dir), *DATE_FIELDS)

@@ -1,6 +1,7 @@
 WITH completed AS ${completed},
 years AS (
-    SELECT unnest(generate_series(min(completion_year), max(completion_year)))::INTEGER AS completion_year
+    SELECT unnest(generate_series(min(completion_year), max(completion_year)))::INTEGER
+        AS completion_year
     FROM completed WHERE on_diabetes
 ),
 counts AS (

@@ -8,7 +8,9 @@ WITH files AS (
 texts AS (
     SELECT file_id, a_field, unnest(found) AS text, generate_subscripts(found, 1) AS place
     FROM (
-        SELECT *, regexp_extract_all(content, '(' || a_field || '(?:,' || a_field || ')*)\n', 1) AS found
+        SELECT
+            *,
+            regexp_extract_all(content, '(' || a_field || '(?:,' || a_field || ')*)\n', 1) AS found
         FROM files
     )
 ),

@@ -2,7 +2,8 @@
 SELECT *, round(
     12 * (year(completion_date) - year(start_date)) + month(completion_date) - month(start_date)
     + CASE
-        WHEN start_date = last_day(start_date) AND completion_date = last_day(completion_date) THEN 0
+        WHEN start_date = last_day(start_date) AND completion_date = last_day(completion_date)
+        THEN 0
         ELSE (day(completion_date) - day(start_date)) / 31
     END,
     8

@@ -8,7 +8,9 @@ WITH sponsors AS (
     GROUP BY ALL
 ),
 leaders AS (
-    SELECT sponsor, count(*) AS n, first(condition ORDER BY frequency DESC, condition) AS top_condition
+    SELECT
+        sponsor, count(*) AS n,
+        first(condition ORDER BY frequency DESC, condition) AS top_condition
     FROM (SELECT sponsor, condition, count(*) AS frequency FROM ${listings} GROUP BY ALL)
     GROUP BY ALL
 )

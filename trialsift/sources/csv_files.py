@@ -11,7 +11,7 @@ from trialsift.functions.columns import cols
 from trialsift.functions.csv_lines import separator_name
 from trialsift.operators.lines import file_headers
 from trialsift.operators.skew import Lookup
-from trialsift.registry import FIELDS, HEADER_LINE, HEADER_NAMES, RECORD_SCHEMA
+from trialsift.registry import FIELDS, HEADER_NAMES, RECORD_SCHEMA
 from trialsift.sources.workspace import materialize
 
 MULTILINE_OPTIONS = {"multiLine": True, "escape": '"'}
@@ -85,7 +85,8 @@ class CsvExport:
 
     def lines(self) -> DataFrame:
         """All lines as plain text, with ``line_no`` counted from 1 in each file."""
-        lines = materialize(self._split_lines().withColumn("order", F.monotonically_increasing_id()))
+        ordered = self._split_lines().withColumn("order", F.monotonically_increasing_id())
+        lines = materialize(ordered)
         splits = lines.groupBy("file_id", "split").agg(
             F.count("*").alias("n"), F.max("order").alias("last")
         )

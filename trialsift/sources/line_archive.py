@@ -21,6 +21,7 @@ from trialsift.sources.tables import empty_table
 from trialsift.sources.workspace import hadoop_path, materialize, scratch_folder
 
 _HEADER_PART = -1
+_SHORTEST_PART = 10_000
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -47,28 +48,34 @@ def restore_export(
     lines: DataFrame,
     path: str | None = None,
     multiline: bool = False,
-    lines_per_part: int = LINES_PER_FILE,
+    lines_per_part: int | None = None,
 ) -> RestoredExport:
     """Lay lines out as CSV files in a new folder, by default one that lasts for this application.
 
-    With ``multiline`` no part ends inside a quoted field.
+    With ``multiline`` no part ends inside a quoted field. By default the parts are of about one
+    storage block, or smaller where that is needed to give every core a few.
     """
-    path = path or scratch_folder(lines.sparkSession)
-    blocks = lines.withColumn("block", F.expr(f"line_no div {lines_per_part:d}"))
+    spark = lines.sparkSession
+    path = path or scratch_folder(spark)
+    n_lines, cores = lines.count(), spark.sparkContext.defaultParallelism
+    length = lines_per_part or min(max(n_lines // (4 * cores), _SHORTEST_PART), LINES_PER_FILE)
+
+    blocks = lines.withColumn("block", F.expr(f"line_no div {length:d}"))
     if multiline:
         blocks = _keep_records_together(blocks)
-    text = F.col("line_text") if multiline else _kept_by_line_reader(F.col("line_text"))
-    parts = blocks.select("file_id", F.abs("block").alias("part"), "line_no", text.alias("line_text"))
+    else:
+        blocks = blocks.withColumn("line_text", _kept_by_line_reader(F.col("line_text")))
+    parts = blocks.select("file_id", F.abs("block").alias("part"), "line_no", "line_text")
     (
         parts.unionByName(_header_copies(parts, multiline))
-        .repartition("file_id", "part")
+        .repartition(max(n_lines // length, cores), "file_id", "part")
         .sortWithinPartitions("file_id", "part", "line_no")
         .drop("line_no")
         .write.partitionBy("file_id", "part")
         .text(path)
     )
     folder_columns = parts.select("file_id", "part").schema
-    return RestoredExport(lines.sparkSession, path, multiline, folder_columns=folder_columns)
+    return RestoredExport(spark, path, multiline, folder_columns=folder_columns)
 
 
 def _kept_by_line_reader(line: Column) -> Column:

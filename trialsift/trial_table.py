@@ -43,7 +43,7 @@ class TrialTable:
         self._revised.replace(latest_updates(applied.unionByName(updates)))
 
     def read(self) -> DataFrame:
-        """One row with an ``update_id`` per updated trial, and every other row with its ``row_id``."""
+        """One row with an ``update_id`` per updated trial; all other rows keep their ``row_id``."""
         revised = self._revised.read(self._update_schema)
         numbers = Lookup(revised.select("nct_number"), ["nct_number"])
         untouched = numbers.join(self._loaded.read(), "left_anti", spread_by=["row_id"])
