@@ -101,7 +101,7 @@ def test_a_lookup_is_broadcast_only_if_it_is_small(spark, hot_rows):
 
 def test_large_groups_are_totalled_in_slices(hot_rows):
     assert skew.has_large_group(hot_rows, ["key"]) and not skew.has_large_group(hot_rows, ["id"])
-    totals = {"n": (F.sum, F.lit(1)), "first": (F.min, "id")}
+    totals = {"n": F.count("*"), "first": F.min("id")}
     sliced = skew.with_group_totals(hot_rows, ["key"], totals, ["id"], sliced=True)
     windowed = skew.with_group_totals(hot_rows, ["key"], totals, ["id"], sliced=False)
     assert sorted(sliced.collect()) == sorted(windowed.collect())

@@ -35,10 +35,8 @@ def test_numbers_in_text(spark, either_ansi_mode):
     numbers = {" 45 ": 45.0, "1.5E+3": 1500.0, "-.5": -0.5, "+7.": 7.0, "0040": 40.0, "1e-400": 0.0}
     others = ["1,200", "3D", "1f", "NaN", "Infinity", "1e400", "0x1p3", "８", "\t4", "4\n", ".", ""]
     table = frame(spark, [(text,) for text in [*numbers, *others, "9" * 10]], "text string")
-    assert dict(table.select("text", decimal_number("text")).dropna().collect()) == {
-        **numbers,
-        "9" * 10: 9999999999.0,
-    }
+    decimals = table.select("text", decimal_number("text").alias("number")).dropna()
+    assert dict(decimals.collect()) == {**numbers, "9" * 10: 9999999999.0}
     counts = table.select("text", head_count("text").alias("people")).dropna()
     assert dict(counts.collect()) == {" 45 ": 45, "0040": 40}
 

@@ -1,12 +1,12 @@
 """Stored tables and working folders."""
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import rows_of
-from trialsift.session import session_settings
 from trialsift.sources import store, workspace
 from trialsift.sources.store import HistoryTable, SnapshotTable
 
@@ -49,16 +49,13 @@ def test_history_holds_each_key_once(spark, tmp_path):
     assert sorted(rows_of(history.read(after=3))) == [(0,), (1,), (2,), (8,)]
 
 
-def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark, tmp_path):
-    with session_settings(spark, {workspace.SHARED_FOLDER_SETTING: str(tmp_path)}):
-        stored = workspace.materialize(spark.range(3))
+def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark):
+    stored = workspace.materialize(spark.range(3))
     assert stored.count() == 3
-    assert all(str(tmp_path) in file for file in stored.inputFiles())
+    assert all(spark.conf.get("spark.checkpoint.dir") in file for file in stored.inputFiles())
 
 
-def test_a_cluster_must_name_a_shared_folder(spark, monkeypatch):
-    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
-    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
-    with session_settings(spark, {workspace.SHARED_FOLDER_SETTING: ""}):
-        with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-            workspace.shared_folder(spark)
+def test_a_cluster_must_name_a_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        workspace.shared_folder(SimpleNamespace(sparkContext=context, conf={}))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trialsift.functions.columns import col, cols, is_filled
 from trialsift.operators.frequency import cells, value_counts
-from trialsift.operators.skew import Lookup, fits_broadcast, has_large_group, with_group_totals
+from trialsift.operators.skew import Lookup, fits_broadcast, fits_task, with_group_totals
 from trialsift.sources.workspace import materialize
 
 _CELL = ["column_name", "value"]
@@ -61,10 +61,10 @@ def frequent_crosstab(df: DataFrame, group: str, category: str, min_count: int)
     A value is frequent if it is on ``min_count`` rows of the whole table, which is read once.
     """
     pairs = materialize(df.groupBy(col(group), col(category)).agg(F.count("*").alias("n")))
-    sliced = has_large_group(pairs, [])
+    sliced = not fits_task(pairs)
 
     def with_total(rows: DataFrame, key: str) -> DataFrame:
-        totals = {"_total": (F.sum, "n")}
+        totals = {"_total": F.sum("n")}
         return with_group_totals(rows.drop("_total"), [key], totals, [group, category], sliced)
 
     is_frequent = F.col("_total") >= min_count

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trialsift.operators.skew import Lookup, has_large_group
+from trialsift.operators.skew import Lookup, fits_task
 from trialsift.sources.workspace import materialize
 
 
@@ -24,7 +24,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = materialize(edges.toDF("node", "other"))
     steps = []
-    while has_large_group(edges, []):
+    while not fits_task(edges):
         steps.append(materialize(_leaders(edges, seed=len(steps))))
         edges = materialize(_between_leaders(edges, Lookup(steps[-1], ["node"])))
 

@@ -90,7 +90,7 @@ def item_families(
         F.col("n_both") * one_in >= commoner
     )
     linked = connected_components(links.select("item_a", "item_b")).toDF("item", "component")
-    totals = {"commonest": (F.min, F.struct(-F.col("n"), "item")), "size": (F.sum, F.lit(1))}
+    totals = {"commonest": F.min(F.struct(-F.col("n"), "item")), "size": F.count("*")}
     sliced = has_large_group(linked, ["component"])
     members = linked.join(support, "item")
     families = with_group_totals(members, ["component"], totals, ["item"], sliced)

@@ -91,8 +91,8 @@ def preferred_spellings(counts: DataFrame, item: str) -> DataFrame:
     """Add to item counts the commonest variant in case and spacing, and all variants' total."""
     keyed = materialize(counts.withColumn("_key", spelling_key(item)))
     totals = {
-        "commonest": (F.min, F.struct(-F.col("frequency"), col(item).alias("spelling"))),
-        "total_frequency": (F.sum, "frequency"),
+        "commonest": F.min(F.struct(-F.col("frequency"), col(item).alias("spelling"))),
+        "total_frequency": F.sum("frequency"),
     }
     variants = with_group_totals(keyed, ["_key"], totals, [item], has_large_group(keyed, ["_key"]))
     preferred = F.col("commonest.spelling").alias("preferred")

@@ -1,12 +1,13 @@
 """Joins and group totals that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from trialsift.functions.columns import ColumnOrName, col, cols
+from trialsift.functions.columns import col, cols
+from trialsift.sources.workspace import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.trialsift.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 2**20
@@ -14,15 +15,38 @@ DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 GROUP_LIMIT_SETTING = "spark.trialsift.groupLimitRows"
 DEFAULT_GROUP_LIMIT = 250_000
 
-SALT = "_salt"
-_SIZE_BUCKETS = 2**16
+# Rows are counted by hash bucket of their key, which finds hot keys without shuffling any key.
+KEY_BUCKETS = 2**15
+
 _BYTES_PER_FIELD = 16
 
 
-def with_salt(df: DataFrame, spread_by: Sequence[str]) -> DataFrame:
-    """Add each row's slice. It follows from the row's values, so a retried task repeats it."""
-    slices = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.withColumn(SALT, F.pmod(F.xxhash64(*cols(spread_by)), F.lit(slices)))
+def _bucket(keys: Sequence[Column]) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(KEY_BUCKETS))
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, spread_by: Sequence[str]
+) -> DataFrame:
+    """An inner, left, semi or anti join by shuffle, in which any key of ``rows`` may be hot.
+
+    A bucket of keys with more than twice its share of the rows is cut into slices of that size,
+    and its entries of ``table`` are copied to each slice; that adds half of ``table`` at most, on
+    average. A row's slice follows from its columns ``spread_by``, which should differ among the
+    rows of a key, so a retried task sends the row to the same place.
+    """
+    bucket = _bucket([col(key).cast(rows.schema[key].dataType) for key in keys])
+    sizes = materialize(rows.groupBy(bucket.alias("_bucket")).count())
+    slice_rows = 1 + 2 * (sizes.agg(F.sum("count")).first()[0] or 0) // KEY_BUCKETS
+    slices = sizes.select("_bucket", F.ceil(F.col("count") / slice_rows).alias("_slices"))
+
+    def with_slice(side: DataFrame, number: Column) -> DataFrame:
+        sized = side.withColumn("_bucket", bucket).join(F.broadcast(slices), "_bucket")
+        return sized.withColumn("_slice", number).drop("_bucket", "_slices")
+
+    spread = with_slice(rows, F.pmod(F.xxhash64(*cols(spread_by)), F.col("_slices")))
+    copied = with_slice(table, F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)))
+    return spread.join(copied, [*keys, "_slice"], how).drop("_slice")
 
 
 def fits_broadcast(df: DataFrame) -> bool:
@@ -34,11 +58,10 @@ def fits_broadcast(df: DataFrame) -> bool:
 
 
 class Lookup:
-    """A table with one row per key, to be joined to rows among which any key may be hot.
+    """A table with few rows per key, to be joined to rows among which any key may be hot.
 
-    The table is measured once, so it should be stored or cheap to compute. If it is small it is
-    broadcast. Otherwise the rows of each key are cut into slices, and an entry is copied only to
-    the slices that occur: hot keys spread over all tasks and rare keys are not multiplied.
+    The table is measured once, so it should be stored or cheap to compute. It is broadcast if it
+    is small, and otherwise joined by ``salted_join``.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]) -> None:
@@ -47,52 +70,46 @@ class Lookup:
         self.is_small = fits_broadcast(table)
 
     def join(self, rows: DataFrame, how: str, spread_by: Sequence[str]) -> DataFrame:
-        """``rows.join(table, keys, how)`` for an inner, left, semi or anti join.
-
-        ``spread_by`` names columns whose values differ among the rows of one key.
-        """
+        """``rows.join(table, keys, how)``; ``spread_by`` tells the rows of one key apart."""
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.keys, how)
-        salted = with_salt(rows, spread_by)
-        slices = salted.select(*cols(self.keys), SALT).distinct()
-        return salted.join(slices.join(self.table, self.keys), [*self.keys, SALT], how).drop(SALT)
+        return salted_join(rows, self.table, self.keys, how, spread_by)
 
 
-def has_large_group(df: DataFrame, keys: Sequence[str]) -> bool:
-    """Measure whether some group may be too large for one task; with no keys, the whole table.
+def fits_task(df: DataFrame) -> bool:
+    """Count a table's rows and tell whether a single task may take them all."""
+    return df.count() <= _group_limit(df)
 
-    Groups are counted by hash bucket, which bounds their sizes without shuffling their keys.
-    """
-    limit = int(df.sparkSession.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
-    if df.count() <= limit:
+
+def has_large_group(df: DataFrame, keys: Sequence[str]) -> bool:
+    """Measure whether some group may be too large for one task."""
+    if fits_task(df):
         return False
-    buckets = df.groupBy(F.pmod(F.xxhash64(F.lit(0), *cols(keys)), F.lit(_SIZE_BUCKETS))).count()
-    return (buckets.agg(F.max("count")).first()[0] or 0) > limit
+    sizes = df.groupBy(_bucket(cols(keys))).count()
+    return (sizes.agg(F.max("count")).first()[0] or 0) > _group_limit(df)
+
+
+def _group_limit(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
 
 
 def with_group_totals(
     df: DataFrame,
     keys: Sequence[str],
-    totals: Mapping[str, tuple[Callable[[Column], Column], ColumnOrName]],
+    totals: Mapping[str, Column],
     spread_by: Sequence[str],
     sliced: bool,
 ) -> DataFrame:
     """Add aggregates of each row's group.
 
-    Each total is a column and a function that can merge its own results: ``sum``, ``min`` or
-    ``max``. If ``has_large_group`` says so, pass ``sliced``: groups are then totalled slice by
-    slice and the totals joined back. Otherwise a window does it in one shuffle.
+    If ``has_large_group`` says so, pass ``sliced``: the groups are then aggregated task by task,
+    and joined back by ``salted_join``. Otherwise a window does it in one shuffle.
     """
     if not sliced:
         group = Window.partitionBy(*cols(keys))
-        return df.withColumns(
-            {name: merge(col(column)).over(group) for name, (merge, column) in totals.items()}
-        )
+        return df.withColumns({name: total.over(group) for name, total in totals.items()})
     # As a struct the key joins to itself even where it is null.
-    salted = with_salt(df, spread_by).withColumn("_group", F.struct(*cols(keys)))
-    slices = salted.groupBy("_group", SALT).agg(
-        *[merge(col(column)).alias(name) for name, (merge, column) in totals.items()]
-    )
-    merges = {name: (merge, name) for name, (merge, _) in totals.items()}
-    merged = with_group_totals(slices, ["_group"], merges, spread_by, sliced=False)
-    return salted.join(merged, ["_group", SALT]).drop("_group", SALT)
+    key = F.struct(*cols(keys)).alias("_group")
+    groups = df.groupBy(*cols(keys)).agg(*[total.alias(name) for name, total in totals.items()])
+    rows, table = df.select("*", key), groups.select(key, *cols(totals))
+    return salted_join(rows, table, ["_group"], "inner", spread_by).drop("_group")
