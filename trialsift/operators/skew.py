@@ -1,5 +1,7 @@
 """Joins and group totals that stay balanced when one key holds a large share of the rows."""
 
+import json
+from collections import Counter
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -7,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from trialsift.functions.columns import col, cols
-from trialsift.sources.workspace import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.trialsift.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 2**20
@@ -16,13 +17,14 @@ GROUP_LIMIT_SETTING = "spark.trialsift.groupLimitRows"
 DEFAULT_GROUP_LIMIT = 250_000
 
 # Rows are counted by hash bucket of their key, which finds hot keys without shuffling any key.
-KEY_BUCKETS = 2**15
+MAX_KEY_BUCKETS = 2**15
+_BUCKETS_PER_PARTITION = 64
 
 _BYTES_PER_FIELD = 16
 
 
-def _bucket(keys: Sequence[Column]) -> Column:
-    return F.pmod(F.xxhash64(*keys), F.lit(KEY_BUCKETS))
+def _bucket(keys: Sequence[Column], n_buckets: int = MAX_KEY_BUCKETS) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(n_buckets)).cast("int")
 
 
 def salted_join(
@@ -35,18 +37,22 @@ def salted_join(
     average. A row's slice follows from its columns ``spread_by``, which should differ among the
     rows of a key, so a retried task sends the row to the same place.
     """
-    bucket = _bucket([col(key).cast(rows.schema[key].dataType) for key in keys])
-    sizes = materialize(rows.groupBy(bucket.alias("_bucket")).count())
-    slice_rows = 1 + 2 * (sizes.agg(F.sum("count")).first()[0] or 0) // KEY_BUCKETS
-    slices = sizes.select("_bucket", F.ceil(F.col("count") / slice_rows).alias("_slices"))
+    slices = _slices_of_key(rows, keys)
+    spread = rows.withColumn("_slice", F.pmod(F.xxhash64(*cols(spread_by)), slices))
+    copied = table.withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
+    return spread.join(copied, [*keys, "_slice"], how).drop("_slice")
 
-    def with_slice(side: DataFrame, number: Column) -> DataFrame:
-        sized = side.withColumn("_bucket", bucket).join(F.broadcast(slices), "_bucket")
-        return sized.withColumn("_slice", number).drop("_bucket", "_slices")
 
-    spread = with_slice(rows, F.pmod(F.xxhash64(*cols(spread_by)), F.col("_slices")))
-    copied = with_slice(table, F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)))
-    return spread.join(copied, [*keys, "_slice"], how).drop("_slice")
+def _slices_of_key(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Count the rows of each bucket, and give the number of slices for a key of either side."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_buckets = min(_BUCKETS_PER_PARTITION * partitions, MAX_KEY_BUCKETS)
+    bucket = _bucket([col(key).cast(rows.schema[key].dataType) for key in keys], n_buckets)
+    sizes = Counter(dict(rows.groupBy(bucket).count().collect()))
+    slice_rows = 1 + 2 * sizes.total() // n_buckets
+    slices = [1 + sizes[number] // slice_rows for number in range(n_buckets)]
+    # As one text the numbers reach Spark in a single call, and are folded into a constant array.
+    return F.get(F.from_json(F.lit(json.dumps(slices)), "array<bigint>"), bucket)
 
 
 def fits_broadcast(df: DataFrame) -> bool:
