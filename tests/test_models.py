@@ -9,7 +9,7 @@ from tests.helpers import frame, numbered
 from tests.messy_registry import CODES
 from trialsift.analysis import clean
 from trialsift.models import duration, study_type
-from trialsift.models.training import with_holdout
+from trialsift.models.holdout import with_holdout
 from trialsift.plans.inputs import cleaned_trials, raw_records
 from trialsift.plans.predictions import predict_study_type, predict_trial_duration
 

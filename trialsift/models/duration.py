@@ -1,82 +1,120 @@
 """Estimating a trial's length from its study type, funder type, conditions and enrollment.
 
-These factors multiply a trial's length, so the model is a ridge regression on its logarithm. That
-also keeps mistyped years from pulling the fit, and makes the estimate a typical length rather
-than a mean. It is solved from normal equations, which take one pass over the data.
+These factors multiply a trial's length, so their effects are added up on its logarithm. That also
+keeps mistyped years from pulling the fit, and makes the estimate a typical length rather than a
+mean. One pass sums the lengths per hashed factor value, and the effects follow from these sums.
 """
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.regression import LinearRegression
+from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Self
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialsift.functions.columns import cols
 from trialsift.functions.numbers import head_count
-from trialsift.functions.text import distinct_items
-from trialsift.models.training import fit_vectorizer, training_rows, with_holdout
+from trialsift.functions.slots import hash_slot, slot_total, slot_value
+from trialsift.functions.text import pieces
+from trialsift.models.holdout import training_rows, with_holdout
 from trialsift.operators.dates import with_duration
 from trialsift.operators.quantiles import distribution
-from trialsift.registry import DATE_FIELDS
-from trialsift.sources.workspace import materialize
+from trialsift.registry import DATE_FIELDS, LONGEST_TRIAL_MONTHS
 
 LABEL = "duration_months"
 
-# Longer durations are taken for typing errors, and are learned and estimated as this one.
-LONGEST_MONTHS = 600.0
+# The slots of each factor. A trial's kind is its study type together with its funder type.
+SLOTS = {"_kind": 1024, "_size": 32, "_condition": 8192}
+
+# Kind and size go hand in hand and are fitted jointly. The conditions are fitted on their own,
+# which keeps the sums to at most 1024 * 32 + 8192.
+FACTOR_SETS = (["_kind", "_size"], ["_condition"])
 
-VOCABULARY_SIZE = 512
-MIN_TOKEN_COUNT = 5
-RIDGE_PENALTY = 1e-4
+# Every slot starts with this many trials of average length, so rare values count for little.
+NEUTRAL_TRIALS = 4
+_SWEEPS = 50
 
 
 def _plausible(months: Column) -> Column:
-    return F.least(F.greatest(months, F.lit(0.0)), F.lit(LONGEST_MONTHS))
-
-
-def _with_tokens(trials: DataFrame) -> DataFrame:
-    """The listed conditions, and one token each for the other inputs and the leading condition."""
-    conditions = distinct_items(F.lower(F.coalesce("conditions", F.lit(""))))
-    traits = {
-        "type": F.col("study_type"),
-        "funder": F.col("funder_type"),
-        "size": F.floor(2 * F.log2(head_count("enrollment") + 1)),
-        "lead": F.get("tokens", 0),
-    }
-    # No condition holds the list delimiter, so none can be mistaken for one of these.
-    named = [F.concat_ws("|", F.lit(name), F.lit(""), value) for name, value in traits.items()]
-    listed = trials.withColumn("tokens", conditions)
-    return listed.withColumn("tokens", F.concat("tokens", F.array(*named)))
-
-
-def fit(training: DataFrame) -> PipelineModel | None:
-    """Learn from records that have a ``duration_months``; ``None`` if there are none.
-
-    Records with the same inputs are merged into one weighted example first.
-    """
-    merged = _with_tokens(training).groupBy("tokens")
-    label = F.avg(F.log1p(_plausible(F.col(LABEL))))
-    examples = materialize(merged.agg(label.alias("label"), F.count("*").alias("weight")))
-    if examples.isEmpty():
-        return None
-    vectorizer = fit_vectorizer(examples, VOCABULARY_SIZE, MIN_TOKEN_COUNT)
-    regression = LinearRegression(
-        weightCol="weight", solver="normal", regParam=RIDGE_PENALTY, standardization=False
+    return F.least(F.greatest(months, F.lit(0.0)), F.lit(LONGEST_TRIAL_MONTHS))
+
+
+def _with_slots(trials: DataFrame) -> DataFrame:
+    """Add ``_kind``, ``_size`` and ``_conditions``, which has at least one slot."""
+    conditions = pieces(F.lower(F.coalesce("conditions", F.lit(""))))
+    doublings = F.log2(head_count("enrollment") + 1).cast("int")
+    return trials.withColumns(
+        {
+            "_kind": hash_slot(["study_type", "funder_type"], SLOTS["_kind"]),
+            "_size": F.coalesce(doublings, F.lit(SLOTS["_size"] - 1)),
+            "_conditions": F.transform(
+                conditions, lambda name: hash_slot([F.trim(name)], SLOTS["_condition"])
+            ),
+        }
     )
-    return PipelineModel([vectorizer, regression.fit(vectorizer.transform(examples))])
 
 
-def predict(model: PipelineModel | None, trials: DataFrame) -> DataFrame:
-    """Add ``predicted_months``, which is finite also for null and unseen inputs."""
-    if model is None:
-        return trials.withColumn("predicted_months", F.lit(0.0))
-    months = _plausible(F.expm1("prediction")).alias("predicted_months")
-    return model.transform(_with_tokens(trials)).select(*cols(trials.columns), months)
+def _effects(sums: pd.DataFrame, factors: Sequence[str], mean: float) -> dict[str, list[float]]:
+    """Ridge regression by backfitting: each factor in turn explains what the others leave."""
+    trials = sums["trials"].to_numpy()
+    unexplained = sums["total"].to_numpy() - mean * trials
+    effects = {name: np.zeros(SLOTS[name]) for name in factors}
+    for name in list(factors) * _SWEEPS:
+        slots = sums[name].to_numpy(int)
+        unexplained += trials * effects[name][slots]
+        weights = np.bincount(slots, trials, SLOTS[name]) + NEUTRAL_TRIALS
+        effects[name] = np.bincount(slots, unexplained, SLOTS[name]) / weights
+        unexplained -= trials * effects[name][slots]
+    return {name: values.round(4).tolist() for name, values in effects.items()}
+
+
+@dataclass(frozen=True)
+class DurationModel:
+    """The mean of ``log(1 + months)``, and per factor what each of its slots adds to that."""
+
+    mean: float
+    effects: dict[str, list[float]]
+
+    @classmethod
+    def fit(cls, training: DataFrame) -> Self:
+        """Learn from records that have a ``duration_months``, shared among their conditions."""
+        share = 1 / F.size("_conditions")
+        listings = _with_slots(training).select(
+            "_kind",
+            "_size",
+            share.alias("trials"),
+            (share * F.log1p(_plausible(F.col(LABEL)))).alias("total"),
+            F.explode("_conditions").alias("_condition"),
+        )
+        sums = (
+            listings.groupingSets(FACTOR_SETS, *SLOTS)
+            .agg(F.sum("trials").alias("trials"), F.sum("total").alias("total"))
+            .toPandas()
+        )
+        mean = round(float(sums["total"].sum() / sums["trials"].sum()), 8) if len(sums) else 0.0
+        effects = {}
+        for factors in FACTOR_SETS:
+            effects |= _effects(sums.dropna(subset=factors), factors, mean)
+        return cls(mean, effects)
+
+    def predict(self, trials: DataFrame) -> DataFrame:
+        """Add ``predicted_months``, which is finite also for null and unseen inputs."""
+        logarithm = (
+            self.mean
+            + slot_value("_kind", self.effects["_kind"])
+            + slot_value("_size", self.effects["_size"])
+            + slot_total("_conditions", self.effects["_condition"]) / F.size("_conditions")
+        )
+        months = _plausible(F.expm1(logarithm)).alias("predicted_months")
+        return _with_slots(trials).select(*cols(trials.columns), months)
 
 
 def estimate_durations(trials: DataFrame) -> DataFrame:
     """Per cleaned record: its known duration, whether it was ``held_out``, and the estimate."""
     rows = with_holdout(with_duration(trials, *DATE_FIELDS), LABEL, "nct_number", "row_id")
-    estimated = predict(fit(training_rows(rows, LABEL)), rows)
+    estimated = DurationModel.fit(training_rows(rows, LABEL)).predict(rows)
     return estimated.select("row_id", LABEL, "held_out", "predicted_months")
 
 

@@ -1,13 +1,12 @@
-"""What the models share: a repeatable held-out split, and features made of text tokens."""
+"""A repeatable split of labelled rows into those to learn from and those to test on."""
 
 from collections.abc import Mapping
 
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialsift.functions.columns import col, computed_once
-from trialsift.operators.frequency import most_frequent
+from trialsift.functions.slots import hash_slot, slot_value
 
 # Groups are hashed into this many slots, and whole slots are held out.
 SLOTS = 250
@@ -22,9 +21,10 @@ def with_holdout(
     Rows without a group are placed one by one. What a row's label is plays no part.
     """
     labelled = col(label).isNotNull()
-    slot = F.pmod(F.xxhash64(col(group), F.when(col(group).isNull(), col(id_column))), F.lit(SLOTS))
-    sizes = dict(df.where(labelled).groupBy(slot).count().collect())
-    return df.withColumn("held_out", slot.isin(sorted(_held_slots(sizes, share))) & labelled)
+    slot = hash_slot([group, F.when(col(group).isNull(), col(id_column))], SLOTS)
+    held = _held_slots(dict(df.where(labelled).groupBy(slot).count().collect()), share)
+    is_held = slot_value(slot, [number in held for number in range(SLOTS)], "boolean")
+    return df.withColumn("held_out", is_held & labelled)
 
 
 def _held_slots(sizes: Mapping[int, int], share: float) -> set[int]:
@@ -44,16 +44,3 @@ def _held_slots(sizes: Mapping[int, int], share: float) -> set[int]:
 def training_rows(df: DataFrame, label: str) -> DataFrame:
     """The labelled rows that are not held out."""
     return computed_once(df, [label, "held_out"]).where(col(label).isNotNull() & ~F.col("held_out"))
-
-
-def fit_vectorizer(examples: DataFrame, size: int, min_count: int) -> CountVectorizerModel:
-    """Turn ``tokens`` into ``features`` for the ``size`` tokens of greatest total ``weight``.
-
-    Unlike MLlib's own fit this settles ties by the token, so the model is the same in every run.
-    """
-    tokens = examples.select("weight", F.explode("tokens").alias("token"))
-    counts = tokens.groupBy("token").agg(F.sum("weight").alias("frequency"))
-    commonest = most_frequent(counts.where(F.col("frequency") >= min_count), "token", size)
-    # MLlib rejects an empty vocabulary; with an idle token it learns from the labels alone.
-    vocabulary = [row.token for row in commonest.collect()] or ["<none>"]
-    return CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "features")

@@ -1,64 +1,84 @@
 """Suggesting a study type from the words of the title and the funder type.
 
-The model is naive Bayes: it needs only counts, so it trains in one pass and comes out the same
-however the rows are partitioned.
+The model is naive Bayes over hashed words. It needs only a count per type and slot, so it trains
+in one pass, shuffles no words, and comes out the same however the rows are partitioned.
 """
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import IndexToString, StringIndexer
+from collections import defaultdict
+from dataclasses import dataclass
+from typing import Self
+
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialsift.functions.columns import cols
-from trialsift.models.training import fit_vectorizer, training_rows, with_holdout
-from trialsift.operators.skew import Lookup
-from trialsift.sources.workspace import materialize
+from trialsift.functions.slots import hash_slot, slot_total
+from trialsift.models.holdout import training_rows, with_holdout
 
 LABEL = "known_type"
 
-VOCABULARY_SIZE = 1024
-MIN_TOKEN_COUNT = 3
+WORD_SLOTS = 4096
+
+# Each record is scored once per type, which suits a short list of codes and nothing longer.
+MAX_TYPES = 64
+
+# Every slot starts with this many words that favour no type, so rare words count for little.
+NEUTRAL_WORDS = 20
+
 
+def _words() -> Column:
+    title = F.split(F.lower(F.coalesce("study_title", F.lit(""))), " ")
+    # No word of a title holds a space, so none can be mistaken for the funder's.
+    return F.concat(title, F.array(F.concat_ws("", F.lit("funder "), "funder_type")))
 
-def _tokens() -> Column:
-    words = F.split(F.lower(F.coalesce("study_title", F.lit(""))), " ")
-    # No word holds a space, so none can be mistaken for the funder's token.
-    return F.concat(words, F.array(F.concat_ws("", F.lit("funder "), "funder_type")))
 
+@dataclass(frozen=True)
+class TypeModel:
+    """Per study type, as logarithms: its prior, and how much each slot's words speak for it."""
 
-def fit(training: DataFrame) -> PipelineModel | None:
-    """Learn from records that have a ``known_type``; ``None`` if there are none.
+    priors: dict[str, float]
+    evidence: dict[str, list[float]]
 
-    The classifier sees one weighted example per type and token, so a type's prior is its share of
-    the tokens, and a dominant type is spread over the tasks by its tokens.
-    """
-    tokens = training.select(LABEL, F.explode(_tokens()).alias("token"))
-    counts = materialize(tokens.groupBy(LABEL, "token").agg(F.count("*").alias("weight")))
-    if counts.isEmpty():
-        return None
-    indexer = StringIndexer(inputCol=LABEL, outputCol="label").fit(counts)
-    examples = indexer.transform(counts).withColumn("tokens", F.array("token"))
-    vectorizer = fit_vectorizer(examples, VOCABULARY_SIZE, MIN_TOKEN_COUNT)
-    classifier = NaiveBayes(weightCol="weight").fit(vectorizer.transform(examples))
-    namer = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=indexer.labels)
-    return PipelineModel([vectorizer, classifier, namer])
+    @classmethod
+    def fit(cls, training: DataFrame) -> Self:
+        """Learn from records whose ``known_type`` is one of a few codes."""
+        words = training.select(LABEL, F.explode(_words()).alias("word"))
+        counts = defaultdict(lambda: np.zeros(WORD_SLOTS))
+        for name, slot, n in words.groupBy(LABEL, hash_slot(["word"], WORD_SLOTS)).count().collect():
+            counts[name][slot] = n
 
+        all_types = sum(counts.values())
+        priors, evidence = {}, {}
+        for name, own in sorted(counts.items()):
+            prior = own.sum() / all_types.sum()
+            share = (own + NEUTRAL_WORDS * prior) / (all_types + NEUTRAL_WORDS)
+            priors[name] = float(np.log(prior))
+            evidence[name] = np.log(share / prior).round(4).tolist()
+        return cls(priors, evidence)
 
-def predict(model: PipelineModel | None, records: DataFrame) -> DataFrame:
-    """Add ``predicted_type``, always one of the types that the model learned from."""
-    if model is None:
-        return records.withColumn("predicted_type", F.lit(None).cast("string"))
-    predicted = model.transform(records.withColumn("tokens", _tokens()))
-    return predicted.select(*cols(records.columns), "predicted_type")
+    def predict(self, records: DataFrame) -> DataFrame:
+        """Add ``predicted_type``: one of the types learned from, or null if there were none."""
+        if not self.priors:
+            return records.withColumn("predicted_type", F.lit(None).cast("string"))
+        slots = F.transform(_words(), lambda word: hash_slot([word], WORD_SLOTS))
+        scores = [
+            F.struct(prior + slot_total("_slots", self.evidence[name]), F.lit(name).alias("name"))
+            for name, prior in self.priors.items()
+        ]
+        likeliest = F.array_max(F.array(*scores))["name"].alias("predicted_type")
+        return records.withColumn("_slots", slots).select(*cols(records.columns), likeliest)
 
 
 def suggest_types(records: DataFrame, codes: DataFrame) -> DataFrame:
     """Per record: its type if ``codes`` lists it, whether it was ``held_out``, and a suggestion."""
-    types = codes.where(F.col("field_name") == "study_type").select("code", "code").distinct()
-    valid = Lookup(types.toDF("study_type", LABEL), ["study_type"])
-    rows = with_holdout(valid.join(records, "left", ["row_id"]), LABEL, "nct_number", "row_id")
-    suggested = predict(fit(training_rows(rows, LABEL)), rows)
+    listed = codes.where(F.col("field_name") == "study_type").select("code").distinct()
+    types = [row.code for row in listed.take(MAX_TYPES + 1)]
+    if len(types) > MAX_TYPES:
+        raise ValueError(f"the registry lists more than {MAX_TYPES} study types")
+    known = records.withColumn(LABEL, F.when(F.col("study_type").isin(types), F.col("study_type")))
+    rows = with_holdout(known, LABEL, "nct_number", "row_id")
+    suggested = TypeModel.fit(training_rows(rows, LABEL)).predict(rows)
     return suggested.select("row_id", LABEL, "held_out", "predicted_type")
 
 

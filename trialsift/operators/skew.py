@@ -1,6 +1,5 @@
 """Joins and group totals that stay balanced when one key holds a large share of the rows."""
 
-import json
 from collections import Counter
 from collections.abc import Mapping, Sequence
 
@@ -9,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from trialsift.functions.columns import col, cols
+from trialsift.functions.slots import hash_slot, slot_value
 
 BROADCAST_LIMIT_SETTING = "spark.trialsift.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 2**20
@@ -23,10 +23,6 @@ _BUCKETS_PER_PARTITION = 64
 _BYTES_PER_FIELD = 16
 
 
-def _bucket(keys: Sequence[Column], n_buckets: int = MAX_KEY_BUCKETS) -> Column:
-    return F.pmod(F.xxhash64(*keys), F.lit(n_buckets)).cast("int")
-
-
 def salted_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, spread_by: Sequence[str]
 ) -> DataFrame:
@@ -47,12 +43,11 @@ def _slices_of_key(rows: DataFrame, keys: Sequence[str]) -> Column:
     """Count the rows of each bucket, and give the number of slices for a key of either side."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_buckets = min(_BUCKETS_PER_PARTITION * partitions, MAX_KEY_BUCKETS)
-    bucket = _bucket([col(key).cast(rows.schema[key].dataType) for key in keys], n_buckets)
+    bucket = hash_slot([col(key).cast(rows.schema[key].dataType) for key in keys], n_buckets)
     sizes = Counter(dict(rows.groupBy(bucket).count().collect()))
     slice_rows = 1 + 2 * sizes.total() // n_buckets
     slices = [1 + sizes[number] // slice_rows for number in range(n_buckets)]
-    # As one text the numbers reach Spark in a single call, and are folded into a constant array.
-    return F.get(F.from_json(F.lit(json.dumps(slices)), "array<bigint>"), bucket)
+    return slot_value(bucket, slices, "bigint")
 
 
 def fits_broadcast(df: DataFrame) -> bool:
@@ -91,7 +86,7 @@ def has_large_group(df: DataFrame, keys: Sequence[str]) -> bool:
     """Measure whether some group may be too large for one task."""
     if fits_task(df):
         return False
-    sizes = df.groupBy(_bucket(cols(keys))).count()
+    sizes = df.groupBy(hash_slot(keys, MAX_KEY_BUCKETS)).count()
     return (sizes.agg(F.max("count")).first()[0] or 0) > _group_limit(df)
 
 

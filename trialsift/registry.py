@@ -36,3 +36,6 @@ MIN_ROWS = 8
 
 # The length of a ranking.
 TOP_K = 10
+
+# A trial of more than fifty years is taken for a typing error in one of its dates.
+LONGEST_TRIAL_MONTHS = 600.0
