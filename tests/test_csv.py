@@ -76,7 +76,8 @@ def quoted_file(seed, n_records):
 
 
 @pytest.mark.parametrize(
-    "lines_per_part, first, step", [(10_000, 1, 1), (100, 1, 1), (400, -900, 3)]
+    "lines_per_part, first, step",
+    [(10_000, 1, 1), (100, 1, 1), (400, -900, 3), (150, -(2**63), 2**54)],
 )
 def test_line_by_line_load_matches_brute_force(spark, lines_per_part, first, step):
     files = damaged_files(seed=lines_per_part)
@@ -108,6 +109,23 @@ def test_an_unclosed_quote_does_not_reach_into_the_next_file(spark):
     assert sorted(rows_of(records.select("file_id", "nct_number"))) == [(1, "a"), (2, "c")]
 
 
+@pytest.mark.parametrize("multiline", [False, True])
+def test_a_record_of_very_many_fields_does_not_stop_the_load(spark, multiline):
+    lines = archive(spark, {1: ["h" + ",h" * 30_000, "a" + ",b" * 30_000]})
+    export = restore_export(lines, multiline=multiline)
+    assert rows_of(export.records()) == [(1, "a", *"b" * 11)]
+    assert export.column_names() == ["h"] * 12
+
+
+def test_sparse_line_numbers_give_few_and_even_parts(spark, tmp_path):
+    texts, records = quoted_file(seed=11, n_records=150)
+    lines = frame(spark, [(1, no**5, text) for no, text in enumerate(texts)], "export_lines")
+    export = restore_export(lines, str(tmp_path / "files"), multiline=True, lines_per_part=200)
+    assert bag(export.records().drop("file_id")) == Counter(records)
+    lengths = [file.read_bytes().count(b"\n") for file in tmp_path.rglob("part-*")]
+    assert len(lengths) <= len(texts) // 200 + 2 and max(lengths) < 400
+
+
 @pytest.mark.parametrize("multiline", [False, True])
 def test_a_large_file_is_restored_in_bounded_parts(spark, tmp_path, multiline):
     lines = archive(spark, {1: [HEADER_LINE, *['a,"two', 'lines",c'] * 500]}, first=0)
@@ -145,6 +163,7 @@ def test_written_files_load_again_unchanged(spark, tmp_path):
     records = numbered(
         [{name: rng.choice([None, random_value(rng)]) for name in FIELDS} for _ in range(3000)]
         + [{}, {"nct_number": "\ufeff", "study_title": "a\x00b", "completion_date": "x" * 50_000}]
+        + [{"study_title": '\x00"', "completion_date": '"\x00"'}]
     )
     written = frame(spark, records, "trial_records").repartition(3)
     write_csv(written, str(tmp_path / "out"))
@@ -197,6 +216,16 @@ def test_lines_of_plain_files_are_numbered_across_splits(spark, either_join, tmp
     assert headers == {"a.csv": True, "b.csv": False}
 
 
+def test_only_the_opening_of_each_plain_file_is_taken(spark, tmp_path):
+    (tmp_path / "long.csv").write_text("\n".join([HEADER_LINE, *map(str, range(300_000))]))
+    (tmp_path / "late.csv").write_text(" \n" * 12_000 + "a|b\nc\nd")
+    (tmp_path / "latin.csv").write_bytes(b"\xe9;b")
+    export = CsvExport(spark, str(tmp_path))
+    taken = Counter(Path(row.file_id).name for row in export.leading_lines().collect())
+    assert taken == {"long.csv": 2, "late.csv": 12_002, "latin.csv": 1}
+    assert {row.separator for row in export.headers().collect()} == {"comma", "pipe", "semicolon"}
+
+
 def test_a_plain_multiline_file_can_be_cut_into_parts(spark, tmp_path):
     lines, records = quoted_file(seed=9, n_records=80)
     (tmp_path / "one big.csv").write_text("\n".join(lines).lstrip(" \n"))

@@ -9,9 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
-from trialsift.functions.columns import all_of, col, is_missing
+from trialsift.functions.columns import all_of, col, cols, is_missing
 from trialsift.functions.dates import iso_date
 from trialsift.functions.numbers import decimal_number, whole_number
+from trialsift.operators.frequency import cells
+from trialsift.sources.tables import with_null_row
 
 _INT_RANGE = (-(2**31), 2**31 - 1)
 
@@ -120,26 +122,33 @@ def describe_numeric(
     )
 
 
-def _type_evidence(text: Column, number: Column, whole: Column, date: Column) -> dict[str, Column]:
-    n_values = F.count(text)
-    return {
-        "inferred_type": F.when(n_values == 0, "string")
-        .when(F.count_if(whole.between(*_INT_RANGE)) == n_values, "int")
-        .when(F.count(whole) == n_values, "bigint")
-        .when(F.count(number) == n_values, "double")
-        .when(F.count(date) == n_values, "date")
-        .otherwise("string"),
-        "n_values": n_values,
-        "n_numbers": F.count(number),
-        "n_dates": F.count(date),
-    }
-
-
 def infer_types(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Per text column, the narrowest type that fits all its values, and how many would convert."""
-    return _row_per_column(
-        df,
-        columns or _columns_of_type(df, StringType),
-        lambda name: [col(name), decimal_number(name), whole_number(name), iso_date(name)],
-        _type_evidence,
+    """Per text column, the narrowest type that fits all its values, and how many would convert.
+
+    The columns are stacked and tested as one. Side by side, the tests of a dozen columns make a
+    method too long for the JVM to compile.
+    """
+    columns = list(columns or _columns_of_type(df, StringType))
+    readings = cells(with_null_row(df.select(cols(columns))), columns).withColumns(
+        {
+            "number": decimal_number("value"),
+            "whole": whole_number("value"),
+            "date": iso_date("value"),
+        }
+    )
+    n_values = F.count("value")
+    narrowest = (
+        F.when(n_values == 0, "string")
+        .when(F.count_if(F.col("whole").between(*_INT_RANGE)) == n_values, "int")
+        .when(F.count("whole") == n_values, "bigint")
+        .when(F.count("number") == n_values, "double")
+        .when(F.count("date") == n_values, "date")
+        .otherwise("string")
+    )
+    types = readings.groupBy("column_name").agg(
+        narrowest.alias("inferred_type"),
+        n_values.alias("n_values"),
+        F.count("number").alias("n_numbers"),
+        F.count("date").alias("n_dates"),
     )
+    return types.orderBy(F.array_position(F.lit(columns), F.col("column_name")))

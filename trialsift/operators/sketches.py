@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialsift.functions.columns import col, cols
-from trialsift.sources.tables import null_row
+from trialsift.sources.tables import with_null_row
 
 # The tasks' sketches are merged in this many lanes first, so the last task merges no more than
 # this many however large the input is.
@@ -19,8 +19,7 @@ _HLL_LOG_REGISTERS = 14
 
 def _in_lanes(df: DataFrame) -> DataFrame:
     """Add each row's lane, and a row of nulls so that even an empty table has a sketch."""
-    rows = df.union(null_row(df.sparkSession, df.schema))
-    return rows.withColumn("_lane", F.spark_partition_id() % MERGE_LANES)
+    return with_null_row(df).withColumn("_lane", F.spark_partition_id() % MERGE_LANES)
 
 
 def approx_distinct(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -1,8 +1,10 @@
 """Reading a registry's CSV export, and writing CSV files that load again without damage."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -12,9 +14,19 @@ from trialsift.functions.csv_lines import separator_name
 from trialsift.operators.lines import file_headers
 from trialsift.operators.skew import Lookup
 from trialsift.registry import FIELDS, HEADER_NAMES, RECORD_SCHEMA
+from trialsift.session import session_settings
 from trialsift.sources.workspace import materialize
 
-MULTILINE_OPTIONS = {"multiLine": True, "escape": '"'}
+# Spark gives up on the whole load at a record with more fields than this, by default 20,480.
+LINE_OPTIONS = {"maxColumns": str(2**20)}
+
+# Unless told otherwise, the reader takes a NUL character before a quote for an escape.
+MULTILINE_OPTIONS = {
+    **LINE_OPTIONS,
+    "multiLine": True,
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+}
 
 # Spark's writer trims values, and its reader guesses at line ends, unless told not to.
 _LOSSLESS_OPTIONS = {
@@ -32,6 +44,12 @@ LINES_PER_FILE = 500_000
 LINE_SCHEMA = StructType([StructField("line_text", StringType())])
 _RAW_RECORD = "_raw_record"
 
+_ONE_TASK_PER_FILE = {
+    "spark.sql.files.maxPartitionBytes": "256g",
+    "spark.sql.files.openCostInBytes": "256g",
+    "spark.sql.files.maxPartitionNum": str(2**31 - 1),
+}
+
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a new folder of UTF-8 CSV files, each with a header, for ``read_csv`` to load."""
@@ -72,21 +90,40 @@ class CsvExport:
         return rows.withColumn("file_id", F.col("_metadata.file_path"))
 
     def _split_lines(self) -> DataFrame:
-        """All lines, each with the byte offset of the ``split`` that it was read in."""
+        """All lines, with the byte offset of their ``split`` and their ``order`` within it."""
         return self._load(self.spark.read.format("text"), LINE_SCHEMA).select(
-            "file_id", F.col("_metadata.file_block_start").alias("split"), "line_text"
+            "file_id",
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("order"),
+            "line_text",
         )
 
     def leading_lines(self) -> DataFrame:
-        """The first split of each file as plain text; ``line_no`` only gives the order."""
-        leading = self._split_lines().where(F.col("split") == 0)
-        line_no = F.monotonically_increasing_id().alias("line_no")
-        return leading.select("file_id", line_no, "line_text")
+        """Each file's lines up to the second that is not blank; ``line_no`` only gives the order.
+
+        Every task stops reading there, so the cost does not grow with the size of the files.
+        """
+
+        def opening(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            wanted = 2
+            for batch in batches:
+                texts = batch["line_text"].to_pylist()
+                filled = [index for index, text in enumerate(texts) if text.strip(" ")]
+                if len(filled) >= wanted:
+                    yield batch.slice(0, filled[wanted - 1] + 1)
+                    return
+                wanted -= len(filled)
+                yield batch
+
+        lines = self._split_lines().withColumn("line_text", F.make_valid_utf8("line_text"))
+        openings = lines.mapInArrow(opening, lines.schema).where(F.col("split") == 0)
+        with session_settings(self.spark, _ONE_TASK_PER_FILE):
+            stored = materialize(openings.repartition("file_id"))
+        return stored.select("file_id", F.col("order").alias("line_no"), "line_text")
 
     def lines(self) -> DataFrame:
         """All lines as plain text, with ``line_no`` counted from 1 in each file."""
-        ordered = self._split_lines().withColumn("order", F.monotonically_increasing_id())
-        lines = materialize(ordered)
+        lines = materialize(self._split_lines())
         splits = lines.groupBy("file_id", "split").agg(
             F.count("*").alias("n"), F.max("order").alias("last")
         )
@@ -109,7 +146,7 @@ class CsvExport:
     def column_names(self) -> list[str | None]:
         """What the commonest header calls the twelve fields; ``None`` where it has no name."""
         ranked = self.headers().groupBy("header").count().orderBy(F.desc("count"), "header")
-        commonest = ranked.select(F.from_csv("header", self._schema.toDDL())).first()
+        commonest = ranked.select(F.from_csv("header", self._schema.toDDL(), LINE_OPTIONS)).first()
         return [commonest[0][field] if commonest else None for field in FIELDS]
 
     def records(self) -> DataFrame:
@@ -120,7 +157,7 @@ class CsvExport:
         reader = self.spark.read.format("csv").options(header=True, mode="PERMISSIVE")
         columns = cols(["file_id", *self._schema.names])
         if not self.multiline:
-            return self._load(reader, self._schema).select(columns)
+            return self._load(reader.options(**LINE_OPTIONS), self._schema).select(columns)
         # In this mode Spark takes a line of spaces for a record, and only the raw text tells it
         # from a record whose first field is spaces.
         reader = reader.options(**MULTILINE_OPTIONS, columnNameOfCorruptRecord=_RAW_RECORD)
@@ -130,6 +167,6 @@ class CsvExport:
 
     def table(self, infer_types: bool = False) -> DataFrame:
         """Whatever columns the header names, as text or with the types that Spark infers."""
-        dialect = MULTILINE_OPTIONS if self.multiline else {}
+        dialect = MULTILINE_OPTIONS if self.multiline else LINE_OPTIONS
         reader = self.spark.read.options(header=True, inferSchema=infer_types, **dialect)
         return reader.option("recursiveFileLookup", True).csv(self.path)

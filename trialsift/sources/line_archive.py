@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trialsift.functions.csv_lines import ends_in_quotes, is_blank_line
+from trialsift.operators.ordering import in_ordered_blocks
 from trialsift.operators.skew import Lookup
 from trialsift.sources.csv_files import LINE_SCHEMA, LINES_PER_FILE, CsvExport
 from trialsift.sources.tables import empty_table
@@ -23,6 +24,9 @@ from trialsift.sources.workspace import hadoop_path, materialize, scratch_folder
 _HEADER_PART = -1
 _SHORTEST_PART = 10_000
 
+# Lines that are numbered more sparsely are cut by rank, as ranges of numbers would be near empty.
+_WIDEST_MEAN_GAP = 4
+
 
 @dataclass(frozen=True, kw_only=True)
 class RestoredExport(CsvExport):
@@ -57,10 +61,14 @@ def restore_export(
     """
     spark = lines.sparkSession
     path = path or scratch_folder(spark)
-    n_lines, cores = lines.count(), spark.sparkContext.defaultParallelism
+    n_lines, n_numbers = _extent(lines)
+    cores = spark.sparkContext.defaultParallelism
     length = lines_per_part or min(max(n_lines // (4 * cores), _SHORTEST_PART), LINES_PER_FILE)
 
-    blocks = lines.withColumn("block", F.expr(f"line_no div {length:d}"))
+    if n_numbers <= _WIDEST_MEAN_GAP * n_lines:
+        blocks = lines.withColumn("block", F.expr(f"line_no div {length:d}"))
+    else:
+        blocks = in_ordered_blocks(lines, ["file_id", "line_no"], 1 + n_lines // length)
     if multiline:
         blocks = _keep_records_together(blocks)
     else:
@@ -78,6 +86,14 @@ def restore_export(
     return RestoredExport(spark, path, multiline, folder_columns=folder_columns)
 
 
+def _extent(lines: DataFrame) -> tuple[int, float]:
+    """The number of lines, and how many line numbers their files span in all."""
+    span = F.max("line_no").cast("double") - F.min("line_no") + 1
+    files = lines.groupBy("file_id").agg(F.count("*").alias("n"), span.alias("span"))
+    n_lines, n_numbers = files.agg(F.sum("n"), F.sum("span")).first()
+    return n_lines or 0, n_numbers or 0
+
+
 def _kept_by_line_reader(line: Column) -> Column:
     """Spark skips a line of only tabs or other control characters; an empty last field saves it."""
     only_controls = (line < "!") & line.rlike(r"\A *+[\x00-\x20]++\z")

@@ -48,12 +48,16 @@ def stream_table(
     return reader.parquet(table_path(data_dir, "{" + name + "}"))
 
 
-def null_row(spark: SparkSession, schema: StructType) -> DataFrame:
-    """One row that is null in every column."""
+def _null_row(spark: SparkSession, schema: StructType) -> DataFrame:
     nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
     return spark.range(1, numPartitions=1).select(nulls)
 
 
+def with_null_row(df: DataFrame) -> DataFrame:
+    """Add a row of nulls, so that counts per column come out as 0 for a table without rows."""
+    return df.union(_null_row(df.sparkSession, df.schema))
+
+
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table without rows, which the optimizer removes from unions and joins."""
-    return null_row(spark, schema).limit(0)
+    return _null_row(spark, schema).limit(0)

@@ -59,19 +59,24 @@ def follow_topic_trials_by_year(
 ) -> LiveResult:
     """Question 4 over each trial's latest update, however late that arrives.
 
-    The state holds only a version and a year per trial. The years are counted afresh after each
-    batch, which takes back whatever an earlier version had added.
+    The state holds a version and a year per trial, and passes on only the trials that a batch
+    touched. These are merged into ``output/matches``, the few trials that count at present, which
+    takes back whatever an earlier version had added.
     """
     answer = SnapshotTable(updates.sparkSession, f"{output}/answer")
+    matches = SnapshotTable(updates.sparkSession, f"{output}/matches")
     year = F.when(is_completed_on_topic(terms), F.year("completion_date")).alias("completion_year")
     trials = latest_updates(clean(updates).select("nct_number", "updated_at", "update_id", year))
-    years = trials.select("completion_year").dropna()
 
     def counted(rows: DataFrame) -> DataFrame:
         return rows.groupBy("completion_year").agg(F.count("*").alias(count))
 
-    query = start(years, output, "complete", lambda rows: answer.replace(counted(rows)), interval)
-    return LiveResult(query, lambda: answer.read(counted(years).schema))
+    def publish(touched: DataFrame) -> None:
+        merged = latest_updates(touched.unionByName(matches.read(trials.schema)))
+        answer.replace(counted(matches.replace(merged.dropna(subset=["completion_year"]))))
+
+    query = start(trials, output, "update", publish, interval)
+    return LiveResult(query, lambda: answer.read(counted(trials).schema))
 
 
 def _follow_counts(
