@@ -2,7 +2,9 @@
 
 import math
 from collections import Counter
+from pathlib import Path
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -36,6 +38,15 @@ def add_file(data_dir, name, rows, schema=None):
     hidden.rename(file)
 
 
+def open_database(data_dir):
+    """A DuckDB connection with a view for each table of a data folder."""
+    connection = duckdb.connect()
+    for name in [*SCHEMAS, "lineitem"]:
+        path = Path(data_dir, f"{name}.parquet")
+        connection.read_parquet(str(path / "*" if path.is_dir() else path)).create_view(name)
+    return connection
+
+
 def rows_of(df):
     return [tuple(row) for row in df.collect()]
 

@@ -56,6 +56,7 @@ def random_record(rng):
         "collaborators": rng.choice([*BLANKS, "|", "Big| Big", f"P{rng.randrange(14)}|Big"]),
         "enrollment": rng.choice(
             [*BLANKS, "1,200", " 45 ", "120.0", "-1", "+7", "1.5E+3", ".5", "5.", "9999999999"]
+            + ["about 60", "20-31", "1,2"]
             + ["８０", "12\n", *[str(rng.randrange(10 ** rng.randrange(1, 10)))] * 14]
         ),
         "funder_type": category("OTHER", "INDUSTRY"),

@@ -10,7 +10,13 @@ from hypothesis import strategies as st
 
 from tests import brute_force
 from tests.helpers import frame, rows_of
-from trialsift.functions.dates import FIRST_OF_MONTH, FULL_DATES_ONLY, DatePolicy, months_from
+from trialsift.functions.dates import (
+    FIRST_OF_MONTH,
+    FULL_DATES_ONLY,
+    LENIENT,
+    DatePolicy,
+    months_from,
+)
 from trialsift.operators import dates
 from trialsift.session import session_settings
 
@@ -66,6 +72,30 @@ def test_garbled_texts_match_brute_force(spark, either_ansi_mode, policy):
     }
 
 
+def test_lenient_reading_gives_back_dates_in_further_layouts(spark, either_ansi_mode):
+    days = [date(2016, 1, 1) + timedelta(days=offset) for offset in range(366)]
+    full = ["%B %d, %Y", "%d %b %Y", "%d%b%Y", "%b. %dth %Y (planned)", "%Y%m%d", "%d/%m/%Y"]
+    partial = ["%B %Y", "%m/%Y", "%Y-%m", "%Y %b"]
+    expected = {
+        **{day.strftime("%m/%d/%Y"): (day, False) for day in days if day.day > 12},
+        **{day.strftime(layout): (day, False) for day in days for layout in full},
+        **{day.strftime(layout): (day.replace(day=1), True) for day in days for layout in partial},
+        "MARCH 9 2015": (NINTH, False),
+    }
+    unclear = ["Q3 2015", "maybe 2015", "February 30, 2015", "13/13/2015", "20151309", "9/3/15"]
+    expected |= dict.fromkeys([*unclear, "2015", "March", "201503091", "", None], (None, False))
+
+    table = texts_frame(spark, expected).selectExpr("text", "text AS day")
+    read = dates.normalize_dates_assuming_day(table, {"day": "assumed"}, LENIENT)
+    assert {text: tuple(found) for text, *found in read.collect()} == expected
+
+
+def test_lenient_reading_changes_no_date_that_could_be_read_without_it(spark):
+    read = texts_frame(spark, garbled_dates()).select("text", LENIENT.parse("text"))
+    for text, found in read.collect():
+        assert brute_force.parse_date(text, first_of_month=True) in (found, None)
+
+
 def test_outcomes_match_brute_force(spark):
     texts = garbled_dates() + list(READINGS)
     found = texts_frame(spark, texts).select("text", FULL_DATES_ONLY.outcome("text"))

@@ -1,15 +1,11 @@
 """Every job whose result is fixed gives the rows, names and types of its SQL statement."""
 
-from pathlib import Path
-
-import duckdb
 import pytest
 
 from tests import messy_registry
-from tests.helpers import assert_same_rows, rows_of
+from tests.helpers import assert_same_rows, open_database, rows_of
 from trialsift.plans.catalog import JOBS
 from trialsift.plans.sql import statement
-from trialsift.sources.tables import SCHEMAS
 
 SAME_RESULT_AS = {
     "stream_frequent_study_types": "frequent_study_types",
@@ -20,7 +16,9 @@ WITHOUT_SQL = [
     "approx_distinct_values",
     "approx_duration_quartiles_by_sponsor",
     "approx_frequent_conditions",
+    "curate_trials_table",
     "duration_summary",
+    "normalize_dates_lenient",
     "predict_study_type",
     "predict_trial_duration",
     "repair_shifted_records",
@@ -47,10 +45,7 @@ def data_dir(request, spark, data_root, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def database(data_dir):
-    with duckdb.connect() as connection:
-        for name in [*SCHEMAS, "lineitem"]:
-            path = Path(data_dir, f"{name}.parquet")
-            connection.read_parquet(str(path / "*" if path.is_dir() else path)).create_view(name)
+    with open_database(data_dir) as connection:
         yield connection
 
 

@@ -12,6 +12,12 @@ _SHORTEST_FULL_DATE = len("2015-3-9")
 _DAY_OR_MONTH = r"0*+(\d{1,2}+)"
 _MONTH = r"0*+(1[0-2]|[1-9])"
 
+# The English month names, which may be cut to three letters.
+_MONTH_NAMES = (
+    "january february march april may june july august september october november december"
+).split()
+_SHORT_NAMES = [name[:3] for name in _MONTH_NAMES]
+
 
 def _four_digits_from(lowest: int) -> str:
     """A pattern for the four-digit numbers that are at least ``lowest``."""
@@ -24,21 +30,38 @@ def _four_digits_from(lowest: int) -> str:
     return "(?:" + "|".join([*greater, digits]) + ")"
 
 
+def _month_number_first(text: Column) -> Column:
+    """Put the number of the month that a text names before it; 0 if its words name none."""
+    names = "|".join(_MONTH_NAMES + _SHORT_NAMES)
+    name = F.regexp_extract(text, f"(?i)(?<![a-z])({names})(?![a-z])", 1)
+    number = F.find_in_set(F.lower(name.substr(1, 3)), F.lit(",".join(_SHORT_NAMES)))
+    return F.when(text.rlike("[A-Za-z]"), F.concat_ws(" ", number, text)).otherwise(text)
+
+
+def _rewritten_date(text: Column, layout: str, iso_text: str) -> Column:
+    # Groups that took no part expand to nothing, so any other text turns into one without a year.
+    return F.regexp_replace(text, rf"(?s)\A\D*+(?:{layout})(?!\d).*|.+", iso_text).try_cast("date")
+
+
 @dataclass(frozen=True)
 class DatePolicy:
     """How a text becomes a date.
 
     Only the text's runs of ASCII digits matter. The first three are year, month and day if the
-    first is a year, otherwise day, month and year. Month-first is never tried, as it cannot be
+    first is a year, otherwise day, month and year. Month-first is not tried, as it cannot be
     told from day-first. Whatever does not give a real date from ``min_year`` to ``max_year``
     becomes null; no text raises an error.
 
     With ``missing_day="first"`` a text of just a year and a month means the first of that month.
+
+    With ``lenient``, what is still unread is tried as ``March 9, 2015``, ``9 Mar 2015``,
+    ``20150309`` and ``03/29/2015``, and for a missing day as ``March 2015`` and ``03/2015``.
     """
 
     missing_day: Literal["drop", "first"] = "drop"
     min_year: int = 1901
     max_year: int = 9999
+    lenient: bool = False
 
     def __post_init__(self) -> None:
         if self.missing_day not in ("drop", "first"):
@@ -62,24 +85,28 @@ class DatePolicy:
         text, year, part = col(text), self._year, _DAY_OR_MONTH
         year_first = rf"0*+({year})\D++{part}\D++{part}"
         day_first = rf"{part}\D++{part}\D++0*+({year})"
-        # Groups that took no part expand to nothing, so an unreadable text turns into "--".
-        any_layout = rf"(?s)\A\D*+(?:{year_first}|{day_first})(?!\d).*|.+"
+        reordered = F.concat_ws("-", text.substr(7, 4), text.substr(4, 2), text.substr(1, 2))
+        other = _rewritten_date(text, f"{year_first}|{day_first}", "$1$6-$2$5-$3$4")
         # The two usual layouts are nearly all of the data, and are spared the rewrite.
-        iso_text = (
-            F.when(F.octet_length(text) < _SHORTEST_FULL_DATE, None)
-            .when(text.rlike(rf"\A{year}-\d\d-\d\d\z"), text)
-            .when(
-                text.rlike(rf"\A\d\d/\d\d/{year}\z"),
-                F.concat_ws("-", text.substr(7, 4), text.substr(4, 2), text.substr(1, 2)),
-            )
-            .otherwise(F.regexp_replace(text, any_layout, "$1$6-$2$5-$3$4"))
+        date = (
+            F.when(text.rlike(rf"\A{year}-\d\d-\d\d\z"), text.try_cast("date"))
+            .when(text.rlike(rf"\A\d\d/\d\d/{year}\z"), reordered.try_cast("date"))
+            .otherwise(other)
         )
-        return iso_text.try_cast("date")
+        if self.lenient:
+            layouts = rf"{part}\D++{part}\D++({year})|({year})(\d\d)(\d\d)"
+            recovered = _rewritten_date(_month_number_first(text), layouts, "$3$4-$1$5-$2$6")
+            date = F.coalesce(date, recovered)
+        return F.when(F.octet_length(text) >= _SHORTEST_FULL_DATE, date)
 
     def month_start(self, text: ColumnOrName) -> Column:
-        """The first of the month for a text of just a year and then a month; otherwise null."""
-        pattern = rf"(?s)\A\D*+0*+({self._year})\D++{_MONTH}\D*+\z|.+"
-        return F.regexp_replace(col(text), pattern, "$1-$2-1").try_cast("date")
+        """The first of the month for a text of just a year and a month; otherwise null."""
+        text, year = col(text), self._year
+        date = _rewritten_date(text, rf"0*+({year})\D++{_MONTH}\D*+\z", "$1-$2-1")
+        if not self.lenient:
+            return date
+        layout = rf"{_MONTH}\D++({year})\D*+\z"
+        return F.coalesce(date, _rewritten_date(_month_number_first(text), layout, "$2-$1-1"))
 
     def outcome(self, text: ColumnOrName) -> Column:
         """``parsed`` for a text that gives a date, otherwise the first reason why it does not."""
@@ -97,6 +124,7 @@ class DatePolicy:
 
 FULL_DATES_ONLY = DatePolicy(missing_day="drop")
 FIRST_OF_MONTH = DatePolicy(missing_day="first")
+LENIENT = DatePolicy(missing_day="first", lenient=True)
 
 
 def iso_date(text: ColumnOrName) -> Column:

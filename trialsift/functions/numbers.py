@@ -10,6 +10,11 @@ from trialsift.functions.columns import ColumnOrName, col
 _DECIMAL_NUMBER = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
 _WHOLE_NUMBER = r"\A *+[+-]?\d++ *+\z"
 _HEAD_COUNT = r"\A *+\d{1,9} *+\z"
+_IN_THOUSANDS = r"\A *+\d{1,3}(?:,\d{3}){1,2} *+\z"
+_ROUGH_COUNT = r"(?i)\A *+(?:about|approximately|approx\.?|~) *+(\d{1,9}) *+\z"
+_COUNT_RANGE = r"(?i)\A *+(\d{1,9}) *+(?:-|to) *+(\d{1,9}) *+\z"
+
+_GREATEST_HEAD_COUNT = 10**9 - 1
 
 
 def _matches(text: Column, pattern: str) -> Column:
@@ -40,6 +45,24 @@ def head_count(text: ColumnOrName) -> Column:
     return F.when(text.rlike(_HEAD_COUNT), text.try_cast("int"))
 
 
+def stated_count(text: ColumnOrName) -> Column:
+    """A number of people in any exact notation, such as ``1,200``, ``120.0`` or ``1.5E+3``."""
+    text = col(text)
+    ungrouped = F.when(text.rlike(_IN_THOUSANDS), F.replace(text, F.lit(","))).otherwise(text)
+    number = decimal_number(ungrouped)
+    is_count = number.between(0, _GREATEST_HEAD_COUNT) & (number % 1 == 0)
+    return F.coalesce(head_count(text), F.when(is_count, number).try_cast("int"))
+
+
+def estimated_count(text: ColumnOrName) -> Column:
+    """The number in ``about 60``, or the middle of ``20-30`` rounded down; otherwise null."""
+    rough, low, high = (
+        head_count(F.regexp_extract(col(text), pattern, group))
+        for pattern, group in [(_ROUGH_COUNT, 1), (_COUNT_RANGE, 1), (_COUNT_RANGE, 2)]
+    )
+    return F.coalesce(rough, ((low + high) / 2).cast("int"))
+
+
 def rounded_mean(value: ColumnOrName, digits: int, scale: int = 8) -> Column:
     """Aggregate: the mean of values of ``scale`` decimals, rounded half away from zero.
 

@@ -21,16 +21,20 @@ def normalize_dates(
     return df.withColumns({name: policy.parse(col(name).cast("string")) for name in unparsed})
 
 
-def normalize_dates_assuming_day(df: DataFrame, flags: Mapping[str, str]) -> DataFrame:
+def normalize_dates_assuming_day(
+    df: DataFrame, flags: Mapping[str, str], policy: DatePolicy = FIRST_OF_MONTH
+) -> DataFrame:
     """Replace text columns by dates, taking a year and month as the first of that month.
 
     ``flags`` maps each column to the name of a new one that tells where the day was assumed.
     """
     for name, flag in flags.items():
-        date = F.coalesce(col(flag), FIRST_OF_MONTH.full_date(name))
-        assumed = df.withColumn(flag, FIRST_OF_MONTH.month_start(name))
-        df = assumed.withColumns({name: date, flag: col(flag).isNotNull()})
-    return df
+        df = (
+            df.withColumn("_full", policy.full_date(name))
+            .withColumn(name, F.coalesce("_full", policy.month_start(name)))
+            .withColumn(flag, F.col("_full").isNull() & col(name).isNotNull())
+        )
+    return df.drop("_full")
 
 
 def with_duration(df: DataFrame, start: str, end: str) -> DataFrame:

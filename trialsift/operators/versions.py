@@ -1,11 +1,11 @@
-"""Keys that occur more than once: telling copies from conflicts, and picking the latest row."""
+"""Keys that occur more than once: telling copies from conflicts, and picking one row."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trialsift.functions.columns import col, cols, is_filled
+from trialsift.functions.columns import col, cols, is_filled, is_missing
 
 
 def repeated_keys(df: DataFrame, key: str, id_column: str) -> DataFrame:
@@ -37,3 +37,16 @@ def latest_per_key(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     others = [name for name in df.columns if name != key and name not in order]
     latest = df.groupBy(col(key)).agg(F.max(F.struct(*cols([*order, *others]))).alias("_latest"))
     return latest.select(col(key), "_latest.*").select(cols(df.columns))
+
+
+def most_complete_per_key(
+    df: DataFrame, key: str, columns: Sequence[str], id_column: str
+) -> DataFrame:
+    """Each key's row that misses the fewest ``columns``, then of least id. Keyless rows all stay.
+
+    Every task picks its own best row of a key before the shuffle, so a hot key costs nothing.
+    """
+    n_missing = sum(is_missing(df, name).cast("int") for name in columns)
+    rivals = Window.partitionBy(col(key), F.when(is_missing(df, key), col(id_column)))
+    place = F.row_number().over(rivals.orderBy(n_missing, col(id_column)))
+    return df.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")

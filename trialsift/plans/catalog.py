@@ -15,6 +15,7 @@ from trialsift.plans import (
     predictions,
     profiling,
     questions,
+    revisions,
     timelines,
 )
 
@@ -27,6 +28,7 @@ _MODULES = (
     conditions,
     timelines,
     organisations,
+    revisions,
     incremental,
     predictions,
 )

@@ -3,14 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trialsift import curation
+from trialsift.functions.columns import computed_once
+from trialsift.functions.dates import LENIENT
 from trialsift.operators import categories, dates, versions
 from trialsift.plans.inputs import cleaned_trials, raw_records
 from trialsift.registry import CATEGORY_FIELDS, DATE_FIELDS, MIN_ROWS
 from trialsift.repair import repair_records
+from trialsift.reporting import register_view, report
 from trialsift.sources.store import SnapshotTable
 from trialsift.sources.tables import read_table
 from trialsift.sources.workspace import standing_folder
 
+_DAY_FLAGS = {"start_date": "start_day_assumed", "completion_date": "completion_day_assumed"}
+
 
 def normalize_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """All records, with the two date columns of mixed formats replaced by real dates."""
@@ -19,9 +25,27 @@ def normalize_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_dates_first_of_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's dates, taking a year and month as the first of that month, and where it did."""
-    flags = {"start_date": "start_day_assumed", "completion_date": "completion_day_assumed"}
-    dated = dates.normalize_dates_assuming_day(raw_records(spark, data_dir), flags)
-    return dated.select("row_id", *flags, *flags.values())
+    dated = dates.normalize_dates_assuming_day(raw_records(spark, data_dir), _DAY_FLAGS)
+    return dated.select("row_id", *_DAY_FLAGS, *_DAY_FLAGS.values())
+
+
+def normalize_dates_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each record's dates, also from month names, compact digits and plainly month-first texts."""
+    dated = dates.normalize_dates_assuming_day(raw_records(spark, data_dir), _DAY_FLAGS, LENIENT)
+    return dated.select("row_id", *_DAY_FLAGS, *_DAY_FLAGS.values())
+
+
+def implausible_trial_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records whose dates can be read but cannot be right, and so distort the mean length."""
+    trials = computed_once(cleaned_trials(spark, data_dir), DATE_FIELDS)
+    checked = trials.withColumn("date_problem", curation.date_problem())
+    flawed = checked.where(F.col("date_problem").isNotNull())
+    return flawed.select("row_id", "nct_number", *DATE_FIELDS, "date_problem")
+
+
+def normalize_enrollment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each record's enrollment text as a number of participants, and how exact that number is."""
+    return curation.with_participants(raw_records(spark, data_dir).select("row_id", "enrollment"))
 
 
 def date_format_census(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,3 +89,21 @@ def repair_shifted_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_trial_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trial numbers on several rows, and whether those are copies or conflicting versions."""
     return versions.repeated_keys(raw_records(spark, data_dir), "nct_number", "row_id")
+
+
+def deduplicate_trials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One record per trial number, the most complete one, so that no trial is counted twice."""
+    return curation.one_record_per_trial(raw_records(spark, data_dir))
+
+
+def curate_trials_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store one mended record per trial, with every date and head count that can be recovered.
+
+    Opens the table as view ``curated_trials``, and reports as ``curation_impact`` how the answers
+    to the four questions change with it.
+    """
+    records = raw_records(spark, data_dir)
+    table = SnapshotTable(spark, output or standing_folder(spark, "curate_trials_table"))
+    curated = table.replace(curation.curate(records, read_table(spark, data_dir, "registry_codes")))
+    report(curation.impact(records, curated), "curation_impact")
+    return register_view(curated, "curated_trials")

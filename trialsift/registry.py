@@ -27,6 +27,9 @@ CATEGORY_FIELDS = ("study_type", "study_status", "funder_type")
 # The fields that at least one of the four standard questions reads.
 REQUIRED_FIELDS = ("study_type", "conditions", "start_date", "completion_date", "study_status")
 
+# What orders the updates of a trial, from oldest to latest. An undated update is the oldest.
+VERSION_ORDER = ("updated_at", "update_id")
+
 # The status of a finished trial, and the spellings that mark a diabetes trial.
 COMPLETED = "COMPLETED"
 DIABETES_TERMS = ("Diabetes", "diabetes")
@@ -37,5 +40,6 @@ MIN_ROWS = 8
 # The length of a ranking.
 TOP_K = 10
 
-# A trial of more than fifty years is taken for a typing error in one of its dates.
+# Dates outside these years, or more than fifty years apart, are typing errors or placeholders.
+PLAUSIBLE_YEARS = (1950, 2075)
 LONGEST_TRIAL_MONTHS = 600.0

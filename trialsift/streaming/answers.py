@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trialsift.analysis import Analysis, clean, is_completed_on_topic
 from trialsift.operators.frequency import most_frequent
-from trialsift.registry import DIABETES_TERMS, MIN_ROWS, TOP_K
+from trialsift.registry import DIABETES_TERMS, MIN_ROWS, TOP_K, VERSION_ORDER
 from trialsift.sources.store import SnapshotTable
 from trialsift.sources.tables import empty_table
 from trialsift.streaming.runner import LiveResult, start
@@ -66,7 +66,7 @@ def follow_topic_trials_by_year(
     answer = SnapshotTable(updates.sparkSession, f"{output}/answer")
     matches = SnapshotTable(updates.sparkSession, f"{output}/matches")
     year = F.when(is_completed_on_topic(terms), F.year("completion_date")).alias("completion_year")
-    trials = latest_updates(clean(updates).select("nct_number", "updated_at", "update_id", year))
+    trials = latest_updates(clean(updates).select("nct_number", *VERSION_ORDER, year))
 
     def counted(rows: DataFrame) -> DataFrame:
         return rows.groupBy("completion_year").agg(F.count("*").alias(count))

@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 from trialsift.functions.columns import is_filled
 from trialsift.operators.skew import Lookup
 from trialsift.operators.versions import latest_per_key
-from trialsift.registry import FIELDS
+from trialsift.registry import FIELDS, VERSION_ORDER
 from trialsift.sources.store import HistoryTable, SnapshotTable
 from trialsift.sources.tables import SCHEMAS
 
@@ -14,7 +14,7 @@ from trialsift.sources.tables import SCHEMAS
 def latest_updates(updates: DataFrame) -> DataFrame:
     """Each numbered trial's update of greatest ``updated_at``, then of greatest ``update_id``."""
     numbered = updates.where(is_filled("nct_number"))
-    return latest_per_key(numbered, "nct_number", ["updated_at", "update_id"])
+    return latest_per_key(numbered, "nct_number", VERSION_ORDER)
 
 
 class TrialTable:
