@@ -1,6 +1,7 @@
 """From a plain CSV file to the answers, through the library and the command line."""
 
 import logging
+import shlex
 
 import pytest
 
@@ -102,6 +103,7 @@ def test_quarantine_and_records_together_are_the_whole_table(spark, data_root, t
         ("schema {csv} --by-name", " int|"),
         ("prepare {csv} {out} --missing-day first", "2022-01-01"),
         ("analyze {csv} --multiline --missing-day first --save {out}", "20.0"),
+        ("sql {csv} 'SELECT max(`Completion Date`) FROM q3_filtered' --header-names", "2020-07-15"),
         ("run table_shape {data}", "1000"),
         ("run trials_csv_roundtrip {data} --output {out} --show 1", "row_id"),
         ("jobs", f"{list(JOBS)[-1]}: "),
@@ -109,7 +111,7 @@ def test_quarantine_and_records_together_are_the_whole_table(spark, data_root, t
 )
 def test_command_line(spark, export_file, data_root, tmp_path, capsys, command, printed):
     paths = {"csv": export_file, "out": tmp_path / "out", "data": f"{data_root}/sf0.001"}
-    main([word.format(**paths) for word in command.split()])
+    main([word.format(**paths) for word in shlex.split(command)])
     assert printed in capsys.readouterr().out
 
 

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from trialsift import exports
+from trialsift.analysis import Analysis, clean
 from trialsift.functions.dates import DatePolicy
 from trialsift.plans.catalog import JOBS
 from trialsift.reporting import log
@@ -32,6 +33,7 @@ def _parser() -> argparse.ArgumentParser:
         default="drop",
         help="drop dates without a day, or read them as the first of the month",
     )
+    dates.add_argument("--lenient", action="store_true", help="also read dates like 'May 9, 2015'")
     store.add_argument("output", help="folder in which to store the tables")
 
     parser = argparse.ArgumentParser(prog="trialsift", description=__doc__)
@@ -45,6 +47,11 @@ def _parser() -> argparse.ArgumentParser:
         ("analyze", "answer the four standard questions", [source, dialect, dates]),
     ]:
         commands.add_parser(name, help=summary, parents=[*parents, result])
+    sql = commands.add_parser(
+        "sql", help="query the export's views", parents=[source, dialect, dates, result]
+    )
+    sql.add_argument("statement", help="Spark SQL over trials and q1_filtered to q4_filtered")
+    sql.add_argument("--header-names", action="store_true", help="name fields as the header does")
     commands.add_parser("jobs", help="list the ready-made jobs")
     run = commands.add_parser("run", help="run a ready-made job", parents=[result])
     run.add_argument("job", choices=JOBS, metavar="job", help="a name that 'jobs' lists")
@@ -65,9 +72,12 @@ def _result(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         return exports.explore(export)
     if args.command == "schema":
         return exports.infer_schema(export)
-    policy = DatePolicy(args.missing_day)
+    policy = DatePolicy(args.missing_day, lenient=args.lenient)
     if args.command == "prepare":
         return exports.prepare(export, args.output, policy)
+    if args.command == "sql":
+        Analysis(clean(export.records(), policy)).register_views(args.header_names)
+        return spark.sql(args.statement)
     return exports.analyze(spark, export, policy)
 
 
