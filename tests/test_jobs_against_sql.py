@@ -4,8 +4,10 @@ import pytest
 
 from tests import messy_registry
 from tests.helpers import assert_same_rows, open_database, rows_of
+from trialsift.operators.skew import BROADCAST_LIMIT_SETTING, GROUP_LIMIT_SETTING
 from trialsift.plans.catalog import JOBS
 from trialsift.plans.sql import statement
+from trialsift.session import session_settings
 
 SAME_RESULT_AS = {
     "stream_frequent_study_types": "frequent_study_types",
@@ -32,15 +34,29 @@ ORDERED = [
 ]
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
+# No job may depend on how the session is set up. These also force the paths for large tables.
+UNUSUAL_SETTINGS = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.ansi.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.caseSensitive": "true",
+    "spark.sql.session.timeZone": "America/Sao_Paulo",
+    "spark.sql.shuffle.partitions": "11",
+    BROADCAST_LIMIT_SETTING: "-1",
+    GROUP_LIMIT_SETTING: "3",
+}
+
 
-@pytest.fixture(scope="module", params=["sample", "messy", "empty"])
+@pytest.fixture(scope="module", params=["sample", "messy", "empty", "unusual_session"])
 def data_dir(request, spark, data_root, tmp_path_factory):
     if request.param == "sample":
-        return f"{data_root}/sf0.01"
+        yield f"{data_root}/sf0.01"
+        return
     folder = tmp_path_factory.mktemp(request.param)
-    write = messy_registry.write_messy if request.param == "messy" else messy_registry.write_empty
+    write = messy_registry.write_empty if request.param == "empty" else messy_registry.write_messy
     write(folder)
-    return str(folder)
+    with session_settings(spark, UNUSUAL_SETTINGS if request.param == "unusual_session" else {}):
+        yield str(folder)
 
 
 @pytest.fixture(scope="module")

@@ -55,7 +55,8 @@ def approx_frequent(df: DataFrame, item: str, min_share: float) -> DataFrame:
     most_listed = F.lit(math.ceil(2 / min_share))
     sketch = F.call_function("approx_top_k_accumulate", col(item), counters).alias("sketch")
     lanes = _in_lanes(df).groupBy("_lane").agg(F.count(col(item)).alias("n"), sketch)
-    merged = lanes.agg(
+    # Merging fails in a task that receives no sketch, so the lanes all go to the same one.
+    merged = lanes.repartition(1).agg(
         F.sum("n").alias("total_items"),
         F.call_function("approx_top_k_combine", F.col("sketch"), counters).alias("sketch"),
     )
