@@ -89,6 +89,24 @@ def test_line_by_line_load_matches_brute_force(spark, lines_per_part, first, ste
     )
 
 
+@pytest.mark.parametrize(
+    "scattered, record, regrouped",
+    [(False, "a,b", False), (True, "a,b", True), (False, "\ufeffa,b", True)],
+)
+def test_lines_are_regrouped_only_where_that_is_needed(spark, scattered, record, regrouped):
+    files = {**damaged_files(seed=4), 6: ["\ufeff" + HEADER_LINE, record]}
+    lines = archive(spark, files, step=1000)
+    stored = lines.repartition(20) if scattered else lines.repartitionByRange(4, *lines.columns)
+    export = restore_export(stored)
+    assert export.parts_have_headers == regrouped
+    assert {row.file_id for row in export.headers().where("is_expected").collect()} == {1, 3, 6}
+    assert bag(export.records()) == Counter(
+        (file_id, *record)
+        for file_id, lines in files.items()
+        for record in brute_force.load_by_line(lines)
+    )
+
+
 @pytest.mark.parametrize(
     "n_records, lines_per_part, first", [(600, 10_000, 1), (200, 23, 1), (12, 2, -31), (6, 1, 1)]
 )

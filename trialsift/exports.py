@@ -88,11 +88,9 @@ def validate(lines: DataFrame, output: str) -> DataFrame:
     Returns the quarantined lines with their reasons.
     """
     spark = lines.sparkSession
-    judged = judge_lines(lines, materialize(file_headers(lines)), len(FIELDS))
-    is_sound = F.col("reason").isNull()
-    records = parse_lines(judged.where(is_sound), RECORD_SCHEMA)
-    SnapshotTable(spark, f"{output}/records").replace(records)
-    return SnapshotTable(spark, f"{output}/quarantine").replace(judged.where(~is_sound))
+    sound, malformed = judge_lines(lines, materialize(file_headers(lines)), len(FIELDS))
+    SnapshotTable(spark, f"{output}/records").replace(parse_lines(sound, RECORD_SCHEMA))
+    return SnapshotTable(spark, f"{output}/quarantine").replace(malformed)
 
 
 def analyze(

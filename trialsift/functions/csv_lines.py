@@ -30,6 +30,12 @@ def separator_name(line: ColumnOrName) -> Column:
     return F.coalesce(*[F.when(count == most, name) for name, count in counts.items()])
 
 
+def is_well_formed(line: ColumnOrName, n_fields: int) -> Column:
+    """Line by line: true for a line of exactly ``n_fields`` fields that leaves no quote open."""
+    field = '(?:"[^"]*+"|(?!"))[^,]*+'
+    return col(line).rlike(rf"\A(?:{field},){{{n_fields - 1}}}{field}\z")
+
+
 def outline(line: ColumnOrName) -> Column:
     """Line by line: the line with a comma before each field and no others.
 

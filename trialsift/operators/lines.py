@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from trialsift.functions.columns import all_of, computed_once
+from trialsift.functions.columns import all_of
 from trialsift.functions.csv_lines import (
     field_count,
     has_open_quote,
     is_blank_line,
+    is_well_formed,
     outline,
     separator_name,
 )
@@ -48,25 +49,30 @@ def file_headers(lines: DataFrame) -> DataFrame:
     return files.agg(F.min(numbered).alias("first")).select("file_id", "first.*")
 
 
-def judge_lines(lines: DataFrame, headers: DataFrame, expected_fields: int) -> DataFrame:
-    """The lines that hold records, with ``n_fields`` and the ``reason`` why they are malformed.
+def judge_lines(
+    lines: DataFrame, headers: DataFrame, expected_fields: int
+) -> tuple[DataFrame, DataFrame]:
+    """The sound record lines, and the malformed ones with their ``reason`` and ``n_fields``.
 
-    ``reason`` is null for a sound line. ``headers`` is the stored result of ``file_headers``.
+    ``headers`` is the stored result of ``file_headers``.
     """
     filled = lines.where(~is_blank_line("line_text"))
     headed = Lookup(headers, ["file_id"]).join(filled, "inner", spread_by=["line_no"])
-    outlined = headed.where("line_no != header_no").withColumn("outline", outline("line_text"))
-    measured = outlined.withColumns(
-        {"n_fields": field_count("outline"), "is_open": has_open_quote("outline")}
-    )
-    records = computed_once(measured, ["n_fields", "is_open"])
+    records = headed.where("line_no != header_no")
+    repeats_header = F.col("line_text") == F.col("header")
+    is_sound = is_well_formed("line_text", expected_fields) & ~repeats_header
+
+    outlined = records.where(~is_sound).withColumn("outline", outline("line_text"))
     reason = (
-        F.when(F.col("line_text") == F.col("header"), "repeated_header")
-        .when(F.col("is_open"), "open_quote")
+        F.when(repeats_header, "repeated_header")
+        .when(has_open_quote("outline"), "open_quote")
         .when(F.col("n_fields") < expected_fields, "too_few_fields")
-        .when(F.col("n_fields") > expected_fields, "too_many_fields")
+        .otherwise("too_many_fields")
+    )
+    malformed = outlined.withColumn("n_fields", field_count("outline")).select(
+        "file_id", "line_no", reason.alias("reason"), "n_fields", "line_text"
     )
-    return records.select("file_id", "line_no", reason.alias("reason"), "n_fields", "line_text")
+    return records.where(is_sound).select(lines.columns), malformed
 
 
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:

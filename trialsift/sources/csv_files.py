@@ -17,16 +17,12 @@ from trialsift.registry import FIELDS, HEADER_NAMES, RECORD_SCHEMA
 from trialsift.session import session_settings
 from trialsift.sources.workspace import materialize
 
-# Spark gives up on the whole load at a record with more fields than this, by default 20,480.
-LINE_OPTIONS = {"maxColumns": str(2**20)}
+# Spark gives up on the whole load at a record with more fields than it was told to expect, by
+# default 20,480. Room for very many more than this makes the parser several times slower.
+MAX_FIELDS = 100_000
 
 # Unless told otherwise, the reader takes a NUL character before a quote for an escape.
-MULTILINE_OPTIONS = {
-    **LINE_OPTIONS,
-    "multiLine": True,
-    "escape": '"',
-    "charToEscapeQuoteEscaping": '"',
-}
+MULTILINE_OPTIONS = {"multiLine": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 # Spark's writer trims values, and its reader guesses at line ends, unless told not to.
 _LOSSLESS_OPTIONS = {
@@ -77,6 +73,7 @@ class CsvExport:
     path: str
     multiline: bool = False
     by_name: bool = False
+    max_fields: int = MAX_FIELDS
 
     @cached_property
     def _schema(self) -> StructType:
@@ -85,6 +82,11 @@ class CsvExport:
         field_names = {header: field for field, header in HEADER_NAMES.items()}
         return self.table().withColumnsRenamed(field_names).schema
 
+    def _reader(self) -> DataFrameReader:
+        dialect = MULTILINE_OPTIONS if self.multiline else {}
+        reader = self.spark.read.format("csv").options(header=True, mode="PERMISSIVE")
+        return reader.options(maxColumns=self.max_fields, **dialect)
+
     def _load(self, reader: DataFrameReader, schema: StructType) -> DataFrame:
         rows = reader.schema(schema).option("recursiveFileLookup", True).load(self.path)
         return rows.withColumn("file_id", F.col("_metadata.file_path"))
@@ -146,7 +148,8 @@ class CsvExport:
     def column_names(self) -> list[str | None]:
         """What the commonest header calls the twelve fields; ``None`` where it has no name."""
         ranked = self.headers().groupBy("header").count().orderBy(F.desc("count"), "header")
-        commonest = ranked.select(F.from_csv("header", self._schema.toDDL(), LINE_OPTIONS)).first()
+        names = F.from_csv("header", self._schema.toDDL(), {"maxColumns": str(self.max_fields)})
+        commonest = ranked.select(names).first()
         return [commonest[0][field] if commonest else None for field in FIELDS]
 
     def records(self) -> DataFrame:
@@ -154,19 +157,16 @@ class CsvExport:
 
         Damaged records are kept: absent fields are null and surplus ones are dropped.
         """
-        reader = self.spark.read.format("csv").options(header=True, mode="PERMISSIVE")
         columns = cols(["file_id", *self._schema.names])
         if not self.multiline:
-            return self._load(reader.options(**LINE_OPTIONS), self._schema).select(columns)
+            return self._load(self._reader(), self._schema).select(columns)
         # In this mode Spark takes a line of spaces for a record, and only the raw text tells it
         # from a record whose first field is spaces.
-        reader = reader.options(**MULTILINE_OPTIONS, columnNameOfCorruptRecord=_RAW_RECORD)
+        reader = self._reader().options(columnNameOfCorruptRecord=_RAW_RECORD)
         schema = StructType([*self._schema, StructField(_RAW_RECORD, StringType())])
         is_record = F.col(_RAW_RECORD).isNull() | F.col(_RAW_RECORD).rlike(r"[^ \r\n]")
         return self._load(reader, schema).where(is_record).select(columns)
 
     def table(self, infer_types: bool = False) -> DataFrame:
         """Whatever columns the header names, as text or with the types that Spark infers."""
-        dialect = MULTILINE_OPTIONS if self.multiline else LINE_OPTIONS
-        reader = self.spark.read.options(header=True, inferSchema=infer_types, **dialect)
-        return reader.option("recursiveFileLookup", True).csv(self.path)
+        return self._reader().load(self.path, inferSchema=infer_types, recursiveFileLookup=True)

@@ -1,23 +1,29 @@
 """Restoring CSV files from a table that archives them line by line.
 
-One file may hold most of the archive, so a file is restored as parts of bounded length, written
-and read in parallel. Each part is a CSV file of its own that starts with the file's header::
+One file may hold most of the archive, so a file is restored in parts that are written and read in
+parallel::
 
     file_id=7/part=-1/   the header alone, so that checking it reads nothing else
-    file_id=7/part=0/    the header and the first records
-    file_id=7/part=1/    the header again and the next records
+    file_id=7/part=0/    records
+    file_id=7/part=1/    further records
+
+Where each line is a record and the archive keeps a file's lines together, every task writes the
+lines that it holds, and nothing is shuffled. Otherwise the lines are regrouped into parts of
+consecutive lines, each a CSV file of its own that starts with the file's header.
 """
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, Window
+from pyspark.sql import DataFrame, DataFrameReader, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trialsift.functions.csv_lines import ends_in_quotes, is_blank_line
+from trialsift.functions.text import piece_count
 from trialsift.operators.ordering import in_ordered_blocks
-from trialsift.operators.skew import Lookup
-from trialsift.sources.csv_files import LINE_SCHEMA, LINES_PER_FILE, CsvExport
+from trialsift.operators.record_bounds import keep_records_together
+from trialsift.sources.csv_files import LINE_SCHEMA, LINES_PER_FILE, MAX_FIELDS, CsvExport
 from trialsift.sources.tables import empty_table
 from trialsift.sources.workspace import hadoop_path, materialize, scratch_folder
 
@@ -27,27 +33,46 @@ _SHORTEST_PART = 10_000
 # Lines that are numbered more sparsely are cut by rank, as ranges of numbers would be near empty.
 _WIDEST_MEAN_GAP = 4
 
+# Writing lines where they are takes a broadcast of one line number per file.
+_MOST_FILES = 1_000_000
+
 
 @dataclass(frozen=True, kw_only=True)
 class RestoredExport(CsvExport):
     """An export as ``restore_export`` lays it out; ``file_id`` is that of the archive."""
 
     folder_columns: StructType
+    parts_have_headers: bool
 
-    def _load(self, reader: DataFrameReader, schema: StructType) -> DataFrame:
+    def _load_parts(self, reader: DataFrameReader, schema: StructType) -> DataFrame:
         schema = StructType([*schema, *self.folder_columns])
         file_system, folders = hadoop_path(self.spark, f"{self.path}/file_id=*")
         if not file_system.globStatus(folders):
             return empty_table(self.spark, schema)
         return reader.schema(schema).option("lineSep", "\n").load(self.path)
 
+    def _load(self, reader: DataFrameReader, schema: StructType) -> DataFrame:
+        parts = self._load_parts(reader.option("header", self.parts_have_headers), schema)
+        return parts.where(F.col("part") != _HEADER_PART)
+
     def leading_lines(self) -> DataFrame:
         """Each file's header line."""
-        lines = self._load(self.spark.read.format("text"), LINE_SCHEMA)
+        lines = self._load_parts(self.spark.read.format("text"), LINE_SCHEMA)
         headers = lines.where(F.col("part") == _HEADER_PART)
         return headers.select("file_id", F.lit(1).alias("line_no"), "line_text")
 
 
+class _Extent(NamedTuple):
+    """The size of an archive. A stretch is what one task holds of one file."""
+
+    files: int
+    lines: int
+    stretches: int
+    spanned_numbers: float
+    files_with_inner_bom: int
+    most_fields: int
+
+
 def restore_export(
     lines: DataFrame,
     path: str | None = None,
@@ -56,48 +81,100 @@ def restore_export(
 ) -> RestoredExport:
     """Lay lines out as CSV files in a new folder, by default one that lasts for this application.
 
-    With ``multiline`` no part ends inside a quoted field. By default the parts are of about one
-    storage block, or smaller where that is needed to give every core a few.
+    With ``multiline`` no part ends inside a quoted field. ``lines_per_part`` regroups the lines
+    into parts of that length, however they are stored. By default regrouped parts are of about one
+    storage block, or smaller where that gives every core a few.
     """
     spark = lines.sparkSession
     path = path or scratch_folder(spark)
-    n_lines, n_numbers = _extent(lines)
+    files, extent = _measure(lines)
     cores = spark.sparkContext.defaultParallelism
-    length = lines_per_part or min(max(n_lines // (4 * cores), _SHORTEST_PART), LINES_PER_FILE)
-
-    if n_numbers <= _WIDEST_MEAN_GAP * n_lines:
-        blocks = lines.withColumn("block", F.expr(f"line_no div {length:d}"))
-    else:
-        blocks = in_ordered_blocks(lines, ["file_id", "line_no"], 1 + n_lines // length)
-    if multiline:
-        blocks = _keep_records_together(blocks)
+    length = lines_per_part or min(max(extent.lines // (4 * cores), _SHORTEST_PART), LINES_PER_FILE)
+    regroup = multiline or lines_per_part is not None or not _can_stay_in_place(extent, length)
+    if not multiline:
+        lines = _kept_by_line_reader(lines)
+    if regroup:
+        parts = _regrouped_parts(lines, extent, multiline, length)
     else:
-        blocks = blocks.withColumn("line_text", _kept_by_line_reader(F.col("line_text")))
-    parts = blocks.select("file_id", F.abs("block").alias("part"), "line_no", "line_text")
-    (
-        parts.unionByName(_header_copies(parts, multiline))
-        .repartition(max(n_lines // length, cores), "file_id", "part")
-        .sortWithinPartitions("file_id", "part", "line_no")
-        .drop("line_no")
-        .write.partitionBy("file_id", "part")
-        .text(path)
+        parts = _parts_in_place(lines, files)
+    ordered = parts.sortWithinPartitions("file_id", "part", "line_no").drop("line_no")
+    ordered.write.partitionBy("file_id", "part").text(path)
+    return RestoredExport(
+        spark,
+        path,
+        multiline,
+        max_fields=max(extent.most_fields, MAX_FIELDS),
+        folder_columns=parts.select("file_id", "part").schema,
+        parts_have_headers=regroup,
+    )
+
+
+def _measure(lines: DataFrame) -> tuple[DataFrame, _Extent]:
+    """Each file's ``header_no``, and the size of the whole archive, from one pass."""
+    is_long = F.octet_length("line_text") >= MAX_FIELDS
+    has_bom = F.col("line_text").startswith("\ufeff")
+    stretches = lines.groupBy("file_id", F.spark_partition_id()).agg(
+        F.min(F.when(~is_blank_line("line_text"), F.col("line_no"))).alias("header_no"),
+        F.count("*").alias("lines"),
+        F.min("line_no").alias("first"),
+        F.max("line_no").alias("last"),
+        F.max(F.when(has_bom, F.col("line_no"))).alias("last_bom"),
+        F.max(F.when(is_long, piece_count("line_text", ","))).alias("fields"),
+    )
+    files = materialize(
+        stretches.groupBy("file_id").agg(
+            F.min("header_no").alias("header_no"),
+            F.sum("lines").alias("lines"),
+            F.count("*").alias("stretches"),
+            (F.max("last").cast("double") - F.min("first") + 1).alias("span"),
+            (F.max("last_bom") > F.min("header_no")).cast("int").alias("inner_bom"),
+            F.max("fields").alias("fields"),
+        )
     )
-    folder_columns = parts.select("file_id", "part").schema
-    return RestoredExport(spark, path, multiline, folder_columns=folder_columns)
+    sums = map(F.sum, ["lines", "stretches", "span", "inner_bom"])
+    totals = files.agg(F.count("*"), *sums, F.max("fields")).first()
+    return files.select("file_id", "header_no"), _Extent(*[total or 0 for total in totals])
 
 
-def _extent(lines: DataFrame) -> tuple[int, float]:
-    """The number of lines, and how many line numbers their files span in all."""
-    span = F.max("line_no").cast("double") - F.min("line_no") + 1
-    files = lines.groupBy("file_id").agg(F.count("*").alias("n"), span.alias("span"))
-    n_lines, n_numbers = files.agg(F.sum("n"), F.sum("span")).first()
-    return n_lines or 0, n_numbers or 0
+def _can_stay_in_place(extent: _Extent, length: int) -> bool:
+    """Whether every stretch may become a file.
+
+    They must not be many more than regrouping would give. And as any record may come to open one,
+    none may start with a byte order mark, which the reader would drop there.
+    """
+    few_stretches = extent.stretches <= 4 * (extent.files + extent.lines // length)
+    return few_stretches and extent.files <= _MOST_FILES and not extent.files_with_inner_bom
 
 
-def _kept_by_line_reader(line: Column) -> Column:
+def _kept_by_line_reader(lines: DataFrame) -> DataFrame:
     """Spark skips a line of only tabs or other control characters; an empty last field saves it."""
+    line = F.col("line_text")
     only_controls = (line < "!") & line.rlike(r"\A *+[\x00-\x20]++\z")
-    return F.when(only_controls, F.concat(line, F.lit(","))).otherwise(line)
+    kept = F.when(only_controls, F.concat(line, F.lit(","))).otherwise(line)
+    return lines.withColumn("line_text", kept)
+
+
+def _parts_in_place(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """The header part, and one part for all other lines of a file."""
+    part = F.when(F.col("line_no") == F.col("header_no"), _HEADER_PART).otherwise(0).alias("part")
+    return lines.join(F.broadcast(files), "file_id").select("file_id", part, "line_no", "line_text")
+
+
+def _regrouped_parts(lines: DataFrame, extent: _Extent, multiline: bool, length: int) -> DataFrame:
+    """Parts of about ``length`` consecutive lines and a header, each wholly in one task."""
+    n_blocks = 1 + extent.lines // length
+    if extent.spanned_numbers <= _WIDEST_MEAN_GAP * extent.lines:
+        blocks = lines.withColumn("block", F.expr(f"line_no div {length:d}"))
+    else:
+        blocks = in_ordered_blocks(lines, ["file_id", "line_no"], n_blocks)
+    if multiline:
+        blocks = keep_records_together(blocks)
+    parts = blocks.select("file_id", F.abs("block").alias("part"), "line_no", "line_text")
+
+    # A file's parts go to the tasks in turn; hashing them would give some tasks several.
+    n_tasks = max(n_blocks, lines.sparkSession.sparkContext.defaultParallelism)
+    task = F.pmod(F.hash("file_id") + F.col("part") % n_tasks, F.lit(n_tasks)).cast("int")
+    return parts.unionByName(_header_copies(parts, multiline)).repartitionById(n_tasks, task)
 
 
 def _header_copies(parts: DataFrame, multiline: bool) -> DataFrame:
@@ -118,70 +195,3 @@ def _header_copies(parts: DataFrame, multiline: bool) -> DataFrame:
         F.lit(None).cast("bigint").alias("line_no"),
         text.alias("line_text"),
     )
-
-
-def _keep_records_together(lines: DataFrame) -> DataFrame:
-    """Move the lines that finish a record into the block where it began.
-
-    Blank lines above a header belong to no record, and are left out.
-    """
-    moves = Lookup(materialize(_block_moves(_quote_effects(lines))), ["file_id", "block"])
-    marked = moves.join(lines, "left", spread_by=["line_no"])
-    is_moved = F.col("line_no") <= F.col("move_until")
-    block = F.when(is_moved, F.col("move_to")).otherwise(F.col("block"))
-    return marked.withColumn("block", block).where(F.col("block").isNotNull())
-
-
-def _quote_effects(lines: DataFrame) -> DataFrame:
-    """What each block of lines does to the state "inside quotes", found without ordering them.
-
-    A line keeps the state, flips it, or settles it whatever it was before. So does a block: it
-    ``settles`` the state to "outside" if any line settles it, and then ``flips`` it 0 or 1 times.
-    """
-    line_no, from_outside, from_inside = map(F.col, ["line_no", "from_outside", "from_inside"])
-    settling_line = F.when(from_outside == from_inside, line_no)
-    blocks = (
-        lines.withColumn("from_outside", ends_in_quotes("line_text"))
-        .withColumn("from_inside", ends_in_quotes("line_text", starts_in_quotes=True))
-        .groupBy("file_id", "block")
-        .agg(
-            F.min(line_no).alias("first_line"),
-            F.max(line_no).alias("last_line"),
-            F.min(F.when(~is_blank_line("line_text"), line_no)).alias("first_filled"),
-            F.min(F.when(~from_inside, line_no)).alias("first_closing"),
-            F.max(settling_line).alias("last_settling"),
-            F.max_by(from_outside.cast("int"), settling_line).alias("settled_state"),
-            F.collect_list(F.when(from_outside & ~from_inside, line_no)).alias("flipping"),
-        )
-    )
-    settles = F.col("last_settling").isNotNull()
-    later_flips = F.filter("flipping", lambda no: ~settles | (no > F.col("last_settling")))
-    flips = (F.coalesce("settled_state", F.lit(0)) + F.size(later_flips)) % 2
-    return blocks.withColumns({"settles": settles, "flips": flips})
-
-
-def _block_moves(effects: DataFrame) -> DataFrame:
-    """Chain the blocks' effects, and list the blocks whose lines up to ``move_until`` must go."""
-    in_file = Window.partitionBy("file_id").orderBy("block")
-    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
-
-    def latest_earlier(condition: Column, value: str) -> Column:
-        return F.last(F.when(condition, F.col(value)), ignorenulls=True).over(earlier)
-
-    counted = effects.withColumn("flips_before", F.sum("flips").over(in_file) - F.col("flips"))
-    forgotten = F.coalesce(latest_earlier(F.col("settles"), "flips_before"), F.lit(0))
-    blocks = counted.withColumn("starts_inside", (F.col("flips_before") - forgotten) % 2 == 1)
-
-    inside = F.col("starts_inside")
-    begins_records = ~inside | F.col("first_closing").isNotNull()
-    holds_header = F.max("first_filled").over(earlier).isNull()
-    move_until = F.when(inside, F.coalesce("first_closing", "last_line")).when(
-        holds_header & (F.col("first_filled") > F.col("first_line")), F.col("first_filled") - 1
-    )
-    moves = blocks.select(
-        "file_id",
-        "block",
-        move_until.alias("move_until"),
-        F.when(inside, latest_earlier(begins_records, "block")).alias("move_to"),
-    )
-    return moves.where(F.col("move_until").isNotNull())
