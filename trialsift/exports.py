@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from trialsift.analysis import Analysis, clean
 from trialsift.functions.dates import FULL_DATES_ONLY, DatePolicy
 from trialsift.operators import frequency, profile
-from trialsift.operators.lines import file_headers, inspect_files, judge_lines, parse_lines
+from trialsift.operators.lines import divide_lines, file_headers, inspect_files, parse_lines
 from trialsift.registry import (
     CATEGORY_FIELDS,
     FIELDS,
@@ -88,7 +88,7 @@ def validate(lines: DataFrame, output: str) -> DataFrame:
     Returns the quarantined lines with their reasons.
     """
     spark = lines.sparkSession
-    sound, malformed = judge_lines(lines, materialize(file_headers(lines)), len(FIELDS))
+    sound, malformed = divide_lines(lines, materialize(file_headers(lines)), len(FIELDS))
     SnapshotTable(spark, f"{output}/records").replace(parse_lines(sound, RECORD_SCHEMA))
     return SnapshotTable(spark, f"{output}/quarantine").replace(malformed)
 

@@ -1 +1 @@
-"""Models that suggest values for unusable fields, each judged on records it has not seen."""
+"""Models that suggest values for unusable fields, each tested on records it has not seen."""

@@ -43,10 +43,13 @@ def item_pairs(
         .select("list_id", "weight", F.sort_array(distinct_items("text")).alias("items"))
         .withColumn("last_block", F.floor((F.size("items") - 1) / block_size))
     )
+    common = Lookup(support.where(F.col("n") >= min_rows), ["item"])
+    if not common.is_small:
+        # A salted join reads its rows twice.
+        lists = materialize(lists)
     members = lists.select(
         "list_id", "weight", "last_block", F.posexplode("items").alias("place", "item")
     )
-    common = Lookup(support.where(F.col("n") >= min_rows), ["item"])
     tiles = _tiles(common.join(members, "inner", spread_by=["list_id"]), block_size)
     pairs = (
         tiles.select("weight", "right", F.inline("left").alias("item_a", "n_a"))

@@ -49,7 +49,7 @@ def file_headers(lines: DataFrame) -> DataFrame:
     return files.agg(F.min(numbered).alias("first")).select("file_id", "first.*")
 
 
-def judge_lines(
+def divide_lines(
     lines: DataFrame, headers: DataFrame, expected_fields: int
 ) -> tuple[DataFrame, DataFrame]:
     """The sound record lines, and the malformed ones with their ``reason`` and ``n_fields``.

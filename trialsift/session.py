@@ -21,8 +21,8 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 
 def is_local(spark: SparkSession) -> bool:
-    """Whether the session runs all its tasks in one process on this machine."""
-    return spark.sparkContext.master.partition("[")[0] == "local"
+    """Whether the session runs all its tasks on this machine."""
+    return spark.sparkContext.master.startswith("local")
 
 
 @contextmanager

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from trialsift.operators.skew import fits_broadcast
 from trialsift.sources.tables import empty_table
 from trialsift.sources.workspace import hadoop_path
 
@@ -100,12 +101,21 @@ class HistoryTable(VersionedFolder):
     def append_new(self, df: DataFrame) -> None:
         """Append one row for each key that is not stored yet, so appending again does no harm.
 
-        Copies of a row are merged within each task before the shuffle. Stored keys are read only
-        in the range that ``df`` spans, which skips most of the history when keys rise with time.
+        Copies of a row are merged within each task before the shuffle.
         """
         fresh = df.dropDuplicates([self.key])
         if self.latest():
-            lowest, highest = df.agg(F.min(self.key), F.max(self.key)).first()
-            stored = self.read().select(self.key).where(F.col(self.key).between(lowest, highest))
-            fresh = fresh.join(stored, self.key, "left_anti")
+            fresh = fresh.join(self._stored_keys(df.select(self.key)), self.key, "left_anti")
         fresh.write.parquet(self.next_path())
+
+    def _stored_keys(self, candidates: DataFrame) -> DataFrame:
+        """At least those stored keys that are among the candidates.
+
+        Only the candidates' range is read, which skips most of the history when keys rise with
+        time. A small batch is also matched during that scan, so the history is not shuffled.
+        """
+        lowest, highest = candidates.agg(F.min(self.key), F.max(self.key)).first()
+        stored = self.read().select(self.key).where(F.col(self.key).between(lowest, highest))
+        if fits_broadcast(candidates):
+            return stored.join(F.broadcast(candidates), self.key, "left_semi")
+        return stored
