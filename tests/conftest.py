@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from trialsift.operators import codes
 from trialsift.operators.skew import (
     BROADCAST_LIMIT_SETTING,
     DEFAULT_BROADCAST_LIMIT,
@@ -48,3 +49,8 @@ def either_join(request, spark):
 def either_grouping(request, spark):
     with session_settings(spark, {GROUP_LIMIT_SETTING: str(request.param)}):
         yield
+
+
+@pytest.fixture(params=[codes.MAX_INLINE_CODES, 0], ids=["inline", "joined"])
+def either_code_list(request, monkeypatch):
+    monkeypatch.setattr(codes, "MAX_INLINE_CODES", request.param)

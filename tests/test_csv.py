@@ -121,6 +121,13 @@ def test_multiline_load_gives_the_written_records_back(
     )
 
 
+@pytest.mark.parametrize("multiline", [False, True])
+def test_only_spaces_make_a_line_blank(spark, multiline):
+    texts = ["\t", "\r", " \x00"]
+    export = restore_export(archive(spark, {1: [HEADER_LINE, " ", *texts]}), multiline=multiline)
+    assert bag(export.records().select("nct_number")) == Counter(zip(texts))
+
+
 def test_an_unclosed_quote_does_not_reach_into_the_next_file(spark):
     files = {1: [HEADER_LINE, 'a,"never closed', "b"], 2: [HEADER_LINE, "c,d"]}
     records = restore_export(archive(spark, files), multiline=True, lines_per_part=2).records()

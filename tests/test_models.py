@@ -67,7 +67,9 @@ def test_types_beat_the_commonest_whatever_the_case_or_held_out_labels(spark, da
 
 
 @pytest.mark.parametrize("copies, months, kind", [(0, 0.0, None), (1, 12.0, "OBSERVATIONAL")])
-def test_models_cope_with_next_to_nothing_to_learn_from(spark, copies, months, kind):
+def test_models_cope_with_next_to_nothing_to_learn_from(
+    spark, either_code_list, copies, months, kind
+):
     known = {"study_type": "OBSERVATIONAL", "start_date": "1.1.2020", "completion_date": "1.1.2021"}
     unknown = [{}, {"study_type": "unseen", "conditions": "|", "enrollment": "N/A"}]
     records = frame(spark, numbered([known] * copies + unknown), "trial_records")

@@ -18,7 +18,7 @@ def repaired(spark, rows):
     return sorted(rows_of(repair_records(records, frame(spark, CODES * 2, "registry_codes"))))
 
 
-def test_damage_is_undone_as_far_as_the_values_survive(spark, either_join):
+def test_damage_is_undone_as_far_as_the_values_survive(spark, either_code_list):
     damaged = [
         row(1, "N1", '"One', ' two"', *REST),
         row(2, "N2", '"The ""X""', None, ' three"', *REST),

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialsift.analysis import Analysis, clean
-from trialsift.functions.columns import any_of, is_filled
+from trialsift.functions.columns import any_of, computed_once, is_filled
 from trialsift.functions.dates import LENIENT, months_from
 from trialsift.functions.numbers import estimated_count, stated_count
 from trialsift.operators.versions import most_complete_per_key
@@ -56,7 +56,8 @@ def curate(records: DataFrame, codes: DataFrame) -> DataFrame:
 
     Where there is a ``date_problem`` both dates become null, as either may be the wrong one.
     """
-    trials = one_record_per_trial(clean(repair_records(records, codes), LENIENT))
+    mended = computed_once(repair_records(records, codes), DATE_FIELDS)
+    trials = one_record_per_trial(clean(mended, LENIENT))
     checked = with_participants(trials).withColumn("date_problem", date_problem())
     is_sound = F.col("date_problem").isNull()
     return checked.withColumns({name: F.when(is_sound, F.col(name)) for name in DATE_FIELDS})

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from trialsift.functions.columns import cols
 from trialsift.functions.slots import hash_slot, slot_total
 from trialsift.models.holdout import training_rows, with_holdout
+from trialsift.operators.codes import CodeList
 
 LABEL = "known_type"
 
@@ -44,9 +45,12 @@ class TypeModel:
     def fit(cls, training: DataFrame) -> Self:
         """Learn from records whose ``known_type`` is one of a few codes."""
         words = training.select(LABEL, F.explode(_words()).alias("word"))
+        slots = words.groupBy(LABEL, hash_slot(["word"], WORD_SLOTS)).count()
         counts = defaultdict(lambda: np.zeros(WORD_SLOTS))
-        for name, slot, n in words.groupBy(LABEL, hash_slot(["word"], WORD_SLOTS)).count().collect():
+        for name, slot, n in slots.take(MAX_TYPES * WORD_SLOTS + 1):
             counts[name][slot] = n
+            if len(counts) > MAX_TYPES:
+                raise ValueError(f"the records have more than {MAX_TYPES} known study types")
 
         all_types = sum(counts.values())
         priors, evidence = {}, {}
@@ -72,11 +76,8 @@ class TypeModel:
 
 def suggest_types(records: DataFrame, codes: DataFrame) -> DataFrame:
     """Per record: its type if ``codes`` lists it, whether it was ``held_out``, and a suggestion."""
-    listed = codes.where(F.col("field_name") == "study_type").select("code").distinct()
-    types = [row.code for row in listed.take(MAX_TYPES + 1)]
-    if len(types) > MAX_TYPES:
-        raise ValueError(f"the registry lists more than {MAX_TYPES} study types")
-    known = records.withColumn(LABEL, F.when(F.col("study_type").isin(types), F.col("study_type")))
+    is_known = CodeList(codes).allows("study_type", "study_type")
+    known = records.withColumn(LABEL, F.when(is_known, F.col("study_type")))
     rows = with_holdout(known, LABEL, "nct_number", "row_id")
     suggested = TypeModel.fit(training_rows(rows, LABEL)).predict(rows)
     return suggested.select("row_id", LABEL, "held_out", "predicted_type")

@@ -12,9 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trialsift.functions.columns import all_of, is_filled
-from trialsift.operators.skew import Lookup
+from trialsift.operators.codes import CodeList
 from trialsift.registry import CATEGORY_FIELDS, FIELDS
-from trialsift.sources.workspace import materialize
 
 # The distances by which the fields after the title may have moved; 0 is a row that is in order.
 SHIFTS = (-1, 0, 1, 2, 3, 4)
@@ -35,19 +34,12 @@ def repair_records(records: DataFrame, codes: DataFrame) -> DataFrame:
 
     Rows with a valid status are passed through, so only the few others are shuffled.
     """
-    valid = Lookup(codes.select("field_name", "code"), ["field_name", "code"])
-    statuses = records.withColumns(
-        {"field_name": F.lit("study_status"), "code": F.col("study_status")}
-    )
-    sound, suspects = (
-        valid.join(statuses, how, spread_by=["row_id"]).select("row_id", *FIELDS)
-        for how in ("left_semi", "left_anti")
-    )
-    suspects = materialize(suspects)
-    measured = suspects.join(_shifts(suspects, valid), "row_id", "left").fillna({"shift": 0})
-    return sound.withColumn("repair", F.lit("none")).unionByName(
-        _rejoin(_realign(measured)), allowMissingColumns=True
-    )
+    valid = CodeList(codes)
+    records = records.select("row_id", *FIELDS)
+    has_status = valid.allows("study_status", "study_status")
+    suspects = records.where(~has_status).withColumn("shift", _likeliest_shift(valid))
+    sound = records.where(has_status).withColumn("repair", F.lit("none"))
+    return sound.unionByName(_rejoin(_realign(suspects)), allowMissingColumns=True)
 
 
 def _moved(field: str, shift: int) -> Column:
@@ -56,49 +48,43 @@ def _moved(field: str, shift: int) -> Column:
     return F.col(FIELDS[position]) if position < len(FIELDS) else F.lit(None).cast("string")
 
 
-def _shifts(rows: DataFrame, valid: Lookup) -> DataFrame:
-    """The ``shift`` with the most signs, for the rows that show enough of them.
+def _signs(shift: int, valid: CodeList) -> Column:
+    """How much speaks for a shift.
 
     Each category that holds one of its codes after the shift is a sign, and so is a closing quote
     left on the title's last piece.
     """
-    clues = [
-        F.struct(
-            F.lit(shift).alias("shift"),
-            (_moved("study_title", shift).endswith('"') & F.lit(shift != 0)).alias("quoted"),
-            F.lit(field).alias("field_name"),
-            _moved(field, shift).alias("code"),
-        )
-        for shift in SHIFTS
-        for field in CATEGORY_FIELDS
-    ]
+    signs = [valid.allows(field, _moved(field, shift)) for field in CATEGORY_FIELDS]
+    if shift != 0:
+        signs.append(_moved("study_title", shift).endswith('"'))
+    count = sum(F.when(sign, 1).otherwise(0) for sign in signs)
     # A row that moved left has nothing in its last column.
-    candidates = rows.select("row_id", FIELDS[-1], F.inline(F.array(*clues))).where(
-        (F.col("shift") >= 0) | ~is_filled(FIELDS[-1])
-    )
-    signs = (
-        valid.join(candidates, "left_semi", spread_by=["row_id"])
-        .groupBy("row_id", "shift")
-        .agg((F.count("*") + F.least(F.count_if("quoted"), F.lit(1))).alias("signs"))
-        .where(F.col("signs") >= MIN_SIGNS)
-    )
-    likeliest = F.max(F.struct("signs", -F.abs("shift"), "shift"))["shift"]
-    return signs.groupBy("row_id").agg(likeliest.alias("shift"))
+    return F.when(is_filled(FIELDS[-1]), 0).otherwise(count) if shift < 0 else count
+
+
+def _likeliest_shift(valid: CodeList) -> Column:
+    """The shortest of the shifts with the most signs; 0 if none has enough."""
+
+    def candidate(signs: Column, shift: int) -> Column:
+        return F.array(signs, F.lit(-abs(shift)), F.lit(shift))
+
+    too_few = candidate(F.lit(MIN_SIGNS - 1), 0)
+    return F.greatest(too_few, *[candidate(_signs(shift, valid), shift) for shift in SHIFTS])[2]
 
 
 def _realign(rows: DataFrame) -> DataFrame:
     """Move each row's fields back by its ``shift``, and put the title's pieces together."""
-    shift, values = F.col("shift"), F.array(*FIELDS)
+    shift, values = F.col("shift"), F.col("values")
     title = F.when(shift < 0, F.col("nct_number")).otherwise(
         F.array_join(F.slice(values, _TITLE + 1, shift + 1), ",", "")
     )
     unquoted = F.replace(F.regexp_replace(title, r'\A"|"\z', ""), F.lit('""'), F.lit('"'))
-    return rows.withColumns(
-        {
-            "nct_number": F.when(shift >= 0, F.col("nct_number")),
-            "study_title": F.when(shift == 0, F.col("study_title")).otherwise(unquoted),
-            **{name: F.get(values, FIELDS.index(name) + shift) for name in _AFTER_TITLE},
-        }
+    return rows.withColumn("values", F.array(*FIELDS)).select(
+        "row_id",
+        "shift",
+        F.when(shift >= 0, F.col("nct_number")).alias("nct_number"),
+        F.when(shift == 0, F.col("study_title")).otherwise(unquoted).alias("study_title"),
+        *[F.get(values, FIELDS.index(name) + shift).alias(name) for name in _AFTER_TITLE],
     )
 
 

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from trialsift.functions.columns import cols
-from trialsift.functions.csv_lines import separator_name
+from trialsift.functions.columns import col, cols
+from trialsift.functions.csv_lines import is_blank_line, separator_name
 from trialsift.operators.lines import file_headers
 from trialsift.operators.skew import Lookup
 from trialsift.registry import FIELDS, HEADER_NAMES, RECORD_SCHEMA
@@ -164,7 +164,8 @@ class CsvExport:
         # from a record whose first field is spaces.
         reader = self._reader().options(columnNameOfCorruptRecord=_RAW_RECORD)
         schema = StructType([*self._schema, StructField(_RAW_RECORD, StringType())])
-        is_record = F.col(_RAW_RECORD).isNull() | F.col(_RAW_RECORD).rlike(r"[^ \r\n]")
+        raw, first_field = F.col(_RAW_RECORD), col(self._schema.names[0])
+        is_record = raw.isNull() | raw.rlike(r"[^ \r\n]") | ~is_blank_line(first_field)
         return self._load(reader, schema).where(is_record).select(columns)
 
     def table(self, infer_types: bool = False) -> DataFrame:
