@@ -34,6 +34,40 @@ def test_pairs_match_brute_force_for_long_and_repeated_lists(spark, either_join,
     )
 
 
+@pytest.mark.parametrize("min_rows", [1, 2, 3])
+def test_overlapping_and_repeated_long_lists_match_brute_force(spark, min_rows):
+    rng = random.Random(min_rows)
+    names = [f"item {n}" for n in range(260)]
+    texts = ["|".join(rng.sample(names, size)) for size in [40, 40, *[12] * 9, *[1, 2] * 90]]
+    texts += texts[1:4] + texts[3:4] + ["|".join(reversed(texts[5].split("|")))]
+    sets = [sorted(brute_force.items(text)) for text in texts]
+    alone = Counter(itertools.chain(*sets))
+    together = Counter(pair for items in sets for pair in itertools.combinations(items, 2))
+    pairs = [(a, b, n, alone[a], alone[b]) for (a, b), n in together.items() if n >= min_rows]
+    links = [(a, b) for a, b, n, n_a, n_b in pairs if n >= max(n_a, n_b)]
+    families = brute_force.components([*links, *zip(alone, alone)])
+
+    table = lists_table(spark, texts)
+    assert bag(item_pairs(table, "text", "id", min_rows, block_size=8)) == Counter(pairs)
+    assert bag(item_families(table, "text", "id", min_rows, one_in=1, block_size=8)) == Counter(
+        (item, min(family, key=lambda name: (-alone[name], name)), len(family))
+        for family in families
+        for item in family
+    )
+
+
+def test_a_giant_list_is_not_paired_up(spark):
+    """Forming its 1.8 billion pairs would not end in any reasonable time."""
+    names = [f"item {n:05d}" for n in range(60_000)]
+    giant = "|".join(names)
+    texts = [giant, *names, "item 00007|item 50000|other"]
+    pairs = item_pairs(lists_table(spark, texts), "text", "id")
+    assert rows_of(pairs) == [("item 00007", "item 50000", 2, 3, 3)]
+
+    families = item_families(lists_table(spark, [giant, *texts]), "text", "id")
+    assert set(rows_of(families.drop("item"))) == {("item 00007", 60_000), ("other", 1)}
+
+
 @pytest.mark.parametrize("task_limit, chain", [(0, 30), (200, 1500), (10_000, 1500)])
 def test_components_match_brute_force(spark, either_join, task_limit, chain):
     rng = random.Random(7)

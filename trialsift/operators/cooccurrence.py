@@ -1,6 +1,15 @@
-"""Which list items occur together, and the families that these links form."""
+"""Which list items occur together, and the families that these links form.
 
-from pyspark.sql import DataFrame
+The results are exact for lists of any length, yet the rows' items are not all paired up:
+
+* Equal lists are handled once, with a weight, and items too rare to qualify are removed first.
+* An item's *home* is the longest of the long lists that hold it. It is not paired there; instead
+  the pairs found elsewhere are looked up in that list. So a giant list costs its length, not the
+  square of it, and a second one only what it shares with the first.
+* What then remains of a long list is spread over the tasks in tiles.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trialsift.functions.columns import col
@@ -9,67 +18,141 @@ from trialsift.operators.components import connected_components
 from trialsift.operators.skew import Lookup, has_large_group, with_group_totals
 from trialsift.sources.workspace import materialize
 
-# A list is cut into blocks of this many items, and no task ever pairs up more than two blocks.
-BLOCK_SIZE = 128
+# A list of more items than this is long. No tile pairs up more than two blocks of this size.
+BLOCK_SIZE = 512
 
 
-def item_support(df: DataFrame, column: str) -> DataFrame:
-    """The number ``n`` of rows that list each ``item``."""
-    items = df.select(F.explode(distinct_items(column)).alias("item"))
-    return items.groupBy("item").agg(F.count("*").alias("n"))
+def item_pairs(
+    df: DataFrame, column: str, id_column: str, min_rows: int = 2, block_size: int = BLOCK_SIZE
+) -> DataFrame:
+    """The pairs ``item_a`` < ``item_b`` on at least ``min_rows`` rows.
 
+    ``n_both`` counts the rows that list both, ``n_a`` and ``n_b`` those that list each.
+    """
+    lists = _ItemLists(df, column, id_column, min_rows, block_size)
+    # Every pair of a list that is itself on enough rows belongs to the result.
+    return lists.pairs(may_be_home=F.col("weight") < min_rows)
 
-def item_pairs(
+
+def item_families(
     df: DataFrame,
     column: str,
     id_column: str,
     min_rows: int = 2,
-    support: DataFrame | None = None,
+    one_in: int = 20,
     block_size: int = BLOCK_SIZE,
 ) -> DataFrame:
-    """The pairs ``item_a`` < ``item_b`` on ``min_rows`` rows or more: ``n_both``, ``n_a``, ``n_b``.
+    """Per ``item``: its ``family``, named after the commonest member, and the ``family_size``.
 
-    The result is exact for lists of any length, without pairing up every row's items. Equal lists
-    are handled once, with a weight. Items too rare to reach ``min_rows`` are removed first. What
-    remains of a long list is spread over the tasks in tiles. ``support`` is the stored result of
-    ``item_support``, if the caller has it.
+    Two items are linked if they share ``min_rows`` rows and at least one in ``one_in`` of the
+    commoner item's rows. A family is everything that a chain of links connects.
     """
-    if support is None:
-        support = materialize(item_support(df, column))
-    lists = (
-        df.where(col(column).contains(LIST_DELIMITER))
-        .groupBy(col(column).alias("text"))
-        .agg(F.min(col(id_column)).alias("list_id"), F.count("*").alias("weight"))
-        .select("list_id", "weight", F.sort_array(distinct_items("text")).alias("items"))
-        .withColumn("last_block", F.floor((F.size("items") - 1) / block_size))
-    )
-    common = Lookup(support.where(F.col("n") >= min_rows), ["item"])
-    if not common.is_small:
-        # A salted join reads its rows twice.
-        lists = materialize(lists)
-    members = lists.select(
-        "list_id", "weight", "last_block", F.posexplode("items").alias("place", "item")
-    )
-    tiles = _tiles(common.join(members, "inner", spread_by=["list_id"]), block_size)
-    pairs = (
-        tiles.select("weight", "right", F.inline("left").alias("item_a", "n_a"))
-        .select("weight", "item_a", "n_a", F.inline("right").alias("item_b", "n_b"))
-        .where(F.col("item_a") < F.col("item_b"))
-        .groupBy("item_a", "item_b", "n_a", "n_b")
-        .agg(F.sum("weight").alias("n_both"))
+    lists = _ItemLists(df, column, id_column, min_rows, block_size)
+    linked = connected_components(lists.links(one_in)).toDF("item", "component")
+    totals = {"commonest": F.min(F.struct(-F.col("n"), "item")), "members": F.count("*")}
+    sliced = has_large_group(linked, ["component"])
+    counted = linked.join(lists.support, "item")
+    families = with_group_totals(counted, ["component"], totals, ["item"], sliced)
+    return lists.support.join(families, "item", "left").select(
+        "item",
+        F.coalesce("commonest.item", "item").alias("family"),
+        F.coalesce("members", F.lit(1)).alias("family_size"),
     )
-    frequent = pairs.where(F.col("n_both") >= min_rows)
-    return frequent.select("item_a", "item_b", "n_both", "n_a", "n_b")
 
 
-def _tiles(members: DataFrame, block_size: int) -> DataFrame:
-    """One row per list and pair of its blocks, with their items as ``left`` and ``right``."""
+class _ItemLists:
+    """The lists in one column of a table.
+
+    ``support`` stores the number ``n`` of rows that list each ``item``, and ``long_members`` the
+    items of the long lists, if there are any.
+    """
+
+    def __init__(
+        self, df: DataFrame, column: str, id_column: str, min_rows: int, block_size: int
+    ) -> None:
+        self.rows = df.select(col(id_column).alias("id"), col(column).alias("text"))
+        self.min_rows = min_rows
+        self.block_size = block_size
+
+        listed = self.rows.select(F.posexplode(distinct_items("text")).alias("place", "item"))
+        items = materialize(
+            listed.groupBy("item").agg(F.count("*").alias("n"), F.max("place").alias("place"))
+        )
+        self.support = items.select("item", "n")
+        self.long_members = None
+        if not items.where(F.col("place") >= block_size).isEmpty():
+            long_texts = self.rows.where(F.octet_length("text") > 2 * block_size)
+            members = _members(_distinct_lists(long_texts))
+            self.long_members = materialize(members.where(F.col("list.size") > block_size))
+
+    def pairs(self, may_be_home: Column) -> DataFrame:
+        """The pairs on enough rows, with their counts, but for those that only a home lists."""
+        items = self.support.where(F.col("n") >= self.min_rows)
+        if self.long_members is None:
+            pairs = self._paired(items, is_paired=F.lit(True))
+        else:
+            members = self.long_members.where(may_be_home)
+            homes = members.groupBy("item").agg(F.max("list").alias("home"))
+            items = materialize(items.join(homes, "item", "left"))
+            away = self._paired(items, is_paired=~F.col("list").eqNullSafe(F.col("home")))
+            pairs = _with_home_rows(away, members)
+        frequent = pairs.where(F.col("n_both") >= self.min_rows)
+        return frequent.select("item_a", "item_b", "n_both", "n_a", "n_b")
+
+    def links(self, one_in: int) -> DataFrame:
+        """Enough links between items to connect every family."""
+        commoner = F.greatest("n_a", "n_b")
+        # The first test follows from the second, but Spark can apply it before pairs are counted.
+        links = (
+            self.pairs(may_be_home=F.lit(True))
+            .where(F.least("n_a", "n_b") * one_in >= commoner)
+            .where(F.col("n_both") * one_in >= commoner)
+            .select("item_a", "item_b")
+        )
+        if self.long_members is None:
+            return links
+        # A repeated list alone links all its items that are rare enough. A star joins the same.
+        repeated = self.long_members.where(F.col("weight") >= self.min_rows)
+        counted = Lookup(self.support, ["item"]).join(repeated, "inner", spread_by=["list"])
+        bound = counted.where(F.col("weight") * one_in >= F.col("n"))
+        return links.union(bound.select(F.min("item").over(Window.partitionBy("list")), "item"))
+
+    def _paired(self, items: DataFrame, is_paired: Column) -> DataFrame:
+        """``n_both`` for pairs of ``items``, whose columns come twice, ending in _a and _b."""
+        known = Lookup(items, ["item"])
+        lists = known.prepared(_distinct_lists(self.rows))
+        members = known.join(_members(lists), "inner", spread_by=["list"]).where(is_paired)
+        first, second = ([f"{name}_{side}" for name in items.columns] for side in "ab")
+        return (
+            _tiles(members, F.struct(*items.columns), self.block_size)
+            .select("weight", "right", F.inline("left").alias(*first))
+            .select("weight", *first, F.inline("right").alias(*second))
+            .where(F.col("item_a") < F.col("item_b"))
+            .groupBy(*first, *second)
+            .agg(F.sum("weight").alias("n_both"))
+        )
+
+
+def _distinct_lists(rows: DataFrame) -> DataFrame:
+    """Each ``text`` of several pieces once, with an ``id`` and its number of rows as ``weight``."""
+    texts = rows.where(F.col("text").contains(LIST_DELIMITER)).groupBy("text")
+    return texts.agg(F.min("id").alias("id"), F.count("*").alias("weight"))
+
+
+def _members(lists: DataFrame) -> DataFrame:
+    """Each ``item`` of each ``list`` at its sorted ``place``. Lists compare by size, then by id."""
+    cut = lists.select("id", "weight", F.sort_array(distinct_items("text")).alias("items"))
+    sized = cut.withColumn("list", F.struct(F.size("items").alias("size"), "id"))
+    return sized.select("list", "weight", F.posexplode("items").alias("place", "item"))
+
+
+def _tiles(members: DataFrame, entry: Column, block_size: int) -> DataFrame:
+    """One row per list and pair of its blocks, with their entries as ``left`` and ``right``."""
     block, other = F.floor(F.col("place") / block_size), F.col("other_block")
-    low, high = F.least(block, other), F.greatest(block, other)
-    entry = F.struct("item", "n")
+    last_block = F.floor((F.col("list.size") - 1) / block_size)
     return (
-        members.withColumn("other_block", F.explode(F.sequence(F.lit(0), "last_block")))
-        .groupBy("list_id", "weight", low, high)
+        members.withColumn("other_block", F.explode(F.sequence(F.lit(0), last_block)))
+        .groupBy("list.id", "weight", F.least(block, other), F.greatest(block, other))
         .agg(
             F.collect_list(F.when(block <= other, entry)).alias("left"),
             F.collect_list(F.when(block >= other, entry)).alias("right"),
@@ -77,28 +160,14 @@ def _tiles(members: DataFrame, block_size: int) -> DataFrame:
     )
 
 
-def item_families(
-    df: DataFrame, column: str, id_column: str, min_rows: int = 2, one_in: int = 20
-) -> DataFrame:
-    """Per ``item``: its ``family``, named after the commonest member, and the ``family_size``.
+def _with_home_rows(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """Add to ``n_both`` the rows of the list in which a pair was not formed, if there is one.
 
-    Two items are linked if they share ``min_rows`` rows and at least one in ``one_in`` of the
-    commoner item's rows. A family is everything that a chain of links connects.
+    A list with both items is no longer than the home of either, so only the shorter home can be it.
     """
-    support = materialize(item_support(df, column))
-    pairs = item_pairs(df, column, id_column, min_rows, support)
-    commoner = F.greatest("n_a", "n_b")
-    # The first test follows from the second, but Spark can apply it before the pairs are counted.
-    links = pairs.where(F.least("n_a", "n_b") * one_in >= commoner).where(
-        F.col("n_both") * one_in >= commoner
-    )
-    linked = connected_components(links.select("item_a", "item_b")).toDF("item", "component")
-    totals = {"commonest": F.min(F.struct(-F.col("n"), "item")), "size": F.count("*")}
-    sliced = has_large_group(linked, ["component"])
-    members = linked.join(support, "item")
-    families = with_group_totals(members, ["component"], totals, ["item"], sliced)
-    return support.join(families, "item", "left").select(
-        "item",
-        F.coalesce("commonest.item", "item").alias("family"),
-        F.coalesce("size", F.lit(1)).alias("family_size"),
-    )
+    home = F.least("home_a", "home_b")
+    guest = F.when(home == F.col("home_a"), F.col("item_b")).otherwise(F.col("item_a"))
+    listed = Lookup(members.select("list", "item", "weight"), ["list", "item"])
+    asked = listed.prepared(pairs).withColumns({"list": home, "item": guest})
+    found = listed.join(asked, "left", spread_by=["item_a", "item_b"])
+    return found.withColumn("n_both", F.col("n_both") + F.coalesce("weight", F.lit(0)))

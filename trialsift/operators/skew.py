@@ -9,6 +9,7 @@ from pyspark.sql.types import StringType
 
 from trialsift.functions.columns import col, cols
 from trialsift.functions.slots import hash_slot, slot_value
+from trialsift.sources.workspace import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.trialsift.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 2**20
@@ -70,6 +71,10 @@ class Lookup:
         self.keys = list(keys)
         self.is_small = fits_broadcast(table)
 
+    def prepared(self, rows: DataFrame) -> DataFrame:
+        """Rows that are costly to compute, stored first if ``join`` is going to read them twice."""
+        return rows if self.is_small else materialize(rows)
+
     def join(self, rows: DataFrame, how: str, spread_by: Sequence[str]) -> DataFrame:
         """``rows.join(table, keys, how)``; ``spread_by`` tells the rows of one key apart."""
         if self.is_small:
