@@ -47,7 +47,7 @@ def as_record(fields):
     return tuple(field or None for field in (fields + [""] * WIDTH)[:WIDTH])
 
 
-def cut_line(line):
+def cut_line(line, separator=","):
     """The fields of one line on its own, and whether a quote was left open."""
     fields, start = [], 0
     while True:
@@ -55,13 +55,13 @@ def cut_line(line):
         closing = line.find('"', start + 1) if quoted else start
         if closing < 0:
             return [*fields, line[start + 1 :]], True
-        comma = line.find(",", closing)
-        end = len(line) if comma < 0 else comma
+        cut = line.find(separator, closing)
+        end = len(line) if cut < 0 else cut
         fully_quoted = quoted and end == closing + 1
         fields.append(line[start + 1 : closing] if fully_quoted else line[start:end])
-        if comma < 0:
+        if cut < 0:
             return fields, False
-        start = comma + 1
+        start = cut + 1
 
 
 def load_by_line(lines):

@@ -183,6 +183,36 @@ def test_validation_divides_all_record_lines(spark, either_join, tmp_path):
     assert bag(SnapshotTable(spark, f"{tmp_path}/records").read()) == Counter(sound)
 
 
+def test_each_file_is_loaded_by_its_own_layout(spark, either_join):
+    damaged = [line for line in damaged_files(seed=2)[2] if line != HEADER_LINE]
+    long_list = ",,,," + "a|" * 30 + ",,,,,,,"
+    layouts = {
+        1: (",", True, ["", HEADER_LINE, *damaged, HEADER_LINE, "a" + ",b" * 30_000]),
+        2: (",", False, [long_list, long_list, "\t"]),
+        3: (",", False, ["alone"]),
+        4: (";", False, ["a;b", "c,d"]),
+    }
+    for file_id, separator in enumerate(";|\t", start=5):
+        lines = [line.replace(",", separator) for line in [HEADER_LINE, *damaged]]
+        layouts[file_id] = (separator, True, lines)
+
+    loaded = exports.load_mixed(archive(spark, {key: layouts[key][2] for key in layouts}))
+    assert bag(loaded) == Counter(
+        (file_id, line_no, *brute_force.as_record(brute_force.cut_line(line, separator)[0]))
+        for file_id, (separator, has_header, lines) in layouts.items()
+        for line_no, line in enumerate(lines, start=1)
+        if line.strip(" ") and not (has_header and line.startswith("NCT Number"))
+    )
+
+
+def test_a_plain_file_may_have_another_separator(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(HEADER_LINE.replace(",", ";") + '\na,b;"c;\nd"')
+    export = CsvExport(spark, str(tmp_path), multiline=True, separator=";")
+    assert rows_of(exports.load(export).select(*FIELDS[:3])) == [("a,b", "c;\nd", None)]
+    assert spark.table("unexpected_headers").isEmpty()
+    assert export.column_names() == list(HEADER_NAMES.values())
+
+
 def test_written_files_load_again_unchanged(spark, tmp_path):
     rng = random.Random(5)
     records = numbered(

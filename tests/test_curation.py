@@ -1,10 +1,13 @@
 """The cleaning steps together. The records and their damage are made up for the tests."""
 
+from collections import Counter
 from datetime import date
 
 from tests.helpers import add_file, bag, frame, numbered, rows_of
 from tests.messy_registry import CODES
 from trialsift import curation
+from trialsift.operators.categories import standardize_codes
+from trialsift.operators.versions import repeated_keys
 from trialsift.plans.cleaning import curate_trials_table
 from trialsift.registry import FIELDS
 from trialsift.sources.store import SnapshotTable
@@ -28,6 +31,27 @@ def test_enrollment_texts(spark, either_ansi_mode):
     assert {text: tuple(found) for text, *found in read.collect()} == expected
 
 
+def test_misspelled_codes_are_corrected_and_stray_text_is_cleared(spark, either_code_list):
+    codes = [*CODES, ("study_status", "NOT_YET_RECRUITING"), ("study_status", "n/a")]
+    cases = {
+        ("COMPLETED", "OTHER"): ("COMPLETED", "OTHER", "", ""),
+        ("n/a", "industry"): ("n/a", "INDUSTRY", "funder_type", ""),
+        (" Not yet, recruiting\t", " "): ("NOT_YET_RECRUITING", None, "study_status", "funder_type"),
+        ("OTHER", "COMPLETED"): (None, None, "", "study_status,funder_type"),
+        ("", None): (None, None, "", ""),
+    }
+    table = frame(spark, cases, "study_status string, funder_type string")
+    coded = standardize_codes(table, table.columns, frame(spark, codes * 2, "registry_codes"))
+    assert bag(coded) == Counter(cases.values())
+
+
+def test_versions_differ_even_if_their_texts_join_to_the_same(spark):
+    contents = [("a,b", "c"), ("a", "b,c"), (None, "a"), ("a", None), ("", "a"), ("", "a")]
+    rows = [(number, "key", *content) for number, content in enumerate(contents)]
+    table = frame(spark, rows, "id bigint, key string, a string, b string")
+    assert rows_of(repeated_keys(table, "key", "id")) == [("key", 6, 5, 0)]
+
+
 def test_the_most_complete_record_wins_and_unnumbered_ones_all_stay(spark):
     lines = ["N1;title", "N1;title;ACR", "N1;;ACR;COMPLETED", "N2", ";same", ";same"]
     records = frame(spark, numbered(map(record, lines)), "trial_records").repartition(3)
@@ -38,7 +62,7 @@ def test_the_most_complete_record_wins_and_unnumbered_ones_all_stay(spark):
 def test_a_curated_table_holds_each_trial_once_with_what_can_be_recovered(spark, tmp_path):
     lines = [
         "N1;Unreadable dates;;COMPLETED;Diabetes;S;;10;OTHER;INTERVENTIONAL;soon;later",
-        "N1;Spelled out;;COMPLETED;Diabetes;S;;1,200;OTHER;INTERVENTIONAL;May 2018;May 1, 2019",
+        "N1;Spelled out;;Completed;Diabetes;S;;1,200;OTHER;INTERVENTIONAL;May 2018;May 1, 2019",
         'N2;"Cut; title";;COMPLETED;Pain;S;;about 9;OTHER;INTERVENTIONAL;20200131',
         "N3;Century off;;COMPLETED;Diabetes;S;;;OTHER;INTERVENTIONAL;2015-01-01;2115-01-01",
         "N4;Backwards;;COMPLETED;Pain;S;;;OTHER;INTERVENTIONAL;2015-01-01;2014-01-01",

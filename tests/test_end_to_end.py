@@ -98,6 +98,7 @@ def test_quarantine_and_records_together_are_the_whole_table(spark, data_root, t
     "command, printed",
     [
         ("inspect {csv}", "comma"),
+        ("reconcile {csv}", "n_sound"),
         ("validate {csv} {out}", "too_few_fields"),
         ("explore {csv} --quiet", "Completion Date"),
         ("schema {csv} --by-name", " int|"),

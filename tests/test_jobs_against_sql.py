@@ -20,6 +20,7 @@ WITHOUT_SQL = [
     "approx_frequent_conditions",
     "curate_trials_table",
     "duration_summary",
+    "load_trials_csv_mixed",
     "normalize_dates_lenient",
     "predict_study_type",
     "predict_trial_duration",

@@ -1,13 +1,15 @@
-"""Pairing each row with the one before it, where one key holds a third of the rows."""
+"""Pairing each row with the one after it, where one key holds a third of the rows."""
 
 import itertools
 import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import bag, frame
-from trialsift.operators.ordering import in_ordered_blocks, successive_rows
+from trialsift.operators.ordering import in_ordered_blocks, with_next
+from trialsift.operators.versions import latest_per_key, valid_at, with_validity
 from trialsift.session import session_settings
 
 
@@ -32,10 +34,21 @@ def test_blocks_are_even_although_one_key_is_hot(table):
     assert max(sizes) < 0.2 * sum(sizes)
 
 
-def test_successive_rows_match_brute_force_across_blocks(table, rows):
+def test_next_rows_match_brute_force_across_blocks(table, rows):
     histories = defaultdict(list)
     for number, key, time in sorted(rows, key=lambda row: (row[2] or 0, row[0])):
         histories[key].append((key, time, number))
-    assert bag(successive_rows(table, "key", ["time", "id"])) == Counter(
-        pair for history in histories.values() for pair in itertools.pairwise(history)
+    paired = with_next(table.select("key", "time", "id"), "key", ["time", "id"])
+    assert bag(paired) == Counter(
+        (*row, following)
+        for history in histories.values()
+        for row, following in itertools.pairwise([*history, None])
     )
+
+
+def test_the_version_valid_at_a_moment_is_the_latest_until_then(table):
+    history = with_validity(table, "key", ["time", "id"])
+    for moment in (0, 1, 2):
+        until_then = table.where(F.col("time").isNull() | (F.col("time") <= moment))
+        held = valid_at(history, "time", F.lit(moment)).select(table.columns)
+        assert bag(held) == bag(latest_per_key(until_then, "key", ["time", "id"]))

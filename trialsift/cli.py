@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trialsift import exports
 from trialsift.analysis import Analysis, clean
+from trialsift.functions.csv_lines import SEPARATORS
 from trialsift.functions.dates import DatePolicy
 from trialsift.plans.catalog import JOBS
 from trialsift.reporting import log
@@ -27,6 +28,7 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("path", help="a CSV file, a folder of them or a pattern")
     dialect.add_argument("--multiline", action="store_true", help="allow quoted line breaks")
     dialect.add_argument("--by-name", action="store_true", help="find fields by header name")
+    dialect.add_argument("--separator", choices=SEPARATORS, default="comma", help="between fields")
     dates.add_argument(
         "--missing-day",
         choices=["drop", "first"],
@@ -40,6 +42,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     for name, summary, parents in [
         ("inspect", "show each file's first lines and separator", [source]),
+        ("reconcile", "count each file's sound and malformed lines", [source]),
         ("validate", "set malformed lines aside", [source, store]),
         ("explore", "profile every column", [source, dialect]),
         ("schema", "infer every column's type", [source, dialect]),
@@ -65,9 +68,11 @@ def _result(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         return JOBS[args.job](spark, args.data_dir, *([args.output] if args.output else []))
     if args.command == "inspect":
         return exports.inspect(CsvExport(spark, args.path).leading_lines())
+    if args.command == "reconcile":
+        return exports.reconcile(CsvExport(spark, args.path).lines())
     if args.command == "validate":
         return exports.validate(CsvExport(spark, args.path).lines(), args.output)
-    export = CsvExport(spark, args.path, args.multiline, args.by_name)
+    export = CsvExport(spark, args.path, args.multiline, args.by_name, SEPARATORS[args.separator])
     if args.command == "explore":
         return exports.explore(export)
     if args.command == "schema":

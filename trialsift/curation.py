@@ -11,8 +11,15 @@ from trialsift.analysis import Analysis, clean
 from trialsift.functions.columns import any_of, computed_once, is_filled
 from trialsift.functions.dates import LENIENT, months_from
 from trialsift.functions.numbers import estimated_count, stated_count
+from trialsift.operators.categories import standardize_codes
 from trialsift.operators.versions import most_complete_per_key
-from trialsift.registry import DATE_FIELDS, FIELDS, LONGEST_TRIAL_MONTHS, PLAUSIBLE_YEARS
+from trialsift.registry import (
+    CATEGORY_FIELDS,
+    DATE_FIELDS,
+    FIELDS,
+    LONGEST_TRIAL_MONTHS,
+    PLAUSIBLE_YEARS,
+)
 from trialsift.repair import repair_records
 
 
@@ -52,13 +59,14 @@ def one_record_per_trial(records: DataFrame) -> DataFrame:
 
 
 def curate(records: DataFrame, codes: DataFrame) -> DataFrame:
-    """Mend damaged records, read dates leniently, keep one record per trial and count its people.
+    """Mend damaged records, keep one per trial, and recover its dates, codes and head count.
 
     Where there is a ``date_problem`` both dates become null, as either may be the wrong one.
     """
     mended = computed_once(repair_records(records, codes), DATE_FIELDS)
     trials = one_record_per_trial(clean(mended, LENIENT))
-    checked = with_participants(trials).withColumn("date_problem", date_problem())
+    coded = standardize_codes(trials, CATEGORY_FIELDS, codes)
+    checked = with_participants(coded).withColumn("date_problem", date_problem())
     is_sound = F.col("date_problem").isNull()
     return checked.withColumns({name: F.when(is_sound, F.col(name)) for name in DATE_FIELDS})
 

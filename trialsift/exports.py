@@ -9,11 +9,19 @@ from pyspark.sql import functions as F
 from trialsift.analysis import Analysis, clean
 from trialsift.functions.dates import FULL_DATES_ONLY, DatePolicy
 from trialsift.operators import frequency, profile
-from trialsift.operators.lines import divide_lines, file_headers, inspect_files, parse_lines
+from trialsift.operators.lines import (
+    FLAWS,
+    classify_lines,
+    count_line_kinds,
+    inspect_files,
+    parse_by_layout,
+    parse_lines,
+)
 from trialsift.registry import (
     CATEGORY_FIELDS,
+    DATE_FIELDS,
     FIELDS,
-    HEADER_NAMES,
+    HEADER_MARKS,
     RECORD_SCHEMA,
     REQUIRED_FIELDS,
 )
@@ -25,7 +33,7 @@ from trialsift.sources.workspace import materialize
 
 def inspect(lines: DataFrame) -> DataFrame:
     """Each file's first two raw lines, its separator, and whether it starts with a header."""
-    return inspect_files(lines, [HEADER_NAMES["nct_number"], HEADER_NAMES["study_title"]])
+    return inspect_files(lines, HEADER_MARKS)
 
 
 def load(export: CsvExport) -> DataFrame:
@@ -36,6 +44,11 @@ def load(export: CsvExport) -> DataFrame:
     return export.records()
 
 
+def load_mixed(lines: DataFrame) -> DataFrame:
+    """The records of files that differ in their separator, or in whether they have a header."""
+    return parse_by_layout(lines, RECORD_SCHEMA, HEADER_MARKS)
+
+
 def explore(export: CsvExport) -> DataFrame:
     """Per field position: its name in the header, missing values, range and statistics.
 
@@ -88,24 +101,35 @@ def validate(lines: DataFrame, output: str) -> DataFrame:
     Returns the quarantined lines with their reasons.
     """
     spark = lines.sparkSession
-    sound, malformed = divide_lines(lines, materialize(file_headers(lines)), len(FIELDS))
+    classified = classify_lines(lines, len(FIELDS))
+    sound = classified.where(F.col("kind") == "sound")
+    malformed = classified.where(F.col("kind").isin(*FLAWS)).select(
+        "file_id", "line_no", F.col("kind").alias("reason"), "n_fields", "line_text"
+    )
     SnapshotTable(spark, f"{output}/records").replace(parse_lines(sound, RECORD_SCHEMA))
     return SnapshotTable(spark, f"{output}/quarantine").replace(malformed)
 
 
+def reconcile(lines: DataFrame) -> DataFrame:
+    """Per file: how many of its lines are blank, the header, sound, and malformed in each way."""
+    return count_line_kinds(classify_lines(lines, len(FIELDS)))
+
+
 def analyze(
     spark: SparkSession, source: str | CsvExport, policy: DatePolicy = FULL_DATES_ONLY
 ) -> DataFrame:
     """Answer the four standard questions for the export at ``source``.
 
-    The CSV text is parsed once, into a columnar copy behind the views ``trials`` and
+    Text and dates are parsed once, into a columnar copy behind the views ``trials`` and
     ``q1_filtered`` to ``q4_filtered``. Reports ``unexpected_headers``, ``missing_values``, and the
     ``empty_records`` that no question can use with their ``empty_record_count``.
     """
     export = CsvExport(spark, source) if isinstance(source, str) else source
-    records = materialize(load(export))
-    report(profile.missing_counts(records.drop("file_id")), "missing_values")
-    analysis = Analysis(clean(records, policy))
+    copies = {f"{name}_text": F.col(name) for name in DATE_FIELDS}
+    stored = materialize(clean(load(export).withColumns(copies), policy))
+    as_loaded = stored.withColumns({name: F.col(f"{name}_text") for name in DATE_FIELDS})
+    report(profile.missing_counts(as_loaded, FIELDS), "missing_values")
+    analysis = Analysis(stored.drop(*copies))
     report_empty_records(analysis.trials)
     analysis.register_views()
     return analysis.summary()

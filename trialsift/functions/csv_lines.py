@@ -14,6 +14,10 @@ from trialsift.functions.text import occurrences
 # The separators that exports use, in the order that settles ties.
 SEPARATORS = {"comma": ",", "pipe": "|", "semicolon": ";", "tab": "\t"}
 
+# Spark gives up on the whole load at a record with more fields than it was told to expect, by
+# default 20,480. Room for very many more than this makes the parser several times slower.
+MAX_FIELDS = 100_000
+
 _QUOTED_TEXT = r'"(?:[^"]++|"")*+'
 _ENDS_IN_QUOTED_FIELD = rf'\A(?:(?:{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+{_QUOTED_TEXT}\z'
 
@@ -30,10 +34,19 @@ def separator_name(line: ColumnOrName) -> Column:
     return F.coalesce(*[F.when(count == most, name) for name, count in counts.items()])
 
 
-def is_well_formed(line: ColumnOrName, n_fields: int) -> Column:
+def fitting_separator_name(line: ColumnOrName, n_fields: int) -> Column:
+    """The separator that cuts a line into ``n_fields``; else its commonest, or else the comma."""
+    fitting = [
+        F.when(is_well_formed(line, n_fields, character), name)
+        for name, character in SEPARATORS.items()
+    ]
+    return F.coalesce(*fitting, separator_name(line), F.lit("comma"))
+
+
+def is_well_formed(line: ColumnOrName, n_fields: int, separator: str = ",") -> Column:
     """Line by line: true for a line of exactly ``n_fields`` fields that leaves no quote open."""
-    field = '(?:"[^"]*+"|(?!"))[^,]*+'
-    return col(line).rlike(rf"\A(?:{field},){{{n_fields - 1}}}{field}\z")
+    field = f'(?:"[^"]*+"|(?!"))[^{separator}]*+'
+    return col(line).rlike(rf"\A(?:{field}[{separator}]){{{n_fields - 1}}}{field}\z")
 
 
 def outline(line: ColumnOrName) -> Column:

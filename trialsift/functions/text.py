@@ -52,6 +52,11 @@ def spelling_key(text: ColumnOrName) -> Column:
     return F.trim(F.regexp_replace(F.lower(col(text)), "[ \t]+", " "))
 
 
+def code_spelling(text: ColumnOrName) -> Column:
+    """A text written as codes are: ``Active, not recruiting`` as ``ACTIVE_NOT_RECRUITING``."""
+    return F.btrim(F.regexp_replace(F.upper(col(text)), "[ \t,_-]+", "_"), F.lit("_"))
+
+
 def text_shape(text: ColumnOrName) -> Column:
     """A text's layout: ``9`` for each ASCII digit and ``a`` for each run of ASCII letters."""
     return F.translate(F.regexp_replace(col(text), "[A-Za-z]+", "a"), "012345678", "9" * 9)

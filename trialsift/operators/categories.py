@@ -1,11 +1,12 @@
 """Finding stray values in category columns, by their rarity or by a list of allowed codes."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialsift.functions.columns import col, cols, is_filled
+from trialsift.operators.codes import CodeList
 from trialsift.operators.frequency import cells, value_counts
 from trialsift.operators.skew import Lookup, fits_broadcast, fits_task, with_group_totals
 from trialsift.sources.workspace import materialize
@@ -37,8 +38,22 @@ def flag_rare_values(
         found = rare_cells.groupBy(col(id_column)).agg(F.collect_list("column_name").alias("_rare"))
         marked = df.join(found, id_column, "left")
         is_rare = {name: F.array_contains("_rare", name) for name in columns}
-    names = F.concat_ws(",", *[F.when(is_rare[name], name) for name in columns])
-    return marked.select(*cols(df.columns), names.alias("rare_columns"))
+    return marked.select(*cols(df.columns), _names_where(is_rare).alias("rare_columns"))
+
+
+def standardize_codes(df: DataFrame, columns: Sequence[str], codes: DataFrame) -> DataFrame:
+    """Replace each value by the code that it spells, or by null if it spells none.
+
+    Adds ``corrected_columns`` and ``cleared_columns``, which name where a filled value changed.
+    """
+    valid = CodeList(codes)
+    meant = {name: valid.meant_by(name, name) for name in columns}
+    coded = df.withColumns({"_given": F.struct(*cols(columns)), **meant})
+    given = {name: F.col("_given")[name] for name in columns}
+    corrected = {name: col(name) != given[name] for name in columns}
+    cleared = {name: col(name).isNull() & is_filled(given[name]) for name in columns}
+    changes = {"corrected_columns": corrected, "cleared_columns": cleared}
+    return coded.withColumns({name: _names_where(changes[name]) for name in changes}).drop("_given")
 
 
 def unlisted_values(df: DataFrame, columns: Sequence[str], codes: DataFrame) -> DataFrame:
@@ -73,3 +88,8 @@ def frequent_crosstab(df: DataFrame, group: str, category: str, min_count: int)
     shares = with_total(kept.where(col(group).isNotNull() & col(category).isNotNull()), group)
     share = (F.col("n") / F.col("_total")).alias("share")
     return shares.select(col(group), col(category), "n", share)
+
+
+def _names_where(conditions: Mapping[str, Column]) -> Column:
+    """The names whose condition holds, joined by commas."""
+    return F.concat_ws(",", *[F.when(condition, name) for name, condition in conditions.items()])

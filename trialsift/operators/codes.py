@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialsift.functions.columns import ColumnOrName, col
+from trialsift.functions.text import code_spelling
 
 MAX_INLINE_CODES = 1000
 
@@ -26,3 +27,9 @@ class CodeList:
         else:
             codes = self._table.where(F.col("field_name") == field).select("code")
         return F.coalesce(col(value).isin(codes), F.lit(False))
+
+    def meant_by(self, field: str, value: ColumnOrName) -> Column:
+        """The code of ``field`` that ``value`` spells, apart from case and spacing; else null."""
+        tidied = code_spelling(value)
+        exact = F.when(self.allows(field, value), col(value))
+        return exact.when(self.allows(field, tidied), tidied)

@@ -2,13 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trialsift.functions.columns import all_of
 from trialsift.functions.csv_lines import (
+    MAX_FIELDS,
+    SEPARATORS,
     field_count,
+    fitting_separator_name,
     has_open_quote,
     is_blank_line,
     is_well_formed,
@@ -16,6 +19,11 @@ from trialsift.functions.csv_lines import (
     separator_name,
 )
 from trialsift.operators.skew import Lookup
+from trialsift.sources.workspace import materialize
+
+# Why a line would load as a broken record, in the order in which the reasons are tried.
+FLAWS = ("repeated_header", "open_quote", "too_few_fields", "too_many_fields")
+LINE_KINDS = ("blank", "header", "sound", *FLAWS)
 
 
 def first_lines(lines: DataFrame, n: int) -> DataFrame:
@@ -37,7 +45,7 @@ def inspect_files(lines: DataFrame, header_marks: Sequence[str]) -> DataFrame:
     return openings.withColumns(
         {
             "separator": separator_name("first_line"),
-            "has_header": all_of(F.col("first_line").contains(mark) for mark in header_marks),
+            "has_header": _holds_all("first_line", header_marks),
         }
     )
 
@@ -49,33 +57,61 @@ def file_headers(lines: DataFrame) -> DataFrame:
     return files.agg(F.min(numbered).alias("first")).select("file_id", "first.*")
 
 
-def divide_lines(
-    lines: DataFrame, headers: DataFrame, expected_fields: int
-) -> tuple[DataFrame, DataFrame]:
-    """The sound record lines, and the malformed ones with their ``reason`` and ``n_fields``.
-
-    ``headers`` is the stored result of ``file_headers``.
-    """
-    filled = lines.where(~is_blank_line("line_text"))
-    headed = Lookup(headers, ["file_id"]).join(filled, "inner", spread_by=["line_no"])
-    records = headed.where("line_no != header_no")
-    repeats_header = F.col("line_text") == F.col("header")
-    is_sound = is_well_formed("line_text", expected_fields) & ~repeats_header
-
-    outlined = records.where(~is_sound).withColumn("outline", outline("line_text"))
-    reason = (
-        F.when(repeats_header, "repeated_header")
-        .when(has_open_quote("outline"), "open_quote")
-        .when(F.col("n_fields") < expected_fields, "too_few_fields")
+def classify_lines(lines: DataFrame, expected_fields: int) -> DataFrame:
+    """Add each line's ``kind``, which is one of ``LINE_KINDS``, and its number ``n_fields``."""
+    headers = Lookup(materialize(file_headers(lines)), ["file_id"])
+    n_fields = field_count(outline("line_text"))
+    kind = (
+        F.when(is_blank_line("line_text"), "blank")
+        .when(F.col("line_no") == F.col("header_no"), "header")
+        .when(F.col("line_text") == F.col("header"), "repeated_header")
+        .when(is_well_formed("line_text", expected_fields), "sound")
+        .when(has_open_quote(outline("line_text")), "open_quote")
+        .when(n_fields < expected_fields, "too_few_fields")
         .otherwise("too_many_fields")
     )
-    malformed = outlined.withColumn("n_fields", field_count("outline")).select(
-        "file_id", "line_no", reason.alias("reason"), "n_fields", "line_text"
+    headed = headers.join(lines, "left", spread_by=["line_no"])
+    return headed.select(*lines.columns, kind.alias("kind"), n_fields.alias("n_fields"))
+
+
+def count_line_kinds(classified: DataFrame) -> DataFrame:
+    """Per file: its ``n_lines``, and how these divide among the kinds, as ``n_<kind>``."""
+    counts = classified.groupBy("file_id", "kind").agg(F.count("*").alias("n"))
+    of_kind = {kind: F.when(F.col("kind") == kind, F.col("n")).otherwise(0) for kind in LINE_KINDS}
+    return counts.groupBy("file_id").agg(
+        F.sum("n").alias("n_lines"), *[F.sum(n).alias(f"n_{kind}") for kind, n in of_kind.items()]
     )
-    return records.where(is_sound).select(lines.columns), malformed
 
 
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """Cut each line on its own into the fields of ``schema``, beside its file and number."""
-    record = F.from_csv("line_text", schema.toDDL()).alias("record")
-    return lines.select("file_id", "line_no", F.inline(F.array(record)))
+    return lines.select("file_id", "line_no", F.inline(F.array(_record(schema, ","))))
+
+
+def parse_by_layout(lines: DataFrame, schema: StructType, header_marks: Sequence[str]) -> DataFrame:
+    """``parse_lines`` with the separator that each file's first line shows.
+
+    If that line holds all the marks it is a header, and is left out together with its copies.
+    """
+    layouts = file_headers(lines).select(
+        "file_id",
+        fitting_separator_name("header", len(schema)).alias("separator"),
+        F.when(_holds_all("header", header_marks), F.col("header")).alias("header"),
+    )
+    filled = lines.where(~is_blank_line("line_text"))
+    laid_out = Lookup(materialize(layouts), ["file_id"]).join(filled, "inner", ["line_no"])
+    readings = [
+        F.when(F.col("separator") == name, _record(schema, character))
+        for name, character in SEPARATORS.items()
+    ]
+    records = laid_out.where(~F.col("line_text").eqNullSafe(F.col("header")))
+    return records.select("file_id", "line_no", F.inline(F.array(F.coalesce(*readings))))
+
+
+def _holds_all(line: str, marks: Sequence[str]) -> Column:
+    return all_of(F.col(line).contains(mark) for mark in marks)
+
+
+def _record(schema: StructType, separator: str) -> Column:
+    options = {"sep": separator, "maxColumns": str(MAX_FIELDS)}
+    return F.from_csv("line_text", schema.toDDL(), options)

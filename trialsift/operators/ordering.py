@@ -20,19 +20,21 @@ def in_ordered_blocks(
     return materialize(ranges.withColumn("block", F.spark_partition_id()))
 
 
-def successive_rows(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """Each row as struct ``later``, beside the row of its key just before it as ``earlier``.
+def with_next(df: DataFrame, key: str, order: Sequence[str], also: Sequence[str] = ()) -> DataFrame:
+    """Add struct ``next``: the columns ``key``, ``order`` and ``also`` of the key's next row.
 
-    ``order`` must tell a key's rows apart; null sorts first. Neighbours are paired within evenly
-    sized blocks, and the last row of each block with the first of the next, so a key with a third
-    of all rows is spread over a third of the tasks.
+    It is null in a key's last row. ``order`` must tell a key's rows apart; null sorts first.
+    Neighbours are found within evenly sized blocks, and the last row of each block is given the
+    first of the next, so a key with a third of all rows is spread over a third of the tasks.
     """
-    others = [name for name in df.columns if name != key and name not in order]
-    row = F.struct(*cols([key, *order, *others])).alias("row")
-    rows = in_ordered_blocks(df, [key, *order]).select("block", col(key).alias("key"), row)
-
-    in_block = Window.partitionBy("block", "key").orderBy("row")
-    inside = rows.select(F.lag("row").over(in_block).alias("earlier"), F.col("row").alias("later"))
-    ends = rows.groupBy("block").agg(F.min("row").alias("first"), F.max("row").alias("last"))
-    across = ends.select(F.lag("last").over(Window.orderBy("block")), "first")
-    return inside.union(across).where(F.col("earlier")[key] == F.col("later")[key])
+    rows = in_ordered_blocks(df, [key, *order])
+    entry = F.struct(*cols([key, *order, *also]))
+    # There is one opening per shuffle partition, so they fit a task and a broadcast.
+    openings = rows.groupBy("block").agg(F.min(entry).alias("_opening"))
+    bridges = openings.withColumn("_opening", F.lead("_opening").over(Window.orderBy("block")))
+
+    in_block = Window.partitionBy("block", col(key)).orderBy(*cols(order))
+    following = F.coalesce(F.lead(entry).over(in_block), F.col("_opening"))
+    paired = rows.join(F.broadcast(bridges), "block").withColumn("next", following)
+    of_same_key = F.when(F.col("next")[key] == col(key), F.col("next"))
+    return paired.select(*cols(df.columns), of_same_key.alias("next"))

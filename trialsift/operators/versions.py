@@ -1,11 +1,12 @@
-"""Keys that occur more than once: telling copies from conflicts, and picking one row."""
+"""Keys that occur more than once: telling copies from conflicts, and picking the row that holds."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trialsift.functions.columns import col, cols, is_filled, is_missing
+from trialsift.operators.ordering import with_next
 
 
 def repeated_keys(df: DataFrame, key: str, id_column: str) -> DataFrame:
@@ -14,8 +15,9 @@ def repeated_keys(df: DataFrame, key: str, id_column: str) -> DataFrame:
     Rows are compared by a SHA-256 digest of their other columns, so their text is never shuffled.
     A hot key spreads over the tasks by version, and reaches the last step as one count per task.
     """
-    content = F.struct(*cols(name for name in df.columns if name not in (key, id_column)))
-    digest = F.unhex(F.sha2(F.to_json(content), 256))
+    texts = [col(name).cast("string") for name in df.columns if name not in (key, id_column)]
+    lengths = [F.coalesce(F.octet_length(text), F.lit(-1)).cast("string") for text in texts]
+    digest = F.unhex(F.sha2(F.concat_ws(",", *lengths, *texts), 256))
     versions = (
         df.where(is_filled(key))
         .groupBy(col(key), digest.alias("_digest"))
@@ -39,6 +41,22 @@ def latest_per_key(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     return latest.select(col(key), "_latest.*").select(cols(df.columns))
 
 
+def with_validity(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """Add when each version of a key was replaced, as ``valid_to``, and whether it ``is_current``.
+
+    The first column of ``order`` is the time from which a version holds; null means "always".
+    """
+    following = F.col("next")
+    validity = {"valid_to": following[order[0]], "is_current": following.isNull()}
+    return with_next(df, key, order).withColumns(validity).drop("next")
+
+
+def valid_at(history: DataFrame, valid_from: str, moment: Column) -> DataFrame:
+    """From the result of ``with_validity``: the version of each key that held at ``moment``."""
+    has_begun = col(valid_from).isNull() | (col(valid_from) <= moment)
+    return history.where(has_begun & (F.col("is_current") | (F.col("valid_to") > moment)))
+
+
 def most_complete_per_key(
     df: DataFrame, key: str, columns: Sequence[str], id_column: str
 ) -> DataFrame:

@@ -80,6 +80,13 @@ def invalid_category_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return categories.unlisted_values(raw_records(spark, data_dir), CATEGORY_FIELDS, codes)
 
 
+def standardize_category_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each record's categories as registry codes: misspellings corrected, stray text cleared."""
+    records = raw_records(spark, data_dir).select("row_id", *CATEGORY_FIELDS)
+    codes = read_table(spark, data_dir, "registry_codes")
+    return categories.standardize_codes(records, CATEGORY_FIELDS, codes)
+
+
 def repair_shifted_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """All records, with shifted values back in their columns and broken records rejoined."""
     codes = read_table(spark, data_dir, "registry_codes")
@@ -97,7 +104,7 @@ def deduplicate_trials(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def curate_trials_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store one mended record per trial, with every date and head count that can be recovered.
+    """Store one mended record per trial, with every code, date and head count that is recoverable.
 
     Opens the table as view ``curated_trials``, and reports as ``curation_impact`` how the answers
     to the four questions change with it.

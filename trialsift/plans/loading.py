@@ -39,6 +39,11 @@ def load_trials_csv_multiline(spark: SparkSession, data_dir: str) -> DataFrame:
     return _archived_export(spark, data_dir, multiline=True).records()
 
 
+def load_trials_csv_mixed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load each file by its own separator, and keep its first line unless that is a header."""
+    return exports.load_mixed(read_table(spark, data_dir, "export_lines"))
+
+
 def explore_trials_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of the export, and each column's missing values, range and statistics."""
     return exports.explore(_archived_export(spark, data_dir))
@@ -65,6 +70,11 @@ def quarantine_malformed_lines(
     return exports.validate(read_table(spark, data_dir, "export_lines"), output)
 
 
+def reconcile_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account for every line of each file, to see which files are worth requesting again."""
+    return exports.reconcile(read_table(spark, data_dir, "export_lines"))
+
+
 def trials_csv_roundtrip(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from trialsift.analysis import clean
 from trialsift.functions.columns import computed_once, is_filled
 from trialsift.functions.dates import months_from
-from trialsift.operators.ordering import successive_rows
+from trialsift.operators.ordering import with_next
+from trialsift.operators.versions import with_validity
 from trialsift.registry import VERSION_ORDER
 from trialsift.sources.tables import read_table
 
@@ -17,6 +18,15 @@ def _numbered_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "trial_updates").where(is_filled("nct_number"))
 
 
+def trial_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each trial with the time it held, to ask the questions as of an earlier day.
+
+    A version holds from its ``updated_at`` until before its ``valid_to``. Its dates are cleaned.
+    """
+    versions = clean(_numbered_updates(spark, data_dir)).distinct()
+    return with_validity(versions, "nct_number", VERSION_ORDER)
+
+
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often an update takes a trial from one status to another, and after how many days.
 
@@ -25,10 +35,10 @@ def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     stated = _numbered_updates(spark, data_dir).where(is_filled("study_status"))
     versions = stated.select("nct_number", *VERSION_ORDER, "study_status").distinct()
-    steps = successive_rows(versions, "nct_number", VERSION_ORDER).select(
-        F.col("earlier.study_status").alias("from_status"),
-        F.col("later.study_status").alias("to_status"),
-        F.timestamp_diff("SECOND", "earlier.updated_at", "later.updated_at").alias("seconds"),
+    steps = with_next(versions, "nct_number", VERSION_ORDER, also=["study_status"]).select(
+        F.col("study_status").alias("from_status"),
+        F.col("next.study_status").alias("to_status"),
+        F.timestamp_diff("SECOND", "updated_at", "next.updated_at").alias("seconds"),
     )
     changes = steps.where(F.col("from_status") != F.col("to_status"))
     return changes.groupBy("from_status", "to_status").agg(
@@ -54,6 +64,5 @@ def completion_date_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     first, latest = F.col("first_completion"), F.col("latest_completion")
-    return trials.where(first != latest).withColumns(
-        {"months_moved": months_from(first, latest), "changes_year": F.year(first) != F.year(latest)}
-    )
+    moved = trials.where(first != latest).withColumn("months_moved", months_from(first, latest))
+    return moved.withColumn("changes_year", F.year(first) != F.year(latest))

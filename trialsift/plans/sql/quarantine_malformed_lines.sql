@@ -1,11 +1,3 @@
-SELECT
-    file_id, line_no,
-    CASE
-        WHEN line_text = header THEN 'repeated_header'
-        WHEN written[-1] SIMILAR TO '"[^"]*' THEN 'open_quote'
-        WHEN len(fields) < 12 THEN 'too_few_fields'
-        WHEN len(fields) > 12 THEN 'too_many_fields'
-    END AS reason,
-    len(fields)::INTEGER AS n_fields, line_text
-FROM ${cut_lines}
-WHERE NOT is_header AND reason IS NOT NULL
+SELECT file_id, line_no, kind AS reason, len(fields)::INTEGER AS n_fields, line_text
+FROM ${judged_lines}
+WHERE kind NOT IN ('header', 'sound')

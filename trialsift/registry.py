@@ -21,6 +21,9 @@ FIELDS = tuple(HEADER_NAMES)
 HEADER_LINE = ",".join(HEADER_NAMES.values())
 RECORD_SCHEMA = StructType([StructField(name, StringType()) for name in FIELDS])
 
+# A line that holds these names is a header.
+HEADER_MARKS = (HEADER_NAMES["nct_number"], HEADER_NAMES["study_title"])
+
 DATE_FIELDS = ("start_date", "completion_date")
 CATEGORY_FIELDS = ("study_type", "study_status", "funder_type")
 

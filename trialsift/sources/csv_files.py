@@ -10,17 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from trialsift.functions.columns import col, cols
-from trialsift.functions.csv_lines import is_blank_line, separator_name
+from trialsift.functions.csv_lines import MAX_FIELDS, is_blank_line, separator_name
 from trialsift.operators.lines import file_headers
 from trialsift.operators.skew import Lookup
 from trialsift.registry import FIELDS, HEADER_NAMES, RECORD_SCHEMA
 from trialsift.session import session_settings
 from trialsift.sources.workspace import materialize
 
-# Spark gives up on the whole load at a record with more fields than it was told to expect, by
-# default 20,480. Room for very many more than this makes the parser several times slower.
-MAX_FIELDS = 100_000
-
 # Unless told otherwise, the reader takes a NUL character before a quote for an escape.
 MULTILINE_OPTIONS = {"multiLine": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
@@ -59,11 +55,11 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 @dataclass(frozen=True)
 class CsvExport:
-    """A file, folder or pattern of comma-separated trial records; ``file_id`` is a file's path.
+    """A CSV file of trial records, or a folder or pattern of them; ``file_id`` is a file's path.
 
     By default each line is a record, which lets Spark split large files. With ``multiline``,
     doubled quotes and quoted line breaks are read properly, but each file goes to one task: cut
-    very large files first, with ``restore_export(export.lines(), multiline=True)``.
+    very large comma-separated files first, with ``restore_export(export.lines(), multiline=True)``.
 
     Fields are taken by position, unless ``by_name`` is set for an export whose files share a
     header with further or reordered columns.
@@ -73,6 +69,7 @@ class CsvExport:
     path: str
     multiline: bool = False
     by_name: bool = False
+    separator: str = ","
     max_fields: int = MAX_FIELDS
 
     @cached_property
@@ -85,7 +82,7 @@ class CsvExport:
     def _reader(self) -> DataFrameReader:
         dialect = MULTILINE_OPTIONS if self.multiline else {}
         reader = self.spark.read.format("csv").options(header=True, mode="PERMISSIVE")
-        return reader.options(maxColumns=self.max_fields, **dialect)
+        return reader.options(sep=self.separator, maxColumns=self.max_fields, **dialect)
 
     def _load(self, reader: DataFrameReader, schema: StructType) -> DataFrame:
         rows = reader.schema(schema).option("recursiveFileLookup", True).load(self.path)
@@ -137,7 +134,7 @@ class CsvExport:
 
     def headers(self) -> DataFrame:
         """Per file: its ``header``, the ``separator`` in it, and whether it ``is_expected``."""
-        expected = ",".join(HEADER_NAMES.get(name, name) for name in self._schema.names)
+        expected = self.separator.join(HEADER_NAMES.get(name, name) for name in self._schema.names)
         return file_headers(self.leading_lines()).select(
             "file_id",
             "header",
@@ -148,8 +145,8 @@ class CsvExport:
     def column_names(self) -> list[str | None]:
         """What the commonest header calls the twelve fields; ``None`` where it has no name."""
         ranked = self.headers().groupBy("header").count().orderBy(F.desc("count"), "header")
-        names = F.from_csv("header", self._schema.toDDL(), {"maxColumns": str(self.max_fields)})
-        commonest = ranked.select(names).first()
+        options = {"sep": self.separator, "maxColumns": str(self.max_fields)}
+        commonest = ranked.select(F.from_csv("header", self._schema.toDDL(), options)).first()
         return [commonest[0][field] if commonest else None for field in FIELDS]
 
     def records(self) -> DataFrame:

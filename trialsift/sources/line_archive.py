@@ -19,11 +19,11 @@ from pyspark.sql import DataFrame, DataFrameReader, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from trialsift.functions.csv_lines import ends_in_quotes, is_blank_line
+from trialsift.functions.csv_lines import MAX_FIELDS, ends_in_quotes, is_blank_line
 from trialsift.functions.text import piece_count
 from trialsift.operators.ordering import in_ordered_blocks
 from trialsift.operators.record_bounds import keep_records_together
-from trialsift.sources.csv_files import LINE_SCHEMA, LINES_PER_FILE, MAX_FIELDS, CsvExport
+from trialsift.sources.csv_files import LINE_SCHEMA, LINES_PER_FILE, CsvExport
 from trialsift.sources.tables import empty_table
 from trialsift.sources.workspace import hadoop_path, materialize, scratch_folder
 
