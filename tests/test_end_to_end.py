@@ -9,6 +9,7 @@ from tests.helpers import bag, rows_of
 from trialsift import exports
 from trialsift.analysis import Analysis, clean
 from trialsift.cli import main
+from trialsift.functions.dates import FIRST_OF_MONTH
 from trialsift.plans import cleaning, questions
 from trialsift.plans.catalog import JOBS
 from trialsift.plans.inputs import raw_records
@@ -54,6 +55,16 @@ def test_the_whole_analysis(spark, export_file, either_ansi_mode, caplog):
     assert "missing_values: {'column_name': 'acronym', 'n_missing': 10}" in caplog.text
 
 
+def test_the_questions_can_be_varied(spark, export_file):
+    trials = clean(CsvExport(spark, export_file).records(), FIRST_OF_MONTH)
+    analysis = Analysis(trials, top_k=1, ignore_case=True)
+    assert rows_of(analysis.top_conditions()) == [("pain", 8)]
+    assert rows_of(analysis.topic_trials_by_year()) == [(2020, 8), (2022, 1)]
+    assert analysis.contributions().first().contributed_rows_q4 == 9
+    withdrawn = Analysis(trials, status="WITHDRAWN")
+    assert withdrawn.topic_trials().count() == withdrawn.contributions().first()[-1] == 0
+
+
 def test_sql_can_use_the_names_in_the_header(spark, export_file):
     trials = clean(CsvExport(spark, export_file).records())
     Analysis(trials, min_rows=1, terms=["Pain"]).register_views(header_names=True)
@@ -105,6 +116,7 @@ def test_quarantine_and_records_together_are_the_whole_table(spark, data_root, t
         ("prepare {csv} {out} --missing-day first", "2022-01-01"),
         ("analyze {csv} --multiline --missing-day first --save {out}", "20.0"),
         ("sql {csv} 'SELECT max(`Completion Date`) FROM q3_filtered' --header-names", "2020-07-15"),
+        ("sql {csv} 'SELECT * FROM q4_filtered' --term PAIN --ignore-case", "2020"),
         ("run table_shape {data}", "1000"),
         ("run trials_csv_roundtrip {data} --output {out} --show 1", "row_id"),
         ("jobs", f"{list(JOBS)[-1]}: "),

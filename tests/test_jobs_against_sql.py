@@ -13,6 +13,7 @@ SAME_RESULT_AS = {
     "stream_frequent_study_types": "frequent_study_types",
     "stream_top_conditions": "top_conditions",
     "stream_mean_duration": "mean_trial_duration",
+    "stream_upsert_trial_updates": "upsert_trial_updates",
 }
 WITHOUT_SQL = [
     "approx_distinct_values",

@@ -6,12 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import plan_of
+from trialsift.curation import curate
 from trialsift.operators import skew
 from trialsift.plans.catalog import JOBS
 from trialsift.session import session_settings
+from trialsift.sources.tables import read_table
 
 DATES = ["start_date", "completion_date"]
 QUESTION_4 = ["study_status", "conditions", "completion_date"]
+LONGEST_COMPILED_METHOD = 8000
 
 
 @pytest.fixture
@@ -34,6 +37,11 @@ def hot_rows(spark):
         yield spark.range(30_000).withColumn("key", key)
 
 
+def curated_records(spark, data_dir):
+    tables = [read_table(spark, data_dir, name) for name in ("trial_records", "registry_codes")]
+    return curate(*tables)
+
+
 def largest_task_share(df):
     sizes = [row["count"] for row in df.groupBy(F.spark_partition_id()).count().collect()]
     return max(sizes) / sum(sizes)
@@ -67,7 +75,9 @@ def test_one_scan_of_just_the_needed_columns(plan, name, columns, shuffles):
     assert not re.search("Python|Join|Cartesian", text)
 
 
-@pytest.mark.parametrize("name", ["missing_counts", "describe_text_columns", "approx_distinct_values"])
+@pytest.mark.parametrize(
+    "name", ["missing_counts", "describe_text_columns", "approx_distinct_values"]
+)
 def test_profiles_read_the_table_once(plan, name):
     assert plan(name).count("FileScan") == 1
 
@@ -77,6 +87,23 @@ def test_each_date_is_parsed_once(plan, name, parses):
     assert plan(name).count("regexp_replace") == parses
 
 
+@pytest.mark.parametrize(
+    "build",
+    [
+        JOBS["describe_text_columns"],
+        JOBS["normalize_dates_lenient"],
+        JOBS["repair_shifted_records"],
+        JOBS["topic_completions_by_year"],
+        curated_records,
+    ],
+)
+def test_generated_methods_are_short_enough_for_the_jvm_to_compile(spark, data_root, capsys, build):
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        build(spark, f"{data_root}/sf0.001").explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) <= LONGEST_COMPILED_METHOD, sizes
+
+
 def test_the_status_and_the_terms_reach_the_parquet_reader(plan):
     pushed = re.search(r"PushedFilters: (.*)", plan("completed_diabetes_by_year"))[1]
     assert "EqualTo(study_status,COMPLETED)" in pushed and "StringContains(conditions" in pushed

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import rows_of
+from trialsift.session import session_settings
 from trialsift.sources import store, workspace
 from trialsift.sources.store import HistoryTable, SnapshotTable
 
@@ -34,6 +35,13 @@ def test_a_run_removes_only_old_versions_of_its_own(spark, tmp_path, monkeypatch
     assert (tmp_path / "notes.txt").read_text() == "kept"
 
 
+def test_a_write_counts_where_the_cluster_leaves_no_markers(spark, tmp_path):
+    table = SnapshotTable(spark, str(tmp_path))
+    with session_settings(spark, {store.MARKER_SETTING: "false"}):
+        table.replace(spark.range(1))
+    assert rows_of(table.read()) == [(0,)]
+
+
 def test_reading_a_table_that_was_never_written(spark, tmp_path):
     table = SnapshotTable(spark, str(tmp_path / "absent"))
     assert table.read(spark.range(1).schema).isEmpty()

@@ -37,27 +37,27 @@ def clean(records: DataFrame, policy: DatePolicy = FULL_DATES_ONLY) -> DataFrame
     return dates.normalize_dates(records, DATE_FIELDS, policy)
 
 
-def is_completed_on_topic(terms: Sequence[str] = DIABETES_TERMS) -> Column:
-    """True for a trial completed on a known date whose conditions mention one of the terms."""
-    completed = F.col("study_status") == COMPLETED
-    return completed & contains_any("conditions", terms) & F.col("completion_date").isNotNull()
-
-
-def completed_trials(trials: DataFrame) -> DataFrame:
-    """The completed trials among cleaned records, with their ``completion_year``."""
-    completed = computed_once(trials.where(F.col("study_status") == COMPLETED), ["completion_date"])
+def completed_trials(trials: DataFrame, status: str = COMPLETED) -> DataFrame:
+    """The cleaned records of this status that have a completion date, with its year."""
+    completed = computed_once(trials.where(F.col("study_status") == status), ["completion_date"])
     dated = completed.where(F.col("completion_date").isNotNull())
     return dated.withColumn("completion_year", F.year("completion_date"))
 
 
 @dataclass(frozen=True)
 class Analysis:
-    """The questions over cleaned records. Every method only builds a plan."""
+    """The questions over cleaned records. Every method only builds a plan.
+
+    Question 4 counts the trials of this ``status`` whose conditions mention one of the ``terms``.
+    With ``ignore_case``, letter case in conditions matters neither there nor in question 2.
+    """
 
     trials: DataFrame
     min_rows: int = MIN_ROWS
     top_k: int = TOP_K
     terms: Sequence[str] = DIABETES_TERMS
+    status: str = COMPLETED
+    ignore_case: bool = False
 
     def through_view(self) -> Self:
         """Register the records as view ``trials``, and ask the questions of that view."""
@@ -73,7 +73,9 @@ class Analysis:
 
     def condition_counts(self) -> DataFrame:
         """How often each condition is listed."""
-        return frequency.item_counts(self.trials, "conditions", "condition")
+        return frequency.item_counts(
+            self.trials, "conditions", "condition", ignore_case=self.ignore_case
+        )
 
     def top_conditions(self) -> DataFrame:
         """Question 2: the ``top_k`` conditions, most frequent first."""
@@ -87,9 +89,18 @@ class Analysis:
         """Question 3: the mean duration in months, and the number of records behind it."""
         return dates.mean_duration(self.trials, *DATE_FIELDS)
 
+    def mentions_topic(self) -> Column:
+        """True for a record whose conditions mention one of the terms."""
+        return contains_any("conditions", self.terms, self.ignore_case)
+
+    def topic_year(self) -> Column:
+        """The year in which question 4 counts a record; null if it does not count."""
+        counts = (F.col("study_status") == self.status) & self.mentions_topic()
+        return F.when(counts, F.year("completion_date"))
+
     def topic_trials(self) -> DataFrame:
-        """What question 4 counts: the completed trials that mention a term, and their year."""
-        return completed_trials(self.trials.where(contains_any("conditions", self.terms)))
+        """What question 4 counts: the matching records, with their ``completion_year``."""
+        return completed_trials(self.trials.where(self.mentions_topic()), self.status)
 
     def topic_trials_by_year(self, count: str = "diabetes_trials") -> DataFrame:
         """Question 4: the number of such trials in each year, in column ``count``."""
@@ -102,7 +113,7 @@ class Analysis:
             F.count("*").alias("n"),
             F.sum(piece_count("conditions")).alias("q2"),
             F.count(F.when(dated, 1)).alias("q3"),
-            F.count(F.when(is_completed_on_topic(self.terms), 1)).alias("q4"),
+            F.count(self.topic_year()).alias("q4"),
         )
         frequent = F.col("study_type").isNotNull() & (F.col("n") >= self.min_rows)
         return per_type.agg(

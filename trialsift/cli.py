@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,7 @@ from trialsift.analysis import Analysis, clean
 from trialsift.functions.csv_lines import SEPARATORS
 from trialsift.functions.dates import DatePolicy
 from trialsift.plans.catalog import JOBS
+from trialsift.registry import COMPLETED, DIABETES_TERMS, MIN_ROWS, TOP_K
 from trialsift.reporting import log
 from trialsift.session import build_session
 from trialsift.sources.csv_files import CsvExport
@@ -21,7 +23,7 @@ def _parser() -> argparse.ArgumentParser:
     def options() -> argparse.ArgumentParser:
         return argparse.ArgumentParser(add_help=False)
 
-    result, source, dialect, dates, store = (options() for _ in range(5))
+    result, source, dialect, dates, store, asked = (options() for _ in range(6))
     result.add_argument("--show", type=int, default=100, metavar="N", help="rows to print")
     result.add_argument("--save", metavar="PATH", help="new Parquet folder for the whole result")
     result.add_argument("--quiet", action="store_true", help="log only warnings, not reports")
@@ -37,6 +39,11 @@ def _parser() -> argparse.ArgumentParser:
     )
     dates.add_argument("--lenient", action="store_true", help="also read dates like 'May 9, 2015'")
     store.add_argument("output", help="folder in which to store the tables")
+    asked.add_argument("--min-rows", type=int, default=MIN_ROWS, help="of a frequent study type")
+    asked.add_argument("--top", type=int, default=TOP_K, help="number of conditions to rank")
+    asked.add_argument("--term", action="append", help="text to count by year; may be repeated")
+    asked.add_argument("--status", default=COMPLETED, help="of the trials counted by year")
+    asked.add_argument("--ignore-case", action="store_true", help="in conditions and terms")
 
     parser = argparse.ArgumentParser(prog="trialsift", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -47,11 +54,11 @@ def _parser() -> argparse.ArgumentParser:
         ("explore", "profile every column", [source, dialect]),
         ("schema", "infer every column's type", [source, dialect]),
         ("prepare", "store the records with real dates", [source, store, dialect, dates]),
-        ("analyze", "answer the four standard questions", [source, dialect, dates]),
+        ("analyze", "answer the four standard questions", [source, dialect, dates, asked]),
     ]:
         commands.add_parser(name, help=summary, parents=[*parents, result])
     sql = commands.add_parser(
-        "sql", help="query the export's views", parents=[source, dialect, dates, result]
+        "sql", help="query the export's views", parents=[source, dialect, dates, asked, result]
     )
     sql.add_argument("statement", help="Spark SQL over trials and q1_filtered to q4_filtered")
     sql.add_argument("--header-names", action="store_true", help="name fields as the header does")
@@ -80,10 +87,18 @@ def _result(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     policy = DatePolicy(args.missing_day, lenient=args.lenient)
     if args.command == "prepare":
         return exports.prepare(export, args.output, policy)
+    questions = partial(
+        Analysis,
+        min_rows=args.min_rows,
+        top_k=args.top,
+        terms=args.term or DIABETES_TERMS,
+        status=args.status,
+        ignore_case=args.ignore_case,
+    )
     if args.command == "sql":
-        Analysis(clean(export.records(), policy)).register_views(args.header_names)
+        questions(clean(export.records(), policy)).register_views(args.header_names)
         return spark.sql(args.statement)
-    return exports.analyze(spark, export, policy)
+    return exports.analyze(spark, export, policy, questions)
 
 
 def main(argv: Sequence[str] | None = None) -> None:

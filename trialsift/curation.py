@@ -63,10 +63,11 @@ def curate(records: DataFrame, codes: DataFrame) -> DataFrame:
 
     Where there is a ``date_problem`` both dates become null, as either may be the wrong one.
     """
-    mended = computed_once(repair_records(records, codes), DATE_FIELDS)
-    trials = one_record_per_trial(clean(mended, LENIENT))
-    coded = standardize_codes(trials, CATEGORY_FIELDS, codes)
-    checked = with_participants(coded).withColumn("date_problem", date_problem())
+    mended = computed_once(repair_records(records, codes))
+    coded = computed_once(standardize_codes(mended, CATEGORY_FIELDS, codes))
+    dated = computed_once(clean(coded, LENIENT))
+    trials = computed_once(with_participants(one_record_per_trial(dated)))
+    checked = trials.withColumn("date_problem", date_problem())
     is_sound = F.col("date_problem").isNull()
     return checked.withColumns({name: F.when(is_sound, F.col(name)) for name in DATE_FIELDS})
 

@@ -1,7 +1,7 @@
 """End-to-end work on a CSV export: inspect, load, explore, store, validate and analyse it."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -116,9 +116,12 @@ def reconcile(lines: DataFrame) -> DataFrame:
 
 
 def analyze(
-    spark: SparkSession, source: str | CsvExport, policy: DatePolicy = FULL_DATES_ONLY
+    spark: SparkSession,
+    source: str | CsvExport,
+    policy: DatePolicy = FULL_DATES_ONLY,
+    questions: Callable[[DataFrame], Analysis] = Analysis,
 ) -> DataFrame:
-    """Answer the four standard questions for the export at ``source``.
+    """Answer the four standard questions, or variants of them, for the export at ``source``.
 
     Text and dates are parsed once, into a columnar copy behind the views ``trials`` and
     ``q1_filtered`` to ``q4_filtered``. Reports ``unexpected_headers``, ``missing_values``, and the
@@ -129,7 +132,7 @@ def analyze(
     stored = materialize(clean(load(export).withColumns(copies), policy))
     as_loaded = stored.withColumns({name: F.col(f"{name}_text") for name in DATE_FIELDS})
     report(profile.missing_counts(as_loaded, FIELDS), "missing_values")
-    analysis = Analysis(stored.drop(*copies))
+    analysis = questions(stored.drop(*copies))
     report_empty_records(analysis.trials)
     analysis.register_views()
     return analysis.summary()

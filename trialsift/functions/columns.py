@@ -46,12 +46,16 @@ def is_missing(df: DataFrame, name: str) -> Column:
     return col(name).isNull()
 
 
-def computed_once(df: DataFrame, names: Sequence[str]) -> DataFrame:
+def computed_once(df: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
     """The same table, but later filters read these columns instead of computing them again.
 
     Spark pushes a filter below a projection by copying the projected expression into it, however
     costly that is. It does not push one through a generator, even one that gives a single row.
+
+    Applied to all columns, the default, this also starts a new generated method. That keeps a long
+    chain of cleaning steps below the size up to which the JVM compiles a method.
     """
+    names = names or df.columns
     aliases = {name: f"_once_{index}" for index, name in enumerate(names)}
     generated = df.select("*", F.inline(F.array(F.struct(*cols(names)))).alias(*aliases.values()))
     return generated.withColumns({name: F.col(alias) for name, alias in aliases.items()}).drop(

@@ -44,15 +44,17 @@ def explode_pieces(
     item: str,
     keep: Sequence[str] = (),
     delimiter: str = LIST_DELIMITER,
+    drop_blank: bool = False,
 ) -> DataFrame:
     """One row per piece of each non-empty list: ``keep``, ``position`` and the trimmed ``item``.
 
-    Blank and repeated pieces stay.
+    Repeated pieces stay, and so do blank ones unless ``drop_blank`` is set.
     """
     exploded = df.where(is_filled(column)).select(
         *cols(keep), F.posexplode(pieces(column, delimiter)).alias("position", item)
     )
-    return exploded.withColumns({"position": F.col("position") + 1, item: F.trim(col(item))})
+    trimmed = exploded.withColumns({"position": F.col("position") + 1, item: F.trim(col(item))})
+    return trimmed.where(col(item) != "") if drop_blank else trimmed
 
 
 def item_counts(
@@ -64,7 +66,7 @@ def item_counts(
     ignore_case: bool = False,
 ) -> DataFrame:
     """The ``frequency`` of each non-blank list item, overall or within the groups ``by``."""
-    items = explode_pieces(df, column, item, by, delimiter).where(col(item) != "")
+    items = explode_pieces(df, column, item, by, delimiter, drop_blank=True)
     if ignore_case:
         items = items.withColumn(item, F.lower(col(item)))
     return items.groupBy(*cols(by), col(item)).agg(F.count("*").alias("frequency"))

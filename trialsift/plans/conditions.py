@@ -1,9 +1,7 @@
 """Jobs on the medical conditions that trials list: spellings, leaders, pairs and families."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from trialsift.analysis import Analysis
 from trialsift.operators import cooccurrence, frequency, sketches
 from trialsift.plans.inputs import raw_records
 
@@ -19,9 +17,9 @@ def condition_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_frequent_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The common conditions and their approximate counts, without counting the rare ones."""
-    listed = Analysis(raw_records(spark, data_dir)).listed_conditions()
-    named = listed.where(F.col("condition") != "")
-    return sketches.approx_frequent(named, "condition", COMMON_SHARE)
+    records = raw_records(spark, data_dir)
+    listed = frequency.explode_pieces(records, "conditions", "condition", drop_blank=True)
+    return sketches.approx_frequent(listed, "condition", COMMON_SHARE)
 
 
 def condition_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

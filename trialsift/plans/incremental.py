@@ -23,6 +23,16 @@ def upsert_trial_updates(
     return table.read()
 
 
+def stream_upsert_trial_updates(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Merge updates into the stored trial table as they arrive, skipping files already merged."""
+    arriving = stream_table(spark, data_dir, "trial_updates")
+    output = output or new_folder(spark, "trial_table")
+    TrialTable(spark, output).start(raw_records(spark, data_dir))
+    return updates.follow_trial_table(arriving, output).final()
+
+
 def stream_clean_updates(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

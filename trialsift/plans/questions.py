@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialsift.analysis import Analysis, completed_trials
+from trialsift.analysis import Analysis
 from trialsift.functions.text import contains_any
 from trialsift.operators import frequency
 from trialsift.plans.inputs import cleaned_trials, dated_trials, raw_records
-from trialsift.registry import DIABETES_TERMS, TOP_K
+from trialsift.registry import DIABETES_TERMS
 from trialsift.reporting import register_view, report
 
 
@@ -84,15 +84,12 @@ def completed_diabetes_trials(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_conditions_ignore_case(spark: SparkSession, data_dir: str) -> DataFrame:
     """Question 2 with spellings that differ only in letter case counted as one."""
-    records = raw_records(spark, data_dir)
-    counts = frequency.item_counts(records, "conditions", "condition", ignore_case=True)
-    return frequency.most_frequent(counts, "condition", TOP_K)
+    return Analysis(raw_records(spark, data_dir), ignore_case=True).top_conditions()
 
 
 def completed_diabetes_by_year_ignore_case(spark: SparkSession, data_dir: str) -> DataFrame:
     """Question 4 in any letter case, with the trials that the case-sensitive search misses."""
-    any_case = contains_any("conditions", DIABETES_TERMS, ignore_case=True)
-    matches = completed_trials(cleaned_trials(spark, data_dir).where(any_case))
+    matches = Analysis(cleaned_trials(spark, data_dir), ignore_case=True).topic_trials()
     return matches.groupBy("completion_year").agg(
         F.count("*").alias("diabetes_trials"),
         F.count_if(~contains_any("conditions", DIABETES_TERMS)).alias("missed_trials"),

@@ -18,6 +18,9 @@ from trialsift.sources.workspace import hadoop_path
 
 KEPT_SNAPSHOTS = 20
 
+# Some clusters turn the marker off by default.
+MARKER_SETTING = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 class Version(NamedTuple):
     """One finished write."""
@@ -50,6 +53,11 @@ class VersionedFolder:
             number = latest.number + 1 if latest else 1
         return f"{self.path}/v{number:08d}-{uuid.uuid4().hex[:12]}"
 
+    def _write(self, df: DataFrame, number: int | None = None) -> str:
+        path = self.next_path(number)
+        df.write.option(MARKER_SETTING, True).parquet(path)
+        return path
+
 
 class SnapshotTable(VersionedFolder):
     """A Parquet table whose every write replaces the one before.
@@ -64,8 +72,7 @@ class SnapshotTable(VersionedFolder):
 
     def replace(self, df: DataFrame, number: int | None = None) -> DataFrame:
         """Make ``df`` the table's content, and return it as stored."""
-        path = self.next_path(number)
-        df.write.parquet(path)
+        path = self._write(df, number)
         self._written.append(path)
         if len(self._written) > KEPT_SNAPSHOTS:
             file_system, oldest = hadoop_path(self.spark, self._written.popleft())
@@ -106,7 +113,7 @@ class HistoryTable(VersionedFolder):
         fresh = df.dropDuplicates([self.key])
         if self.latest():
             fresh = fresh.join(self._stored_keys(df.select(self.key)), self.key, "left_anti")
-        fresh.write.parquet(self.next_path())
+        self._write(fresh)
 
     def _stored_keys(self, candidates: DataFrame) -> DataFrame:
         """At least those stored keys that are among the candidates.

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trialsift.analysis import Analysis, clean, is_completed_on_topic
+from trialsift.analysis import Analysis, clean
 from trialsift.operators.frequency import most_frequent
 from trialsift.registry import DIABETES_TERMS, MIN_ROWS, TOP_K, VERSION_ORDER
 from trialsift.sources.store import SnapshotTable
@@ -65,8 +65,9 @@ def follow_topic_trials_by_year(
     """
     answer = SnapshotTable(updates.sparkSession, f"{output}/answer")
     matches = SnapshotTable(updates.sparkSession, f"{output}/matches")
-    year = F.when(is_completed_on_topic(terms), F.year("completion_date")).alias("completion_year")
-    trials = latest_updates(clean(updates).select("nct_number", *VERSION_ORDER, year))
+    analysis = Analysis(clean(updates), terms=terms)
+    year = analysis.topic_year().alias("completion_year")
+    trials = latest_updates(analysis.trials.select("nct_number", *VERSION_ORDER, year))
 
     def counted(rows: DataFrame) -> DataFrame:
         return rows.groupBy("completion_year").agg(F.count("*").alias(count))
