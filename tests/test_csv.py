@@ -187,7 +187,7 @@ def test_each_file_is_loaded_by_its_own_layout(spark, either_join):
     damaged = [line for line in damaged_files(seed=2)[2] if line != HEADER_LINE]
     long_list = ",,,," + "a|" * 30 + ",,,,,,,"
     layouts = {
-        1: (",", True, ["", HEADER_LINE, *damaged, HEADER_LINE, "a" + ",b" * 30_000]),
+        1: (",", True, ["", HEADER_LINE, *damaged, HEADER_LINE, "a" + ",b" * 200_000]),
         2: (",", False, [long_list, long_list, "\t"]),
         3: (",", False, ["alone"]),
         4: (";", False, ["a;b", "c,d"]),

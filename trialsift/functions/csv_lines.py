@@ -45,8 +45,17 @@ def fitting_separator_name(line: ColumnOrName, n_fields: int) -> Column:
 
 def is_well_formed(line: ColumnOrName, n_fields: int, separator: str = ",") -> Column:
     """Line by line: true for a line of exactly ``n_fields`` fields that leaves no quote open."""
+    return col(line).rlike(rf"\A{_fields(n_fields, separator)}\z")
+
+
+def without_surplus(line: ColumnOrName, n_fields: int, separator: str = ",") -> Column:
+    """Line by line: the line up to the end of its field number ``n_fields``."""
+    return F.regexp_replace(col(line), rf"(?s)\A({_fields(n_fields, separator)}).*", "$1")
+
+
+def _fields(n_fields: int, separator: str) -> str:
     field = f'(?:"[^"]*+"|(?!"))[^{separator}]*+'
-    return col(line).rlike(rf"\A(?:{field}[{separator}]){{{n_fields - 1}}}{field}\z")
+    return f"(?:{field}[{separator}]){{{n_fields - 1}}}{field}"
 
 
 def outline(line: ColumnOrName) -> Column:

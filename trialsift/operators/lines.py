@@ -17,6 +17,7 @@ from trialsift.functions.csv_lines import (
     is_well_formed,
     outline,
     separator_name,
+    without_surplus,
 )
 from trialsift.operators.skew import Lookup
 from trialsift.sources.workspace import materialize
@@ -113,5 +114,8 @@ def _holds_all(line: str, marks: Sequence[str]) -> Column:
 
 
 def _record(schema: StructType, separator: str) -> Column:
-    options = {"sep": separator, "maxColumns": str(MAX_FIELDS)}
-    return F.from_csv("line_text", schema.toDDL(), options)
+    """The line's fields. Surplus ones are dropped beforehand where the parser could overflow."""
+    line = F.col("line_text")
+    fitting = F.when(F.octet_length(line) < MAX_FIELDS, line)
+    text = fitting.otherwise(without_surplus(line, len(schema), separator))
+    return F.from_csv(text, schema.toDDL(), {"sep": separator, "maxColumns": str(MAX_FIELDS)})
