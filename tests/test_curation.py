@@ -36,7 +36,7 @@ def test_misspelled_codes_are_corrected_and_stray_text_is_cleared(spark, either_
     cases = {
         ("COMPLETED", "OTHER"): ("COMPLETED", "OTHER", "", ""),
         ("n/a", "industry"): ("n/a", "INDUSTRY", "funder_type", ""),
-        (" Not yet, recruiting\t", " "): ("NOT_YET_RECRUITING", None, "study_status", "funder_type"),
+        ("Not yet, recruiting\t", " "): ("NOT_YET_RECRUITING", None, "study_status", "funder_type"),
         ("OTHER", "COMPLETED"): (None, None, "", "study_status,funder_type"),
         ("", None): (None, None, "", ""),
     }

@@ -18,9 +18,10 @@ from trialsift.sources.csv_files import CsvExport
 from trialsift.sources.store import SnapshotTable
 
 # Made up for the tests.
+COMMON = 'N1,"A, b",,COMPLETED,Prediabetes| Pain|,S,,5,OTHER,INTERVENTIONAL,2019-01-15,15/07/2020'
 LINES = [
     HEADER_LINE,
-    *['N1,"A, b",,COMPLETED,Prediabetes| Pain|,S,,5,OTHER,INTERVENTIONAL,2019-01-15,15/07/2020'] * 8,
+    *[COMMON] * 8,
     "N2,T,,COMPLETED,DIABETES,S,,5,OTHER,OBSERVATIONAL,2019-01,2022-01",
     "N3,Nothing else,,,,,,,,,2019-01",
 ]

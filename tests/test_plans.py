@@ -94,6 +94,7 @@ def test_each_date_is_parsed_once(plan, name, parses):
         JOBS["normalize_dates_lenient"],
         JOBS["repair_shifted_records"],
         JOBS["topic_completions_by_year"],
+        JOBS["topic_term_matches"],
         curated_records,
     ],
 )

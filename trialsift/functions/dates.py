@@ -39,7 +39,12 @@ def _month_number_first(text: Column) -> Column:
 
 
 def _rewritten_date(text: Column, layout: str, iso_text: str) -> Column:
-    # Groups that took no part expand to nothing, so any other text turns into one without a year.
+    """The date of a text whose first numbers match ``layout``; otherwise null.
+
+    ``iso_text`` puts the layout's groups in the order year, month, day. Groups that took no part
+    expand to nothing, so ``$1$6`` is the year of either of two alternatives, and a text that
+    matches none turns into one without a year.
+    """
     return F.regexp_replace(text, rf"(?s)\A\D*+(?:{layout})(?!\d).*|.+", iso_text).try_cast("date")
 
 

@@ -41,17 +41,18 @@ def _plausible(months: Column) -> Column:
     return F.least(F.greatest(months, F.lit(0.0)), F.lit(LONGEST_TRIAL_MONTHS))
 
 
-def _with_slots(trials: DataFrame) -> DataFrame:
-    """Add ``_kind``, ``_size`` and ``_conditions``, which has at least one slot."""
-    conditions = pieces(F.lower(F.coalesce("conditions", F.lit(""))))
+def _condition_slot(name: Column) -> Column:
+    return hash_slot([F.trim(name)], SLOTS["_condition"])
+
+
+def _with_factors(trials: DataFrame) -> DataFrame:
+    """Add the slots ``_kind`` and ``_size``, and ``_conditions``, which has at least one name."""
     doublings = F.log2(head_count("enrollment") + 1).cast("int")
     return trials.withColumns(
         {
             "_kind": hash_slot(["study_type", "funder_type"], SLOTS["_kind"]),
             "_size": F.coalesce(doublings, F.lit(SLOTS["_size"] - 1)),
-            "_conditions": F.transform(
-                conditions, lambda name: hash_slot([F.trim(name)], SLOTS["_condition"])
-            ),
+            "_conditions": pieces(F.lower(F.coalesce("conditions", F.lit("")))),
         }
     )
 
@@ -81,15 +82,16 @@ class DurationModel:
     def fit(cls, training: DataFrame) -> Self:
         """Learn from records that have a ``duration_months``, shared among their conditions."""
         share = 1 / F.size("_conditions")
-        listings = _with_slots(training).select(
+        listings = _with_factors(training).select(
             "_kind",
             "_size",
             share.alias("trials"),
             (share * F.log1p(_plausible(F.col(LABEL)))).alias("total"),
-            F.explode("_conditions").alias("_condition"),
+            F.explode("_conditions").alias("name"),
         )
         sums = (
-            listings.groupingSets(FACTOR_SETS, *SLOTS)
+            listings.withColumn("_condition", _condition_slot(F.col("name")))
+            .groupingSets(FACTOR_SETS, *SLOTS)
             .agg(F.sum("trials").alias("trials"), F.sum("total").alias("total"))
             .toPandas()
         )
@@ -101,14 +103,15 @@ class DurationModel:
 
     def predict(self, trials: DataFrame) -> DataFrame:
         """Add ``predicted_months``, which is finite also for null and unseen inputs."""
+        slots = F.transform("_conditions", _condition_slot)
         logarithm = (
             self.mean
             + slot_value("_kind", self.effects["_kind"])
             + slot_value("_size", self.effects["_size"])
-            + slot_total("_conditions", self.effects["_condition"]) / F.size("_conditions")
+            + slot_total(slots, self.effects["_condition"]) / F.size("_conditions")
         )
         months = _plausible(F.expm1(logarithm)).alias("predicted_months")
-        return _with_slots(trials).select(*cols(trials.columns), months)
+        return _with_factors(trials).select(*cols(trials.columns), months)
 
 
 def estimate_durations(trials: DataFrame) -> DataFrame:

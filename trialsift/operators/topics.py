@@ -26,7 +26,7 @@ def match_topics(
     literally and in the same case. A short list is searched for within the scan. A long one is
     joined by equality to the texts' substrings, so the work does not grow with its length.
     """
-    terms = terms.where(is_filled("topic") & is_filled("term")).select("topic", "term")
+    terms = _usable(terms)
     listed = terms.take(max_inline_terms + 1)
     if len(listed) > max_inline_terms:
         return _match_by_join(df, text, terms, keep)
@@ -38,6 +38,19 @@ def match_topics(
     return df.select(*cols(keep), topics).where(F.col("topic").isNotNull())
 
 
+def term_matches(df: DataFrame, text: str, terms: DataFrame, id_column: str) -> DataFrame:
+    """Per ``topic`` and ``term``: the number ``n_rows`` of rows that contain it, 0 included."""
+    terms = _usable(terms).distinct()
+    each_alone = terms.withColumn("topic", F.col("term"))
+    matches = match_topics(df, text, each_alone, keep=[id_column])
+    counts = matches.groupBy(F.col("topic").alias("term")).agg(F.count("*").alias("n_rows"))
+    return terms.join(counts, "term", "left").select("topic", "term", "n_rows").fillna(0)
+
+
+def _usable(terms: DataFrame) -> DataFrame:
+    return terms.where(is_filled("topic") & is_filled("term")).select("topic", "term")
+
+
 def _match_by_join(df: DataFrame, text: str, terms: DataFrame, keep: Sequence[str]) -> DataFrame:
     lengths = terms.agg(F.collect_set(F.length("term"))).first()[0]
     sized = df.withColumn("_length", F.explode(F.lit(lengths)))

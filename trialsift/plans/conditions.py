@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trialsift.operators import cooccurrence, frequency, sketches
+from trialsift.operators import cooccurrence, frequency, sketches, topics
 from trialsift.plans.inputs import raw_records
+from trialsift.sources.tables import read_table
 
 # A condition is common if it makes up this share of all listings.
 COMMON_SHARE = 0.001
@@ -22,6 +23,12 @@ def approx_frequent_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.approx_frequent(listed, "condition", COMMON_SHARE)
 
 
+def topic_term_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many records each search term finds, to spot mistyped terms and overly broad ones."""
+    terms = read_table(spark, data_dir, "topic_terms")
+    return topics.term_matches(raw_records(spark, data_dir), "conditions", terms, "row_id")
+
+
 def condition_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The conditions that at least two records list together, beside how often each is listed."""
     pairs = cooccurrence.item_pairs(raw_records(spark, data_dir), "conditions", "row_id")

@@ -7,7 +7,8 @@ WITH cells AS (
 ), readings AS (
     SELECT
         row_id, enrollment,
-        CASE WHEN number = floor(number) AND number BETWEEN 0 AND 999999999 THEN number END AS exact,
+        CASE WHEN number = floor(number) AND number BETWEEN 0 AND 999999999 THEN number END
+            AS exact,
         CASE WHEN regexp_full_match(
             enrollment, '(?i) *((about|approx\.?|approximately|~) *|\d{1,9} *(-|to) *)\d{1,9} *'
         ) THEN floor(list_avg(regexp_extract_all(enrollment, '\d+')::BIGINT[])) END AS estimate
