@@ -45,7 +45,8 @@ def garbled_dates():
     runs = ["", "0", "00", "1", "02", "007", "12", "13", "29", "31", "32", "100", "999", "1900"]
     runs += ["1901", "1999", "2000", "02016", "2030", "2031", "9999", "10000", "4294969312"]
     return [
-        rng.choice(["", "", " ", "x"]) + rng.choice(["-", "/", " / ", "."]).join(filter(None, parts))
+        rng.choice(["", "", " ", "x"])
+        + rng.choice(["-", "/", " / ", "."]).join(filter(None, parts))
         for parts in itertools.product(runs, repeat=3)
     ]
 

@@ -2,8 +2,10 @@
 
 import random
 from collections import Counter
+from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import bag, frame, rows_of
 from trialsift.functions.text import contains_any, piece_count
@@ -32,8 +34,10 @@ def test_lists_are_cut_like_str_split(spark, delimiter):
         for number, text in enumerate(texts)
         for position, piece in enumerate(text.split(delimiter) if text else [], start=1)
     ]
-    assert bag(frequency.explode_pieces(table, "text", "item", ["id"], delimiter)) == Counter(expected)
-    assert sum(n for (n,) in table.select(piece_count("text", delimiter)).collect()) == len(expected)
+    pieces = partial(frequency.explode_pieces, table, "text", "item", ["id"], delimiter)
+    assert bag(pieces()) == Counter(expected)
+    assert bag(pieces(drop_blank=True)) == Counter(row for row in expected if row[-1])
+    assert table.agg(F.sum(piece_count("text", delimiter))).first()[0] == len(expected)
 
 
 def test_ties_at_the_cut_go_to_the_earlier_item(spark):
@@ -69,7 +73,8 @@ def test_topics_match_brute_force(spark, either_join, max_inline_terms):
     texts = [None, *[text(12) for _ in range(150)]]
     terms = [(rng.choice([None, "", *"stuvwxyz"]), text(5)) for _ in range(60)] + [("s", None)]
     terms_table = frame(spark, terms + terms[:9], "topic_terms")
-    found = topics.match_topics(column_of(spark, texts), "text", terms_table, ["id"], max_inline_terms)
+    table = column_of(spark, texts)
+    found = topics.match_topics(table, "text", terms_table, ["id"], max_inline_terms)
     assert sorted(rows_of(found)) == sorted(
         {
             (number, topic)

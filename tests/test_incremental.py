@@ -2,12 +2,14 @@
 
 import random
 from datetime import datetime
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.helpers import add_file, bag, frame, numbered, rows_of
 from tests.messy_registry import random_record, random_updates
+from trialsift.plans.incremental import stream_upsert_trial_updates, upsert_trial_updates
 from trialsift.sources.store import HistoryTable, SnapshotTable
 from trialsift.sources.tables import stream_table
 from trialsift.streaming import answers, updates
@@ -95,6 +97,23 @@ def test_a_newer_update_takes_a_count_back_and_a_late_one_does_not(spark, tmp_pa
         assert rows_of(live.final()) == expected
 
 
+def test_a_stopped_stream_of_merges_resumes_to_the_same_table(spark, tmp_path, monkeypatch):
+    arrivals = made_up_rows("trial_updates")
+    add_file(tmp_path, "trial_records", made_up_rows("trial_records"))
+    run = partial(stream_upsert_trial_updates, spark, str(tmp_path), str(tmp_path / "out"))
+
+    def merge_and_stop(*args, finish=TrialTable.merge):
+        finish(*args)
+        raise RuntimeError("stopped before the batch was committed")
+
+    add_file(tmp_path, "trial_updates", arrivals[0::2])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(TrialTable, "merge", merge_and_stop)
+        run()
+    add_file(tmp_path, "trial_updates", arrivals[1::2])
+    assert bag(run()) == bag(upsert_trial_updates(spark, str(tmp_path)))
+
+
 def test_merging_in_any_order_and_again_leaves_the_same_table(spark, either_join, tmp_path):
     numbers = ["NCT1", "NCT1", "NCT2", "NCT2", None, ""]
     records = frame(spark, numbered({"nct_number": number} for number in numbers), "trial_records")

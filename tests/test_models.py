@@ -66,6 +66,21 @@ def test_types_beat_the_commonest_whatever_the_case_or_held_out_labels(spark, da
     assert by_row(again, "predicted_type") == by_row(suggestions, "predicted_type")
 
 
+def test_copies_of_one_record_do_not_dominate_the_models(spark, data_dir):
+    records = raw_records(spark, data_dir)
+    rare_type = records.where("study_type = 'EXPANDED_ACCESS' AND nct_number LIKE 'NCT%'")
+    dates = {"start_date": "2000-01-01", "completion_date": "2040-01-01"}
+    original = {**rare_type.orderBy("row_id").first().asDict(), **dates}
+    copies = [{**original, "row_id": -number} for number in range(records.count() // 2)]
+    flooded = records.union(frame(spark, copies, "trial_records"))
+
+    error = duration.held_out_error(duration.estimate_durations(clean(flooded))).first()
+    assert error.model_error <= 0.8 * error.baseline_error
+    suggestions = study_type.suggest_types(flooded, frame(spark, CODES, "registry_codes"))
+    error = study_type.held_out_error(suggestions).first()
+    assert error.model_error <= 0.4 * error.baseline_error
+
+
 @pytest.mark.parametrize("copies, months, kind", [(0, 0.0, None), (1, 12.0, "OBSERVATIONAL")])
 def test_models_cope_with_next_to_nothing_to_learn_from(
     spark, either_code_list, copies, months, kind

@@ -80,8 +80,8 @@ class DurationModel:
 
     @classmethod
     def fit(cls, training: DataFrame) -> Self:
-        """Learn from records that have a ``duration_months``, shared among their conditions."""
-        share = 1 / F.size("_conditions")
+        """Learn from records with a ``duration_months``, whose conditions share a ``weight``."""
+        share = F.col("weight") / F.size("_conditions")
         listings = _with_factors(training).select(
             "_kind",
             "_size",

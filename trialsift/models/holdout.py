@@ -1,6 +1,7 @@
 """A repeatable split of labelled rows into those to learn from and those to test on."""
 
 from collections.abc import Mapping
+from statistics import median_high
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,16 +16,20 @@ SLOTS = 250
 def with_holdout(
     df: DataFrame, label: str, group: str, id_column: str, share: float = 0.2
 ) -> DataFrame:
-    """Add ``held_out``, true for about ``share`` of the rows that have a label.
+    """Add ``held_out``, true for about ``share`` of the rows that have a label, and a ``weight``.
 
     The rows of one ``group`` stay on the same side, so no copy of a test record is learned from.
     Rows without a group are placed one by one. What a row's label is plays no part.
+
+    The weight is below 1 in a very large group, whose copies would otherwise dominate a model.
     """
     labelled = col(label).isNotNull()
     slot = hash_slot([group, F.when(col(group).isNull(), col(id_column))], SLOTS)
-    held = _held_slots(dict(df.where(labelled).groupBy(slot).count().collect()), share)
+    sizes = dict(df.where(labelled).groupBy(slot).count().collect())
+    held = _held_slots(sizes, share)
+    weights = _weights({number: size for number, size in sizes.items() if number not in held})
     is_held = slot_value(slot, [number in held for number in range(SLOTS)], "boolean")
-    return df.withColumn("held_out", is_held & labelled)
+    return df.withColumns({"held_out": is_held & labelled, "weight": slot_value(slot, weights)})
 
 
 def _held_slots(sizes: Mapping[int, int], share: float) -> set[int]:
@@ -41,6 +46,12 @@ def _held_slots(sizes: Mapping[int, int], share: float) -> set[int]:
     return fitting
 
 
+def _weights(sizes: Mapping[int, int]) -> list[float]:
+    """Per slot, halved for each doubling over the typical size. Powers of two add up exactly."""
+    typical = median_high(sizes.values() or [1])
+    return [0.5 ** (sizes.get(slot, 0) // (2 * typical)).bit_length() for slot in range(SLOTS)]
+
+
 def training_rows(df: DataFrame, label: str) -> DataFrame:
     """The labelled rows that are not held out."""
     return computed_once(df, [label, "held_out"]).where(col(label).isNotNull() & ~F.col("held_out"))

@@ -43,9 +43,9 @@ class TypeModel:
 
     @classmethod
     def fit(cls, training: DataFrame) -> Self:
-        """Learn from records whose ``known_type`` is one of a few codes."""
-        words = training.select(LABEL, F.explode(_words()).alias("word"))
-        slots = words.groupBy(LABEL, hash_slot(["word"], WORD_SLOTS)).count()
+        """Learn from records with a ``weight``, whose ``known_type`` is one of a few codes."""
+        words = training.select(LABEL, "weight", F.explode(_words()).alias("word"))
+        slots = words.groupBy(LABEL, hash_slot(["word"], WORD_SLOTS)).sum("weight")
         counts = defaultdict(lambda: np.zeros(WORD_SLOTS))
         for name, slot, n in slots.take(MAX_TYPES * WORD_SLOTS + 1):
             counts[name][slot] = n
