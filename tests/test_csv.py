@@ -6,6 +6,7 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.helpers import bag, frame, numbered, rows_of
@@ -13,7 +14,7 @@ from trialsift import exports
 from trialsift.registry import FIELDS, HEADER_LINE, HEADER_NAMES
 from trialsift.session import session_settings
 from trialsift.sources.csv_files import CsvExport, read_csv, write_csv
-from trialsift.sources.line_archive import restore_export
+from trialsift.sources.line_archive import cut_if_large, restore_export
 from trialsift.sources.store import SnapshotTable
 
 LINE_FIELDS = [
@@ -290,6 +291,21 @@ def test_a_plain_multiline_file_can_be_cut_into_parts(spark, tmp_path):
     assert bag(parts.records()) == bag(whole.records())
 
 
+def test_only_a_large_multiline_file_is_cut_and_it_keeps_its_dialect(spark, tmp_path):
+    texts = [f'"a|""b""\r\nc"|N{number}' for number in range(12_000)]
+    (tmp_path / "a.csv").write_bytes("\r\n".join(["Study Title|NCT Number", "", *texts]).encode())
+    whole = CsvExport(spark, str(tmp_path), multiline=True, by_name=True, separator="|")
+    by_line = CsvExport(spark, str(tmp_path))
+    assert cut_if_large(whole) is whole and cut_if_large(by_line, largest_file=1000) is by_line
+
+    records = cut_if_large(whole, largest_file=1000).records()
+    assert records.select(F.spark_partition_id()).distinct().count() > 1
+    assert bag(records.select("nct_number", "study_title")) == Counter(
+        (f"N{number}", 'a|"b"\nc') for number in range(12_000)
+    )
+    assert bag(records) == bag(whole.records())
+
+
 def test_fields_can_be_found_by_their_header_names(spark, tmp_path):
     names = ["Phase", *reversed(HEADER_NAMES.values())]
     (tmp_path / "a.csv").write_text(",".join(names) + "\n" + ",".join(map(str, range(13))))

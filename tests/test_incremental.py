@@ -10,6 +10,8 @@ from pyspark.errors import StreamingQueryException
 from tests.helpers import add_file, bag, frame, numbered, rows_of
 from tests.messy_registry import random_record, random_updates
 from trialsift.plans.incremental import stream_upsert_trial_updates, upsert_trial_updates
+from trialsift.registry import HEADER_LINE
+from trialsift.sources.csv_files import CsvExport
 from trialsift.sources.store import HistoryTable, SnapshotTable
 from trialsift.sources.tables import stream_table
 from trialsift.streaming import answers, updates
@@ -82,6 +84,16 @@ def test_a_running_stream_publishes_a_type_once_it_is_frequent(spark, tmp_path):
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+@pytest.mark.parametrize("multiline", [False, True])
+def test_arriving_csv_files_are_each_counted_once(spark, tmp_path, multiline):
+    (tmp_path / "in").mkdir()
+    export = CsvExport(spark, str(tmp_path / "in"), multiline)
+    for count in (1, 2):
+        (tmp_path / "in" / f"{count}.csv").write_text(f"{HEADER_LINE}\n,,,,Pain")
+        live = answers.follow_top_conditions(export.records(streaming=True), str(tmp_path / "out"))
+        assert rows_of(live.final()) == [("Pain", count)]
+
+
 def test_a_newer_update_takes_a_count_back_and_a_late_one_does_not(spark, tmp_path):
     done = {"study_status": "COMPLETED", "conditions": "Diabetes"}
     arrivals = [

@@ -17,6 +17,7 @@ from trialsift.registry import COMPLETED, DIABETES_TERMS, MIN_ROWS, TOP_K
 from trialsift.reporting import log
 from trialsift.session import build_session
 from trialsift.sources.csv_files import CsvExport
+from trialsift.sources.line_archive import cut_if_large
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -79,7 +80,8 @@ def _result(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         return exports.reconcile(CsvExport(spark, args.path).lines())
     if args.command == "validate":
         return exports.validate(CsvExport(spark, args.path).lines(), args.output)
-    export = CsvExport(spark, args.path, args.multiline, args.by_name, SEPARATORS[args.separator])
+    separator = SEPARATORS[args.separator]
+    export = cut_if_large(CsvExport(spark, args.path, args.multiline, args.by_name, separator))
     if args.command == "explore":
         return exports.explore(export)
     if args.command == "schema":

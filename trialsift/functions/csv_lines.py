@@ -19,7 +19,6 @@ SEPARATORS = {"comma": ",", "pipe": "|", "semicolon": ";", "tab": "\t"}
 MAX_FIELDS = 100_000
 
 _QUOTED_TEXT = r'"(?:[^"]++|"")*+'
-_ENDS_IN_QUOTED_FIELD = rf'\A(?:(?:{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+{_QUOTED_TEXT}\z'
 
 
 def is_blank_line(line: ColumnOrName) -> Column:
@@ -78,8 +77,10 @@ def field_count(line_outline: ColumnOrName) -> Column:
     return occurrences(line_outline, ",")
 
 
-def ends_in_quotes(line: ColumnOrName, starts_in_quotes: bool = False) -> Column:
+def ends_in_quotes(line: ColumnOrName, separator: str, starts_in_quotes: bool = False) -> Column:
     """Multiline: true if a quoted field is still open at the end of the line."""
     line = col(line)
+    closed_field = f'(?:{_QUOTED_TEXT}"|(?!"))[^{separator}]*+[{separator}]'
     text = F.concat(F.lit('"'), line) if starts_in_quotes else line
-    return F.when(line.contains('"'), text.rlike(_ENDS_IN_QUOTED_FIELD)).otherwise(starts_in_quotes)
+    is_open = text.rlike(rf"\A(?:{closed_field})*+{_QUOTED_TEXT}\z")
+    return F.when(line.contains('"'), is_open).otherwise(starts_in_quotes)

@@ -14,19 +14,19 @@ from trialsift.operators.skew import Lookup
 from trialsift.sources.workspace import materialize
 
 
-def keep_records_together(lines: DataFrame) -> DataFrame:
+def keep_records_together(lines: DataFrame, separator: str) -> DataFrame:
     """Move the lines that finish a record into the block where it began.
 
     Blank lines above a header belong to no record, and are left out.
     """
-    moves = Lookup(materialize(_block_moves(_quote_effects(lines))), ["file_id", "block"])
-    marked = moves.join(lines, "left", spread_by=["line_no"])
+    moves = materialize(_block_moves(_quote_effects(lines, separator)))
+    marked = Lookup(moves, ["file_id", "block"]).join(lines, "left", spread_by=["line_no"])
     is_moved = F.col("line_no") <= F.col("move_until")
     block = F.when(is_moved, F.col("move_to")).otherwise(F.col("block"))
     return marked.withColumn("block", block).where(F.col("block").isNotNull())
 
 
-def _quote_effects(lines: DataFrame) -> DataFrame:
+def _quote_effects(lines: DataFrame, separator: str) -> DataFrame:
     """What each block of lines does to the state "inside quotes", found without ordering them.
 
     A line keeps the state, flips it, or settles it whatever it was before. So does a block: it
@@ -35,8 +35,8 @@ def _quote_effects(lines: DataFrame) -> DataFrame:
     line_no, from_outside, from_inside = map(F.col, ["line_no", "from_outside", "from_inside"])
     settling_line = F.when(from_outside == from_inside, line_no)
     blocks = (
-        lines.withColumn("from_outside", ends_in_quotes("line_text"))
-        .withColumn("from_inside", ends_in_quotes("line_text", starts_in_quotes=True))
+        lines.withColumn("from_outside", ends_in_quotes("line_text", separator))
+        .withColumn("from_inside", ends_in_quotes("line_text", separator, starts_in_quotes=True))
         .groupBy("file_id", "block")
         .agg(
             F.min(line_no).alias("first_line"),

@@ -7,6 +7,7 @@ from functools import cached_property
 import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
 from trialsift.functions.columns import col, cols
@@ -17,6 +18,8 @@ from trialsift.registry import FIELDS, HEADER_NAMES, RECORD_SCHEMA
 from trialsift.session import session_settings
 from trialsift.sources.workspace import materialize
 
+Reader = DataFrameReader | DataStreamReader
+
 # Unless told otherwise, the reader takes a NUL character before a quote for an escape.
 MULTILINE_OPTIONS = {"multiLine": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
@@ -58,8 +61,8 @@ class CsvExport:
     """A CSV file of trial records, or a folder or pattern of them; ``file_id`` is a file's path.
 
     By default each line is a record, which lets Spark split large files. With ``multiline``,
-    doubled quotes and quoted line breaks are read properly, but each file goes to one task: cut
-    very large comma-separated files first, with ``restore_export(export.lines(), multiline=True)``.
+    doubled quotes and quoted line breaks are read properly, but each file goes to one task: pass
+    an export that may have very large files through ``cut_if_large``.
 
     Fields are taken by position, unless ``by_name`` is set for an export whose files share a
     header with further or reordered columns.
@@ -79,12 +82,13 @@ class CsvExport:
         field_names = {header: field for field, header in HEADER_NAMES.items()}
         return self.table().withColumnsRenamed(field_names).schema
 
-    def _reader(self) -> DataFrameReader:
+    def _reader(self, streaming: bool = False) -> Reader:
         dialect = MULTILINE_OPTIONS if self.multiline else {}
-        reader = self.spark.read.format("csv").options(header=True, mode="PERMISSIVE")
+        source = self.spark.readStream if streaming else self.spark.read
+        reader = source.format("csv").options(header=True, mode="PERMISSIVE")
         return reader.options(sep=self.separator, maxColumns=self.max_fields, **dialect)
 
-    def _load(self, reader: DataFrameReader, schema: StructType) -> DataFrame:
+    def _load(self, reader: Reader, schema: StructType) -> DataFrame:
         rows = reader.schema(schema).option("recursiveFileLookup", True).load(self.path)
         return rows.withColumn("file_id", F.col("_metadata.file_path"))
 
@@ -97,6 +101,11 @@ class CsvExport:
             "line_text",
         )
 
+    def largest_file_bytes(self) -> int:
+        """The size of the largest file, from the listing alone."""
+        files = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
+        return files.agg(F.max("length")).first()[0] or 0
+
     def leading_lines(self) -> DataFrame:
         """Each file's lines up to the second that is not blank; ``line_no`` only gives the order.
 
@@ -149,17 +158,17 @@ class CsvExport:
         commonest = ranked.select(F.from_csv("header", self._schema.toDDL(), options)).first()
         return [commonest[0][field] if commonest else None for field in FIELDS]
 
-    def records(self) -> DataFrame:
-        """``file_id`` and the fields as text.
+    def records(self, streaming: bool = False) -> DataFrame:
+        """``file_id`` and the fields as text; with ``streaming``, of a folder's arriving files.
 
         Damaged records are kept: absent fields are null and surplus ones are dropped.
         """
         columns = cols(["file_id", *self._schema.names])
         if not self.multiline:
-            return self._load(self._reader(), self._schema).select(columns)
+            return self._load(self._reader(streaming), self._schema).select(columns)
         # In this mode Spark takes a line of spaces for a record, and only the raw text tells it
         # from a record whose first field is spaces.
-        reader = self._reader().options(columnNameOfCorruptRecord=_RAW_RECORD)
+        reader = self._reader(streaming).options(columnNameOfCorruptRecord=_RAW_RECORD)
         schema = StructType([*self._schema, StructField(_RAW_RECORD, StringType())])
         raw, first_field = F.col(_RAW_RECORD), col(self._schema.names[0])
         is_record = raw.isNull() | raw.rlike(r"[^ \r\n]") | ~is_blank_line(first_field)

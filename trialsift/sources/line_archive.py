@@ -12,7 +12,7 @@ lines that it holds, and nothing is shuffled. Otherwise the lines are regrouped
 consecutive lines, each a CSV file of its own that starts with the file's header.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameReader, Window
@@ -36,6 +36,9 @@ _WIDEST_MEAN_GAP = 4
 # Writing lines where they are takes a broadcast of one line number per file.
 _MOST_FILES = 1_000_000
 
+# Up to this size it is quicker to let one task read a multiline file than to cut it first.
+LARGEST_UNCUT_FILE = 2**30
+
 
 @dataclass(frozen=True, kw_only=True)
 class RestoredExport(CsvExport):
@@ -78,6 +81,7 @@ def restore_export(
     path: str | None = None,
     multiline: bool = False,
     lines_per_part: int | None = None,
+    separator: str = ",",
 ) -> RestoredExport:
     """Lay lines out as CSV files in a new folder, by default one that lasts for this application.
 
@@ -94,7 +98,7 @@ def restore_export(
     if not multiline:
         lines = _kept_by_line_reader(lines)
     if regroup:
-        parts = _regrouped_parts(lines, extent, multiline, length)
+        parts = _regrouped_parts(lines, extent, length, multiline, separator)
     else:
         parts = _parts_in_place(lines, files)
     ordered = parts.sortWithinPartitions("file_id", "part", "line_no").drop("line_no")
@@ -103,12 +107,21 @@ def restore_export(
         spark,
         path,
         multiline,
+        separator=separator,
         max_fields=max(extent.most_fields, MAX_FIELDS),
         folder_columns=parts.select("file_id", "part").schema,
         parts_have_headers=regroup,
     )
 
 
+def cut_if_large(export: CsvExport, largest_file: int = LARGEST_UNCUT_FILE) -> CsvExport:
+    """The same export, copied into parts if it has a large file that Spark cannot split."""
+    if not export.multiline or export.largest_file_bytes() <= largest_file:
+        return export
+    parts = restore_export(export.lines(), multiline=True, separator=export.separator)
+    return replace(parts, by_name=export.by_name)
+
+
 def _measure(lines: DataFrame) -> tuple[DataFrame, _Extent]:
     """Each file's ``header_no``, and the size of the whole archive, from one pass."""
     is_long = F.octet_length("line_text") >= MAX_FIELDS
@@ -160,7 +173,9 @@ def _parts_in_place(lines: DataFrame, files: DataFrame) -> DataFrame:
     return lines.join(F.broadcast(files), "file_id").select("file_id", part, "line_no", "line_text")
 
 
-def _regrouped_parts(lines: DataFrame, extent: _Extent, multiline: bool, length: int) -> DataFrame:
+def _regrouped_parts(
+    lines: DataFrame, extent: _Extent, length: int, multiline: bool, separator: str
+) -> DataFrame:
     """Parts of about ``length`` consecutive lines and a header, each wholly in one task."""
     n_blocks = 1 + extent.lines // length
     if extent.spanned_numbers <= _WIDEST_MEAN_GAP * extent.lines:
@@ -168,16 +183,17 @@ def _regrouped_parts(lines: DataFrame, extent: _Extent, multiline: bool, length:
     else:
         blocks = in_ordered_blocks(lines, ["file_id", "line_no"], n_blocks)
     if multiline:
-        blocks = keep_records_together(blocks)
+        blocks = keep_records_together(blocks, separator)
     parts = blocks.select("file_id", F.abs("block").alias("part"), "line_no", "line_text")
+    headers = _header_copies(parts, multiline, separator)
 
     # A file's parts go to the tasks in turn; hashing them would give some tasks several.
     n_tasks = max(n_blocks, lines.sparkSession.sparkContext.defaultParallelism)
     task = F.pmod(F.hash("file_id") + F.col("part") % n_tasks, F.lit(n_tasks)).cast("int")
-    return parts.unionByName(_header_copies(parts, multiline)).repartitionById(n_tasks, task)
+    return parts.unionByName(headers).repartitionById(n_tasks, task)
 
 
-def _header_copies(parts: DataFrame, multiline: bool) -> DataFrame:
+def _header_copies(parts: DataFrame, multiline: bool, separator: str) -> DataFrame:
     """The header of each part that lacks one, and of the header part. A null number sorts first."""
     openings = (
         parts.where(~is_blank_line("line_text"))
@@ -187,7 +203,7 @@ def _header_copies(parts: DataFrame, multiline: bool) -> DataFrame:
     )
     text = F.col("header.line_text")
     if multiline:
-        text = F.when(ends_in_quotes(text), F.concat(text, F.lit('"'))).otherwise(text)
+        text = F.concat(text, F.when(ends_in_quotes(text, separator), '"').otherwise(""))
     has_original = F.col("opening") == F.col("header")
     return openings.select(
         "file_id",
