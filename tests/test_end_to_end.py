@@ -41,7 +41,7 @@ def reports_are_logged(caplog):
 
 
 def test_the_whole_analysis(spark, export_file, either_ansi_mode, caplog):
-    assert set(rows_of(exports.analyze(spark, export_file))) == {
+    assert rows_of(exports.analyze(spark, export_file)) == [
         ("study_type", "INTERVENTIONAL", 8, None),
         ("condition", "Pain", 8, None),
         ("condition", "Prediabetes", 8, None),
@@ -49,7 +49,7 @@ def test_the_whole_analysis(spark, export_file, either_ansi_mode, caplog):
         ("duration", "mean", None, 18.0),
         ("diabetes_year", "2020", 8, None),
         *[("contributed", f"q{index + 1}", n, None) for index, n in enumerate([8, 25, 8, 8])],
-    }
+    ]
     views = ["trials", "q1_filtered", "q2_filtered", "q3_filtered", "q4_filtered", "empty_records"]
     assert [spark.table(name).count() for name in views] == [10, 1, 25, 8, 8, 1]
     assert "empty_record_count: {'n_rows': 1}" in caplog.text
@@ -118,6 +118,7 @@ def test_quarantine_and_records_together_are_the_whole_table(spark, data_root, t
         ("analyze {csv} --multiline --missing-day first --save {out}", "20.0"),
         ("sql {csv} 'SELECT max(`Completion Date`) FROM q3_filtered' --header-names", "2020-07-15"),
         ("sql {csv} 'SELECT * FROM q4_filtered' --term PAIN --ignore-case", "2020"),
+        ("analyze {csv} --term Pain --top 1 --quiet", "pain_year"),
         ("run table_shape {data}", "1000"),
         ("run trials_csv_roundtrip {data} --output {out} --show 1", "row_id"),
         ("jobs", f"{list(JOBS)[-1]}: "),

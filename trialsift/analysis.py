@@ -48,13 +48,15 @@ def completed_trials(trials: DataFrame, status: str = COMPLETED) -> DataFrame:
 class Analysis:
     """The questions over cleaned records. Every method only builds a plan.
 
-    Question 4 counts the trials of this ``status`` whose conditions mention one of the ``terms``.
-    With ``ignore_case``, letter case in conditions matters neither there nor in question 2.
+    Question 4 counts the trials of this ``status`` whose conditions mention one of the ``terms``,
+    and names its results after the ``topic``. With ``ignore_case``, letter case in conditions
+    matters neither there nor in question 2.
     """
 
     trials: DataFrame
     min_rows: int = MIN_ROWS
     top_k: int = TOP_K
+    topic: str = "diabetes"
     terms: Sequence[str] = DIABETES_TERMS
     status: str = COMPLETED
     ignore_case: bool = False
@@ -102,9 +104,9 @@ class Analysis:
         """What question 4 counts: the matching records, with their ``completion_year``."""
         return completed_trials(self.trials.where(self.mentions_topic()), self.status)
 
-    def topic_trials_by_year(self, count: str = "diabetes_trials") -> DataFrame:
-        """Question 4: the number of such trials in each year, in column ``count``."""
-        return trends.count_by_year(self.topic_trials(), "completion_year", count)
+    def topic_trials_by_year(self) -> DataFrame:
+        """Question 4: the number of such trials in each year, as ``<topic>_trials``."""
+        return trends.count_by_year(self.topic_trials(), "completion_year", f"{self.topic}_trials")
 
     def contributions(self) -> DataFrame:
         """One row, from one pass: all records, and how many each answer rests on."""
@@ -126,7 +128,10 @@ class Analysis:
         )
 
     def summary(self) -> DataFrame:
-        """All answers and contributions as rows of ``section``, ``label``, ``n`` and ``months``."""
+        """All answers and contributions as rows of ``section``, ``label``, ``n`` and ``months``.
+
+        The rows come in reading order: question by question, and rankings from the top.
+        """
         contributions = self.contributions().drop("n_rows").toDF("q1", "q2", "q3", "q4")
         sections = {
             "study_type": self.study_types().toDF("label", "n"),
@@ -134,14 +139,16 @@ class Analysis:
             "duration": self.mean_duration().select(
                 F.lit("mean").alias("label"), F.col("average_duration_months").alias("months")
             ),
-            "diabetes_year": self.topic_trials()
+            f"{self.topic}_year": self.topic_trials()
             .groupBy(F.col("completion_year").cast("string").alias("label"))
             .agg(F.count("*").alias("n")),
             "contributed": contributions.unpivot([], None, "label", "n"),
         }
         named = [rows.withColumn("section", F.lit(name)) for name, rows in sections.items()]
         stacked = reduce(lambda top, rows: top.unionByName(rows, allowMissingColumns=True), named)
-        return stacked.select("section", "label", "n", "months")
+        place = F.array_position(F.lit(list(sections)), F.col("section"))
+        rank = F.when(F.col("section").isin("study_type", "condition"), -F.col("n"))
+        return stacked.select("section", "label", "n", "months").orderBy(place, rank, "label")
 
     def register_views(self, header_names: bool = False) -> None:
         """Open ``trials`` and ``q1_filtered`` to ``q4_filtered`` to SQL, replacing older views.

@@ -93,6 +93,7 @@ def _result(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         Analysis,
         min_rows=args.min_rows,
         top_k=args.top,
+        topic=args.term[0].lower() if args.term else Analysis.topic,
         terms=args.term or DIABETES_TERMS,
         status=args.status,
         ignore_case=args.ignore_case,

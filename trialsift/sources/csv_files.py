@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
-from trialsift.functions.columns import col, cols
+from trialsift.functions.columns import col
 from trialsift.functions.csv_lines import MAX_FIELDS, is_blank_line, separator_name
 from trialsift.operators.lines import file_headers
 from trialsift.operators.skew import Lookup
@@ -163,16 +163,19 @@ class CsvExport:
 
         Damaged records are kept: absent fields are null and surplus ones are dropped.
         """
-        columns = cols(["file_id", *self._schema.names])
+        # Under any other names than the header's, Spark logs a warning for each file.
+        declared = {HEADER_NAMES.get(name, name): name for name in self._schema.names}
+        schema = StructType([StructField(header, StringType()) for header in declared])
+        columns = ["file_id", *[col(header).alias(name) for header, name in declared.items()]]
         if not self.multiline:
-            return self._load(self._reader(streaming), self._schema).select(columns)
+            return self._load(self._reader(streaming), schema).select(columns)
         # In this mode Spark takes a line of spaces for a record, and only the raw text tells it
         # from a record whose first field is spaces.
         reader = self._reader(streaming).options(columnNameOfCorruptRecord=_RAW_RECORD)
-        schema = StructType([*self._schema, StructField(_RAW_RECORD, StringType())])
-        raw, first_field = F.col(_RAW_RECORD), col(self._schema.names[0])
+        raw, first_field = F.col(_RAW_RECORD), col(schema.names[0])
         is_record = raw.isNull() | raw.rlike(r"[^ \r\n]") | ~is_blank_line(first_field)
-        return self._load(reader, schema).where(is_record).select(columns)
+        rows = self._load(reader, schema.add(_RAW_RECORD, StringType()))
+        return rows.where(is_record).select(columns)
 
     def table(self, infer_types: bool = False) -> DataFrame:
         """Whatever columns the header names, as text or with the types that Spark infers."""

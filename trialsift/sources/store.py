@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from trialsift.operators.skew import fits_broadcast
 from trialsift.sources.tables import empty_table
-from trialsift.sources.workspace import hadoop_path
+from trialsift.sources.workspace import hadoop_path, materialize
 
 KEPT_SNAPSHOTS = 20
 
@@ -112,7 +112,9 @@ class HistoryTable(VersionedFolder):
         """
         fresh = df.dropDuplicates([self.key])
         if self.latest():
-            fresh = fresh.join(self._stored_keys(df.select(self.key)), self.key, "left_anti")
+            # A stream's batch is computed in full whenever it is read, so its keys are stored.
+            candidates = materialize(df.select(self.key))
+            fresh = fresh.join(self._stored_keys(candidates), self.key, "left_anti")
         self._write(fresh)
 
     def _stored_keys(self, candidates: DataFrame) -> DataFrame:

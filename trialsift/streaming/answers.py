@@ -54,8 +54,8 @@ def follow_topic_trials_by_year(
     updates: DataFrame,
     output: str,
     interval: str | None = None,
+    topic: str = Analysis.topic,
     terms: Sequence[str] = DIABETES_TERMS,
-    count: str = "diabetes_trials",
 ) -> LiveResult:
     """Question 4 over each trial's latest update, however late that arrives.
 
@@ -70,7 +70,7 @@ def follow_topic_trials_by_year(
     trials = latest_updates(analysis.trials.select("nct_number", *VERSION_ORDER, year))
 
     def counted(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("completion_year").agg(F.count("*").alias(count))
+        return rows.groupBy("completion_year").agg(F.count("*").alias(f"{topic}_trials"))
 
     def publish(touched: DataFrame) -> None:
         merged = latest_updates(touched.unionByName(matches.read(trials.schema)))
