@@ -37,6 +37,15 @@ def test_a_fifth_is_held_out_even_if_one_group_has_a_third_of_the_rows(spark, ho
     assert all(row.held_out is False for row in split if not row.label)
 
 
+def test_a_large_group_does_not_fill_the_held_out_side(spark):
+    table = spark.range(3000).withColumns({"key": F.col("id"), "label": F.lit(1)})
+    usually_held = with_holdout(table, "label", "key", "id").where("held_out").first().key
+    key = F.when(F.col("id") % 8 == 0, usually_held).otherwise(F.col("key"))
+    held = with_holdout(table.withColumn("key", key), "label", "key", "id").where("held_out")
+    assert 450 <= held.count() <= 750
+    assert held.where(F.col("key") == usually_held).isEmpty()
+
+
 def test_durations_beat_the_median_without_seeing_held_out_labels(spark, data_dir):
     estimates = predict_trial_duration(spark, data_dir)
     error = spark.table("duration_model_error").first()

@@ -63,6 +63,7 @@ def curate(records: DataFrame, codes: DataFrame) -> DataFrame:
 
     Where there is a ``date_problem`` both dates become null, as either may be the wrong one.
     """
+    # Fused into one generated method, these steps would be too long for the JVM to compile.
     mended = computed_once(repair_records(records, codes))
     coded = computed_once(standardize_codes(mended, CATEGORY_FIELDS, codes))
     dated = computed_once(clean(coded, LENIENT))

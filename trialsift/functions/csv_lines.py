@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from trialsift.functions.columns import ColumnOrName, col
-from trialsift.functions.text import occurrences
+from trialsift.functions.text import literal_pattern, occurrences
 
 # The separators that exports use, in the order that settles ties.
 SEPARATORS = {"comma": ",", "pipe": "|", "semicolon": ";", "tab": "\t"}
@@ -53,8 +53,9 @@ def without_surplus(line: ColumnOrName, n_fields: int, separator: str = ",") ->
 
 
 def _fields(n_fields: int, separator: str) -> str:
-    field = f'(?:"[^"]*+"|(?!"))[^{separator}]*+'
-    return f"(?:{field}[{separator}]){{{n_fields - 1}}}{field}"
+    cut = literal_pattern(separator)
+    field = f'(?:"[^"]*+"|(?!"))[^{cut}]*+'
+    return f"(?:{field}{cut}){{{n_fields - 1}}}{field}"
 
 
 def outline(line: ColumnOrName) -> Column:
@@ -79,8 +80,8 @@ def field_count(line_outline: ColumnOrName) -> Column:
 
 def ends_in_quotes(line: ColumnOrName, separator: str, starts_in_quotes: bool = False) -> Column:
     """Multiline: true if a quoted field is still open at the end of the line."""
-    line = col(line)
-    closed_field = f'(?:{_QUOTED_TEXT}"|(?!"))[^{separator}]*+[{separator}]'
+    line, cut = col(line), literal_pattern(separator)
+    closed_field = f'(?:{_QUOTED_TEXT}"|(?!"))[^{cut}]*+{cut}'
     text = F.concat(F.lit('"'), line) if starts_in_quotes else line
     is_open = text.rlike(rf"\A(?:{closed_field})*+{_QUOTED_TEXT}\z")
     return F.when(line.contains('"'), is_open).otherwise(starts_in_quotes)

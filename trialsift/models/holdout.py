@@ -33,13 +33,17 @@ def with_holdout(
 
 
 def _held_slots(sizes: Mapping[int, int], share: float) -> set[int]:
-    """The first slots, unless a very large group puts their share off; then the first that fit."""
+    """The first slots, unless a very large group puts their share off; then the first that fit.
+
+    Large slots are tried last, as a test on the copies of one record would say little.
+    """
     wanted = share * sum(sizes.values())
+    tolerance = wanted / 5
     first = set(range(int(share * SLOTS)))
-    if abs(sum(sizes.get(slot, 0) for slot in first) - wanted) <= wanted / 5:
+    if abs(sum(sizes.get(slot, 0) for slot in first) - wanted) <= tolerance:
         return first
     fitting = set()
-    for slot in sorted(sizes):
+    for slot in sorted(sizes, key=lambda slot: (sizes[slot] > tolerance, slot)):
         if sizes[slot] <= wanted:
             fitting.add(slot)
             wanted -= sizes[slot]
