@@ -3,17 +3,20 @@
 The method is the randomised one of Bögeholz, Brand and Todor, "In-database connected component
 analysis" (ICDE 2020). In each step every node merges into its neighbour of lowest hash, which
 removes a constant share of the nodes on average. The number of steps therefore grows with the
-logarithm of a component's size, even where the component is one long chain. The last steps would
-be all overhead, so a remainder of bounded size is finished by union-find inside a task.
+logarithm of a component's size, even where the component is one long chain. Before each step every
+partition turns the edges that it holds into stars, which lets a node skip to the lowest hash that
+its partition connects it with.
 """
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trialsift.operators.skew import Lookup, fits_task
+from trialsift.operators.skew import Lookup, tasks_needed
 from trialsift.sources.workspace import materialize
 
 
@@ -24,11 +27,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = materialize(edges.toDF("node", "other"))
     steps = []
-    while not fits_task(edges):
-        steps.append(materialize(_leaders(edges, seed=len(steps))))
-        edges = materialize(_between_leaders(edges, Lookup(steps[-1], ["node"])))
+    while n_tasks := tasks_needed(edges):
+        seed = F.lit(len(steps))
+        stars = materialize(_stars(edges.repartition(n_tasks), seed))
+        steps.append(materialize(_leaders(stars, seed)))
+        edges = materialize(_between_leaders(stars, Lookup(steps[-1], ["node"])))
 
-    components = materialize(_finish(edges))
+    components = (steps.pop() if steps else edges).toDF("node", "component")
     for leaders in reversed(steps):
         known = Lookup(components.toDF("leader", "component"), ["leader"])
         component = F.coalesce("component", "leader").alias("component")
@@ -36,16 +41,34 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """Per ``node``, the ``leader`` of lowest hash among itself and its neighbours."""
-    ends = [
-        F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("leader"))
-        for end in ("node", "other")
-    ]
-    offers = edges.select(
-        F.least(*ends).alias("offer"), F.explode(F.array("node", "other")).alias("node")
+def _stars(edges: DataFrame, seed: Column) -> DataFrame:
+    """Edges from each ``node`` to the one of lowest hash that its partition connects it with."""
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (held := list(batches)):
+            return
+        ends, hashes = map(pc.list_flatten, pa.Table.from_batches(held).columns)
+        nodes = pc.unique(ends.take(pc.sort_indices(hashes)))
+        pairs = pc.index_in(ends, nodes).to_numpy().reshape(-1, 2)
+        centre = np.arange(len(nodes))
+        while len(pairs := pairs[pairs[:, 0] != pairs[:, 1]]):
+            np.minimum.at(centre, pairs.max(axis=1), pairs.min(axis=1))
+            while (centre != centre[centre]).any():
+                centre = centre[centre]
+            pairs = centre[pairs]
+        yield pa.record_batch({"node": nodes, "other": nodes.take(centre)})
+
+    hashed = edges.select(
+        F.array("node", "other").alias("ends"),
+        F.array(F.xxhash64(seed, "node"), F.xxhash64(seed, "other")).alias("hashes"),
     )
-    return offers.groupBy("node").agg(F.min("offer")["leader"].alias("leader"))
+    return hashed.mapInArrow(contract, edges.schema)
+
+
+def _leaders(stars: DataFrame, seed: Column) -> DataFrame:
+    """Per ``node``, the ``leader`` of lowest hash among the centres of its stars."""
+    offer = F.struct(F.xxhash64(seed, "other").alias("hash"), "other")
+    return stars.groupBy("node").agg(F.min(offer)["other"].alias("leader"))
 
 
 def _between_leaders(edges: DataFrame, leaders: Lookup) -> DataFrame:
@@ -57,25 +80,3 @@ def _between_leaders(edges: DataFrame, leaders: Lookup) -> DataFrame:
     return both.select(
         F.least("first", "leader").alias("node"), F.greatest("first", "leader").alias("other")
     ).distinct()
-
-
-def _finish(edges: DataFrame) -> DataFrame:
-    """The components of a graph that has been measured to fit one task."""
-
-    def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parents = {}
-
-        def root(node: object) -> object:
-            while (parent := parents.setdefault(node, node)) != node:
-                parents[node] = parents[parent]
-                node = parents[node]
-            return node
-
-        for batch in batches:
-            for node, other in zip(*batch.to_pydict().values(), strict=True):
-                low, high = sorted([root(node), root(other)])
-                parents[high] = low
-        if parents:
-            yield pa.record_batch([list(parents), list(map(root, parents))], schema=batch.schema)
-
-    return edges.coalesce(1).mapInArrow(union_find, edges.schema).toDF("node", "component")

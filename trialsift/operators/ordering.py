@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trialsift.functions.columns import col, cols
@@ -38,3 +38,25 @@ def with_next(df: DataFrame, key: str, order: Sequence[str], also: Sequence[str]
     paired = rows.join(F.broadcast(bridges), "block").withColumn("next", following)
     of_same_key = F.when(F.col("next")[key] == col(key), F.col("next"))
     return paired.select(*cols(df.columns), of_same_key.alias("next"))
+
+
+def with_position(
+    df: DataFrame, order: Sequence[str], keys: Sequence[str] = (), weight: Column | None = None
+) -> DataFrame:
+    """Add ``position``: the number, or total ``weight``, of the earlier rows with the same keys.
+
+    The keys must be non-null and have few values, such as shard numbers. Rows are summed within
+    evenly sized blocks, and only the blocks' totals are summed per key, so no task takes a whole
+    key.
+    """
+    weight = F.lit(1) if weight is None else weight
+    rows = in_ordered_blocks(df, [*keys, *order])
+    totals = rows.groupBy("block", *cols(keys)).agg(F.sum(weight).alias("_before"))
+    so_far = F.sum("_before").over(Window.partitionBy(*cols(keys)).orderBy("block"))
+    starts = totals.withColumn("_before", so_far - F.col("_before"))
+
+    in_block = Window.partitionBy("block", *cols(keys)).orderBy(*cols(order))
+    up_to_row = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    position = F.col("_before") + F.sum(weight).over(up_to_row) - weight
+    placed = rows.join(F.broadcast(starts), ["block", *keys])
+    return placed.select(*cols(df.columns), position.alias("position"))

@@ -1,11 +1,12 @@
 """Joins and group totals that stay balanced when one key holds a large share of the rows."""
 
+import math
 from collections import Counter
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
 from trialsift.functions.columns import col, cols
 from trialsift.functions.slots import hash_slot, slot_value
@@ -22,6 +23,7 @@ MAX_KEY_BUCKETS = 2**15
 _BUCKETS_PER_PARTITION = 64
 
 _BYTES_PER_FIELD = 16
+_BYTES_PER_NESTED_CHARACTER = 4
 
 
 def salted_join(
@@ -52,11 +54,20 @@ def _slices_of_key(rows: DataFrame, keys: Sequence[str]) -> Column:
 
 
 def fits_broadcast(df: DataFrame) -> bool:
-    """Measure a table of flat columns and tell whether it is within the broadcast limit."""
+    """Measure a table and tell whether it is within the broadcast limit."""
     limit = int(df.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    texts = [field.name for field in df.schema if isinstance(field.dataType, StringType)]
-    row_bytes = F.octet_length(F.concat_ws("", *cols(texts))) + _BYTES_PER_FIELD * len(df.columns)
-    return (df.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+    row_bytes = sum(F.coalesce(_content_bytes(field), F.lit(0)) for field in df.schema)
+    return (df.agg(F.sum(row_bytes + _BYTES_PER_FIELD * len(df.columns))).first()[0] or 0) <= limit
+
+
+def _content_bytes(field: StructField) -> Column:
+    """What a value takes beyond its place in the row."""
+    value = col(field.name)
+    if isinstance(field.dataType, StringType | BinaryType):
+        return F.octet_length(value).cast("bigint")
+    if isinstance(field.dataType, ArrayType | MapType | StructType):
+        return F.octet_length(value.cast("string")).cast("bigint") * _BYTES_PER_NESTED_CHARACTER
+    return F.lit(0)
 
 
 class Lookup:
@@ -87,6 +98,11 @@ def fits_task(df: DataFrame) -> bool:
     return df.count() <= _group_limit(df)
 
 
+def tasks_needed(df: DataFrame) -> int:
+    """Count a table's rows and tell among how many tasks to divide them; 0 if there are none."""
+    return math.ceil(df.count() / max(_group_limit(df), 1))
+
+
 def has_large_group(df: DataFrame, keys: Sequence[str]) -> bool:
     """Measure whether some group may be too large for one task."""
     if fits_task(df):

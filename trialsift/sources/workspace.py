@@ -6,10 +6,13 @@ import uuid
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
-from trialsift.session import is_local
+from trialsift.session import is_local, session_settings
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Once a table is written its shuffle files are of no use, so Spark need not keep them.
+RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds ``path``, and the path as that file system takes it."""
@@ -55,5 +58,6 @@ def materialize(df: DataFrame) -> DataFrame:
     estimates that grow with every join of a loop.
     """
     path = scratch_folder(df.sparkSession)
-    df.write.parquet(path)
+    with session_settings(df.sparkSession, RELEASE_SHUFFLES):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
