@@ -6,31 +6,37 @@ next divides all symbols into left and right ones, and replaces each left one th
 right one. Here a new symbol is named by a hash of what it replaces, and a symbol's side by a hash
 of its name, so all tasks give the same names without exchanging a dictionary.
 
-Equal passages are therefore compressed alike except near their ends. Every symbol carries the
-stretch of words that decided it, and is interior to the windows that hold all of that stretch. A
-window's anchor is its longest interior symbol. It depends on the window's words alone, so equal
-windows always have equal anchors, while a dozen neighbouring windows share one.
+Equal passages are therefore compressed alike except near their ends. Every symbol carries its
+context, the words that decided it, and is interior to the windows that hold all of those. The
+anchor of a window is one of its high-level interior symbols, chosen by its words alone. So equal
+windows always have equal anchors, while about ten neighbouring windows share one.
 """
 
 from collections.abc import Iterator
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 
 from trialsift.llm.batches import combine, opens_run
 
-_FAR = 2**30
-_INDEX_BITS = 40
+# A symbol of this share of a window's words is seldom shared by chance.
+_TELLING_SHARE = 0.2
+_INDEX_BITS = 32
 
 
 class Symbols(NamedTuple):
-    """Symbols with the words that they stand for, and the words that decided them."""
+    """Symbols, with the range of words that each stands for and the range of its context."""
 
     name: np.ndarray
-    length: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
     context_start: np.ndarray
     context_end: np.ndarray
 
+    def take(self, places: np.ndarray) -> Self:
+        """The symbols at these places."""
+        return Symbols(*(field[places] for field in self))
+
 
 class Stretches(NamedTuple):
     """Runs of consecutive windows with the same occurrence of an anchor."""
@@ -42,10 +48,14 @@ class Stretches(NamedTuple):
 
 def anchored_stretches(words: np.ndarray, is_window: np.ndarray, width: int) -> Stretches:
     """Divide the windows of ``width`` hashed words that start where ``is_window`` is true."""
-    symbols = Symbols(*map(np.concatenate, zip(*_interior_symbols(words, width))))
-    # The longest wins; among those the one made last, which is the same one in equal windows.
-    ranks = symbols.length.astype(np.int64) << _INDEX_BITS | np.arange(len(symbols.name))
-    firsts = np.maximum(symbols.context_end - width, 0)
+    telling = max(int(_TELLING_SHARE * width), min(width, 4))
+    symbols = Symbols(*map(np.concatenate, zip(*_interior_symbols(words, width), strict=True)))
+    # Of the symbols that are long enough, the one that serves most windows wins; of those the one
+    # made last, which is the same one in equal windows.
+    reach = width - (symbols.context_end - symbols.context_start)
+    merit = np.minimum(symbols.end - symbols.start, telling).astype(np.int64) * width + reach
+    ranks = merit << _INDEX_BITS | np.arange(len(merit))
+    firsts = np.maximum(symbols.context_start - reach, 0)
     best = _highest_covering(ranks, firsts, symbols.context_start, len(words))
 
     chosen = np.where(is_window, best % 2**_INDEX_BITS, -1)
@@ -58,45 +68,68 @@ def anchored_stretches(words: np.ndarray, is_window: np.ndarray, width: int) ->
 def _interior_symbols(words: np.ndarray, width: int) -> Iterator[Symbols]:
     """The words, and then those new symbols of each pass whose context fits into a window."""
     place = np.arange(len(words), dtype=np.int32)
-    symbols = Symbols(words, np.ones_like(place), place, place + 1)
+    symbols = Symbols(words, place, place + 1, place, place + 1)
     yield symbols
-    for number in range(width // 2):
-        compress = _name_pairs if number % 2 else _name_runs
-        firsts, names = compress(symbols.name, np.uint64(number))
-        symbols, is_new = _merge(symbols, firsts, names)
-        fits = symbols.context_end - width <= symbols.context_start
+    for number in range(width):
+        salt = np.uint64(number)
+        symbols, is_new = _pairs(symbols, salt) if number % 2 else _runs(symbols, salt, words)
+        inside = (symbols.context_start >= 0) & (symbols.context_end <= len(words))
+        fits = inside & (symbols.context_end - symbols.context_start <= width)
         if not fits.any():
             return
-        kept = np.flatnonzero(fits & is_new)
-        yield Symbols(*(field[kept] for field in symbols))
-
-
-def _name_runs(names: np.ndarray, salt: np.uint64) -> tuple[np.ndarray, np.ndarray]:
-    """Where each run of equal symbols begins, and its name."""
-    firsts = np.flatnonzero(opens_run(names))
-    repeats = np.diff(firsts, append=len(names))
-    merged, long = names[firsts], np.flatnonzero(repeats > 1)
-    merged[long] = combine(merged[long], repeats[long].astype(np.uint64) << 8 | salt)
-    return firsts, merged
-
-
-def _name_pairs(names: np.ndarray, salt: np.uint64) -> tuple[np.ndarray, np.ndarray]:
-    """Where each pair of a left and a right symbol, or each single one, begins, and its name."""
-    is_left = combine(names, salt) >= 2**63
-    opens_pair = np.append(is_left[:-1] & ~is_left[1:], False)
-    firsts = np.flatnonzero(~np.roll(opens_pair, 1))
-    merged, pairs = names[firsts], np.flatnonzero(opens_pair[firsts])
-    merged[pairs] = combine(merged[pairs], names[firsts[pairs] + 1])
-    return firsts, merged
-
-
-def _merge(symbols: Symbols, firsts: np.ndarray, names: np.ndarray) -> tuple[Symbols, np.ndarray]:
-    """The symbols after a pass, and which are new. Each was decided by its two neighbours too."""
-    nexts = np.append(firsts[1:], len(symbols.name))
-    context_start = np.append(np.int32(-_FAR), symbols.context_start)[firsts]
-    context_end = np.append(symbols.context_end, np.int32(_FAR))[nexts]
-    lengths = np.add.reduceat(symbols.length, firsts)
-    return Symbols(names, lengths, context_start, context_end), nexts - firsts > 1
+        yield symbols.take(np.flatnonzero(fits & is_new))
+
+
+def _runs(symbols: Symbols, salt: np.uint64, words: np.ndarray) -> tuple[Symbols, np.ndarray]:
+    """The symbols with each run replaced, and which of them are new."""
+    firsts = np.flatnonzero(opens_run(symbols.name))
+    runs, lasts = _joined(symbols, firsts)
+    is_new = lasts > firsts
+    repeats = (lasts - firsts)[is_new].astype(np.uint64)
+    runs.name[is_new] = combine(runs.name[is_new], combine(repeats, salt))
+
+    # The next word mostly shows that a run ends there. Only otherwise does the next symbol decide.
+    np.minimum(runs.context_start, runs.start - 1, out=runs.context_start)
+    np.maximum(runs.context_end, runs.end + 1, out=runs.context_end)
+    _consult(runs, words[runs.start - 1] == words[runs.end - 1], symbols, firsts - 1)
+    _consult(runs, words.take(runs.end, mode="clip") == words[runs.start], symbols, lasts + 1)
+    return runs, is_new
+
+
+def _pairs(symbols: Symbols, salt: np.uint64) -> tuple[Symbols, np.ndarray]:
+    """The symbols with each pair of a left and a right one replaced, and which of them are new."""
+    is_left = combine(symbols.name, salt) >= 2**63
+    firsts = np.flatnonzero(np.append(True, ~is_left[:-1] | is_left[1:]))
+    merged, lasts = _joined(symbols, firsts)
+    is_new = lasts > firsts
+    merged.name[is_new] = combine(merged.name[is_new], symbols.name[lasts[is_new]])
+
+    # A symbol stays single because of the one neighbour that it could have been paired with.
+    _consult(merged, ~is_new, symbols, firsts + 2 * is_left[firsts] - 1)
+    return merged, is_new
+
+
+def _joined(symbols: Symbols, firsts: np.ndarray) -> tuple[Symbols, np.ndarray]:
+    """One symbol for each group that begins at one of ``firsts``, and where the groups end."""
+    lasts = np.append(firsts[1:], len(symbols.name)) - 1
+    groups = Symbols(
+        symbols.name[firsts],
+        symbols.start[firsts],
+        symbols.end[lasts],
+        np.minimum.reduceat(symbols.context_start, firsts),
+        np.maximum.reduceat(symbols.context_end, firsts),
+    )
+    return groups, lasts
+
+
+def _consult(merged: Symbols, which: np.ndarray, earlier: Symbols, neighbours: np.ndarray) -> None:
+    """Add to some symbols' contexts that of a neighbour, which may lie beyond the text's ends."""
+    places = np.flatnonzero(which)
+    wanted = neighbours[places]
+    starts = np.where(wanted < 0, -1, earlier.context_start.take(wanted, mode="clip"))
+    ends = earlier.context_end.take(wanted, mode="clip") + (wanted == len(earlier.name))
+    merged.context_start[places] = np.minimum(merged.context_start[places], starts)
+    merged.context_end[places] = np.maximum(merged.context_end[places], ends)
 
 
 def _highest_covering(
