@@ -34,6 +34,9 @@ _RESULT = "doc_id bigint, n_words bigint, n_removed bigint, text string"
 
 _CHUNK_BYTES = 2**19
 
+# Most documents have findings, so these are never broadcast. Hashing them spares sorting the texts.
+_UNSORTED_JOIN = "shuffle_hash"
+
 
 def remove_repeats(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
     """Per row: ``doc_id``, ``n_words``, ``n_removed``, and the other words as ``text``.
@@ -61,7 +64,7 @@ def remove_repeats(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFra
     )
 
     doubtful = by_row.where(F.size("doubtful") > 0).drop("suspect")
-    windows = corpus.join_by_row(texts, doubtful, "inner").mapInArrow(
+    windows = texts.join(doubtful.hint(_UNSORTED_JOIN), ROW_KEY).mapInArrow(
         partial(_doubtful_windows, width=window_words), _WINDOWS
     )
     # The place of a window that occurs once survives the count, so nothing has to be joined back.
@@ -70,7 +73,7 @@ def remove_repeats(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFra
     cleared = single.groupBy(ROW_KEY).agg(F.collect_list("first").alias("cleared"))
 
     verdicts = materialize(by_row.drop("doubtful").join(cleared, ROW_KEY, "left"))
-    judged = corpus.join_by_row(texts, verdicts, "left")
+    judged = texts.join(verdicts.hint(_UNSORTED_JOIN), ROW_KEY, "left")
     return judged.mapInArrow(partial(_without_repeats, width=window_words), _RESULT)
 
 
