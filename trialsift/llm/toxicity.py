@@ -6,7 +6,8 @@ loss on unlabelled ones minus that share of the loss on toxic ones. Keeping this
 negative stops the model from memorising the examples (Kiryo, Niu, du Plessis and Sugiyama,
 "Positive-unlabeled learning with non-negative risk estimator", 2017).
 
-The model is logistic in the presence of terms: words, and their first letters as stems.
+The model is linear in whether and how densely a text holds each term: a word, or its first letters
+as a stem. Its loss is the sigmoid, which is bounded, so no few examples can outweigh the rest.
 """
 
 from collections.abc import Iterator
@@ -25,16 +26,20 @@ from trialsift.sources.workspace import materialize
 STEM_LETTERS = 4
 
 _MIN_CONFIRMED_TEXTS = 3
-_MIN_PRECISION = 0.5
-_MIN_DEVIANCE = 4.0
+_MIN_PRECISION = 0.25
+_MIN_DEVIANCE = 6.0
 
 _STEPS = 400
 _LEARNING_RATE = 0.1
-_PENALTY = 0.1
+_PENALTY = 0.01
+
+# One occurrence has a density below 1, so the penalty favours presence wherever that is enough.
+_SMOOTHING_WORDS = 20
+_FEATURES = "array<struct<feature int, value float>>"
 
 
 class ToxicityModel(NamedTuple):
-    """The log-odds that each term adds to those of a text without any."""
+    """What each term's presence, and then each term's density, adds to a text's log-odds."""
 
     terms: list[str]
     weights: np.ndarray
@@ -54,19 +59,19 @@ def train_model(
     chosen by counts over all rows. Their weights are fitted on ``max_examples`` confirmed and as
     many other rows at most, which are picked by a hash of the id.
 
-    Exact copies count as one text, and a null text is empty. Without confirmed rows, or without any
-    rows, the model gives every text the prior.
+    Exact copies count as one text, and a null text is empty. Without rows, confirmed rows or
+    telling terms, the model gives every text the prior.
     """
     is_confirmed = F.coalesce(confirmed, F.lit(False)).alias("confirmed")
     texts = corpus.with_copy_weight(docs.select("doc_id", "text", is_confirmed))
     sizes = texts.groupBy("confirmed").agg(F.sum("weight").alias("texts"), F.count("*").alias("n"))
     strata = {row.confirmed: row for row in sizes.collect()}
     prior = min(max(prior, 1e-6), 1 - 1e-6)
-    if True not in strata:
+    n_texts = sum(stratum.texts for stratum in strata.values())
+    terms = True in strata and _telling_terms(texts, strata[True].texts / n_texts, prior, max_terms)
+    if not terms:
         return ToxicityModel([], np.zeros(0), _logit(prior))
 
-    n_texts = sum(stratum.texts for stratum in strata.values())
-    terms = _telling_terms(texts, strata[True].texts / n_texts, prior, max_terms)
     samples = [
         _sample(texts.where(F.col("confirmed") == flag), terms, stratum.n, max_examples)
         for flag, stratum in sorted(strata.items())
@@ -80,28 +85,27 @@ def train_model(
     )
     examples = pa.concat_tables(samples)
     in_confirmed = _normalized(in_corpus * examples["confirmed"].to_numpy())
-    present = examples["terms"].combine_chunks()
+    features = examples["features"].combine_chunks()
     penalty = _PENALTY * prior / strata[True].texts
-    weights, bias = minimize_risk(present, len(terms), in_confirmed, in_corpus, prior, penalty)
+    weights, bias = minimize_risk(features, 2 * len(terms), in_confirmed, in_corpus, prior, penalty)
     return ToxicityModel(terms, weights, bias)
 
 
 def toxicity_of(text: Column, model: ToxicityModel) -> Column:
-    """The probability that a text is toxic. A null or empty text is one without any term."""
+    """How likely a text is toxic, 0 to 1. A null or empty text is one without any term."""
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        present = _present_terms(texts, model.terms)
-        rows = pc.list_parent_indices(present).to_numpy()
-        evidence = np.bincount(rows, model.weights[present.flatten().to_numpy()], len(texts))
+        rows, columns, values = _entries(_features(texts, model.terms))
+        evidence = np.bincount(rows, model.weights[columns] * values, len(texts))
         return pa.array(_sigmoid(evidence + model.bias))
 
     return score(text)
 
 
 def minimize_risk(
-    present: pa.ListArray,
-    n_terms: int,
+    features: pa.ListArray,
+    n_features: int,
     in_confirmed: np.ndarray,
     in_corpus: np.ndarray,
     prior: float,
@@ -109,23 +113,22 @@ def minimize_risk(
 ) -> tuple[np.ndarray, float]:
     """The non-negative weights and the bias that minimise the non-negative risk, found by Adam.
 
-    ``present`` lists the terms of each example. The next two arrays give its weight among the
+    Each example has a list of ``feature`` and ``value``. The two arrays give its weight among the
     confirmed texts and in the whole corpus, and each sum to 1.
     """
-    rows, terms = pc.list_parent_indices(present).to_numpy(), present.flatten().to_numpy()
+    rows, columns, values = _entries(features)
     as_toxic = prior * in_confirmed
     as_clean = in_corpus - as_toxic
-    parameters = np.append(np.zeros(n_terms), _logit(prior))
+    parameters = np.append(np.zeros(n_features), _logit(prior))
     momentum, spread = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, _STEPS + 1):
-        log_odds = np.bincount(rows, parameters[terms], len(present)) + parameters[-1]
-        chance = _sigmoid(log_odds)
-        if as_clean @ np.logaddexp(0, log_odds) >= 0:
-            slope = as_clean * chance - as_toxic * (1 - chance)
-        else:
-            # No real loss is negative, so the model has overfitted: step back out of it.
-            slope = -as_clean * chance
-        gradient = np.append(np.bincount(terms, slope[rows], n_terms) + penalty, slope.sum())
+        evidence = np.bincount(rows, parameters[columns] * values, len(features))
+        chance = _sigmoid(evidence + parameters[-1])
+        # No real loss is negative. If the estimate is, the model has overfitted and steps back.
+        pull = as_clean - as_toxic if as_clean @ chance >= 0 else -as_clean
+        slope = pull * chance * (1 - chance)
+        by_feature = np.bincount(columns, slope[rows] * values, n_features)
+        gradient = np.append(by_feature + penalty, slope.sum())
         momentum += 0.1 * (gradient - momentum)
         spread += 0.01 * (gradient**2 - spread)
         scale = np.sqrt(spread / (1 - 0.99**step)) + 1e-12
@@ -135,11 +138,11 @@ def minimize_risk(
 
 
 def _telling_terms(texts: DataFrame, confirmed_share: float, prior: float, limit: int) -> list[str]:
-    """Of the terms that mostly stand in toxic texts, those that chance explains least."""
+    """Of the terms that often stand in toxic texts, those that chance explains least."""
 
     def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
-            names, rows, terms = _all_terms(chunk["text"])
+            names, rows, terms, _ = _all_terms(chunk["text"])
             weight = chunk["weight"].to_numpy()[rows]
             is_confirmed = chunk["confirmed"].to_numpy(zero_copy_only=False)[rows]
             sums = [np.bincount(terms, w).astype(float) for w in (weight, weight * is_confirmed)]
@@ -163,41 +166,52 @@ def _telling_terms(texts: DataFrame, confirmed_share: float, prior: float, limit
 
 
 def _sample(texts: DataFrame, terms: list[str], n_rows: int, limit: int) -> pa.Table:
-    """The ``terms``, ``weight`` and ``confirmed`` of the ``limit`` rows of lowest hash."""
+    """The ``features``, ``weight`` and ``confirmed`` of the ``limit`` rows of lowest hash."""
 
-    @F.arrow_udf("array<int>")
-    def present(column: pa.Array) -> pa.Array:
-        return _present_terms(column, terms)
+    @F.arrow_udf(_FEATURES)
+    def features(column: pa.Array) -> pa.Array:
+        return _features(column, terms)
 
     # The threshold spares most rows of a large corpus from being read for terms, and leaves enough.
     lot = F.shiftrightunsigned(F.xxhash64("doc_id", "digest"), 11) / 2.0**53
     drawn = texts.withColumn("lot", lot).where(F.col("lot") * n_rows < 1.1 * limit + 100)
-    described = drawn.select("lot", "weight", "confirmed", present("text").alias("terms"))
+    described = drawn.select("lot", "weight", "confirmed", features("text").alias("features"))
     return materialize(described).orderBy("lot").limit(limit).toArrow()
 
 
-def _all_terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The terms of some texts, and the distinct pairs of a text's and a term's number."""
+def _all_terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """The terms of some texts; and per term of each text, the two's numbers and its density."""
     words = letter_words(texts)
     stems = pc.utf8_replace_slice(words.distinct, STEM_LETTERS, 2**31, "*")
     terms = pa.concat_arrays([words.distinct, stems]).dictionary_encode()
     of_word = terms.indices.to_numpy().reshape(2, -1)
-    pairs = np.sort((words.owners << 32 | of_word[:, words.codes]).ravel())
-    pairs = pairs[opens_run(pairs)]
-    return terms.dictionary, pairs >> 32, pairs & 0xFFFFFFFF
+    pairs, counts = np.unique(words.owners << 32 | of_word[:, words.codes], return_counts=True)
+    rows = pairs >> 32
+    density = counts * np.sqrt(_SMOOTHING_WORDS / (words.counts + _SMOOTHING_WORDS))[rows]
+    return terms.dictionary, rows, pairs & 0xFFFFFFFF, density
 
 
-def _present_terms(texts: pa.Array, known: list[str]) -> pa.ListArray:
-    """Per text, the places in ``known`` of the terms that it holds."""
+def _features(texts: pa.Array, known: list[str]) -> pa.ListArray:
+    """Per text, a presence and a density for each of the ``known`` terms that it holds."""
     lists = []
     for chunk in (texts[some] for some in chunk_ranges(texts)):
-        names, rows, terms = _all_terms(chunk)
+        names, rows, terms, density = _all_terms(chunk)
         place = pc.index_in(names, pa.array(known, names.type)).fill_null(-1).to_numpy()[terms]
-        offsets = np.searchsorted(rows[place >= 0], np.arange(len(chunk) + 1))
-        lists.append(pa.ListArray.from_arrays(offsets.astype(np.int32), place[place >= 0]))
+        rows, density, place = (column[place >= 0] for column in (rows, density, place))
+        numbers = np.column_stack([place, place + len(known)]).ravel()
+        values = np.column_stack([np.ones_like(density), density]).ravel().astype(np.float32)
+        entries = pa.StructArray.from_arrays([numbers, values], ["feature", "value"])
+        offsets = 2 * np.searchsorted(rows, np.arange(len(chunk) + 1)).astype(np.int32)
+        lists.append(pa.ListArray.from_arrays(offsets, entries))
     return pa.concat_arrays(lists)
 
 
+def _entries(features: pa.ListArray) -> list[np.ndarray]:
+    """The rows, columns and values of a sparse matrix that has a list per row."""
+    parts = [pc.list_parent_indices(features), *features.flatten().flatten()]
+    return [part.to_numpy() for part in parts]
+
+
 def _normalized(weights: np.ndarray) -> np.ndarray:
     return weights / weights.sum()
 
