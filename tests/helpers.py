@@ -35,7 +35,7 @@ def add_file(data_dir, name, rows, schema=None):
     file = folder / f"{len(list(folder.iterdir())):04d}.parquet"
     hidden = folder / "_arriving"
     pq.write_table(arrow_table(rows, schema or name), hidden)
-    hidden.rename(file)
+    return hidden.rename(file)
 
 
 def open_database(data_dir):

@@ -115,6 +115,7 @@ def write_messy(data_dir, seed=1):
         "export_lines": export_lines(rng),
         "registry_codes": CODES + CODES[:1],
         "topic_terms": TERMS,
+        "record_sources": [(row_id, row_id % 3, -row_id) for row_id in range(5, 700)],
     }
     for name, rows in tables.items():
         add_file(data_dir, name, rows[::2])

@@ -1,6 +1,8 @@
 """Streams and merges give the same result whatever the batches, their order and any stops."""
 
+import os
 import random
+import time
 from datetime import datetime
 from functools import partial
 
@@ -35,13 +37,19 @@ def made_up_rows(table):
     return numbered([random_record(rng) for _ in range(300)])
 
 
+def backdate(file, days=60):
+    """Make a file look as it does when an old one is copied in with its time kept."""
+    moment = time.time() - days * 24 * 60 * 60
+    os.utime(file, (moment, moment))
+
+
 def update(update_id, day, number="NCT1", **fields):
     times = {"updated_at": day and datetime(2025, 1, day), "received_at": datetime(2025, 2, 1)}
     return {"update_id": update_id, "nct_number": number, **times, **fields}
 
 
 @pytest.mark.parametrize("follow, table, store, write", STREAMS)
-def test_batches_and_a_stop_after_a_write_change_nothing(
+def test_batches_old_files_and_a_stop_after_a_write_change_nothing(
     spark, tmp_path, monkeypatch, follow, table, store, write
 ):
     rows = made_up_rows(table)
@@ -60,7 +68,7 @@ def test_batches_and_a_stop_after_a_write_change_nothing(
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(store, write, write_and_stop)
         run("batched", 1)
-    add_file(tmp_path, table, rows[2::3])
+    backdate(add_file(tmp_path, table, rows[2::3]))
     add_file(tmp_path, table, [])
 
     at_once = bag(run("at_once", None))
@@ -90,6 +98,7 @@ def test_arriving_csv_files_are_each_counted_once(spark, tmp_path, multiline):
     export = CsvExport(spark, str(tmp_path / "in"), multiline)
     for count in (1, 2):
         (tmp_path / "in" / f"{count}.csv").write_text(f"{HEADER_LINE}\n,,,,Pain")
+        backdate(tmp_path / "in" / f"{count}.csv", days=60 * count)
         live = answers.follow_top_conditions(export.records(streaming=True), str(tmp_path / "out"))
         assert rows_of(live.final()) == [("Pain", count)]
 
@@ -122,7 +131,7 @@ def test_a_stopped_stream_of_merges_resumes_to_the_same_table(spark, tmp_path, m
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(TrialTable, "merge", merge_and_stop)
         run()
-    add_file(tmp_path, "trial_updates", arrivals[1::2])
+    backdate(add_file(tmp_path, "trial_updates", arrivals[1::2]))
     assert bag(run()) == bag(upsert_trial_updates(spark, str(tmp_path)))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.helpers import rows_of
 from trialsift.session import session_settings
 from trialsift.sources import store, workspace
-from trialsift.sources.store import HistoryTable, SnapshotTable
+from trialsift.sources.store import HistoryTable, LayeredTable, SnapshotTable
 
 
 def test_a_failed_or_unfinished_write_leaves_the_table_as_it_was(spark, tmp_path):
@@ -57,6 +57,19 @@ def test_history_holds_each_key_once(spark, tmp_path):
     assert sorted(rows_of(history.read(after=3))) == [(0,), (1,), (2,), (8,)]
 
 
+def test_layers_stay_few_and_rows_are_seldom_rewritten(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "_VERSIONS_PER_GROUP", 4)
+    monkeypatch.setattr(store, "_LAYERS_PER_MERGE", 3)
+    schema = spark.range(1).schema
+    for number in range(13):
+        table = LayeredTable(spark, str(tmp_path), schema, lambda rows: rows.distinct())
+        table.append(spark.range(number, number + 2, numPartitions=1))
+    sizes = [spark.read.parquet(version.path).count() for version in table.versions()]
+    assert sizes == [2, 2, 4, 2, 2, 4, 2, 2, 10, 2, 2, 4, 2]
+    assert table.read().count() == 10 + 4 + 2
+    assert sorted(rows_of(table.read(condensed=True))) == [(key,) for key in range(14)]
+
+
 def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark):
     stored = workspace.materialize(spark.range(3))
     assert stored.count() == 3

@@ -6,12 +6,16 @@ marker there. Nothing is overwritten, so readers always see a complete result.
 
 import uuid
 from collections import deque
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import takewhile
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.java_gateway import JavaObject
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from trialsift.functions.columns import any_of
 from trialsift.operators.skew import fits_broadcast
 from trialsift.sources.tables import empty_table
 from trialsift.sources.workspace import hadoop_path, materialize
@@ -21,6 +25,11 @@ KEPT_SNAPSHOTS = 20
 # Some clusters turn the marker off by default.
 MARKER_SETTING = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
+_ANY_NUMBER = "[0-9]" * 8
+_VERSIONS_PER_GROUP = 1000
+_LAYERS_PER_MERGE = 8
+_KEY_RANGES = 32
+
 
 class Version(NamedTuple):
     """One finished write."""
@@ -30,34 +39,63 @@ class Version(NamedTuple):
 
 
 class VersionedFolder:
-    """A folder of numbered writes."""
+    """A folder of numbered writes. They are grouped by thousands, which keeps listings short."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
 
+    def newest_first(self) -> Iterator[Version]:
+        """The finished writes. Older ones are looked at only when they are asked for."""
+        for group in self._listed(f"{self.path}/from{_ANY_NUMBER}"):
+            yield from self._finished(f"{self.path}/{group.getName()}/v{_ANY_NUMBER}-*")
+
     def versions(self) -> list[Version]:
-        """The finished writes, oldest first."""
-        file_system, markers = hadoop_path(self.spark, f"{self.path}/v{'[0-9]' * 8}-*/_SUCCESS")
-        folders = [marker.getPath().getParent() for marker in file_system.globStatus(markers) or []]
-        return sorted(Version(int(folder.getName()[1:9]), folder.toString()) for folder in folders)
+        """All finished writes, oldest first."""
+        return sorted(self.newest_first())
 
     def latest(self) -> Version | None:
         """The newest finished write, if there is one."""
-        return max(self.versions(), default=None)
+        return next(self.newest_first(), None)
+
+    def latest_number(self) -> int:
+        """The number of the newest finished write; 0 if there is none."""
+        latest = self.latest()
+        return latest.number if latest else 0
 
     def next_path(self, number: int | None = None) -> str:
         """Where to write version ``number``, by default the one after the newest."""
-        if number is None:
-            latest = self.latest()
-            number = latest.number + 1 if latest else 1
-        return f"{self.path}/v{number:08d}-{uuid.uuid4().hex[:12]}"
+        return f"{self._stem(number or self.latest_number() + 1)}-{uuid.uuid4().hex[:12]}"
+
+    def _stem(self, number: int) -> str:
+        return f"{self.path}/from{number - number % _VERSIONS_PER_GROUP:08d}/v{number:08d}"
+
+    def _listed(self, pattern: str) -> Iterator[JavaObject]:
+        """The paths that match, from the last in name order."""
+        file_system, location = hadoop_path(self.spark, pattern)
+        return (status.getPath() for status in reversed(file_system.globStatus(location) or []))
+
+    def _finished(self, pattern: str) -> Iterator[Version]:
+        for folder in self._listed(pattern):
+            file_system, marker = hadoop_path(self.spark, f"{folder.toString()}/_SUCCESS")
+            if file_system.exists(marker):
+                yield Version(int(folder.getName()[1:9]), folder.toString())
 
     def _write(self, df: DataFrame, number: int | None = None) -> str:
         path = self.next_path(number)
         df.write.option(MARKER_SETTING, True).parquet(path)
         return path
 
+    def _read(self, paths: Sequence[str], schema: StructType) -> DataFrame:
+        reader = self.spark.read.schema(schema)
+        return reader.parquet(*paths) if paths else empty_table(self.spark, schema)
+
+    def _expire(self, own_writes: deque[str]) -> None:
+        """Remove all but the last ``KEPT_SNAPSHOTS`` of some folders that this object wrote."""
+        while len(own_writes) > KEPT_SNAPSHOTS:
+            file_system, oldest = hadoop_path(self.spark, own_writes.popleft())
+            file_system.delete(oldest, True)
+
 
 class SnapshotTable(VersionedFolder):
     """A Parquet table whose every write replaces the one before.
@@ -74,36 +112,86 @@ class SnapshotTable(VersionedFolder):
         """Make ``df`` the table's content, and return it as stored."""
         path = self._write(df, number)
         self._written.append(path)
-        if len(self._written) > KEPT_SNAPSHOTS:
-            file_system, oldest = hadoop_path(self.spark, self._written.popleft())
-            file_system.delete(oldest, True)
-        return self.spark.read.schema(df.schema).parquet(path)
+        self._expire(self._written)
+        return self._read([path], df.schema)
 
     def read(self, schema: StructType | None = None) -> DataFrame:
         """The current content. Given a schema, a table that was never written reads as empty."""
         latest = self.latest()
+        if schema:
+            return self._read([latest.path] if latest else [], schema)
         if latest is None:
-            if schema is None:
-                raise FileNotFoundError(f"nothing has been stored in {self.path}")
-            return empty_table(self.spark, schema)
-        reader = self.spark.read.schema(schema) if schema else self.spark.read
-        return reader.parquet(latest.path)
+            raise FileNotFoundError(f"nothing has been stored in {self.path}")
+        return self.spark.read.parquet(latest.path)
+
+
+class LayeredTable(VersionedFolder):
+    """A Parquet table that takes small appends and is still read from few folders.
+
+    Every 8th append takes in the seven before it, every 64th all of the last 64, and so on. A row
+    is thus rewritten once each time the table grows eightfold. ``condense`` is applied to every
+    write, to sort its rows or to drop those that others supersede.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        condense: Callable[[DataFrame], DataFrame],
+    ) -> None:
+        super().__init__(spark, path)
+        self.schema = schema
+        self._condense = condense
+        self._own_layers: set[str] = set()
+        self._own_absorbed: deque[str] = deque()
+
+    def append(self, df: DataFrame) -> None:
+        """Add rows as the next version."""
+        number = self.latest_number() + 1
+        absorbed = self._paths(set(_layer_numbers(number - 1)) - set(_layer_numbers(number)))
+        rows = df.unionByName(self._read(absorbed, self.schema))
+        self._own_layers.add(self._write(self._condense(rows), number))
+        self._own_absorbed.extend(sorted(self._own_layers.intersection(absorbed)))
+        self._own_layers.difference_update(absorbed)
+        self._expire(self._own_absorbed)
+
+    def read(self, condensed: bool = False) -> DataFrame:
+        """The rows of all layers; with ``condensed``, as if they had been written at once."""
+        paths = self._paths(_layer_numbers(self.latest_number()))
+        rows = self._read(paths, self.schema)
+        return self._condense(rows) if condensed and len(paths) > 1 else rows
+
+    def _paths(self, numbers: Iterable[int]) -> list[str]:
+        return [max(self._finished(f"{self._stem(number)}-*")).path for number in numbers]
+
+
+def _layer_numbers(latest: int) -> Iterator[int]:
+    """The versions that together hold all appends up to ``latest``, each once."""
+    span = 1
+    while latest:
+        while latest % (span * _LAYERS_PER_MERGE) == 0:
+            span *= _LAYERS_PER_MERGE
+        yield latest
+        latest -= span
 
 
 class HistoryTable(VersionedFolder):
-    """A Parquet table that only grows, and holds each value of a non-null key once."""
+    """A Parquet table that only grows, and holds each value of a non-null integer key once.
+
+    Its rows are never rewritten. Appends consult only a sorted index of the keys.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, key: str) -> None:
         super().__init__(spark, path)
         self.schema = schema
         self.key = key
+        keys = StructType([schema[key]])
+        self._index = LayeredTable(spark, f"{path}/keys", keys, lambda rows: rows.orderBy(key))
 
     def read(self, after: int = 0) -> DataFrame:
         """The stored rows, or only those appended after version ``after``."""
-        paths = [version.path for version in self.versions() if version.number > after]
-        if not paths:
-            return empty_table(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return self._read([version.path for version in self._since(after)], self.schema)
 
     def append_new(self, df: DataFrame) -> None:
         """Append one row for each key that is not stored yet, so appending again does no harm.
@@ -117,14 +205,26 @@ class HistoryTable(VersionedFolder):
             fresh = fresh.join(self._stored_keys(candidates), self.key, "left_anti")
         self._write(fresh)
 
+    def _since(self, number: int) -> list[Version]:
+        return sorted(takewhile(lambda version: version.number > number, self.newest_first()))
+
     def _stored_keys(self, candidates: DataFrame) -> DataFrame:
         """At least those stored keys that are among the candidates.
 
-        Only the candidates' range is read, which skips most of the history when keys rise with
-        time. A small batch is also matched during that scan, so the history is not shuffled.
+        The index first takes in the versions that it lacks, so a stop cannot leave it behind. A
+        small batch is matched during the scan, so the index is not shuffled.
         """
-        lowest, highest = candidates.agg(F.min(self.key), F.max(self.key)).first()
-        stored = self.read().select(self.key).where(F.col(self.key).between(lowest, highest))
+        for version in self._since(self._index.latest_number()):
+            self._index.append(self._read([version.path], self._index.schema))
+        stored = self._index.read().where(self._near(candidates))
         if fits_broadcast(candidates):
             return stored.join(F.broadcast(candidates), self.key, "left_semi")
         return stored
+
+    def _near(self, candidates: DataFrame) -> Column:
+        """True in a few ranges around the candidates, so one old key adds little to a scan."""
+        key = F.col(self.key)
+        lowest, highest = (bound or 0 for bound in candidates.agg(F.min(key), F.max(key)).first())
+        stretch = F.floor(key / ((highest - lowest) // _KEY_RANGES + 1))
+        ranges = candidates.groupBy(stretch).agg(F.min(key), F.max(key)).collect()
+        return any_of(key.between(low, high) for _, low, high in ranges)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trialsift.registry import FIELDS
+from trialsift.sources.workspace import hadoop_path
 
 _RECORD = ", ".join(f"{name} string" for name in FIELDS)
 
@@ -17,17 +18,27 @@ SCHEMAS = {
     "export_lines": "file_id bigint, line_no bigint, line_text string",
     "registry_codes": "field_name string, code string",
     "topic_terms": "topic string, term string",
+    "record_sources": "row_id bigint, source_file_id bigint, line_no bigint",
 }
 
 # The size of a stream's batch, per core: it bounds the work that a stop can cost.
 BATCH_BYTES_PER_CORE = 512 * 2**20
 
+# By default a stream silently skips a file that is dated a week before the newest one it has seen.
+FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps a table, as one Parquet file or as a folder of them."""
     return f"{data_dir}/{name}.parquet"
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether the data folder holds a table of this name."""
+    file_system, location = hadoop_path(spark, table_path(data_dir, name))
+    return file_system.exists(location)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table of the data folder, with its declared schema if it has one."""
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
@@ -38,7 +49,7 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read a table's files as they arrive, by default in batches sized to the cluster."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    reader = spark.readStream.schema(SCHEMAS[name]).options(**FILES_OF_ANY_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialsift.analysis import Analysis, clean
+from trialsift.functions.columns import cols, is_filled
 from trialsift.operators.frequency import most_frequent
-from trialsift.registry import DIABETES_TERMS, MIN_ROWS, TOP_K, VERSION_ORDER
+from trialsift.registry import DIABETES_TERMS, MIN_ROWS, TOP_K
 from trialsift.sources.store import SnapshotTable
 from trialsift.sources.tables import empty_table
+from trialsift.streaming.changes import value_changes
 from trialsift.streaming.runner import LiveResult, start
-from trialsift.trial_table import latest_updates
 
 
 def follow_study_types(
@@ -59,25 +60,33 @@ def follow_topic_trials_by_year(
 ) -> LiveResult:
     """Question 4 over each trial's latest update, however late that arrives.
 
-    The state holds a version and a year per trial, and passes on only the trials that a batch
-    touched. These are merged into ``output/matches``, the few trials that count at present, which
-    takes back whatever an earlier version had added.
+    The state holds a version and a year per trial. When a trial's year changes it passes on -1 for
+    the old year and +1 for the new, so a batch costs the same however many trials came before. Each
+    answer bears the number of the last batch in it, so a replayed batch is not added again.
     """
     answer = SnapshotTable(updates.sparkSession, f"{output}/answer")
-    matches = SnapshotTable(updates.sparkSession, f"{output}/matches")
-    analysis = Analysis(clean(updates), terms=terms)
-    year = analysis.topic_year().alias("completion_year")
-    trials = latest_updates(analysis.trials.select("nct_number", *VERSION_ORDER, year))
-
-    def counted(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("completion_year").agg(F.count("*").alias(f"{topic}_trials"))
-
-    def publish(touched: DataFrame) -> None:
-        merged = latest_updates(touched.unionByName(matches.read(trials.schema)))
-        answer.replace(counted(matches.replace(merged.dropna(subset=["completion_year"]))))
-
-    query = start(trials, output, "update", publish, interval)
-    return LiveResult(query, lambda: answer.read(counted(trials).schema))
+    analysis = Analysis(clean(updates.where(is_filled("nct_number"))), terms=terms)
+    # Python could not hold every timestamp, so times travel as numbers. Null sorts first.
+    age = F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ '1970-01-01'"), "updated_at")
+    versions = analysis.trials.select(
+        F.col("nct_number").alias("key"),
+        F.coalesce(age, F.lit(-(2**63))).alias("time"),
+        F.col("update_id").alias("serial"),
+        analysis.topic_year().alias("value"),
+    )
+    changes = value_changes(versions).toDF("completion_year", f"{topic}_trials")
+
+    def publish(batch: DataFrame, number: int) -> None:
+        if answer.latest_number() >= number:
+            # The state moves on only if the batch is computed.
+            batch.write.format("noop").mode("append").save()
+            return
+        year, count = cols(batch.columns)
+        counts = batch.union(answer.read(batch.schema)).groupBy(year).agg(F.sum(count))
+        answer.replace(counts.toDF(*batch.columns).where(count > 0), number)
+
+    query = start(changes, output, "append", publish, interval, numbered=True)
+    return LiveResult(query, lambda: answer.read(changes.schema))
 
 
 def _follow_counts(

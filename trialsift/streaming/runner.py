@@ -35,16 +35,20 @@ def start(
     stream: DataFrame,
     output: str,
     mode: str,
-    publish: Callable[[DataFrame], object],
+    publish: Callable[..., object],
     interval: str | None,
+    numbered: bool = False,
 ) -> StreamingQuery:
-    """Hand each batch to ``publish``, which must be safe to repeat: a stop replays the batch."""
+    """Hand each batch to ``publish``, which must be safe to repeat: a stop replays the batch.
+
+    With ``numbered`` it is also given the batch's number, from 1, which a replay keeps.
+    """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = (
         stream.writeStream.outputMode(mode)
         .option("checkpointLocation", f"{output}/checkpoint")
         .trigger(**trigger)
-        .foreachBatch(lambda batch, _: publish(batch))
+        .foreachBatch(lambda batch, n: publish(batch, n + 1) if numbered else publish(batch))
     )
     # A stream copies the session's settings as it starts, so the caller's are restored at once.
     with session_settings(stream.sparkSession, _stream_settings(stream.sparkSession)):

@@ -51,11 +51,10 @@ def follow_daily_quality(
 
     def publish(batch: DataFrame) -> None:
         seen.append_new(batch)
-        published = answer.latest()
-        uncounted = seen.read(after=published.number if published else 0).drop("update_id")
+        uncounted = seen.read(after=answer.latest_number()).drop("update_id")
         sums = [F.sum(name).alias(name) for name in schema.names if name != "update_day"]
         days = uncounted.unionByName(answer.read(schema)).groupBy("update_day").agg(*sums)
-        answer.replace(days, number=seen.latest().number)
+        answer.replace(days, number=seen.latest_number())
 
     query = start(marks, output, "append", publish, interval)
     return LiveResult(query, lambda: answer.read(schema))

@@ -1,14 +1,19 @@
 """A stored table of trials that is kept current by merging updates into it."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trialsift.functions.columns import is_filled
+from trialsift.functions.dates import FULL_DATES_ONLY
 from trialsift.operators.skew import Lookup
 from trialsift.operators.versions import latest_per_key
-from trialsift.registry import FIELDS, VERSION_ORDER
-from trialsift.sources.store import HistoryTable, SnapshotTable
+from trialsift.registry import DATE_FIELDS, FIELDS, VERSION_ORDER
+from trialsift.sources.store import HistoryTable, LayeredTable, SnapshotTable
 from trialsift.sources.tables import SCHEMAS
+from trialsift.sources.workspace import materialize
+
+_SIDES = "struct<column_name string, old_value string, new_value string>"
 
 
 def latest_updates(updates: DataFrame) -> DataFrame:
@@ -17,19 +22,56 @@ def latest_updates(updates: DataFrame) -> DataFrame:
     return latest_per_key(numbered, "nct_number", VERSION_ORDER)
 
 
+def overlay(records: DataFrame, revised: DataFrame) -> DataFrame:
+    """Records with the stored ``latest_updates`` in place of all rows of their trials.
+
+    An updated trial's one row has an ``update_id``; all other rows keep their ``row_id``.
+    """
+    numbers = Lookup(revised.select("nct_number"), ["nct_number"])
+    untouched = numbers.join(records, "left_anti", spread_by=["row_id"])
+    merged = untouched.unionByName(revised, allowMissingColumns=True)
+    return merged.select("row_id", "update_id", *FIELDS)
+
+
+def field_changes(records: DataFrame, revised: DataFrame) -> DataFrame:
+    """What ``overlay`` would do: a row for each field in which a record and its update differ.
+
+    The ``change`` is ``added`` for a trial without records, ``filled`` or ``cleared`` if one side
+    is missing, ``reformatted`` if two texts give the same date, and otherwise ``changed``.
+    """
+    updates = revised.select("nct_number", "update_id", F.struct(*FIELDS[1:]).alias("new"))
+    known = materialize(Lookup(updates, ["nct_number"]).join(records, "inner", ["row_id"]))
+    unknown = updates.join(known.select("nct_number").distinct(), "nct_number", "left_anti")
+    sides = [F.struct(F.lit(name), name, f"new.{name}").cast(_SIDES) for name in FIELDS[1:]]
+    compared = known.unionByName(unknown, allowMissingColumns=True).select(
+        "nct_number", "row_id", "update_id", F.inline(F.array(*sides))
+    )
+
+    old, new = (F.coalesce(name, F.lit("")) for name in ("old_value", "new_value"))
+    same_date = FULL_DATES_ONLY.parse(old) == FULL_DATES_ONLY.parse(new)
+    change = (
+        F.when(F.col("row_id").isNull(), "added")
+        .when(old == "", "filled")
+        .when(new == "", "cleared")
+        .when(F.col("column_name").isin(*DATE_FIELDS) & same_date, "reformatted")
+        .otherwise("changed")
+    )
+    return compared.where(old != new).withColumn("change", change)
+
+
 class TrialTable:
     """The loaded records, overlaid with each trial's latest update.
 
-    The loaded records are written once. A merge rewrites only the latest updates, and takes
-    effect all at once. The outcome depends on neither the order nor the batching of the updates,
-    so after a stop the same calls can simply be made again.
+    The loaded records are written once. A merge appends its own latest updates as a layer, so its
+    cost follows its size, and takes effect all at once. The outcome depends on neither the order
+    nor the batching of the updates, so after a stop the same calls can simply be made again.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._update_schema = StructType.fromDDL(SCHEMAS["trial_updates"])
+        schema = StructType.fromDDL(SCHEMAS["trial_updates"])
         self._loaded = SnapshotTable(spark, f"{path}/loaded")
-        self._revised = SnapshotTable(spark, f"{path}/revised")
-        self.set_aside = HistoryTable(spark, f"{path}/set_aside", self._update_schema, "update_id")
+        self._revised = LayeredTable(spark, f"{path}/revised", schema, latest_updates)
+        self.set_aside = HistoryTable(spark, f"{path}/set_aside", schema, "update_id")
 
     def start(self, records: DataFrame) -> None:
         """Store the loaded records, unless the table has been started before."""
@@ -39,13 +81,8 @@ class TrialTable:
     def merge(self, updates: DataFrame) -> None:
         """Apply updates. Those without a trial number are kept in ``set_aside`` instead."""
         self.set_aside.append_new(updates.where(~is_filled("nct_number")))
-        applied = self._revised.read(self._update_schema)
-        self._revised.replace(latest_updates(applied.unionByName(updates)))
+        self._revised.append(updates)
 
     def read(self) -> DataFrame:
-        """One row with an ``update_id`` per updated trial; all other rows keep their ``row_id``."""
-        revised = self._revised.read(self._update_schema)
-        numbers = Lookup(revised.select("nct_number"), ["nct_number"])
-        untouched = numbers.join(self._loaded.read(), "left_anti", spread_by=["row_id"])
-        merged = untouched.unionByName(revised, allowMissingColumns=True)
-        return merged.select("row_id", "update_id", *FIELDS)
+        """The current table, as ``overlay`` gives it."""
+        return overlay(self._loaded.read(), self._revised.read(condensed=True))
