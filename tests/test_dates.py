@@ -77,13 +77,18 @@ def test_lenient_reading_gives_back_dates_in_further_layouts(spark, either_ansi_
     days = [date(2016, 1, 1) + timedelta(days=offset) for offset in range(366)]
     full = ["%B %d, %Y", "%d %b %Y", "%d%b%Y", "%b. %dth %Y (planned)", "%Y%m%d", "%d/%m/%Y"]
     partial = ["%B %Y", "%m/%Y", "%Y-%m", "%Y %b"]
+    spelled_ninths = ["MARCH 9 2015", "2015-Mar-09", "2015 March 9", "2015-Mar-09 10:30"]
+    spelled_ninths += ["20150309T101112", "Monday, the 9th of March 2015", "9-Mar-2015 10:11:12"]
     expected = {
         **{day.strftime("%m/%d/%Y"): (day, False) for day in days if day.day > 12},
         **{day.strftime(layout): (day, False) for day in days for layout in full},
         **{day.strftime(layout): (day.replace(day=1), True) for day in days for layout in partial},
-        "MARCH 9 2015": (NINTH, False),
+        **dict.fromkeys(spelled_ninths, (NINTH, False)),
+        **{f"03/29/2015 {rest}": (date(2015, 3, 29), False) for rest in ("10:00 AM", "(planned)")},
+        "Sept 9, 2015": (date(2015, 9, 9), False),
     }
     unclear = ["Q3 2015", "maybe 2015", "February 30, 2015", "13/13/2015", "20151309", "9/3/15"]
+    unclear += ["Mar-Apr 2015", "2015 Mar 10:30", "2015-03-09 (may change)"]
     expected |= dict.fromkeys([*unclear, "2015", "March", "201503091", "", None], (None, False))
 
     table = texts_frame(spark, expected).selectExpr("text", "text AS day")
@@ -97,6 +102,20 @@ def test_lenient_reading_changes_no_date_that_could_be_read_without_it(spark):
         assert brute_force.parse_date(text, first_of_month=True) in (found, None)
 
 
+def test_a_text_that_names_a_month_never_gives_another(spark):
+    names = {"Jan": 1, "march": 3, "MAY": 5, "Sept": 9}
+    months = {
+        separator.join(parts): month
+        for name, month in names.items()
+        for size in range(2, 6)
+        for parts in itertools.permutations([name, "2015", "07", "12", "20151106"], size)
+        for separator in ("", " ", "-", ", ")
+        if name in parts
+    }
+    read = texts_frame(spark, months).select("text", LENIENT.parse("text")).collect()
+    assert {day.month == months[text] for text, day in read if day} == {True}
+
+
 def test_outcomes_match_brute_force(spark):
     texts = garbled_dates() + list(READINGS)
     found = texts_frame(spark, texts).select("text", FULL_DATES_ONLY.outcome("text"))

@@ -12,11 +12,14 @@ _SHORTEST_FULL_DATE = len("2015-3-9")
 _DAY_OR_MONTH = r"0*+(\d{1,2}+)"
 _MONTH = r"0*+(1[0-2]|[1-9])"
 
-# The English month names, which may be cut to three letters.
+# The English month names, which may be cut to three letters, and September also to four.
 _MONTH_NAMES = (
     "january february march april may june july august september october november december"
 ).split()
 _SHORT_NAMES = [name[:3] for name in _MONTH_NAMES]
+_NAME = "(?i:(?<![a-z])(?:" + "|".join([*_MONTH_NAMES, "sept", *_SHORT_NAMES]) + ")(?![a-z]))"
+_GAP = r"[^\p{Alnum}]*+"
+_ORDINAL = rf"{_DAY_OR_MONTH}(?!\d)(?i:st|nd|rd|th)?+(?i: of)?+"
 
 
 def _four_digits_from(lowest: int) -> str:
@@ -30,12 +33,22 @@ def _four_digits_from(lowest: int) -> str:
     return "(?:" + "|".join([*greater, digits]) + ")"
 
 
-def _month_number_first(text: Column) -> Column:
-    """Put the number of the month that a text names before it; 0 if its words name none."""
-    names = "|".join(_MONTH_NAMES + _SHORT_NAMES)
-    name = F.regexp_extract(text, f"(?i)(?<![a-z])({names})(?![a-z])", 1)
-    number = F.find_in_set(F.lower(name.substr(1, 3)), F.lit(",".join(_SHORT_NAMES)))
-    return F.when(text.rlike("[A-Za-z]"), F.concat_ws(" ", number, text)).otherwise(text)
+def _by_month_name(text: Column, layout: str, iso_text: str, by_digits: Column) -> Column:
+    """The date of a text that names a month, and ``by_digits`` for any other.
+
+    In ``iso_text``, ``$1`` is the month's number. A text that names two months has no date, and
+    neither has one that does not fit ``layout``: its digits might tell of another month.
+    """
+
+    def read(text: Column) -> Column:
+        names = F.array_join(F.regexp_extract_all(text, F.lit(_NAME), 0), ",")
+        shortened = F.lower(F.regexp_replace(names, r"(?<=\w{3})\w+", ""))
+        month = F.find_in_set(shortened, F.lit(",".join(_SHORT_NAMES)))
+        return _rewritten_date(F.concat_ws(" ", month, text), rf"(\d++)(?:{layout})", iso_text)
+
+    # As a function of an array this rare case stays out of the generated code, which stays small.
+    spelled = F.transform(F.array(text), read)[0]
+    return F.when(text.rlike("[A-Za-z]") & text.rlike(_NAME), spelled).otherwise(by_digits)
 
 
 def _rewritten_date(text: Column, layout: str, iso_text: str) -> Column:
@@ -59,8 +72,9 @@ class DatePolicy:
 
     With ``missing_day="first"`` a text of just a year and a month means the first of that month.
 
-    With ``lenient``, what is still unread is tried as ``March 9, 2015``, ``9 Mar 2015``,
-    ``20150309`` and ``03/29/2015``, and for a missing day as ``March 2015`` and ``03/2015``.
+    With ``lenient``, a month's name decides before any digits do: ``March 9, 2015``,
+    ``9 Mar 2015``, ``2015-Mar-09`` and, for a missing day, ``March 2015``. Other texts that are
+    still unread are tried as ``20150309``, ``03/29/2015`` and ``03/2015``.
     """
 
     missing_day: Literal["drop", "first"] = "drop"
@@ -100,8 +114,13 @@ class DatePolicy:
         )
         if self.lenient:
             layouts = rf"{part}\D++{part}\D++({year})|({year})(\d\d)(\d\d)"
-            recovered = _rewritten_date(_month_number_first(text), layouts, "$3$4-$1$5-$2$6")
-            date = F.coalesce(date, recovered)
+            by_digits = F.coalesce(date, _rewritten_date(text, layouts, "$3$4-$1$5-$2$6"))
+            spelled = (
+                rf"\D*?{_NAME}{_GAP}{_ORDINAL}{_GAP}({year})"
+                rf"|\D++{_ORDINAL}{_GAP}{_NAME}{_GAP}({year})"
+                rf"|\D++({year}){_GAP}{_NAME}{_GAP}{part}(?!:)"
+            )
+            date = _by_month_name(text, spelled, "$3$5$6-$1-$2$4$7", by_digits)
         return F.when(F.octet_length(text) >= _SHORTEST_FULL_DATE, date)
 
     def month_start(self, text: ColumnOrName) -> Column:
@@ -110,8 +129,11 @@ class DatePolicy:
         date = _rewritten_date(text, rf"0*+({year})\D++{_MONTH}\D*+\z", "$1-$2-1")
         if not self.lenient:
             return date
-        layout = rf"{_MONTH}\D++({year})\D*+\z"
-        return F.coalesce(date, _rewritten_date(_month_number_first(text), layout, "$2-$1-1"))
+        # After a word, as in "Q3 2015", a small number need not be a month.
+        bare = F.when(~text.rlike(r"\A\D*?[A-Za-z]"), text)
+        month_first = _rewritten_date(bare, rf"{_MONTH}\D++({year})\D*+\z", "$2-$1-1")
+        spelled = rf"(?:\D*?{_NAME}{_GAP}({year})|\D++({year}){_GAP}{_NAME})\D*+\z"
+        return _by_month_name(text, spelled, "$2$3-$1-1", F.coalesce(date, month_first))
 
     def outcome(self, text: ColumnOrName) -> Column:
         """``parsed`` for a text that gives a date, otherwise the first reason why it does not."""
