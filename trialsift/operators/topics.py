@@ -1,16 +1,19 @@
 """Assigning rows to topics by the search terms that their text contains."""
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialsift.functions.columns import col, cols, is_filled
 from trialsift.functions.text import contains_any
 from trialsift.operators.skew import Lookup
+from trialsift.sources.workspace import materialize
 
-MAX_INLINE_TERMS = 256
+# At about this many terms, searching for each costs as much as looking up every gram of the text.
+MAX_INLINE_TERMS = 64
+_GRAM_LENGTH = 4
 
 
 def match_topics(
@@ -23,8 +26,8 @@ def match_topics(
     """The columns ``keep``, which must identify a row, once for each ``topic`` that it matches.
 
     ``terms`` holds ``topic`` and ``term``; rows that lack either are ignored. Terms match
-    literally and in the same case. A short list is searched for within the scan. A long one is
-    joined by equality to the texts' substrings, so the work does not grow with its length.
+    literally and in the same case. A short list is searched for within the scan. In a long one,
+    only the terms that share a short gram with a text are searched for in it.
     """
     terms = _usable(terms)
     listed = terms.take(max_inline_terms + 1)
@@ -51,15 +54,21 @@ def _usable(terms: DataFrame) -> DataFrame:
     return terms.where(is_filled("topic") & is_filled("term")).select("topic", "term")
 
 
+def _grams(text: str, lengths: Iterable[int]) -> Column:
+    """A row for each distinct substring of a text that has one of these lengths."""
+    found = [F.regexp_extract_all(col(text), F.lit(f"(?s)(?=(.{{{n}}}))"), 1) for n in lengths]
+    return F.explode(F.array_distinct(F.concat(*found))).alias("_gram")
+
+
 def _match_by_join(df: DataFrame, text: str, terms: DataFrame, keep: Sequence[str]) -> DataFrame:
-    lengths = terms.agg(F.collect_set(F.length("term"))).first()[0]
-    sized = df.withColumn("_length", F.explode(F.lit(lengths)))
-    last_start = F.length(col(text)) - F.col("_length") + 1
-    substrings = F.transform(
-        F.sequence(F.lit(1), last_start), lambda start: col(text).substr(start, F.col("_length"))
-    )
-    candidates = sized.where(last_start >= 1).select(
-        *cols(keep), F.explode(substrings).alias("term")
-    )
-    matches = Lookup(terms, ["term"]).join(candidates, "inner", spread_by=keep)
-    return matches.select(*cols(keep), "topic").distinct()
+    """File each term under the gram of it that fewest terms have, and look up the texts' grams."""
+    grams = terms.select("topic", "term", _grams("term", [_GRAM_LENGTH]))
+    rarest = F.min(F.struct("count", "_gram"))["_gram"].alias("_gram")
+    long = grams.join(grams.groupBy("_gram").count(), "_gram").groupBy("topic", "term").agg(rarest)
+    short = terms.where(F.length("term") < _GRAM_LENGTH).select("topic", "term", "term")
+    index = materialize(long.union(short))
+
+    lengths = index.agg(F.collect_set(F.length("_gram"))).first()[0]
+    probes = df.select(*cols(keep), col(text).alias("_text"), _grams(text, lengths))
+    candidates = Lookup(index, ["_gram"]).join(probes, "inner", spread_by=keep)
+    return candidates.where(F.contains("_text", "term")).select(*cols(keep), "topic").distinct()
