@@ -9,7 +9,7 @@ from tests.helpers import frame, numbered
 from tests.messy_registry import CODES
 from trialsift.analysis import clean
 from trialsift.models import duration, study_type
-from trialsift.models.holdout import with_holdout
+from trialsift.models.holdout import with_holdout, with_weight
 from trialsift.plans.inputs import cleaned_trials, raw_records
 from trialsift.plans.predictions import predict_study_type, predict_trial_duration
 
@@ -46,6 +46,21 @@ def test_a_large_group_does_not_fill_the_held_out_side(spark):
     assert held.where(F.col("key") == usually_held).isEmpty()
 
 
+def test_a_hot_trial_changes_no_other_weight(spark, either_join):
+    keys = ["hot"] * 1024 + ["pair", "pair", None, None, "", ""] + [f"k{n}" for n in range(2000)]
+    table = frame(spark, enumerate(keys), "id bigint, key string")
+    weights = dict(with_weight(table, "key", "id").select("key", "weight").collect())
+    assert weights == dict.fromkeys(keys, 1) | {"hot": 1 / 1024, "pair": 0.5}
+
+
+def test_any_number_of_study_types_can_be_learned(spark):
+    types = [f"TYPE_{number}" for number in range(100)]
+    records = numbered({"study_type": t, "study_title": f"{t} on{t}"} for t in types * 20)
+    codes = frame(spark, [("study_type", name) for name in types], "registry_codes")
+    suggestions = study_type.suggest_types(frame(spark, records, "trial_records"), codes)
+    assert suggestions.where("predicted_type = known_type").count() == 2000
+
+
 def test_durations_beat_the_median_without_seeing_held_out_labels(spark, data_dir):
     estimates = predict_trial_duration(spark, data_dir)
     error = spark.table("duration_model_error").first()

@@ -18,7 +18,7 @@ from trialsift.functions.columns import cols
 from trialsift.functions.numbers import head_count
 from trialsift.functions.slots import hash_slot, slot_total, slot_value
 from trialsift.functions.text import pieces
-from trialsift.models.holdout import training_rows, with_holdout
+from trialsift.models.holdout import training_rows, with_holdout, with_weight
 from trialsift.operators.dates import with_duration
 from trialsift.operators.quantiles import distribution
 from trialsift.registry import DATE_FIELDS, LONGEST_TRIAL_MONTHS
@@ -117,7 +117,8 @@ class DurationModel:
 def estimate_durations(trials: DataFrame) -> DataFrame:
     """Per cleaned record: its known duration, whether it was ``held_out``, and the estimate."""
     rows = with_holdout(with_duration(trials, *DATE_FIELDS), LABEL, "nct_number", "row_id")
-    estimated = DurationModel.fit(training_rows(rows, LABEL)).predict(rows)
+    training = with_weight(training_rows(rows, LABEL), "nct_number", "row_id")
+    estimated = DurationModel.fit(training).predict(rows)
     return estimated.select("row_id", LABEL, "held_out", "predicted_months")
 
 

@@ -1,13 +1,14 @@
 """A repeatable split of labelled rows into those to learn from and those to test on."""
 
 from collections.abc import Mapping
-from statistics import median_high
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trialsift.functions.columns import col, computed_once
+from trialsift.functions.columns import col, computed_once, is_filled
 from trialsift.functions.slots import hash_slot, slot_value
+from trialsift.operators.skew import Lookup
+from trialsift.sources.workspace import materialize
 
 # Groups are hashed into this many slots, and whole slots are held out.
 SLOTS = 250
@@ -16,20 +17,17 @@ SLOTS = 250
 def with_holdout(
     df: DataFrame, label: str, group: str, id_column: str, share: float = 0.2
 ) -> DataFrame:
-    """Add ``held_out``, true for about ``share`` of the rows that have a label, and a ``weight``.
+    """Add ``held_out``, true for about ``share`` of the rows that have a label.
 
     The rows of one ``group`` stay on the same side, so no copy of a test record is learned from.
     Rows without a group are placed one by one. What a row's label is plays no part.
-
-    The weight is below 1 in a very large group, whose copies would otherwise dominate a model.
     """
     labelled = col(label).isNotNull()
     slot = hash_slot([group, F.when(col(group).isNull(), col(id_column))], SLOTS)
     sizes = dict(df.where(labelled).groupBy(slot).count().collect())
     held = _held_slots(sizes, share)
-    weights = _weights({number: size for number, size in sizes.items() if number not in held})
     is_held = slot_value(slot, [number in held for number in range(SLOTS)], "boolean")
-    return df.withColumns({"held_out": is_held & labelled, "weight": slot_value(slot, weights)})
+    return df.withColumn("held_out", is_held & labelled)
 
 
 def _held_slots(sizes: Mapping[int, int], share: float) -> set[int]:
@@ -50,10 +48,16 @@ def _held_slots(sizes: Mapping[int, int], share: float) -> set[int]:
     return fitting
 
 
-def _weights(sizes: Mapping[int, int]) -> list[float]:
-    """Per slot, halved for each doubling over the typical size. Powers of two add up exactly."""
-    typical = median_high(sizes.values() or [1])
-    return [0.5 ** (sizes.get(slot, 0) // (2 * typical)).bit_length() for slot in range(SLOTS)]
+def with_weight(rows: DataFrame, group: str, id_column: str) -> DataFrame:
+    """Add a ``weight`` that halves whenever the row's own group doubles; 1 if it has no group.
+
+    A group thus counts for less than two rows, however many copies it has. Powers of two add up
+    exactly, so the sums do not depend on the order of the rows.
+    """
+    sizes = rows.where(is_filled(group)).groupBy(col(group)).count().where("count > 1")
+    weight = F.pow(0.5, F.length(F.bin("count")) - 1).alias("weight")
+    weights = Lookup(materialize(sizes.select(col(group), weight)), [group])
+    return weights.join(rows, "left", spread_by=[id_column]).fillna({"weight": 1.0})
 
 
 def training_rows(df: DataFrame, label: str) -> DataFrame:

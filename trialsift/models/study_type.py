@@ -12,18 +12,15 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trialsift.functions.columns import cols
-from trialsift.functions.slots import hash_slot, slot_total
-from trialsift.models.holdout import training_rows, with_holdout
+from trialsift.functions.columns import cols, computed_once
+from trialsift.functions.slots import hash_slot, slot_value
+from trialsift.models.holdout import training_rows, with_holdout, with_weight
 from trialsift.operators.codes import CodeList
 
 LABEL = "known_type"
 
 WORD_SLOTS = 4096
 
-# Each record is scored once per type, which suits a short list of codes and nothing longer.
-MAX_TYPES = 64
-
 # Every slot starts with this many words that favour no type, so rare words count for little.
 NEUTRAL_WORDS = 20
 
@@ -43,14 +40,12 @@ class TypeModel:
 
     @classmethod
     def fit(cls, training: DataFrame) -> Self:
-        """Learn from records with a ``weight``, whose ``known_type`` is one of a few codes."""
+        """Learn from records with a ``weight``. It collects a sum per slot and listed code."""
         words = training.select(LABEL, "weight", F.explode(_words()).alias("word"))
         slots = words.groupBy(LABEL, hash_slot(["word"], WORD_SLOTS)).sum("weight")
         counts = defaultdict(lambda: np.zeros(WORD_SLOTS))
-        for name, slot, n in slots.take(MAX_TYPES * WORD_SLOTS + 1):
+        for name, slot, n in slots.collect():
             counts[name][slot] = n
-            if len(counts) > MAX_TYPES:
-                raise ValueError(f"the records have more than {MAX_TYPES} known study types")
 
         all_types = sum(counts.values())
         priors, evidence = {}, {}
@@ -66,12 +61,20 @@ class TypeModel:
         if not self.priors:
             return records.withColumn("predicted_type", F.lit(None).cast("string"))
         slots = F.transform(_words(), lambda word: hash_slot([word], WORD_SLOTS))
-        scores = [
-            F.struct(prior + slot_total("_slots", self.evidence[name]), F.lit(name).alias("name"))
-            for name, prior in self.priors.items()
-        ]
-        likeliest = F.array_max(F.array(*scores))["name"].alias("predicted_type")
-        return records.withColumn("_slots", slots).select(*cols(records.columns), likeliest)
+        evidence = [value for name in self.priors for value in self.evidence[name]]
+
+        def score(kind: Column) -> Column:
+            return F.aggregate(
+                "_slots",
+                slot_value(kind, list(self.priors.values())),
+                lambda total, slot: total + slot_value(kind * WORD_SLOTS + slot, evidence),
+            )
+
+        kinds = F.sequence(F.lit(0), F.lit(len(self.priors) - 1))
+        best = F.array_max(F.transform(kinds, lambda kind: F.struct(score(kind), kind.alias("k"))))
+        likeliest = slot_value(best["k"], list(self.priors), "string").alias("predicted_type")
+        hashed = computed_once(records.withColumn("_slots", slots), ["_slots"])
+        return hashed.select(*cols(records.columns), likeliest)
 
 
 def suggest_types(records: DataFrame, codes: DataFrame) -> DataFrame:
@@ -79,7 +82,8 @@ def suggest_types(records: DataFrame, codes: DataFrame) -> DataFrame:
     is_known = CodeList(codes).allows("study_type", "study_type")
     known = records.withColumn(LABEL, F.when(is_known, F.col("study_type")))
     rows = with_holdout(known, LABEL, "nct_number", "row_id")
-    suggested = TypeModel.fit(training_rows(rows, LABEL)).predict(rows)
+    training = with_weight(training_rows(rows, LABEL), "nct_number", "row_id")
+    suggested = TypeModel.fit(training).predict(rows)
     return suggested.select("row_id", LABEL, "held_out", "predicted_type")
 
 

@@ -6,6 +6,7 @@ from trialsift.models import duration, study_type
 from trialsift.plans.inputs import cleaned_trials, raw_records
 from trialsift.reporting import report
 from trialsift.sources.tables import read_table
+from trialsift.sources.workspace import materialize
 
 
 def predict_trial_duration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -13,7 +14,7 @@ def predict_trial_duration(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Reports the held-out error beside a baseline's as ``duration_model_error``.
     """
-    estimates = duration.estimate_durations(cleaned_trials(spark, data_dir))
+    estimates = materialize(duration.estimate_durations(cleaned_trials(spark, data_dir)))
     report(duration.held_out_error(estimates), "duration_model_error")
     return estimates
 
@@ -24,6 +25,6 @@ def predict_study_type(spark: SparkSession, data_dir: str) -> DataFrame:
     Reports the held-out error beside a baseline's as ``study_type_model_error``.
     """
     codes = read_table(spark, data_dir, "registry_codes")
-    suggestions = study_type.suggest_types(raw_records(spark, data_dir), codes)
+    suggestions = materialize(study_type.suggest_types(raw_records(spark, data_dir), codes))
     report(study_type.held_out_error(suggestions), "study_type_model_error")
     return suggestions
