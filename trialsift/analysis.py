@@ -9,27 +9,39 @@ No record is dropped for being incomplete: each question filters on the fields i
 states how many records contributed to its answer.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialsift.functions.columns import computed_once
-from trialsift.functions.dates import FULL_DATES_ONLY, DatePolicy
-from trialsift.functions.text import contains_any, piece_count
+from trialsift.functions.dates import FULL_DATES_ONLY, DatePolicy, months_from
+from trialsift.functions.numbers import exact_units, mean_of_units, rounded_mean
+from trialsift.functions.text import (
+    LIST_DELIMITER,
+    contains_any,
+    literal_pattern,
+    piece_count,
+    sql_text,
+)
 from trialsift.operators import dates, frequency, trends
 from trialsift.registry import (
     COMPLETED,
     DATE_FIELDS,
     DIABETES_TERMS,
+    FIELDS,
     HEADER_NAMES,
     MIN_ROWS,
     TOP_K,
 )
 from trialsift.reporting import register_view
+from trialsift.sources.workspace import materialize
+
+QUESTIONS = ("q1", "q2", "q3", "q4")
+TOPIC = "diabetes"
 
 
 def clean(records: DataFrame, policy: DatePolicy = FULL_DATES_ONLY) -> DataFrame:
@@ -46,7 +58,7 @@ def completed_trials(trials: DataFrame, status: str = COMPLETED) -> DataFrame:
 
 @dataclass(frozen=True)
 class Analysis:
-    """The questions over cleaned records. Every method only builds a plan.
+    """The questions over cleaned records. Their methods only build plans.
 
     Question 4 counts the trials of this ``status`` whose conditions mention one of the ``terms``,
     and names its results after the ``topic``. With ``ignore_case``, letter case in conditions
@@ -56,7 +68,7 @@ class Analysis:
     trials: DataFrame
     min_rows: int = MIN_ROWS
     top_k: int = TOP_K
-    topic: str = "diabetes"
+    topic: str = TOPIC
     terms: Sequence[str] = DIABETES_TERMS
     status: str = COMPLETED
     ignore_case: bool = False
@@ -108,60 +120,124 @@ class Analysis:
         """Question 4: the number of such trials in each year, as ``<topic>_trials``."""
         return trends.count_by_year(self.topic_trials(), "completion_year", f"{self.topic}_trials")
 
-    def contributions(self) -> DataFrame:
-        """One row, from one pass: all records, and how many each answer rests on."""
-        dated = F.col("start_date").isNotNull() & F.col("completion_date").isNotNull()
-        per_type = self.trials.groupBy("study_type").agg(
+    def tallies(self, *keys: Column) -> DataFrame:
+        """Per study type and further keys, the sums behind all answers but the second."""
+        dated = computed_once(self.trials, DATE_FIELDS)
+        months = months_from(*DATE_FIELDS)
+        return dated.groupBy("study_type", *keys).agg(
             F.count("*").alias("n"),
             F.sum(piece_count("conditions")).alias("q2"),
-            F.count(F.when(dated, 1)).alias("q3"),
+            F.count(months).alias("q3"),
             F.count(self.topic_year()).alias("q4"),
+            F.sum(exact_units(months)).alias("units"),
         )
+
+    def contributions(self) -> DataFrame:
+        """One row, from one pass: all records, and how many each answer rests on."""
+        counts = [F.col(name).alias(f"contributed_rows_{name}") for name in QUESTIONS]
+        return self._totals(self.tallies()).select("n_rows", *counts)
+
+    def _totals(self, tallies: DataFrame) -> DataFrame:
+        """One row: ``n_rows``, each question's contributing records and the mean ``months``."""
+        sums = [F.sum(name).alias(name) for name in ("n", *QUESTIONS[1:], "units")]
+        per_type = tallies.groupBy("study_type").agg(*sums)
         frequent = F.col("study_type").isNotNull() & (F.col("n") >= self.min_rows)
         return per_type.agg(
             F.coalesce(F.sum("n"), F.lit(0)).alias("n_rows"),
-            F.sum(F.when(frequent, F.col("n"))).alias("contributed_rows_q1"),
-            *[
-                F.coalesce(F.sum(question), F.lit(0)).alias(f"contributed_rows_{question}")
-                for question in ("q2", "q3", "q4")
-            ],
+            F.sum(F.when(frequent, F.col("n"))).alias("q1"),
+            *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in QUESTIONS[1:]],
+            mean_of_units(F.sum("units"), F.sum("q3"), digits=2).alias("months"),
         )
 
     def summary(self) -> DataFrame:
-        """All answers and contributions as rows of ``section``, ``label``, ``n`` and ``months``.
+        """All answers and contributions, laid out by ``stack_answers``, from two passes.
 
-        The rows come in reading order: question by question, and rankings from the top.
+        The first, which stores the ``tallies``, runs at once.
         """
-        contributions = self.contributions().drop("n_rows").toDF("q1", "q2", "q3", "q4")
-        sections = {
-            "study_type": self.study_types().toDF("label", "n"),
-            "condition": self.top_conditions().toDF("label", "n"),
-            "duration": self.mean_duration().select(
-                F.lit("mean").alias("label"), F.col("average_duration_months").alias("months")
-            ),
-            f"{self.topic}_year": self.topic_trials()
-            .groupBy(F.col("completion_year").cast("string").alias("label"))
-            .agg(F.count("*").alias("n")),
-            "contributed": contributions.unpivot([], None, "label", "n"),
-        }
-        named = [rows.withColumn("section", F.lit(name)) for name, rows in sections.items()]
-        stacked = reduce(lambda top, rows: top.unionByName(rows, allowMissingColumns=True), named)
-        place = F.array_position(F.lit(list(sections)), F.col("section"))
-        rank = F.when(F.col("section").isin("study_type", "condition"), -F.col("n"))
-        return stacked.select("section", "label", "n", "months").orderBy(place, rank, "label")
+        tallies = materialize(self.tallies(self.topic_year().alias("year")))
+        types, years = (
+            tallies.dropna(subset=[key]).groupBy(key).agg(F.sum("n").alias("n"))
+            for key in ("study_type", "year")
+        )
+        frequent = types.where(F.col("n") >= self.min_rows)
+        totals = self._totals(tallies)
+        return stack_answers(frequent, self.top_conditions(), years, totals, self.topic)
 
     def register_views(self, header_names: bool = False) -> None:
         """Open ``trials`` and ``q1_filtered`` to ``q4_filtered`` to SQL, replacing older views.
 
+        The four are defined over the name ``trials``, so they follow when that view is replaced.
         With ``header_names`` the views name their fields as the CSV header does, for SQL that
         was written against the export itself.
         """
-        views = {
-            "trials": self.trials,
-            "q1_filtered": self.study_types(),
-            "q2_filtered": self.listed_conditions(),
-            "q3_filtered": self.dated_trials(),
-            "q4_filtered": self.topic_trials().select("completion_year"),
-        }
-        for name, rows in views.items():
-            register_view(rows.withColumnsRenamed(HEADER_NAMES) if header_names else rows, name)
+        names = HEADER_NAMES if header_names else {}
+        register_view(self.trials.withColumnsRenamed(names), "trials")
+        statements = self._view_statements({name: f"`{names.get(name, name)}`" for name in FIELDS})
+        for question, statement in zip(QUESTIONS, statements, strict=True):
+            definition = f"CREATE OR REPLACE TEMP VIEW {question}_filtered AS {statement}"
+            self.trials.sparkSession.sql(definition)
+
+    def _view_statements(self, names: Mapping[str, str]) -> list[str]:
+        kind, status, conditions = (names[n] for n in ("study_type", "study_status", "conditions"))
+        start, end = (names[name] for name in DATE_FIELDS)
+        mentions = [
+            f"{conditions} RLIKE {sql_text('(?i)' + literal_pattern(term))}"
+            if self.ignore_case
+            else f"contains({conditions}, {sql_text(term)})"
+            for term in self.terms
+        ]
+        pieces = f"split({conditions}, {sql_text(literal_pattern(LIST_DELIMITER))})"
+        return [
+            f"""SELECT {kind}, count(*) AS frequency FROM trials WHERE {kind} IS NOT NULL
+            GROUP BY {kind} HAVING count(*) >= {self.min_rows:d}""",
+            f"""SELECT trim(piece) AS condition
+            FROM (SELECT explode({pieces}) AS piece FROM trials WHERE {conditions} != '')""",
+            f"""SELECT *, months_between({end}, {start}) AS duration_months FROM trials
+            WHERE {start} IS NOT NULL AND {end} IS NOT NULL""",
+            f"""SELECT year({end}) AS completion_year FROM trials
+            WHERE {status} = {sql_text(self.status)} AND ({" OR ".join([*mentions, "false"])})
+                AND {end} IS NOT NULL""",
+        ]
+
+
+def answers_from_views(spark: SparkSession, top_k: int = TOP_K, topic: str = TOPIC) -> DataFrame:
+    """The rows of ``Analysis.summary``, from the four question views as they stand now."""
+    types, listed, dated, matching = (spark.table(f"{name}_filtered") for name in QUESTIONS)
+    named = listed.where("condition != ''")
+    counts = named.groupBy("condition").agg(F.count("*").alias("frequency"))
+    figures = [
+        types.agg(F.sum("frequency").alias("q1")),
+        listed.agg(F.count("*").alias("q2")),
+        dated.agg(F.count("*").alias("q3"), rounded_mean("duration_months", 2).alias("months")),
+        matching.agg(F.count("*").alias("q4")),
+    ]
+    totals = _stacked(figures).agg(*[F.max(name).alias(name) for name in (*QUESTIONS, "months")])
+    leaders = frequency.most_frequent(counts, "condition", top_k)
+    return stack_answers(types, leaders, matching.groupBy("completion_year").count(), totals, topic)
+
+
+def stack_answers(
+    types: DataFrame, conditions: DataFrame, years: DataFrame, totals: DataFrame, topic: str
+) -> DataFrame:
+    """Three tables of counts and a row of totals, as ``section``, ``label``, ``n`` and ``months``.
+
+    The rows come in reading order: question by question, and rankings from the top.
+    """
+    counted = {"study_type": types, "condition": conditions, f"{topic}_year": years}
+    label = F.col("label").cast("string")
+    sections = [
+        rows.toDF("label", "n").withColumns({"section": F.lit(name), "label": label})
+        for name, rows in counted.items()
+    ]
+    contributed = ", ".join(f"'contributed', '{name}', {name}, NULL" for name in QUESTIONS)
+    single = totals.selectExpr(
+        f"stack(5, 'duration', 'mean', NULL, months, {contributed}) AS (section, label, n, months)"
+    )
+    order = F.lit(["study_type", "condition", "duration", f"{topic}_year", "contributed"])
+    rank = F.when(F.col("section").isin("study_type", "condition"), -F.col("n"))
+    place = F.array_position(order, F.col("section"))
+    return _stacked([single, *sections]).orderBy(place, rank, "label")
+
+
+def _stacked(tables: Sequence[DataFrame]) -> DataFrame:
+    return reduce(lambda top, rows: top.unionByName(rows, allowMissingColumns=True), tables)

@@ -15,6 +15,7 @@ _ROUGH_COUNT = r"(?i)\A *+(?:about|approximately|approx\.?|~) *+(\d{1,9}) *+\z"
 _COUNT_RANGE = r"(?i)\A *+(\d{1,9}) *+(?:-|to) *+(\d{1,9}) *+\z"
 
 _GREATEST_HEAD_COUNT = 10**9 - 1
+_UNITS = 10**8
 
 
 def _matches(text: Column, pattern: str) -> Column:
@@ -63,12 +64,17 @@ def estimated_count(text: ColumnOrName) -> Column:
     return F.coalesce(rough, ((low + high) / 2).cast("int"))
 
 
-def rounded_mean(value: ColumnOrName, digits: int, scale: int = 8) -> Column:
-    """Aggregate: the mean of values of ``scale`` decimals, rounded half away from zero.
+def exact_units(value: ColumnOrName) -> Column:
+    """A value of eight decimals in whole units, whose sum is the same in any order."""
+    return F.rint(col(value) * _UNITS).cast("bigint").cast("decimal(18, 0)")
 
-    The sum is kept in whole units, so the way the rows are divided among tasks or batches cannot
-    tip the last digit.
-    """
-    units = F.rint(col(value) * 10**scale).cast("bigint").cast("decimal(18, 0)")
-    mean = F.try_divide(F.sum(units), F.count(col(value))) / 10**scale
+
+def mean_of_units(total: Column, count: Column, digits: int) -> Column:
+    """The mean that a sum of ``exact_units`` gives, rounded half away from zero."""
+    mean = F.try_divide(total.cast("decimal(28, 0)"), count) / _UNITS
     return F.round(mean, digits).cast("double")
+
+
+def rounded_mean(value: ColumnOrName, digits: int) -> Column:
+    """Aggregate: a mean whose last digit the division of rows among tasks or batches cannot tip."""
+    return mean_of_units(F.sum(exact_units(value)), F.count(col(value)), digits)

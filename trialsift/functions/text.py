@@ -15,6 +15,11 @@ def literal_pattern(text: str) -> str:
     return "".join("\\" + char if char in r"\.[]{}()*+-?^$|" else char for char in text)
 
 
+def sql_text(text: str) -> str:
+    """A Spark SQL literal of exactly ``text``."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def contains_any(text: ColumnOrName, terms: Iterable[str], ignore_case: bool = False) -> Column:
     """True where a text holds one of the terms literally; ``ignore_case`` covers ASCII letters."""
     text = col(text)

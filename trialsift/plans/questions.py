@@ -3,12 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialsift.analysis import Analysis
+from trialsift.analysis import Analysis, answers_from_views, clean
 from trialsift.functions.text import contains_any
 from trialsift.operators import frequency
 from trialsift.plans.inputs import cleaned_trials, dated_trials, raw_records
 from trialsift.registry import DIABETES_TERMS
 from trialsift.reporting import register_view, report
+from trialsift.sources.tables import read_table
+from trialsift.sources.workspace import materialize
+from trialsift.trial_table import latest_updates, overlay
+
+
+def _report_total(counts: DataFrame, column: str, question: str) -> None:
+    total = F.coalesce(F.sum(column), F.lit(0)).alias(f"contributed_rows_{question}")
+    report(counts.agg(total), f"{question}_contributed")
 
 
 def frequent_study_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,7 +24,8 @@ def frequent_study_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Keeps them as view ``q1_filtered`` and reports their sum as ``q1_contributed``.
     """
-    types = register_view(Analysis(raw_records(spark, data_dir)).study_types(), "q1_filtered")
+    types = materialize(Analysis(raw_records(spark, data_dir)).study_types())
+    register_view(types, "q1_filtered")
     report(types.agg(F.sum("frequency").alias("contributed_rows_q1")), "q1_contributed")
     return types.orderBy(F.desc("frequency"), "study_type")
 
@@ -29,8 +38,9 @@ def top_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     analysis = Analysis(raw_records(spark, data_dir))
     listed = register_view(analysis.listed_conditions(), "q2_filtered")
-    report(listed.agg(F.count("*").alias("contributed_rows_q2")), "q2_contributed")
-    return analysis.top_conditions()
+    counts = materialize(listed.groupBy("condition").agg(F.count("*").alias("frequency")))
+    _report_total(counts, "frequency", "q2")
+    return frequency.most_frequent(counts.where("condition != ''"), "condition", analysis.top_k)
 
 
 def mean_trial_duration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,9 +60,10 @@ def completed_diabetes_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     their number as ``q4_contributed``.
     """
     analysis = Analysis(cleaned_trials(spark, data_dir)).through_view()
-    years = register_view(analysis.topic_trials().select("completion_year"), "q4_filtered")
-    report(years.agg(F.count("*").alias("contributed_rows_q4")), "q4_contributed")
-    return analysis.topic_trials_by_year()
+    register_view(analysis.topic_trials().select("completion_year"), "q4_filtered")
+    years = materialize(analysis.topic_trials_by_year())
+    _report_total(years, "diabetes_trials", "q4")
+    return years.orderBy("completion_year")
 
 
 def contributing_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,6 +76,20 @@ def contributing_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.contributions()
 
 
+def refresh_question_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All four answers before and after the updates, from SQL views that are defined only once.
+
+    Between the two stages only the view ``trials`` is replaced. It and ``q1_filtered`` to
+    ``q4_filtered`` stay open to SQL, and show the updated records.
+    """
+    records = raw_records(spark, data_dir)
+    Analysis(clean(records)).register_views()
+    before = answers_from_views(spark).select(F.lit("before").alias("stage"), "*")
+    revised = materialize(latest_updates(read_table(spark, data_dir, "trial_updates")))
+    register_view(clean(overlay(records, revised)), "trials")
+    return before.union(answers_from_views(spark).select(F.lit("after").alias("stage"), "*"))
+
+
 def split_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per listed condition, with its record and its position in the list."""
     records = raw_records(spark, data_dir)

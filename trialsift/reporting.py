@@ -1,12 +1,19 @@
 """Session views, and the figures that a job reports beside its main result."""
 
 import logging
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+
+from trialsift.sources.store import SnapshotTable
+from trialsift.sources.workspace import standing_folder
 
 log = logging.getLogger("trialsift")
 
-LOGGED_ROWS = 20
+REPORT_FOLDER_SETTING = "spark.trialsift.reportDir"
+
+# A report of up to this many rows is also quoted in the log. None is ever quoted in part.
+QUOTED_ROWS = 20
 
 
 def register_view(df: DataFrame, name: str) -> DataFrame:
@@ -15,17 +22,22 @@ def register_view(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.table(name)
 
 
-def report(df: DataFrame, name: str, level: int = logging.INFO) -> None:
-    """Publish a side result in full as view ``name``, and write its first rows to the log.
+def report(
+    df: DataFrame, name: str, level: int = logging.INFO, order: Sequence[Column | str] = ()
+) -> DataFrame:
+    """Store a side result in full, open it as view ``name`` in this ``order``, and return that.
 
-    The rows are computed for the log only if it is listening at ``level``. The view is always
-    there, and costs nothing until it is read.
+    It becomes the newest snapshot of ``name`` in the folder that ``REPORT_FOLDER_SETTING`` gives,
+    by default in the shared one. The log gets its path and size, at ``level`` if it has rows.
     """
-    register_view(df, name)
-    if not log.isEnabledFor(level):
-        return
-    rows = df.take(LOGGED_ROWS + 1)
-    for row in rows[:LOGGED_ROWS]:
-        log.log(level, "%s: %s", name, row.asDict())
-    if len(rows) > LOGGED_ROWS:
-        log.log(level, "%s: further rows are in the view of this name", name)
+    spark = df.sparkSession
+    folder = spark.conf.get(REPORT_FOLDER_SETTING, None) or standing_folder(spark, "reports")
+    table = SnapshotTable(spark, f"{folder}/{name}")
+    stored = table.replace(df)
+    view = register_view(stored.orderBy(*order) if order else stored, name)
+    if log.isEnabledFor(level):
+        n_rows, path = stored.count(), table.latest().path
+        log.log(level if n_rows else logging.INFO, "%s: %d rows in %s", name, n_rows, path)
+        for row in view.collect() if 0 < n_rows <= QUOTED_ROWS else []:
+            log.log(level, "%s: %s", name, row.asDict())
+    return view
