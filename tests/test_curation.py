@@ -52,17 +52,25 @@ def test_versions_differ_even_if_their_texts_join_to_the_same(spark):
     assert rows_of(repeated_keys(table, "key", "id")) == [("key", 6, 5, 0)]
 
 
-def test_the_most_complete_record_wins_and_unnumbered_ones_all_stay(spark):
-    lines = ["N1;title", "N1;title;ACR", "N1;;ACR;COMPLETED", "N2", ";same", ";same"]
+def test_the_most_complete_record_wins_and_unnumbered_ones_all_stay(spark, either_join):
+    lines = ["NCT1;title", "NCT1;title;ACR", "NCT1;;ACR;COMPLETED", "NCT2"]
+    lines += [f"{stray};{title}" for stray in ("", " ", "N/A", 'in Women"') for title in "ab"]
     records = frame(spark, numbered(map(record, lines)), "trial_records").repartition(3)
     kept = curation.one_record_per_trial(records)
-    assert sorted(row.row_id for row in kept.collect()) == [1, 3, 4, 5]
+    assert sorted(row.row_id for row in kept.collect()) == [1, *range(3, 12)]
+
+
+def test_a_version_with_sound_dates_beats_one_that_would_lose_them(spark):
+    lines = [f"NCT1;T;;COMPLETED;;;;;;;2015-01-01;{year}-01-01" for year in (2115, 2016)]
+    records = frame(spark, numbered(map(record, lines)), "trial_records")
+    curated = curation.curate(records, frame(spark, CODES, "registry_codes"))
+    assert rows_of(curated.select("row_id", "completion_date")) == [(1, date(2016, 1, 1))]
 
 
 def test_a_curated_table_holds_each_trial_once_with_what_can_be_recovered(spark, tmp_path):
     lines = [
-        "N1;Unreadable dates;;COMPLETED;Diabetes;S;;10;OTHER;INTERVENTIONAL;soon;later",
-        "N1;Spelled out;;Completed;Diabetes;S;;1,200;OTHER;INTERVENTIONAL;May 2018;May 1, 2019",
+        "NCT1;Unreadable dates;;COMPLETED;Diabetes;S;;10;OTHER;INTERVENTIONAL;soon;later",
+        "NCT1;Spelled;;Completed;Diabetes;S;;1,200;OTHER;INTERVENTIONAL;May 2018;May 1, 2019",
         'N2;"Cut; title";;COMPLETED;Pain;S;;about 9;OTHER;INTERVENTIONAL;20200131',
         "N3;Century off;;COMPLETED;Diabetes;S;;;OTHER;INTERVENTIONAL;2015-01-01;2115-01-01",
         "N4;Backwards;;COMPLETED;Pain;S;;;OTHER;INTERVENTIONAL;2015-01-01;2014-01-01",

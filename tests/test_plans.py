@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import plan_of
-from trialsift.curation import curate
+from trialsift.analysis import Analysis
+from trialsift.curation import recover
 from trialsift.operators import skew
 from trialsift.plans.catalog import JOBS
+from trialsift.plans.inputs import cleaned_trials
 from trialsift.session import session_settings
 from trialsift.sources.tables import read_table
 
@@ -16,11 +18,23 @@ DATES = ["start_date", "completion_date"]
 QUESTION_4 = ["study_status", "conditions", "completion_date"]
 LONGEST_COMPILED_METHOD = 8000
 
+# These jobs store their counts, to take both their result and their report from one pass.
+STORED_PASSES = {
+    "frequent_study_types": Analysis.study_types,
+    "top_conditions": Analysis.top_conditions,
+    "completed_diabetes_by_year": Analysis.topic_trials_by_year,
+}
+
 
 @pytest.fixture
 def plan(spark, data_root):
+    def main_pass(name, data_dir=f"{data_root}/sf0.001"):
+        if name in STORED_PASSES:
+            return plan_of(STORED_PASSES[name](Analysis(cleaned_trials(spark, data_dir))))
+        return plan_of(JOBS[name](spark, data_dir))
+
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
-        yield lambda name: plan_of(JOBS[name](spark, f"{data_root}/sf0.001"))
+        yield main_pass
 
 
 @pytest.fixture
@@ -37,9 +51,9 @@ def hot_rows(spark):
         yield spark.range(30_000).withColumn("key", key)
 
 
-def curated_records(spark, data_dir):
+def recovered_records(spark, data_dir):
     tables = [read_table(spark, data_dir, name) for name in ("trial_records", "registry_codes")]
-    return curate(*tables)
+    return recover(*tables)
 
 
 def largest_task_share(df):
@@ -50,7 +64,7 @@ def largest_task_share(df):
 @pytest.mark.parametrize(
     "name, columns, shuffles",
     [
-        ("frequent_study_types", ["study_type"], 2),
+        ("frequent_study_types", ["study_type"], 1),
         ("top_conditions", ["conditions"], 1),
         ("mean_trial_duration", DATES, 1),
         ("completed_diabetes_by_year", QUESTION_4, 2),
@@ -95,7 +109,7 @@ def test_each_date_is_parsed_once(plan, name, parses):
         JOBS["repair_shifted_records"],
         JOBS["topic_completions_by_year"],
         JOBS["topic_term_matches"],
-        curated_records,
+        recovered_records,
     ],
 )
 def test_generated_methods_are_short_enough_for_the_jvm_to_compile(spark, data_root, capsys, build):

@@ -1,8 +1,8 @@
 """Mending shifted and broken records. The damage is made up for the tests."""
 
-from tests.helpers import frame, rows_of
+from tests.helpers import add_file, frame, rows_of
 from tests.messy_registry import CODES
-from trialsift.plans.cleaning import repair_shifted_records
+from trialsift.plans.cleaning import damage_by_source_file, repair_shifted_records
 from trialsift.plans.inputs import raw_records
 from trialsift.repair import repair_records
 
@@ -13,9 +13,10 @@ def row(row_id, *values):
     return (row_id, *[*values, *[None] * 12][:12])
 
 
-def repaired(spark, rows):
+def repaired(spark, rows, sources=None):
     records = frame(spark, rows, "trial_records").repartition(3)
-    return sorted(rows_of(repair_records(records, frame(spark, CODES * 2, "registry_codes"))))
+    codes = frame(spark, CODES * 2, "registry_codes")
+    return sorted(rows_of(repair_records(records, codes, sources)))
 
 
 def test_damage_is_undone_as_far_as_the_values_survive(spark, either_code_list):
@@ -37,11 +38,39 @@ def test_damage_is_undone_as_far_as_the_values_survive(spark, either_code_list):
         (*row(5, None, "no stub before it", *REST), "shifted_left", None),
         (*row(6, "N6", "Only a, status", None, "WITHHELD"), "shifted_right", None),
         (*row(7, "N7", "Unquoted, comma", *REST[:-1]), "shifted_right", None),
-        (*row(8, "N8", "Stub with a gap after it"), "none", None),
+        (*row(8, "N8", "Stub with a gap after it"), "unjoined_stub", None),
         (*row(10, None, "far away", *REST), "shifted_left", None),
     ]
 
 
+def test_a_title_may_spill_over_the_whole_record(spark):
+    shifts = range(1, 11)
+    damaged = [row(n, "N", '"a', *["b"] * (n - 1), 'c"', *REST) for n in shifts]
+    assert repaired(spark, damaged) == [
+        (*row(n, "N", "a," + "b," * (n - 1) + "c", *REST[: 10 - n]), "shifted_right", None)
+        for n in shifts
+    ]
+
+
+def test_the_load_log_decides_which_halves_belong_together(spark, tmp_path):
+    damaged = [row(1, "N1", "Last line"), row(2, 'of N9"', *REST), row(9, "N9", "Title")]
+    damaged += [row(10, 'not logged"', *REST)]
+    log = [(1, 100, 50), (9, 200, 3), (2, 200, 7), (77, 200, 8)]
+    assert repaired(spark, damaged, frame(spark, log, "record_sources")) == [
+        (*row(1, "N1", "Last line"), "unjoined_stub", None),
+        (*row(9, "N9", "Title\nof N9", *REST), "rejoined", 2),
+        (*row(10, None, "not logged", *REST), "shifted_left", None),
+    ]
+    tables = {"trial_records": damaged, "record_sources": log, "registry_codes": CODES}
+    for name, rows in tables.items():
+        add_file(tmp_path, name, rows)
+    assert set(rows_of(damage_by_source_file(spark, str(tmp_path)))) == {
+        (100, 1, 0, 0, 0, 1),
+        (200, 1, 0, 0, 1, 0),
+        (None, 1, 0, 1, 0, 0),
+    }
+
+
 def test_rows_that_are_merely_dirty_stay_as_they_are(spark, either_ansi_mode):
     dirty = [
         row(1, "N1", 'Ends in a "quote"', *REST),

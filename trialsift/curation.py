@@ -19,8 +19,10 @@ from trialsift.registry import (
     FIELDS,
     LONGEST_TRIAL_MONTHS,
     PLAUSIBLE_YEARS,
+    TRIAL_NUMBER,
 )
 from trialsift.repair import repair_records
+from trialsift.sources.workspace import materialize
 
 
 def date_problem() -> Column:
@@ -54,25 +56,29 @@ def with_participants(records: DataFrame) -> DataFrame:
 
 
 def one_record_per_trial(records: DataFrame) -> DataFrame:
-    """Each trial number's record with the most fields filled; unnumbered records all stay."""
-    return most_complete_per_key(records, "nct_number", FIELDS, "row_id")
+    """Each trial's record with the most fields filled. All without a well-formed number stay."""
+    is_numbered = F.col("nct_number").rlike(TRIAL_NUMBER)
+    return most_complete_per_key(records, "nct_number", is_numbered, FIELDS, "row_id")
 
 
-def curate(records: DataFrame, codes: DataFrame) -> DataFrame:
-    """Mend damaged records, keep one per trial, and recover its dates, codes and head count.
+def recover(records: DataFrame, codes: DataFrame, sources: DataFrame | None = None) -> DataFrame:
+    """Mend damaged records as ``repair_records`` does, and recover their dates and codes.
 
     Where there is a ``date_problem`` both dates become null, as either may be the wrong one.
     """
     # Fused into one generated method, these steps would be too long for the JVM to compile.
-    mended = computed_once(repair_records(records, codes))
+    mended = computed_once(repair_records(records, codes, sources))
     coded = computed_once(standardize_codes(mended, CATEGORY_FIELDS, codes))
-    dated = computed_once(clean(coded, LENIENT))
-    trials = computed_once(with_participants(one_record_per_trial(dated)))
-    checked = trials.withColumn("date_problem", date_problem())
+    checked = computed_once(clean(coded, LENIENT)).withColumn("date_problem", date_problem())
     is_sound = F.col("date_problem").isNull()
     return checked.withColumns({name: F.when(is_sound, F.col(name)) for name in DATE_FIELDS})
 
 
+def curate(records: DataFrame, codes: DataFrame, sources: DataFrame | None = None) -> DataFrame:
+    """One record per trial with its head count: the one of which most is left after ``recover``."""
+    return with_participants(one_record_per_trial(materialize(recover(records, codes, sources))))
+
+
 def impact(records: DataFrame, curated: DataFrame) -> DataFrame:
     """The rows of ``Analysis.summary`` side by side: as loaded, and after curation."""
     keys = ["section", "label"]

@@ -2,11 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialsift.functions.columns import col, cols, is_filled, is_missing
 from trialsift.operators.ordering import with_next
+from trialsift.operators.skew import Lookup
+from trialsift.sources.workspace import materialize
 
 
 def repeated_keys(df: DataFrame, key: str, id_column: str) -> DataFrame:
@@ -58,13 +60,15 @@ def valid_at(history: DataFrame, valid_from: str, moment: Column) -> DataFrame:
 
 
 def most_complete_per_key(
-    df: DataFrame, key: str, columns: Sequence[str], id_column: str
+    df: DataFrame, key: str, is_keyed: Column, columns: Sequence[str], id_column: str
 ) -> DataFrame:
-    """Each key's row that misses the fewest ``columns``, then of least id. Keyless rows all stay.
+    """Each key's row that misses the fewest ``columns``, then of least id, and all unkeyed rows.
 
-    Every task picks its own best row of a key before the shuffle, so a hot key costs nothing.
+    Only keys, counts and ids are shuffled to find the winners of the repeated keys.
     """
     n_missing = sum(is_missing(df, name).cast("int") for name in columns)
-    rivals = Window.partitionBy(col(key), F.when(is_missing(df, key), col(id_column)))
-    place = F.row_number().over(rivals.orderBy(n_missing, col(id_column)))
-    return df.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
+    best = F.min(F.struct(n_missing, col(id_column).alias("id")))["id"].alias("_winner")
+    keys = df.where(is_keyed).groupBy(col(key)).agg(best, F.count("*").alias("_rows"))
+    winners = Lookup(materialize(keys.where("_rows > 1").drop("_rows")), [key])
+    stays = F.col("_winner").isNull() | (F.col("_winner") == col(id_column))
+    return winners.join(df, "left", spread_by=[id_column]).where(stays).select(cols(df.columns))

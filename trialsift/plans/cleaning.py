@@ -9,10 +9,10 @@ from trialsift.functions.dates import LENIENT
 from trialsift.operators import categories, dates, versions
 from trialsift.plans.inputs import cleaned_trials, raw_records
 from trialsift.registry import CATEGORY_FIELDS, DATE_FIELDS, MIN_ROWS
-from trialsift.repair import repair_records
+from trialsift.repair import DAMAGE_KINDS, repair_records
 from trialsift.reporting import register_view, report
 from trialsift.sources.store import SnapshotTable
-from trialsift.sources.tables import read_table
+from trialsift.sources.tables import has_table, read_table
 from trialsift.sources.workspace import standing_folder
 
 _DAY_FLAGS = {"start_date": "start_day_assumed", "completion_date": "completion_day_assumed"}
@@ -93,13 +93,32 @@ def repair_shifted_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return repair_records(raw_records(spark, data_dir), codes)
 
 
+def repair_records_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``repair_shifted_records``, rejoining the halves that the load's log shows as neighbours."""
+    tables = (read_table(spark, data_dir, name) for name in ("registry_codes", "record_sources"))
+    return repair_records(raw_records(spark, data_dir), *tables)
+
+
+def damage_by_source_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per file of the earlier load, its records by kind of damage, to see which to load again.
+
+    Records that the load's log does not list are counted under a null file.
+    """
+    repairs = repair_records_by_source(spark, data_dir).select("row_id", "repair")
+    traced = repairs.join(read_table(spark, data_dir, "record_sources"), "row_id", "left")
+    return traced.groupBy("source_file_id").agg(
+        F.count("*").alias("n_records"),
+        *[F.count_if(F.col("repair") == kind).alias(f"n_{kind}") for kind in DAMAGE_KINDS],
+    )
+
+
 def repeated_trial_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trial numbers on several rows, and whether those are copies or conflicting versions."""
     return versions.repeated_keys(raw_records(spark, data_dir), "nct_number", "row_id")
 
 
 def deduplicate_trials(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One record per trial number, the most complete one, so that no trial is counted twice."""
+    """The most complete record of each well-formed trial number, and all other records."""
     return curation.one_record_per_trial(raw_records(spark, data_dir))
 
 
@@ -107,10 +126,13 @@ def curate_trials_table(spark: SparkSession, data_dir: str, output: str | None =
     """Store one mended record per trial, with every code, date and head count that is recoverable.
 
     Opens the table as view ``curated_trials``, and reports as ``curation_impact`` how the answers
-    to the four questions change with it.
+    to the four questions change with it. Uses the log in ``record_sources`` if there is one.
     """
     records = raw_records(spark, data_dir)
     table = SnapshotTable(spark, output or standing_folder(spark, "curate_trials_table"))
-    curated = table.replace(curation.curate(records, read_table(spark, data_dir, "registry_codes")))
-    report(curation.impact(records, curated), "curation_impact")
+    codes = read_table(spark, data_dir, "registry_codes")
+    is_logged = has_table(spark, data_dir, "record_sources")
+    sources = read_table(spark, data_dir, "record_sources") if is_logged else None
+    curated = table.replace(curation.curate(records, codes, sources))
+    report(curation.impact(records, curated), "curation_impact", order=["section", "label"])
     return register_view(curated, "curated_trials")

@@ -7,5 +7,5 @@ WITH counted AS (
 )
 SELECT * EXCLUDE (n_filled)
 FROM counted
-QUALIFY coalesce(nct_number, '') = ''
+QUALIFY NOT regexp_full_match(coalesce(nct_number, ''), 'NCT[0-9]+')
     OR row_number() OVER (PARTITION BY nct_number ORDER BY n_filled DESC, row_id) = 1

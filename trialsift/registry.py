@@ -24,6 +24,9 @@ RECORD_SCHEMA = StructType([StructField(name, StringType()) for name in FIELDS])
 # A line that holds these names is a header.
 HEADER_MARKS = (HEADER_NAMES["nct_number"], HEADER_NAMES["study_title"])
 
+# A well-formed registry number. Anything else in that field does not identify a trial.
+TRIAL_NUMBER = r"\ANCT\d+\z"
+
 DATE_FIELDS = ("start_date", "completion_date")
 CATEGORY_FIELDS = ("study_type", "study_status", "funder_type")
 

@@ -11,12 +11,12 @@ lost for good, and become null.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trialsift.functions.columns import all_of, is_filled
+from trialsift.functions.columns import all_of, computed_once, is_filled
 from trialsift.operators.codes import CodeList
+from trialsift.operators.ordering import with_next
 from trialsift.registry import CATEGORY_FIELDS, FIELDS
 
-# The distances by which the fields after the title may have moved; 0 is a row that is in order.
-SHIFTS = (-1, 0, 1, 2, 3, 4)
+DAMAGE_KINDS = ("shifted_right", "shifted_left", "rejoined", "unjoined_stub")
 
 # One code in a wrong column is a stray value. It takes two signs to call a row shifted.
 MIN_SIGNS = 2
@@ -24,52 +24,72 @@ MIN_SIGNS = 2
 _TITLE = FIELDS.index("study_title")
 _AFTER_TITLE = FIELDS[_TITLE + 1 :]
 
+# Every distance by which the fields after the title can have moved; 0 is a row that is in order.
+SHIFTS = range(-1, len(_AFTER_TITLE) + 1)
 
-def repair_records(records: DataFrame, codes: DataFrame) -> DataFrame:
+
+def repair_records(
+    records: DataFrame, codes: DataFrame, sources: DataFrame | None = None
+) -> DataFrame:
     """All records, with the damaged ones mended.
 
-    ``repair`` is ``shifted_right``, ``shifted_left``, ``rejoined`` or, for an unchanged row,
-    ``none``. A rejoined record has the stub's ``row_id`` and the other half's ``second_row_id``.
-    Halves are rejoined only if their ids are adjacent; otherwise each stays a row of its own.
+    ``repair`` is ``shifted_right``, ``shifted_left``, ``rejoined``, ``unjoined_stub`` for a first
+    half whose second was not found, or ``none``. A rejoined record has the stub's ``row_id`` and
+    the other half's ``second_row_id``.
+
+    Two halves belong together if they followed each other in a file. ``sources`` tells that, by
+    each ``row_id``'s ``source_file_id`` and ``line_no``. Without it, adjacent ids are taken to.
 
     Rows with a valid status are passed through, so only the few others are shuffled.
     """
     valid = CodeList(codes)
     records = records.select("row_id", *FIELDS)
     has_status = valid.allows("study_status", "study_status")
-    suspects = records.where(~has_status).withColumn("shift", _likeliest_shift(valid))
+    suspects = _with_shift(records.where(~has_status), valid)
     sound = records.where(has_status).withColumn("repair", F.lit("none"))
-    return sound.unionByName(_rejoin(_realign(suspects)), allowMissingColumns=True)
-
-
-def _moved(field: str, shift: int) -> Column:
-    """The column that holds ``field`` in a row with this shift."""
-    position = FIELDS.index(field) + shift
-    return F.col(FIELDS[position]) if position < len(FIELDS) else F.lit(None).cast("string")
-
-
-def _signs(shift: int, valid: CodeList) -> Column:
+    mended = _rejoin(_with_previous(_realign(suspects), sources))
+    return sound.unionByName(mended, allowMissingColumns=True)
+
+
+def _with_previous(rows: DataFrame, sources: DataFrame | None) -> DataFrame:
+    """Add the ``previous_id`` of the row that was read just before, where that is known."""
+    if sources is None:
+        return rows.withColumn("previous_id", F.try_subtract("row_id", F.lit(1)))
+    ordered = with_next(sources, "source_file_id", ["line_no"], also=["row_id"])
+    neighbours = ordered.selectExpr("next.row_id AS row_id", "row_id AS previous_id")
+    return rows.join(neighbours, "row_id", "left")
+
+
+def _with_shift(rows: DataFrame, valid: CodeList) -> DataFrame:
+    """Add the fields as an array, ``values``, and the shortest ``shift`` with the most signs."""
+    # Per category, which of the columns that it can have moved to hold one of its codes.
+    coded = {
+        f"is_{field}": F.array(*[valid.allows(field, name) for name in FIELDS[place + SHIFTS[0] :]])
+        for place, field in enumerate(FIELDS)
+        if field in CATEGORY_FIELDS
+    }
+    ranked = F.transform(F.lit(list(SHIFTS)), lambda by: F.array(_signs(by), -F.abs(by), by))
+    shift = F.greatest(F.array_max(ranked), F.lit([MIN_SIGNS - 1, 0, 0]))[2]
+    described = computed_once(rows.withColumns({"values": F.array(*FIELDS), **coded}), list(coded))
+    return described.withColumn("shift", shift)
+
+
+def _signs(shift: Column) -> Column:
     """How much speaks for a shift.
 
     Each category that holds one of its codes after the shift is a sign, and so is a closing quote
-    left on the title's last piece.
+    left on the title's last piece. If all categories were pushed out of the row, the quote that
+    the first piece leaves open stands in for them.
     """
-    signs = [valid.allows(field, _moved(field, shift)) for field in CATEGORY_FIELDS]
-    if shift != 0:
-        signs.append(_moved("study_title", shift).endswith('"'))
+    all_lost = FIELDS.index("study_status") + shift >= len(FIELDS)
+    signs = [
+        *[F.get(f"is_{field}", shift - SHIFTS[0]) for field in CATEGORY_FIELDS],
+        (shift != 0) & F.get("values", _TITLE + shift).endswith('"'),
+        all_lost & F.col("study_title").rlike(r'\A"(?:[^"]++|"")*+\z'),
+    ]
     count = sum(F.when(sign, 1).otherwise(0) for sign in signs)
     # A row that moved left has nothing in its last column.
-    return F.when(is_filled(FIELDS[-1]), 0).otherwise(count) if shift < 0 else count
-
-
-def _likeliest_shift(valid: CodeList) -> Column:
-    """The shortest of the shifts with the most signs; 0 if none has enough."""
-
-    def candidate(signs: Column, shift: int) -> Column:
-        return F.array(signs, F.lit(-abs(shift)), F.lit(shift))
-
-    too_few = candidate(F.lit(MIN_SIGNS - 1), 0)
-    return F.greatest(too_few, *[candidate(_signs(shift, valid), shift) for shift in SHIFTS])[2]
+    return F.when((shift < 0) & is_filled(FIELDS[-1]), 0).otherwise(count)
 
 
 def _realign(rows: DataFrame) -> DataFrame:
@@ -79,7 +99,7 @@ def _realign(rows: DataFrame) -> DataFrame:
         F.array_join(F.slice(values, _TITLE + 1, shift + 1), ",", "")
     )
     unquoted = F.replace(F.regexp_replace(title, r'\A"|"\z', ""), F.lit('""'), F.lit('"'))
-    return rows.withColumn("values", F.array(*FIELDS)).select(
+    return rows.select(
         "row_id",
         "shift",
         F.when(shift >= 0, F.col("nct_number")).alias("nct_number"),
@@ -96,7 +116,7 @@ def _rejoin(rows: DataFrame) -> DataFrame:
         & (is_filled("nct_number") | is_filled("study_title"))
         & all_of(~is_filled(name) for name in _AFTER_TITLE)
     )
-    pair = Window.partitionBy(F.try_subtract("row_id", is_second_half.cast("int")))
+    pair = Window.partitionBy(F.coalesce(F.when(is_second_half, F.col("previous_id")), "row_id"))
     stub = F.when(is_stub, F.struct("row_id", "nct_number", "study_title"))
     paired = rows.withColumn(
         "stub", F.when(F.max(is_second_half).over(pair), F.max(stub).over(pair))
@@ -107,6 +127,7 @@ def _rejoin(rows: DataFrame) -> DataFrame:
         F.when(joined, "rejoined")
         .when(is_second_half, "shifted_left")
         .when(F.col("shift") > 0, "shifted_right")
+        .when(is_stub, "unjoined_stub")
         .otherwise("none")
     )
     return paired.where(~joined | is_second_half).select(
