@@ -3,6 +3,8 @@
 import logging
 import random
 from collections import Counter
+from dataclasses import replace
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -143,6 +145,61 @@ def test_a_record_of_very_many_fields_does_not_stop_the_load(spark, multiline):
     assert export.column_names() == ["h"] * 12
 
 
+@pytest.mark.parametrize(
+    "multiline, separator, record",
+    [
+        (False, ";", "a" + ";b" * 120_000),
+        (True, ",", "a" + ",b" * 60_000 + ',"c\nd"' + ",b" * 60_000),
+        (True, ";", "a" + (";b" * 40 + ';"c\nd"') * 3000),
+    ],
+    ids=["one line", "two lines", "many lines"],
+)
+def test_a_record_beyond_the_usual_width_loads(spark, tmp_path, multiline, separator, record):
+    lines = [HEADER_LINE, *record.split("\n"), "next"]
+    (tmp_path / "a.csv").write_text("\n".join(lines))
+    plain = CsvExport(spark, str(tmp_path), multiline, separator=separator)
+    restored = restore_export(archive(spark, {1: lines}), multiline=multiline, separator=separator)
+    for export in (plain, restored):
+        records = export.records().drop("file_id")
+        assert sorted(rows_of(records)) == [("a", *"b" * 11), ("next", *[None] * 11)]
+
+
+def test_a_plain_file_is_loaded_line_by_line_as_brute_force_does(spark, tmp_path):
+    lines = [line for line in damaged_files(seed=7)[1] if line.strip(" \t") or "\t" not in line]
+    (tmp_path / "a.csv").write_text("\n".join(lines))
+    records = CsvExport(spark, str(tmp_path)).records().drop("file_id")
+    assert bag(records) == Counter(brute_force.load_by_line(lines))
+    by_header = exports.load_by_header(CsvExport(spark, str(tmp_path)))
+    assert bag(by_header.select(*FIELDS)) == bag(records)
+
+
+def test_each_file_is_loaded_by_its_own_header(spark, either_join):
+    files = {
+        1: ["", ' SPONSOR ,Phase,"NCT Number",,sponsor', '"A, b",2,N1,x,y,beyond', ",, N2"],
+        2: ["study_title,NCT  Number", "T,N3", "study_title,NCT  Number"],
+        3: ["\t", "a,b"],
+    }
+    loaded = exports.load_by_header(restore_export(archive(spark, files)))
+    shown = loaded.select("file_id", "nct_number", "study_title", "sponsor", "other_fields")
+    assert rows_of(shown.orderBy(shown.columns)) == [
+        (1, " N2", None, None, []),
+        (1, "N1", None, "A, b", [("Phase", "2"), (None, "x"), ("sponsor", "y")]),
+        (2, None, "T", None, [("NCT  Number", "N3")]),
+        (2, None, "study_title", None, [("NCT  Number", "NCT  Number")]),
+        (3, None, None, None, [("\t", "a")]),
+    ]
+    assert rows_of(spark.table("missing_by_field")) == [(3, 3, 5, 5, 5, 4, *[5] * 6)]
+
+
+def test_types_come_from_all_values_and_lose_none(spark, tmp_path):
+    rows = [("1", "1", "1", "2015-03-09", "1", None)] * 5000
+    rows += [(" +2 ", "9999999999", "1e3", "2016-02-29", "NaN", "")]
+    write_csv(frame(spark, rows, ", ".join(f"{name} string" for name in "abcdef")), f"{tmp_path}/x")
+    loaded = read_csv(spark, f"{tmp_path}/x")
+    assert [kind for _, kind in loaded.dtypes] == "int bigint double date string string".split()
+    assert rows_of(loaded.where("a = 2")) == [(2, 9999999999, 1e3, date(2016, 2, 29), "NaN", None)]
+
+
 def test_sparse_line_numbers_give_few_and_even_parts(spark, tmp_path):
     texts, records = quoted_file(seed=11, n_records=150)
     lines = frame(spark, [(1, no**5, text) for no, text in enumerate(texts)], "export_lines")
@@ -298,7 +355,7 @@ def test_only_a_large_multiline_file_is_cut_and_it_keeps_its_dialect(spark, tmp_
     by_line = CsvExport(spark, str(tmp_path))
     assert cut_if_large(whole) is whole and cut_if_large(by_line, largest_file=1000) is by_line
 
-    records = cut_if_large(whole, largest_file=1000).records()
+    records = replace(whole, largest_file=1000).records()
     assert records.select(F.spark_partition_id()).distinct().count() > 1
     assert bag(records.select("nct_number", "study_title")) == Counter(
         (f"N{number}", 'a|"b"\nc') for number in range(12_000)

@@ -2,18 +2,21 @@
 
 import logging
 import shlex
+from collections import Counter
 
 import pytest
 
 from tests.helpers import bag, rows_of
 from trialsift import exports
-from trialsift.analysis import Analysis, clean
+from trialsift.analysis import Analysis, answers_from_views, clean
 from trialsift.cli import main
 from trialsift.functions.dates import FIRST_OF_MONTH
 from trialsift.plans import cleaning, questions
 from trialsift.plans.catalog import JOBS
 from trialsift.plans.inputs import raw_records
 from trialsift.registry import HEADER_LINE
+from trialsift.reporting import REPORT_FOLDER_SETTING
+from trialsift.session import session_settings
 from trialsift.sources.csv_files import CsvExport
 from trialsift.sources.store import SnapshotTable
 
@@ -74,6 +77,27 @@ def test_sql_can_use_the_names_in_the_header(spark, export_file):
     assert rows_of(spark.sql("SELECT max(year(`Start Date`)) FROM trials")) == [(2019,)]
 
 
+def test_question_views_follow_the_trials_view(spark, export_file):
+    trials = clean(CsvExport(spark, export_file).records(), FIRST_OF_MONTH)
+    analysis = Analysis(trials, min_rows=1, terms=["it's \\", "DIABETES"])
+    analysis.register_views()
+    assert rows_of(answers_from_views(spark)) == rows_of(analysis.summary())
+    trials.where("nct_number = 'N2'").createOrReplaceTempView("trials")
+    assert rows_of(spark.table("q1_filtered")) == [("OBSERVATIONAL", 1)]
+    assert [spark.table(f"q{number}_filtered").count() for number in (2, 3, 4)] == [1, 1, 1]
+
+
+def test_reports_are_stored_in_full_whatever_the_log_level(spark, data_root, tmp_path, caplog):
+    caplog.set_level(logging.CRITICAL, "trialsift")
+    with session_settings(spark, {REPORT_FOLDER_SETTING: str(tmp_path)}):
+        JOBS["explore_trials_export"](spark, f"{data_root}/sf0.1")
+    counts = SnapshotTable(spark, f"{tmp_path}/export_value_counts").read()
+    categories = spark.table("export_records").select("Study Type", "Study Status", "Funder Type")
+    expected = Counter(cell for row in categories.collect() for cell in row.asDict().items())
+    assert len(expected) > 100
+    assert {(name, value): n for name, value, n in counts.collect()} == expected
+
+
 def test_preparing_again_replaces_table_and_view(spark, export_file, tmp_path):
     output = str(tmp_path / "table")
     first, second = (bag(exports.prepare(CsvExport(spark, export_file), output)) for _ in range(2))
@@ -112,6 +136,7 @@ def test_quarantine_and_records_together_are_the_whole_table(spark, data_root, t
         ("inspect {csv}", "comma"),
         ("reconcile {csv}", "n_sound"),
         ("validate {csv} {out}", "too_few_fields"),
+        ("combine {csv} --reports {out}", "other_fields"),
         ("explore {csv} --quiet", "Completion Date"),
         ("schema {csv} --by-name", " int|"),
         ("prepare {csv} {out} --missing-day first", "2022-01-01"),

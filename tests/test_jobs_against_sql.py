@@ -20,11 +20,13 @@ WITHOUT_SQL = [
     "approx_duration_quartiles_by_sponsor",
     "approx_frequent_conditions",
     "curate_trials_table",
+    "damage_by_source_file",
     "duration_summary",
     "load_trials_csv_mixed",
     "normalize_dates_lenient",
     "predict_study_type",
     "predict_trial_duration",
+    "repair_records_by_source",
     "repair_shifted_records",
 ]
 ORDERED = [
@@ -34,7 +36,12 @@ ORDERED = [
     "top_conditions",
     "top_conditions_ignore_case",
 ]
-SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
+SPARK_TYPES = {
+    "VARCHAR": "string",
+    "INTEGER": "int",
+    "TIMESTAMP": "timestamp_ntz",
+    'STRUCT("name" VARCHAR, "value" VARCHAR)[]': "array<struct<name:string,value:string>>",
+}
 
 # No job may depend on how the session is set up. These also force the paths for large tables.
 UNUSUAL_SETTINGS = {

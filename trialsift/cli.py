@@ -14,10 +14,9 @@ from trialsift.functions.csv_lines import SEPARATORS
 from trialsift.functions.dates import DatePolicy
 from trialsift.plans.catalog import JOBS
 from trialsift.registry import COMPLETED, DIABETES_TERMS, MIN_ROWS, TOP_K
-from trialsift.reporting import log
-from trialsift.session import build_session
+from trialsift.reporting import REPORT_FOLDER_SETTING, log
+from trialsift.session import build_session, session_settings
 from trialsift.sources.csv_files import CsvExport
-from trialsift.sources.line_archive import cut_if_large
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -27,6 +26,7 @@ def _parser() -> argparse.ArgumentParser:
     result, source, dialect, dates, store, asked = (options() for _ in range(6))
     result.add_argument("--show", type=int, default=100, metavar="N", help="rows to print")
     result.add_argument("--save", metavar="PATH", help="new Parquet folder for the whole result")
+    result.add_argument("--reports", metavar="PATH", help="folder in which to store the reports")
     result.add_argument("--quiet", action="store_true", help="log only warnings, not reports")
     source.add_argument("path", help="a CSV file, a folder of them or a pattern")
     dialect.add_argument("--multiline", action="store_true", help="allow quoted line breaks")
@@ -52,6 +52,7 @@ def _parser() -> argparse.ArgumentParser:
         ("inspect", "show each file's first lines and separator", [source]),
         ("reconcile", "count each file's sound and malformed lines", [source]),
         ("validate", "set malformed lines aside", [source, store]),
+        ("combine", "load files with differing headers into one table", [source]),
         ("explore", "profile every column", [source, dialect]),
         ("schema", "infer every column's type", [source, dialect]),
         ("prepare", "store the records with real dates", [source, store, dialect, dates]),
@@ -80,8 +81,10 @@ def _result(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         return exports.reconcile(CsvExport(spark, args.path).lines())
     if args.command == "validate":
         return exports.validate(CsvExport(spark, args.path).lines(), args.output)
+    if args.command == "combine":
+        return exports.load_by_header(CsvExport(spark, args.path))
     separator = SEPARATORS[args.separator]
-    export = cut_if_large(CsvExport(spark, args.path, args.multiline, args.by_name, separator))
+    export = CsvExport(spark, args.path, args.multiline, args.by_name, separator)
     if args.command == "explore":
         return exports.explore(export)
     if args.command == "schema":
@@ -105,7 +108,7 @@ def _result(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command, print the first rows of its result and log its reports."""
+    """Run one command, print the first rows of its result and store its reports."""
     parser = _parser()
     args = parser.parse_args(argv)
     if args.command == "jobs":
@@ -119,7 +122,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(levelname)s %(message)s")
     log.setLevel(logging.WARNING if args.quiet else logging.INFO)
     spark = build_session()
-    result = _result(spark, args)
+    with session_settings(spark, {REPORT_FOLDER_SETTING: args.reports} if args.reports else {}):
+        result = _result(spark, args)
     if args.save:
         result.write.parquet(args.save)
         result = spark.read.parquet(args.save)

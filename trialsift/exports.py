@@ -14,6 +14,7 @@ from trialsift.operators.lines import (
     classify_lines,
     count_line_kinds,
     inspect_files,
+    parse_by_header,
     parse_by_layout,
     parse_lines,
 )
@@ -44,6 +45,18 @@ def load(export: CsvExport) -> DataFrame:
     return export.records()
 
 
+def load_by_header(export: CsvExport) -> DataFrame:
+    """The records of files that differ in the set and order of their columns, one to a line.
+
+    Each file's fields are found by its own header; values under other names are kept in
+    ``other_fields``. Reports the missing values of every field in one row, ``missing_by_field``.
+    """
+    headers = export.headers()
+    records = materialize(parse_by_header(export.record_lines(), headers, FIELDS, export.separator))
+    report(profile.missing_counts_wide(records, FIELDS), "missing_by_field")
+    return records
+
+
 def load_mixed(lines: DataFrame) -> DataFrame:
     """The records of files that differ in their separator, or in whether they have a header."""
     return parse_by_layout(lines, RECORD_SCHEMA, HEADER_MARKS)
@@ -62,7 +75,9 @@ def explore(export: CsvExport) -> DataFrame:
     report(profile.schema_table(named), "export_schema")
     report(profile.table_shape(named), "export_shape")
     categories = [labels[field] for field in CATEGORY_FIELDS]
-    report(frequency.frequency_tables(named, categories), "export_value_counts")
+    largest_first = ["column_name", F.desc("n"), "value"]
+    value_counts = frequency.frequency_tables(named, categories)
+    report(value_counts, "export_value_counts", order=largest_first)
     return _by_position(profile.describe_text(records), names).select(
         "position",
         "column_name",
@@ -140,8 +155,7 @@ def analyze(
 
 def report_empty_records(trials: DataFrame) -> DataFrame:
     """Report and return the cleaned records that lack every field the questions need."""
-    empty = profile.rows_missing_all(trials, REQUIRED_FIELDS)
-    report(empty, "empty_records")
+    empty = report(profile.rows_missing_all(trials, REQUIRED_FIELDS), "empty_records")
     report(empty.agg(F.count("*").alias("n_rows")), "empty_record_count")
     return empty
 

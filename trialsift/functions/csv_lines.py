@@ -78,6 +78,15 @@ def field_count(line_outline: ColumnOrName) -> Column:
     return occurrences(line_outline, ",")
 
 
+def cut_fields(line: ColumnOrName, separator: str = ",") -> Column:
+    """Line by line: all of a line's fields, however many, with null for the empty ones."""
+    cut = literal_pattern(separator)
+    # A field's text follows its opening quote, unless the field goes on after the closing one.
+    field = rf'{cut}(?:"(?=[^"]*+"?+(?:{cut}|\z)))?+((?<=")[^"]*+|(?:"[^"]*+")?+[^{cut}]*+)'
+    fields = F.regexp_extract_all(F.concat(F.lit(separator), col(line)), F.lit(field), 1)
+    return F.transform(fields, lambda text: F.when(text != "", text))
+
+
 def ends_in_quotes(line: ColumnOrName, separator: str, starts_in_quotes: bool = False) -> Column:
     """Multiline: true if a quoted field is still open at the end of the line."""
     line, cut = col(line), literal_pattern(separator)
@@ -85,3 +94,13 @@ def ends_in_quotes(line: ColumnOrName, separator: str, starts_in_quotes: bool =
     text = F.concat(F.lit('"'), line) if starts_in_quotes else line
     is_open = text.rlike(rf"\A(?:{closed_field})*+{_QUOTED_TEXT}\z")
     return F.when(line.contains('"'), is_open).otherwise(starts_in_quotes)
+
+
+def fields_in_passing(line: ColumnOrName, separator: str) -> Column:
+    """Multiline: a bound on the fields that a line adds to a record which passes through it.
+
+    It is null if any record that reaches the line must end in it.
+    """
+    leaves_quotes = F.replace(col(line), F.lit('""')).contains('"')
+    added = F.when(leaves_quotes, occurrences(line, separator)).otherwise(0)
+    return F.when(ends_in_quotes(line, separator, starts_in_quotes=True), added)

@@ -1,5 +1,6 @@
 """Checks on raw export lines, given as ``file_id``, ``line_no`` and ``line_text``."""
 
+import string
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,6 +11,7 @@ from trialsift.functions.columns import all_of
 from trialsift.functions.csv_lines import (
     MAX_FIELDS,
     SEPARATORS,
+    cut_fields,
     field_count,
     fitting_separator_name,
     has_open_quote,
@@ -86,7 +88,7 @@ def count_line_kinds(classified: DataFrame) -> DataFrame:
 
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """Cut each line on its own into the fields of ``schema``, beside its file and number."""
-    return lines.select("file_id", "line_no", F.inline(F.array(_record(schema, ","))))
+    return lines.select("file_id", "line_no", F.inline(F.array(line_record(schema, ","))))
 
 
 def parse_by_layout(lines: DataFrame, schema: StructType, header_marks: Sequence[str]) -> DataFrame:
@@ -102,19 +104,50 @@ def parse_by_layout(lines: DataFrame, schema: StructType, header_marks: Sequence
     filled = lines.where(~is_blank_line("line_text"))
     laid_out = Lookup(materialize(layouts), ["file_id"]).join(filled, "inner", ["line_no"])
     readings = [
-        F.when(F.col("separator") == name, _record(schema, character))
+        F.when(F.col("separator") == name, line_record(schema, character))
         for name, character in SEPARATORS.items()
     ]
     records = laid_out.where(~F.col("line_text").eqNullSafe(F.col("header")))
     return records.select("file_id", "line_no", F.inline(F.array(F.coalesce(*readings))))
 
 
+def parse_by_header(
+    lines: DataFrame, headers: DataFrame, fields: Sequence[str], separator: str = ","
+) -> DataFrame:
+    """Cut each record's line into the ``fields`` that its own file's ``header`` names.
+
+    A header name counts without outer spaces, in lower case and with underscores for spaces, and
+    the leftmost of equal ones wins. The values under all other names become ``other_fields``.
+    """
+
+    def as_field(name: Column) -> Column:
+        return F.translate(F.trim(name), string.ascii_uppercase + " ", string.ascii_lowercase + "_")
+
+    names, places, values = F.col("names"), F.col("places"), F.col("values")
+    found = [F.array_position(F.transform(names, as_field), name) - 1 for name in fields]
+    layouts = (
+        headers.select("file_id", cut_fields("header", separator).alias("names"))
+        .withColumn("places", F.array(*found).cast("array<int>"))
+        .withColumn("others", F.array_except(F.sequence(F.lit(0), F.size(names) - 1), places))
+    )
+    laid_out = Lookup(materialize(layouts), ["file_id"]).join(lines, "inner", ["line_text"])
+    others = F.transform(
+        F.filter("others", lambda place: F.get(values, place).isNotNull()),
+        lambda place: F.struct(names[place].alias("name"), values[place].alias("value")),
+    )
+    return laid_out.withColumn("values", cut_fields("line_text", separator)).select(
+        "file_id",
+        *[F.get(values, places[number]).alias(name) for number, name in enumerate(fields)],
+        others.alias("other_fields"),
+    )
+
+
 def _holds_all(line: str, marks: Sequence[str]) -> Column:
     return all_of(F.col(line).contains(mark) for mark in marks)
 
 
-def _record(schema: StructType, separator: str) -> Column:
-    """The line's fields. Surplus ones are dropped beforehand where the parser could overflow."""
+def line_record(schema: StructType, separator: str) -> Column:
+    """The fields of ``line_text``. Surplus ones are cut off where the parser could overflow."""
     line = F.col("line_text")
     fitting = F.when(F.octet_length(line) < MAX_FIELDS, line)
     text = fitting.otherwise(without_surplus(line, len(schema), separator))

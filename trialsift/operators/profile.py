@@ -7,7 +7,7 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType
+from pyspark.sql.types import DateType, NumericType, StringType
 
 from trialsift.functions.columns import all_of, col, cols, is_missing
 from trialsift.functions.dates import iso_date
@@ -72,6 +72,11 @@ def missing_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataF
     )
 
 
+def missing_counts_wide(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """``missing_counts`` as one row, with each count under the name of its column."""
+    return df.agg(*[F.count_if(is_missing(df, name)).alias(name) for name in columns or df.columns])
+
+
 def rows_missing_all(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The rows in which every one of ``columns`` is missing."""
     return df.where(all_of(is_missing(df, name) for name in columns))
@@ -125,6 +130,40 @@ def describe_numeric(
     )
 
 
+def describe_typed(df: DataFrame) -> DataFrame:
+    """Per column: its type and count, the range and mean of numbers, and the range of dates."""
+    numbers, dates = _columns_of_type(df, NumericType), _columns_of_type(df, DateType)
+    described = _row_per_column(
+        df,
+        df.columns,
+        lambda name: [
+            col(name).isNotNull(),
+            (col(name) if name in numbers else F.lit(None)).cast("double"),
+            (col(name) if name in dates else F.lit(None)).cast("date"),
+        ],
+        lambda present, number, date: {
+            "n_values": F.count_if(present),
+            "min_number": F.min(number),
+            "max_number": F.max(number),
+            "mean": F.avg(number),
+            "min_date": F.min(date),
+            "max_date": F.max(date),
+        },
+    )
+    position = F.array_position(F.lit(df.columns), F.col("column_name")).cast("int")
+    data_type = F.element_at(F.lit([kind for _, kind in df.dtypes]), position).alias("data_type")
+    name, *figures = described.columns
+    return described.select(position.alias("position"), name, data_type, *figures)
+
+
+def with_inferred_types(df: DataFrame) -> DataFrame:
+    """Convert each text column to the type that ``infer_types`` finds, so that no value is lost."""
+    readers = {"int": whole_number, "bigint": whole_number, "double": decimal_number}
+    readers |= {"date": iso_date, "string": col}
+    types = infer_types(df).select("column_name", "inferred_type").collect()
+    return df.withColumns({name: readers[kind](name).cast(kind) for name, kind in types})
+
+
 def infer_types(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Per text column, the narrowest type that fits all its values, and how many would convert.
 

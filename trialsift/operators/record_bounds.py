@@ -9,10 +9,13 @@ quotes", and only these summaries are chained. Lines are given as ``file_id``, `
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trialsift.functions.csv_lines import ends_in_quotes, is_blank_line
+from trialsift.functions.csv_lines import ends_in_quotes, fields_in_passing, is_blank_line
+from trialsift.functions.text import piece_count
 from trialsift.operators.skew import Lookup
 from trialsift.sources.workspace import materialize
 
+_LINES_PER_RANGE = 1024
+
 
 def keep_records_together(lines: DataFrame, separator: str) -> DataFrame:
     """Move the lines that finish a record into the block where it began.
@@ -26,6 +29,25 @@ def keep_records_together(lines: DataFrame, separator: str) -> DataFrame:
     return marked.withColumn("block", block).where(F.col("block").isNotNull())
 
 
+def widest_record(lines: DataFrame, separator: str) -> int:
+    """A bound on the number of fields of any record, over however many lines it runs.
+
+    Lines are summed up in short ranges. A record takes in the ends of two ranges, and between
+    them only ranges in which no line could have ended it.
+    """
+    ranges = (
+        lines.withColumn("passing", fields_in_passing("line_text", separator))
+        .groupBy("file_id", F.expr(f"line_no div {_LINES_PER_RANGE}"))
+        .agg(
+            F.max(piece_count("line_text", separator)).alias("widest_line"),
+            F.coalesce(F.sum("passing"), F.lit(0)).alias("passing"),
+            (F.count("passing") == F.count("*")).alias("is_open"),
+        )
+    )
+    between = F.sum(F.when(F.col("is_open"), F.col("passing")).otherwise(0))
+    return ranges.agg(2 * F.max(F.col("widest_line") + F.col("passing")) + between).first()[0] or 0
+
+
 def _quote_effects(lines: DataFrame, separator: str) -> DataFrame:
     """What each block of lines does to the state "inside quotes", found without ordering them.
 

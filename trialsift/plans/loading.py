@@ -1,18 +1,23 @@
 """Jobs on the raw CSV exports that a data folder archives in its ``export_lines`` table.
 
 Jobs that store something write to ``output``, by default a folder of their name in the cluster's
-shared folder. A second run replaces what the first stored, and a stopped run changes nothing.
+shared folder. A second run writes a new numbered folder there, which supersedes that of the first
+but leaves it in place. A stopped run changes nothing.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trialsift import exports
-from trialsift.plans.inputs import raw_records
+from trialsift.operators.dates import with_duration
+from trialsift.operators.profile import describe_typed
+from trialsift.plans.inputs import cleaned_trials, raw_records
+from trialsift.registry import DATE_FIELDS
 from trialsift.sources.csv_files import CsvExport, read_csv, write_csv
 from trialsift.sources.line_archive import restore_export
-from trialsift.sources.store import VersionedFolder
+from trialsift.sources.store import SnapshotTable, VersionedFolder
 from trialsift.sources.tables import read_table
-from trialsift.sources.workspace import standing_folder
+from trialsift.sources.workspace import scratch_folder, standing_folder
 
 
 def _archived_export(spark: SparkSession, data_dir: str, multiline: bool = False) -> CsvExport:
@@ -39,6 +44,11 @@ def load_trials_csv_multiline(spark: SparkSession, data_dir: str) -> DataFrame:
     return _archived_export(spark, data_dir, multiline=True).records()
 
 
+def load_trials_csv_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load each file by the names in its own header, whatever the set and order of its columns."""
+    return exports.load_by_header(_archived_export(spark, data_dir))
+
+
 def load_trials_csv_mixed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each file by its own separator, and keep its first line unless that is a header."""
     return exports.load_mixed(read_table(spark, data_dir, "export_lines"))
@@ -84,3 +94,25 @@ def trials_csv_roundtrip(
     path = VersionedFolder(spark, output).next_path()
     write_csv(records, path)
     return read_csv(spark, path, records.schema)
+
+
+def load_csv_inferred_types(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Load a CSV extract knowing only its files, store it with the types found, and describe that.
+
+    The extract holds each record's number, enrollment, dates and duration.
+    """
+    enrollment, months = F.col("enrollment"), F.col("duration_months")
+    extract = with_duration(cleaned_trials(spark, data_dir), *DATE_FIELDS).select(
+        "row_id",
+        "nct_number",
+        enrollment,
+        F.when(enrollment.rlike(r"\A\d{1,9}\z"), enrollment).alias("participants"),
+        *DATE_FIELDS,
+        F.when(months.isNotNull(), F.format_string("%.8f", months)).alias("duration_months"),
+    )
+    path = scratch_folder(spark)
+    write_csv(extract, path)
+    table = SnapshotTable(spark, output or standing_folder(spark, "load_csv_inferred_types"))
+    return describe_typed(table.replace(read_csv(spark, path)))

@@ -1,7 +1,7 @@
 """Reading a registry's CSV export, and writing CSV files that load again without damage."""
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 import pyarrow as pa
@@ -12,10 +12,13 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from trialsift.functions.columns import col
 from trialsift.functions.csv_lines import MAX_FIELDS, is_blank_line, separator_name
-from trialsift.operators.lines import file_headers
+from trialsift.operators.lines import file_headers, line_record
+from trialsift.operators.profile import with_inferred_types
+from trialsift.operators.record_bounds import widest_record
 from trialsift.operators.skew import Lookup
 from trialsift.registry import FIELDS, HEADER_NAMES, RECORD_SCHEMA
 from trialsift.session import session_settings
+from trialsift.sources.tables import FILES_OF_ANY_AGE
 from trialsift.sources.workspace import materialize
 
 Reader = DataFrameReader | DataStreamReader
@@ -33,9 +36,15 @@ _LOSSLESS_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# No line holds a line break, so with these the reader skips headers but leaves each line whole.
+_WHOLE_LINE_OPTIONS = {"sep": "\n", "quote": "\n"}
+
 # One task reads a whole multiline file, so files are kept to about one storage block.
 LINES_PER_FILE = 500_000
 
+# Up to this size it is quicker to let one task read a multiline file than to cut it first.
+LARGEST_UNCUT_FILE = 2**30
+
 LINE_SCHEMA = StructType([StructField("line_text", StringType())])
 _RAW_RECORD = "_raw_record"
 
@@ -51,9 +60,13 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.options(**_LOSSLESS_OPTIONS, maxRecordsPerFile=LINES_PER_FILE).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Load what ``write_csv`` wrote. Empty texts come back as null, all else as it was."""
-    return spark.read.schema(schema).options(**_LOSSLESS_OPTIONS).csv(path)
+def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Load what ``write_csv`` wrote. Empty texts come back as null, all else as it was.
+
+    Without a schema, names come from the header and types from all of a column's values.
+    """
+    rows = spark.read.options(**_LOSSLESS_OPTIONS).csv(path, schema)
+    return rows if schema else with_inferred_types(rows)
 
 
 @dataclass(frozen=True)
@@ -61,11 +74,11 @@ class CsvExport:
     """A CSV file of trial records, or a folder or pattern of them; ``file_id`` is a file's path.
 
     By default each line is a record, which lets Spark split large files. With ``multiline``,
-    doubled quotes and quoted line breaks are read properly, but each file goes to one task: pass
-    an export that may have very large files through ``cut_if_large``.
+    doubled quotes and quoted line breaks are read properly. Each file then goes to one task, so
+    an export with a file above ``largest_file`` bytes is first copied into parts.
 
     Fields are taken by position, unless ``by_name`` is set for an export whose files share a
-    header with further or reordered columns.
+    header with further or reordered columns. ``exports.load_by_header`` takes differing headers.
     """
 
     spark: SparkSession
@@ -74,6 +87,7 @@ class CsvExport:
     by_name: bool = False
     separator: str = ","
     max_fields: int = MAX_FIELDS
+    largest_file: int = LARGEST_UNCUT_FILE
 
     @cached_property
     def _schema(self) -> StructType:
@@ -82,10 +96,14 @@ class CsvExport:
         field_names = {header: field for field, header in HEADER_NAMES.items()}
         return self.table().withColumnsRenamed(field_names).schema
 
+    @property
+    def _expected_header(self) -> str:
+        return self.separator.join(HEADER_NAMES.get(name, name) for name in self._schema.names)
+
     def _reader(self, streaming: bool = False) -> Reader:
         dialect = MULTILINE_OPTIONS if self.multiline else {}
         source = self.spark.readStream if streaming else self.spark.read
-        reader = source.format("csv").options(header=True, mode="PERMISSIVE")
+        reader = source.format("csv").options(header=True, mode="PERMISSIVE", **FILES_OF_ANY_AGE)
         return reader.options(sep=self.separator, maxColumns=self.max_fields, **dialect)
 
     def _load(self, reader: Reader, schema: StructType) -> DataFrame:
@@ -143,26 +161,53 @@ class CsvExport:
 
     def headers(self) -> DataFrame:
         """Per file: its ``header``, the ``separator`` in it, and whether it ``is_expected``."""
-        expected = self.separator.join(HEADER_NAMES.get(name, name) for name in self._schema.names)
         return file_headers(self.leading_lines()).select(
             "file_id",
             "header",
             separator_name("header").alias("separator"),
-            (F.col("header") == expected).alias("is_expected"),
+            (F.col("header") == self._expected_header).alias("is_expected"),
         )
 
     def column_names(self) -> list[str | None]:
         """What the commonest header calls the twelve fields; ``None`` where it has no name."""
         ranked = self.headers().groupBy("header").count().orderBy(F.desc("count"), "header")
-        options = {"sep": self.separator, "maxColumns": str(self.max_fields)}
-        commonest = ranked.select(F.from_csv("header", self._schema.toDDL(), options)).first()
+        lines = ranked.select(F.col("header").alias("line_text"))
+        commonest = lines.select(line_record(self._schema, self.separator)).first()
         return [commonest[0][field] if commonest else None for field in FIELDS]
 
+    def record_lines(self, streaming: bool = False) -> DataFrame:
+        """``file_id`` and ``line_text`` of all lines that are neither blank nor a file's header."""
+        # Under any other name than the header's, Spark logs a warning for each file.
+        schema = StructType([StructField(self._expected_header, StringType())])
+        reader = self._reader(streaming).options(**_WHOLE_LINE_OPTIONS, multiLine=False)
+        return self._load(reader, schema).select("file_id", col(schema.names[0]).alias("line_text"))
+
     def records(self, streaming: bool = False) -> DataFrame:
         """``file_id`` and the fields as text; with ``streaming``, of a folder's arriving files.
 
-        Damaged records are kept: absent fields are null and surplus ones are dropped.
+        Damaged records are kept: absent fields are null and surplus ones are dropped. Only a
+        multiline stream, whose files cannot be measured ahead, needs ``max_fields`` to be enough.
         """
+        if not self.multiline:
+            fields = F.inline(F.array(line_record(self._schema, self.separator)))
+            return self.record_lines(streaming).select("file_id", fields)
+        return self._parsed(streaming) if streaming else self._measured._parsed()
+
+    @cached_property
+    def _measured(self) -> "CsvExport":
+        """A multiline export in files that a task can read, with room for its widest record."""
+        # Imported here because restored exports are themselves built on this class.
+        from trialsift.sources.line_archive import cut_if_large
+
+        if (parts := cut_if_large(self, self.largest_file)) is not self:
+            return parts
+        splits = self._split_lines().selectExpr(
+            "struct(file_id, split) AS file_id", "order AS line_no", "line_text"
+        )
+        return replace(self, max_fields=max(widest_record(splits, self.separator), self.max_fields))
+
+    def _parsed(self, streaming: bool = False) -> DataFrame:
+        """The records by Spark's CSV reader, which fails at one of over ``max_fields`` fields."""
         # Under any other names than the header's, Spark logs a warning for each file.
         declared = {HEADER_NAMES.get(name, name): name for name in self._schema.names}
         schema = StructType([StructField(header, StringType()) for header in declared])
@@ -178,5 +223,6 @@ class CsvExport:
         return rows.where(is_record).select(columns)
 
     def table(self, infer_types: bool = False) -> DataFrame:
-        """Whatever columns the header names, as text or with the types that Spark infers."""
-        return self._reader().load(self.path, inferSchema=infer_types, recursiveFileLookup=True)
+        """Whatever columns the header names, as text or with the types that fit all values."""
+        texts = self._reader().load(self.path, recursiveFileLookup=True)
+        return with_inferred_types(texts) if infer_types else texts

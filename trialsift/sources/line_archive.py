@@ -19,26 +19,31 @@ from pyspark.sql import DataFrame, DataFrameReader, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from trialsift.functions.csv_lines import MAX_FIELDS, ends_in_quotes, is_blank_line
+from trialsift.functions.csv_lines import (
+    MAX_FIELDS,
+    ends_in_quotes,
+    fields_in_passing,
+    is_blank_line,
+)
 from trialsift.functions.text import piece_count
 from trialsift.operators.ordering import in_ordered_blocks
-from trialsift.operators.record_bounds import keep_records_together
-from trialsift.sources.csv_files import LINE_SCHEMA, LINES_PER_FILE, CsvExport
+from trialsift.operators.record_bounds import keep_records_together, widest_record
+from trialsift.sources.csv_files import LARGEST_UNCUT_FILE, LINE_SCHEMA, LINES_PER_FILE, CsvExport
 from trialsift.sources.tables import empty_table
 from trialsift.sources.workspace import hadoop_path, materialize, scratch_folder
 
 _HEADER_PART = -1
 _SHORTEST_PART = 10_000
 
+# The length of a line below this is a good enough bound on its number of fields.
+_SHORT_LINE = 10_000
+
 # Lines that are numbered more sparsely are cut by rank, as ranges of numbers would be near empty.
 _WIDEST_MEAN_GAP = 4
 
 # Writing lines where they are takes a broadcast of one line number per file.
 _MOST_FILES = 1_000_000
 
-# Up to this size it is quicker to let one task read a multiline file than to cut it first.
-LARGEST_UNCUT_FILE = 2**30
-
 
 @dataclass(frozen=True, kw_only=True)
 class RestoredExport(CsvExport):
@@ -58,6 +63,10 @@ class RestoredExport(CsvExport):
         parts = self._load_parts(reader.option("header", self.parts_have_headers), schema)
         return parts.where(F.col("part") != _HEADER_PART)
 
+    def records(self, streaming: bool = False) -> DataFrame:
+        """As for any export, but the parts' sizes and the widest record are already known."""
+        return self._parsed(streaming)
+
     def leading_lines(self) -> DataFrame:
         """Each file's header line."""
         lines = self._load_parts(self.spark.read.format("text"), LINE_SCHEMA)
@@ -66,7 +75,10 @@ class RestoredExport(CsvExport):
 
 
 class _Extent(NamedTuple):
-    """The size of an archive. A stretch is what one task holds of one file."""
+    """The size of an archive. A stretch is what one task holds of one file.
+
+    No record has more than ``most_fields`` fields, but the bound is loose for multiline ones.
+    """
 
     files: int
     lines: int
@@ -91,16 +103,18 @@ def restore_export(
     """
     spark = lines.sparkSession
     path = path or scratch_folder(spark)
-    files, extent = _measure(lines)
+    files, extent = _measure(lines, multiline, separator)
+    may_overflow = multiline and extent.most_fields > MAX_FIELDS
+    most_fields = widest_record(lines, separator) if may_overflow else extent.most_fields
     cores = spark.sparkContext.defaultParallelism
     length = lines_per_part or min(max(extent.lines // (4 * cores), _SHORTEST_PART), LINES_PER_FILE)
     regroup = multiline or lines_per_part is not None or not _can_stay_in_place(extent, length)
-    if not multiline:
-        lines = _kept_by_line_reader(lines)
     if regroup:
         parts = _regrouped_parts(lines, extent, length, multiline, separator)
     else:
         parts = _parts_in_place(lines, files)
+    if not multiline:
+        parts = _kept_by_line_reader(parts, separator)
     ordered = parts.sortWithinPartitions("file_id", "part", "line_no").drop("line_no")
     ordered.write.partitionBy("file_id", "part").text(path)
     return RestoredExport(
@@ -108,7 +122,7 @@ def restore_export(
         path,
         multiline,
         separator=separator,
-        max_fields=max(extent.most_fields, MAX_FIELDS),
+        max_fields=max(most_fields, MAX_FIELDS),
         folder_columns=parts.select("file_id", "part").schema,
         parts_have_headers=regroup,
     )
@@ -122,9 +136,11 @@ def cut_if_large(export: CsvExport, largest_file: int = LARGEST_UNCUT_FILE) -> C
     return replace(parts, by_name=export.by_name)
 
 
-def _measure(lines: DataFrame) -> tuple[DataFrame, _Extent]:
+def _measure(lines: DataFrame, multiline: bool, separator: str) -> tuple[DataFrame, _Extent]:
     """Each file's ``header_no``, and the size of the whole archive, from one pass."""
-    is_long = F.octet_length("line_text") >= MAX_FIELDS
+    size = F.octet_length("line_text")
+    fields = F.when(size < _SHORT_LINE, size + 1).otherwise(piece_count("line_text", separator))
+    passing = fields_in_passing("line_text", separator) if multiline else F.lit(0)
     has_bom = F.col("line_text").startswith("\ufeff")
     stretches = lines.groupBy("file_id", F.spark_partition_id()).agg(
         F.min(F.when(~is_blank_line("line_text"), F.col("line_no"))).alias("header_no"),
@@ -132,7 +148,8 @@ def _measure(lines: DataFrame) -> tuple[DataFrame, _Extent]:
         F.min("line_no").alias("first"),
         F.max("line_no").alias("last"),
         F.max(F.when(has_bom, F.col("line_no"))).alias("last_bom"),
-        F.max(F.when(is_long, piece_count("line_text", ","))).alias("fields"),
+        F.max(fields * (2 if multiline else 1)).alias("at_ends"),
+        F.coalesce(F.sum(passing), F.lit(0)).alias("passing"),
     )
     files = materialize(
         stretches.groupBy("file_id").agg(
@@ -141,7 +158,7 @@ def _measure(lines: DataFrame) -> tuple[DataFrame, _Extent]:
             F.count("*").alias("stretches"),
             (F.max("last").cast("double") - F.min("first") + 1).alias("span"),
             (F.max("last_bom") > F.min("header_no")).cast("int").alias("inner_bom"),
-            F.max("fields").alias("fields"),
+            (F.max("at_ends") + F.sum("passing")).alias("fields"),
         )
     )
     sums = map(F.sum, ["lines", "stretches", "span", "inner_bom"])
@@ -159,12 +176,13 @@ def _can_stay_in_place(extent: _Extent, length: int) -> bool:
     return few_stretches and extent.files <= _MOST_FILES and not extent.files_with_inner_bom
 
 
-def _kept_by_line_reader(lines: DataFrame) -> DataFrame:
+def _kept_by_line_reader(parts: DataFrame, separator: str) -> DataFrame:
     """Spark skips a line of only tabs or other control characters; an empty last field saves it."""
     line = F.col("line_text")
     only_controls = (line < "!") & line.rlike(r"\A *+[\x00-\x20]++\z")
-    kept = F.when(only_controls, F.concat(line, F.lit(","))).otherwise(line)
-    return lines.withColumn("line_text", kept)
+    at_risk = only_controls & (F.col("part") != _HEADER_PART)
+    kept = F.when(at_risk, F.concat(line, F.lit(separator))).otherwise(line)
+    return parts.withColumn("line_text", kept)
 
 
 def _parts_in_place(lines: DataFrame, files: DataFrame) -> DataFrame:
