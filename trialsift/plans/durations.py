@@ -1,20 +1,27 @@
 """Jobs on how long trials take: overall, by study type, by condition and by sponsor."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialsift.functions.columns import is_filled
+from trialsift.functions.dates import months_from
 from trialsift.functions.numbers import head_count
 from trialsift.functions.text import distinct_items
 from trialsift.operators.dates import mean_duration_by_policy, with_duration
 from trialsift.operators.quantiles import QUARTILES, distribution
 from trialsift.operators.sketches import approx_quantiles
+from trialsift.operators.survival import kaplan_meier
 from trialsift.plans.inputs import cleaned_trials, dated_trials, raw_records
-from trialsift.registry import DATE_FIELDS, MIN_ROWS
+from trialsift.registry import COMPLETED, DATE_FIELDS, MIN_ROWS
 
 # About the square root of the greatest head count, so that bands and their values are both few.
 ENROLLMENT_BAND = 2**15
 
+# The day on which the registry was exported. Later completion dates are only plans.
+OBSERVED_UNTIL = date(2025, 1, 1)
+
 
 def duration_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, spread, range and quartiles of trial length; each quartile is a real length."""
@@ -74,3 +81,21 @@ def study_type_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def mean_duration_by_date_policy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean trial length when dates without a day are dropped, and when they mean the first."""
     return mean_duration_by_policy(raw_records(spark, data_dir), *DATE_FIELDS)
+
+
+def time_to_completion_curve(
+    spark: SparkSession, data_dir: str, observed_until: date = OBSERVED_UNTIL
+) -> DataFrame:
+    """Per frequent study type and month, the estimated share of trials not yet completed.
+
+    A trial that was given up, or was still running on ``observed_until``, counts as under way for
+    as long as it was observed, but never as completed.
+    """
+    start, end, last_day = F.col("start_date"), F.col("completion_date"), F.lit(observed_until)
+    seen_until = F.least(end, last_day)
+    typed = dated_trials(spark, data_dir).where(F.col("study_type").isNotNull())
+    month = F.ceil(months_from(start, seen_until)).cast("int")
+    observed = typed.where(start <= seen_until).withColumn("month", month)
+    completed = (F.col("study_status") == COMPLETED) & (end <= last_day)
+    curve = kaplan_meier(observed, "study_type", "month", completed, MIN_ROWS)
+    return curve.withColumnsRenamed({"n_events": "n_completed", "survival": "share_unfinished"})

@@ -8,8 +8,11 @@ from trialsift.functions.columns import computed_once, is_filled
 from trialsift.functions.dates import months_from
 from trialsift.operators.ordering import with_next
 from trialsift.operators.versions import with_validity
+from trialsift.plans.inputs import raw_records
 from trialsift.registry import VERSION_ORDER
 from trialsift.sources.tables import read_table
+from trialsift.sources.workspace import materialize
+from trialsift.trial_table import field_changes, latest_updates
 
 _SECONDS_PER_DAY = 24 * 60 * 60
 
@@ -28,19 +31,27 @@ def trial_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often an update takes a trial from one status to another, and after how many days.
+    """How often trials move from one status to another, and how many days they spent in the first.
 
-    Updates count once and in the order in which they were made, not received. Those without a
-    status are passed over. Moves such as from completed back to recruiting point to bad updates.
+    The days run from the update that first gave the status, and count only if both updates are
+    dated. Updates count once and in the order in which they were made, not received. Those without
+    a status are passed over. Moves such as from completed back to recruiting point to bad updates.
     """
+
+    def paired(rows: DataFrame) -> DataFrame:
+        return with_next(rows, "nct_number", VERSION_ORDER, also=["study_status"])
+
     stated = _numbered_updates(spark, data_dir).where(is_filled("study_status"))
-    versions = stated.select("nct_number", *VERSION_ORDER, "study_status").distinct()
-    steps = with_next(versions, "nct_number", VERSION_ORDER, also=["study_status"]).select(
+    version = [*VERSION_ORDER, "study_status"]
+    steps = paired(stated.select("nct_number", *version).distinct())
+    firsts = steps.groupBy("nct_number").agg(F.min(F.struct(version)).alias("first"))
+    moves = steps.where("study_status != next.study_status").select("next.*")
+    stays = paired(firsts.select("nct_number", "first.*").union(moves)).where("next IS NOT NULL")
+    changes = stays.select(
         F.col("study_status").alias("from_status"),
         F.col("next.study_status").alias("to_status"),
         F.timestamp_diff("SECOND", "updated_at", "next.updated_at").alias("seconds"),
     )
-    changes = steps.where(F.col("from_status") != F.col("to_status"))
     return changes.groupBy("from_status", "to_status").agg(
         F.count("*").alias("n_changes"),
         (F.avg("seconds") / _SECONDS_PER_DAY).alias("mean_days_between"),
@@ -66,3 +77,9 @@ def completion_date_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     first, latest = F.col("first_completion"), F.col("latest_completion")
     moved = trials.where(first != latest).withColumn("months_moved", months_from(first, latest))
     return moved.withColumn("changes_year", F.year(first) != F.year(latest))
+
+
+def audit_trial_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Field by field, what merging each trial's latest update would change, fill in or lose."""
+    revised = materialize(latest_updates(read_table(spark, data_dir, "trial_updates")))
+    return field_changes(raw_records(spark, data_dir), revised)
