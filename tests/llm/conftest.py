@@ -1,3 +1,5 @@
+import os
+
 import pytest
 
 from trialsift.llm import jobs
@@ -5,5 +7,13 @@ from trialsift.llm.lattice import Vocabulary
 
 
 @pytest.fixture(scope="session")
-def vocabulary():
-    return Vocabulary.from_ranks(jobs.tokenizer_file(jobs.LANGUAGE_VOCABULARY))
+def tokenizer_dir():
+    """The folder that holds the public tokenizers."""
+    if jobs.TOKENIZER_FOLDER_VARIABLE not in os.environ:
+        pytest.skip(f"{jobs.TOKENIZER_FOLDER_VARIABLE} does not name the tokenizers")
+    return os.environ[jobs.TOKENIZER_FOLDER_VARIABLE]
+
+
+@pytest.fixture(scope="session")
+def vocabulary(tokenizer_dir):
+    return Vocabulary.from_ranks(jobs.tokenizer_file(jobs.LANGUAGE_VOCABULARY, tokenizer_dir))

@@ -69,6 +69,15 @@ def test_chains_and_crowds_over_many_pages(spark, monkeypatch, either_join):
     assert bag(found) == Counter(brute_force.similarity_groups(rows))
 
 
+def test_the_join_lists_every_link_between_different_sets(spark, monkeypatch):
+    monkeypatch.setattr(signature_tree, "PAGE_ENTRIES", 8)
+    rows = [(i, edited(prose(i % 3, 100), i, 1 + i % 2)) for i in range(60)]
+    sets = [brute_force.shingles_of(text) for _, text in rows]
+    pairs = [(i, j, len(a & b) / len(a | b)) for (i, a), (j, b) in combinations(enumerate(sets), 2)]
+    found = jaccard.similar_pairs(documents(spark, [*rows, (99, rows[4][1].upper()), (98, None)]))
+    assert bag(found) == Counter([(4, 99, 1.0), *[pair for pair in pairs if pair[2] >= 0.8]])
+
+
 def test_one_row_of_each_group_stays(spark):
     text = prose(0, 100)
     kept = [(2, text), (2, prose(1, 100)), (None, prose(2, 100)), (7, None), (8, None), (9, " ")]

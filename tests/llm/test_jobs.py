@@ -10,6 +10,8 @@ from trialsift.llm import jobs, statements
 from trialsift.sources.tables import read_table
 from trialsift.sources.workspace import materialize
 
+pytestmark = pytest.mark.usefixtures("tokenizer_dir")
+
 STATEMENTS = {
     jobs.archived_pages: statements.ARCHIVED_PAGES,
     jobs.benchmark_overlap: statements.BENCHMARK_OVERLAP,

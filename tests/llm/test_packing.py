@@ -10,6 +10,8 @@ from tests.helpers import bag, frame
 from tests.llm.samples import documents, odd_rows, prose
 from trialsift.llm import jobs, packing, tokens
 
+pytestmark = pytest.mark.usefixtures("tokenizer_dir")
+
 PIECES = "doc_id bigint, length bigint, item string, offset string"
 
 

@@ -19,17 +19,18 @@ rows give no rows.
 """
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialsift.llm import batches, corpus
 from trialsift.llm.corpus import ROW_KEY
-from trialsift.llm.signature_tree import fits_adjacent_pages, spanning_links
+from trialsift.llm.signature_tree import find_links, fits_adjacent_pages
 from trialsift.operators.components import connected_components
 from trialsift.operators.skew import Lookup, salted_join
 from trialsift.sources.workspace import materialize
@@ -72,6 +73,30 @@ def drop_near_duplicates(
     return kept.union(twins.dropDuplicates(ROW_KEY).select("row.*"))
 
 
+def similar_pairs(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT
+) -> DataFrame:
+    """The join itself: ``doc_id``, a later ``other_id`` and their exact ``similarity``.
+
+    Rows with equal sets are paired only with the first of them, which stands for all in the links
+    between different sets. Every such link is listed, so prefer ``near_duplicate_groups`` where
+    there are large groups of near copies.
+    """
+    rows, classes, zoned = _prepare(docs, shingle_words, min_percent)
+    links = find_links(zoned, min_percent, spanning=False)
+    for side, other in [("left", "right"), ("right", "left")]:
+        named = classes.select("node", F.struct(*ROW_KEY, "doc_id", "size")).toDF(side, side[0])
+        links = Lookup(named, [side]).join(links, "inner", spread_by=[other])
+    different = links.selectExpr(
+        "least(l, r).doc_id AS doc_id",
+        "greatest(l, r).doc_id AS other_id",
+        "overlap / (l.size + r.size - overlap) AS similarity",
+    )
+    firsts = classes.select("digest", _identity().alias("first"))
+    equal = salted_join(rows, firsts, ["digest"], "inner", ["node"]).where("node != first.node")
+    return different.union(equal.select("first.doc_id", "doc_id", F.lit(1.0)))
+
+
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     """The sorted, distinct hashes of each text's runs of ``width`` words."""
     words = batches.split_words(pc.ascii_lower(texts))
@@ -109,27 +134,46 @@ def _with_sets(texts: DataFrame, width: int, share: float = 1.0) -> DataFrame:
     return texts.mapInArrow(describe, f"{carried}, {_SET_COLUMNS}")
 
 
-def _with_first_of_group(docs: DataFrame, width: int, min_percent: int) -> DataFrame:
-    """Per row: ``doc_id``, its key, its set's ``size``, and key and id of its group's ``first``."""
+class _Corpus(NamedTuple):
+    """Stored tables of the shingle sets, each with a ``node`` number and the set's ``size``."""
+
+    rows: DataFrame  # every row's id, key and the ``digest`` of its set
+    classes: DataFrame  # the same for the first row of each distinct, non-empty set
+    zoned: DataFrame  # the shared ``tokens`` and ``zone`` of those that may be similar to another
+
+
+def _identity() -> Column:
+    """Names a row, and sorts as its id does."""
+    return F.struct(*ROW_KEY, "doc_id", "node")
+
+
+def _prepare(docs: DataFrame, width: int, min_percent: int) -> _Corpus:
     texts = corpus.keyed_texts(docs)
     described = _with_sets(texts, width, share=_SCREEN_MARGIN * (1 - min_percent / 100))
     # The numbers are stored with the rows, so a retried task cannot change what they refer to.
     rows = materialize(described.withColumn("node", F.monotonically_increasing_id()))
-    itself = F.struct(*ROW_KEY, "doc_id", "node")
-    distinct = rows.where("size > 0").groupBy("digest", "size").agg(F.min(itself).alias("first"))
-    classes = materialize(distinct.select("digest", "size", "first.*"))
+    equal = rows.where("size > 0").groupBy("digest", "size")
+    firsts = equal.agg(F.min(_identity()).alias("first"))
+    classes = materialize(firsts.select("digest", "size", "first.*"))
 
     hopeful = materialize(_screen(rows, classes, min_percent))
     chosen = corpus.join_by_row(texts, hopeful, "inner").select("node", "text")
     whole = materialize(_with_sets(chosen.dropDuplicates(["node"]), width))
-    components = _similar_components(materialize(_shared_parts(whole, min_percent)), min_percent)
+    sets = materialize(_shared_parts(whole, min_percent))
+    zoned = materialize(sets.join(_zones(sets, min_percent), "node"))
+    return _Corpus(rows.drop("tokens"), classes, zoned.withColumn("group", F.col("node")))
 
+
+def _with_first_of_group(docs: DataFrame, width: int, min_percent: int) -> DataFrame:
+    """Per row: ``doc_id``, its key, its set's ``size``, and key and id of its group's ``first``."""
+    rows, classes, zoned = _prepare(docs, width, min_percent)
+    components, itself = _similar_components(zoned, min_percent), _identity()
     members = materialize(classes.join(components, "node"))
     firsts = materialize(members.groupBy("component").agg(F.min(itself).alias("first")))
     linked = Lookup(firsts, ["component"]).join(members, "inner", ["node"])
     alone = classes.join(components, "node", "left_anti").withColumn("first", itself)
     by_set = linked.select("digest", "first").union(alone.select("digest", "first"))
-    named = salted_join(rows.drop("tokens"), by_set, ["digest"], "left", spread_by=["node"])
+    named = salted_join(rows, by_set, ["digest"], "left", spread_by=["node"])
     return named.withColumn("first", F.coalesce("first", itself))
 
 
@@ -169,11 +213,10 @@ def _zones(sets: DataFrame, min_percent: int) -> DataFrame:
     return connected_components(edges).toDF("node", "zone")
 
 
-def _similar_components(sets: DataFrame, min_percent: int) -> DataFrame:
+def _similar_components(zoned: DataFrame, min_percent: int) -> DataFrame:
     """The ``component`` of each ``node`` that is similar to another."""
-    zoned = materialize(sets.join(_zones(sets, min_percent), "node"))
-    near = spanning_links(zoned.withColumn("group", F.col("node")), min_percent, adjacent_only=True)
-    components = connected_components(near)
+    near = find_links(zoned, min_percent, adjacent_only=True)
+    components = connected_components(near.drop("overlap"))
 
     group = F.coalesce("component", "node")
     grouped = zoned.join(components, "node", "left").withColumn("group", group)
@@ -183,4 +226,5 @@ def _similar_components(sets: DataFrame, min_percent: int) -> DataFrame:
     if unsettled.isEmpty():
         return components
     remaining = materialize(Lookup(unsettled, ["zone"]).join(grouped, "left_semi", ["node"]))
-    return connected_components(components.union(spanning_links(remaining, min_percent)))
+    further = find_links(remaining, min_percent)
+    return connected_components(components.union(further.drop("overlap")))

@@ -44,20 +44,28 @@ def find_spans(docs: DataFrame, min_disclosure: float = 0.9, min_texts: int = 3)
 
 
 def sanitize(
-    docs: DataFrame, min_disclosure: float = 0.9, remove_from: float = 1.0, min_texts: int = 3
+    docs: DataFrame,
+    min_disclosure: float = 0.9,
+    remove_from: float = 1.0,
+    min_texts: int = 3,
+    length_column: str | None = None,
 ) -> DataFrame:
     """All rows and columns, with the spans of ``find_spans`` replaced in ``text``.
 
     Personal data is generalised to its kind, as in ``[EMAIL]``. A revealing term is generalised to
     ``[NUMBER]``, ``[NAME]`` or ``[WORD]``, or removed if its disclosure reaches ``remove_from``.
+    Where a text changes, its new number of characters goes into ``length_column``.
     """
     rows = corpus.wrapped(docs, F.col("doc_id"), corpus.text_digest().alias("digest"))
     found = _spans_by_text(docs, min_disclosure, min_texts).join(rows, "left", ["doc_id"])
     text, spans = F.col("row.text"), F.col("spans")
     # With four bytes to each code point, a cut costs the same wherever it is in the text.
     masked = bind(F.encode(text, "UTF-32"), lambda wide: _masked(wide, spans, remove_from))
-    cleaned = F.col("row").withField("text", F.when(spans.isNull(), text).otherwise(masked))
-    return found.select(F.inline(F.array(cleaned)))
+    changed = F.col("row").withField("text", masked)
+    if length_column:
+        length = F.length(masked).cast(docs.schema[length_column].dataType)
+        changed = changed.withField(length_column, length)
+    return found.select(F.inline(F.array(F.when(spans.isNull(), F.col("row")).otherwise(changed))))
 
 
 def _spans_by_text(docs: DataFrame, min_disclosure: float, min_texts: int) -> Lookup:

@@ -22,24 +22,26 @@ PAGE_ENTRIES = 128
 
 # A set counts as at least this many tokens, so a leaf page is bounded in sets and in tokens.
 _TOKENS_PER_ENTRY = 512
-_PAIRS = "left bigint, right bigint"
+_PAIRS = "left bigint, right bigint, overlap bigint"
 
 
-def spanning_links(sets: DataFrame, min_percent: int, adjacent_only: bool = False) -> DataFrame:
-    """A stored table of pairs of ``node``s whose sets are similar, enough to connect all that are.
+def find_links(
+    sets: DataFrame, min_percent: int, spanning: bool = True, adjacent_only: bool = False
+) -> DataFrame:
+    """A stored table of the nodes ``left`` and ``right`` of similar sets, with their ``overlap``.
 
     ``sets`` has a ``node``, the ``size`` of its set, those of its ``tokens`` that others share, and
-    the labels ``zone`` and ``group`` of ``signatures``. A pair that is known to be connected is not
-    compared. With ``adjacent_only`` a page meets only itself and the next, which takes linear time
-    and may miss links.
+    the labels ``zone`` and ``group`` of ``signatures``. With ``spanning``, a pair that is known to
+    be connected is not compared, which leaves just enough links to connect all similar sets. With
+    ``adjacent_only`` a page meets only itself and the next, which is quick but may miss links.
     """
     levels = _build(sets)
-    pairs = sets.sparkSession.range(1).selectExpr("id AS left", "id AS right")
+    pairs = sets.sparkSession.range(1, numPartitions=1).selectExpr("id AS left", "id AS right")
     for pages in reversed(levels[1:]):
-        pairs = materialize(_descend(pairs, pages, min_percent))
+        pairs = materialize(_descend(pairs, pages, min_percent, spanning))
         if adjacent_only:
             pairs = pairs.where("right - left <= 1")
-    return materialize(_descend(pairs, levels[0], min_percent))
+    return materialize(_descend(pairs, levels[0], min_percent, spanning))
 
 
 def fits_adjacent_pages(sets: DataFrame) -> DataFrame:
@@ -93,7 +95,7 @@ def _pages(entries: DataFrame) -> DataFrame:
     return materialize(pages)
 
 
-def _descend(pairs: DataFrame, pages: DataFrame, min_percent: int) -> DataFrame:
+def _descend(pairs: DataFrame, pages: DataFrame, min_percent: int, spanning: bool) -> DataFrame:
     """The pairs of entries that survive within pairs of pages; of sets, only those verified."""
 
     def traverse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,11 +103,12 @@ def _descend(pairs: DataFrame, pages: DataFrame, min_percent: int) -> DataFrame:
             is_same, left, right = row[0].as_py(), row[1].values, row[2].values
             both = [_signatures(page.field("signature")) for page in (left, right)]
             i, j = signatures.surviving_pairs(*both, is_same, min_percent)
+            overlaps = np.zeros(len(i), np.int64)
             if "tokens" in left.type.names:
-                verified = _verify(left, right, i, j, min_percent)
-                i, j = i[verified], j[verified]
-            ends = {"left": left.field("node").take(i), "right": right.field("node").take(j)}
-            yield pa.record_batch(ends)
+                overlaps = _verify(left, right, i, j, min_percent, spanning)
+                i, j, overlaps = (column[overlaps > 0] for column in (i, j, overlaps))
+            ends = [left.field("node").take(i), right.field("node").take(j)]
+            yield pa.record_batch([*ends, pa.array(overlaps)], ["left", "right", "overlap"])
 
     lefts, rights = (pages.toDF(side, f"{side}_page") for side in ("left", "right"))
     opened = pairs.join(lefts, "left").join(rights, "right")
@@ -117,22 +120,29 @@ def _signatures(encoded: pa.Array) -> np.ndarray:
 
 
 def _verify(
-    left: pa.StructArray, right: pa.StructArray, i: np.ndarray, j: np.ndarray, min_percent: int
-) -> list[int]:
-    """Which candidate pairs are similar and connect two groups that no earlier one has."""
+    left: pa.StructArray,
+    right: pa.StructArray,
+    i: np.ndarray,
+    j: np.ndarray,
+    min_percent: int,
+    spanning: bool,
+) -> np.ndarray:
+    """The overlap of each candidate pair that is similar and not within a group; otherwise 0."""
     firsts, seconds = _signatures(left.field("signature")), _signatures(right.field("signature"))
     first_groups, second_groups = firsts["first_group"].copy(), seconds["first_group"].copy()
     sizes = firsts["min_size"][i] + seconds["min_size"][j]
     first_sets, second_sets = left.field("tokens"), right.field("tokens")
-    verified = []
+    overlaps = np.zeros(len(i), np.int64)
     for number, (a, b) in enumerate(zip(i.tolist(), j.tolist(), strict=True)):
         kept, absorbed = first_groups[a], second_groups[b]
         if kept == absorbed:
             continue
         tokens = first_sets[a].values.to_numpy(), second_sets[b].values.to_numpy()
         overlap = len(np.intersect1d(*tokens, assume_unique=True))
-        if 100 * overlap >= min_percent * (sizes[number] - overlap):
-            verified.append(number)
+        if 100 * overlap < min_percent * (sizes[number] - overlap):
+            continue
+        overlaps[number] = overlap
+        if spanning:
             first_groups[first_groups == absorbed] = kept
             second_groups[second_groups == absorbed] = kept
-    return verified
+    return overlaps
