@@ -73,8 +73,14 @@ def _same(left, right):
     return type(left) is type(right) and left == right
 
 
+def _with_dicts(row):
+    """The row with its lists of structs as DuckDB gives them."""
+    return [[item.asDict() for item in cell] if isinstance(cell, list) else cell for cell in row]
+
+
 def assert_same_rows(actual, expected):
     """The same rows in any order; floats may differ by the order in which they were summed."""
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
+    actual = map(_with_dicts, actual)
     for found, wanted in zip(sorted(actual, key=_order), sorted(expected, key=_order)):
         assert len(found) == len(wanted) and all(map(_same, found, wanted)), (found, wanted)
