@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -76,6 +77,18 @@ def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in stored.inputFiles())
 
 
+def test_a_stored_function_leaves_only_its_result(spark):
+    given, steps = workspace.materialize(spark.range(3)), []
+
+    @workspace.stored
+    def doubled(df):
+        steps.append(workspace.materialize(df.union(df)).inputFiles()[0])
+        return df.union(df)
+
+    assert doubled(given).count() == 2 * given.count() == 6
+    assert not Path(urlparse(steps[0]).path).exists()
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

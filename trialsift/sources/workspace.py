@@ -2,6 +2,10 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import wraps
+from typing import ParamSpec
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +17,11 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # Once a table is written its shuffle files are of no use, so Spark need not keep them.
 RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+_Arguments = ParamSpec("_Arguments")
+
+# The scratch folders made so far by the innermost function that is marked with ``stored``.
+_own_folders: ContextVar[list[str]] = ContextVar("own_folders")
+
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds ``path``, and the path as that file system takes it."""
@@ -48,6 +57,7 @@ def scratch_folder(spark: SparkSession) -> str:
     file_system, location = hadoop_path(spark, path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+    _own_folders.get([]).append(path)
     return f"{path}/files"
 
 
@@ -61,3 +71,24 @@ def materialize(df: DataFrame) -> DataFrame:
     with session_settings(df.sparkSession, RELEASE_SHUFFLES):
         df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def stored(build: Callable[_Arguments, DataFrame]) -> Callable[_Arguments, DataFrame]:
+    """Decorator: ``materialize`` a function's result, and remove the scratch tables it made."""
+
+    @wraps(build)
+    def build_and_store(*args: _Arguments.args, **kwargs: _Arguments.kwargs) -> DataFrame:
+        made = []
+        outer = _own_folders.set(made)
+        try:
+            plan = build(*args, **kwargs)
+        finally:
+            _own_folders.reset(outer)
+        result = materialize(plan)
+        for path in made:
+            file_system, location = hadoop_path(result.sparkSession, path)
+            file_system.delete(location, True)
+            file_system.cancelDeleteOnExit(location)
+        return result
+
+    return build_and_store
