@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from trialsift.llm.corpus import matches
 from trialsift.operators.skew import Lookup, salted_join
-from trialsift.sources.workspace import materialize
+from trialsift.sources.workspace import materialize, stored
 
 # A term is a run of letters and digits, in any case.
 TERM = r"[\p{L}\p{N}\p{M}]+"
 
 
+@stored
 def revealing_terms(
     texts: DataFrame, mentions: DataFrame, min_disclosure: float, min_texts: int
 ) -> DataFrame:
@@ -54,8 +55,7 @@ def revealing_terms(
     )
     risky = materialize(measured.where(F.col("disclosure") >= min_disclosure))
     exposed = Lookup(risky, ["subject", "term"]).join(pairs, "inner", spread_by=["digest"])
-    highest = F.max("disclosure").alias("disclosure")
-    return materialize(exposed.groupBy("digest", "term").agg(highest))
+    return exposed.groupBy("digest", "term").agg(F.max("disclosure").alias("disclosure"))
 
 
 def distinct_texts(texts: DataFrame, wanted: DataFrame) -> DataFrame:

@@ -33,7 +33,7 @@ from trialsift.llm.corpus import ROW_KEY
 from trialsift.llm.signature_tree import find_links, fits_adjacent_pages
 from trialsift.operators.components import connected_components
 from trialsift.operators.skew import Lookup, salted_join
-from trialsift.sources.workspace import materialize
+from trialsift.sources.workspace import materialize, stored
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
@@ -158,12 +158,11 @@ def _prepare(docs: DataFrame, width: int, min_percent: int) -> _Corpus:
 
     hopeful = materialize(_screen(rows, classes, min_percent))
     chosen = corpus.join_by_row(texts, hopeful, "inner").select("node", "text")
-    whole = materialize(_with_sets(chosen.dropDuplicates(["node"]), width))
-    sets = materialize(_shared_parts(whole, min_percent))
-    zoned = materialize(sets.join(_zones(sets, min_percent), "node"))
+    zoned = _zoned(_with_sets(chosen.dropDuplicates(["node"]), width), min_percent)
     return _Corpus(rows.drop("tokens"), classes, zoned.withColumn("group", F.col("node")))
 
 
+@stored
 def _with_first_of_group(docs: DataFrame, width: int, min_percent: int) -> DataFrame:
     """Per row: ``doc_id``, its key, its set's ``size``, and key and id of its group's ``first``."""
     rows, classes, zoned = _prepare(docs, width, min_percent)
@@ -188,9 +187,16 @@ def _screen(rows: DataFrame, classes: DataFrame, min_percent: int) -> DataFrame:
     return sized.where(100 * at_most_shared >= min_percent * F.col("size")).select(*ROW_KEY, "node")
 
 
+@stored
+def _zoned(sets: DataFrame, min_percent: int) -> DataFrame:
+    parts = _shared_parts(sets, min_percent)
+    return parts.join(_zones(parts, min_percent), "node")
+
+
+@stored
 def _shared_parts(sets: DataFrame, min_percent: int) -> DataFrame:
     """The sets that others share enough of, with only the shared ``tokens``, rarest first."""
-    tokens = sets.select("node", "size", F.explode("tokens").alias("token"))
+    tokens = materialize(sets).select("node", "size", F.explode("tokens").alias("token"))
     frequencies = tokens.groupBy("token").count().where("count > 1")
     shared = salted_join(tokens, frequencies, ["token"], "inner", spread_by=["node"])
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "token")))["token"]

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from trialsift.llm import corpus
 from trialsift.operators.ordering import with_position
 from trialsift.operators.skew import Lookup
-from trialsift.sources.workspace import materialize
+from trialsift.sources.workspace import materialize, stored
 
 _ROUTES = "array<struct<shard int, target int, quota bigint>>"
 
@@ -53,6 +53,7 @@ def shard_documents(docs: DataFrame, n_shards: int, max_steps: int = 8) -> DataF
     return slots.select("doc_id", "n_bytes", "text_crc32", "shard", "slot")
 
 
+@stored
 def balanced_shards(
     nodes: DataFrame, edges: DataFrame, n_shards: int, max_steps: int = 8
 ) -> DataFrame:
@@ -82,7 +83,7 @@ def balanced_shards(
 
     unlinked = _shuffled(nodes.join(placed, "node", "left_anti"))
     filled = unlinked.select("node", _bracket(F.col("position"), room).alias("shard"))
-    return materialize(placed.select("node", "shard").union(filled))
+    return placed.select("node", "shard").union(filled)
 
 
 def grant_quotas(demand: dict[tuple[int, int], int], room: list[int]) -> Counter:
@@ -100,6 +101,7 @@ def grant_quotas(demand: dict[tuple[int, int], int], room: list[int]) -> Counter
     return +quotas
 
 
+@stored
 def _wishes(placed: DataFrame, arcs: DataFrame) -> DataFrame:
     """A stored table of the nodes that would ``gain`` neighbours in a ``target`` shard.
 
@@ -123,7 +125,7 @@ def _wishes(placed: DataFrame, arcs: DataFrame) -> DataFrame:
     )
     contests = gains.join(rivals, "inner", spread_by=["rival"])
     beaten = contests.where("rival_gain > gain OR (rival_gain = gain AND rival > node)")
-    return materialize(hopeful.join(beaten.select("node").distinct(), "node", "left_anti"))
+    return hopeful.join(beaten.select("node").distinct(), "node", "left_anti")
 
 
 def _move(placed: DataFrame, wishes: DataFrame, quotas: Counter) -> DataFrame:

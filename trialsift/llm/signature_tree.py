@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from trialsift.llm import signatures
 from trialsift.operators.ordering import with_position
-from trialsift.sources.workspace import materialize
+from trialsift.sources.workspace import materialize, stored
 
 PAGE_ENTRIES = 128
 
@@ -25,6 +25,7 @@ _TOKENS_PER_ENTRY = 512
 _PAIRS = "left bigint, right bigint, overlap bigint"
 
 
+@stored
 def find_links(
     sets: DataFrame, min_percent: int, spanning: bool = True, adjacent_only: bool = False
 ) -> DataFrame:
@@ -41,7 +42,7 @@ def find_links(
         pairs = materialize(_descend(pairs, pages, min_percent, spanning))
         if adjacent_only:
             pairs = pairs.where("right - left <= 1")
-    return materialize(_descend(pairs, levels[0], min_percent, spanning))
+    return _descend(pairs, levels[0], min_percent, spanning)
 
 
 def fits_adjacent_pages(sets: DataFrame) -> DataFrame:

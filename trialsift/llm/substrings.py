@@ -24,7 +24,7 @@ from trialsift.llm.batches import Words, places_within, split_words, text_chunks
 from trialsift.llm.corpus import ROW_KEY, ROW_KEY_SCHEMA
 from trialsift.llm.recompression import anchored_stretches
 from trialsift.operators.skew import salted_join
-from trialsift.sources.workspace import materialize
+from trialsift.sources.workspace import materialize, stored
 
 WINDOW_WORDS = 35
 
@@ -49,32 +49,39 @@ def remove_repeats(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFra
     any other. Other columns are ignored, and no rows give no rows.
     """
     texts = corpus.keyed_texts(docs)
-    stretches = materialize(texts.mapInArrow(partial(_stretches, width=window_words), _STRETCHES))
+    judged = texts.join(_verdicts(texts, window_words).hint(_UNSORTED_JOIN), ROW_KEY, "left")
+    return judged.mapInArrow(partial(_without_repeats, width=window_words), _RESULT)
+
+
+@stored
+def _suspects(texts: DataFrame, width: int) -> DataFrame:
+    """Per row key: the ``suspect`` stretches, which share their anchor, and those ``doubtful``."""
+    stretches = materialize(texts.mapInArrow(partial(_stretches, width=width), _STRETCHES))
     anchors = stretches.groupBy("anchor").agg(
         F.count("*").alias("n"), (F.min("content") != F.max("content")).alias("in_doubt")
     )
     shared = materialize(anchors.where("n > 1").drop("n"))
     suspects = salted_join(stretches, shared, ["anchor"], "inner", [*ROW_KEY, "first"])
     stretch = F.struct("first", "n_windows")
-    by_row = materialize(
-        suspects.groupBy(ROW_KEY).agg(
-            F.collect_set(stretch).alias("suspect"),
-            F.collect_set(F.when(F.col("in_doubt"), stretch)).alias("doubtful"),
-        )
+    return suspects.groupBy(ROW_KEY).agg(
+        F.collect_set(stretch).alias("suspect"),
+        F.collect_set(F.when(F.col("in_doubt"), stretch)).alias("doubtful"),
     )
 
+
+@stored
+def _verdicts(texts: DataFrame, width: int) -> DataFrame:
+    """Per row key: its ``suspect`` stretches, and the windows in them ``cleared`` as unique."""
+    by_row = _suspects(texts, width)
     doubtful = by_row.where(F.size("doubtful") > 0).drop("suspect")
     windows = texts.join(doubtful.hint(_UNSORTED_JOIN), ROW_KEY).mapInArrow(
-        partial(_doubtful_windows, width=window_words), _WINDOWS
+        partial(_doubtful_windows, width=width), _WINDOWS
     )
     # The place of a window that occurs once survives the count, so nothing has to be joined back.
     only_place = [F.min(name).alias(name) for name in (*ROW_KEY, "first")]
     single = windows.groupBy("content").agg(F.count("*").alias("n"), *only_place).where("n = 1")
     cleared = single.groupBy(ROW_KEY).agg(F.collect_list("first").alias("cleared"))
-
-    verdicts = materialize(by_row.drop("doubtful").join(cleared, ROW_KEY, "left"))
-    judged = texts.join(verdicts.hint(_UNSORTED_JOIN), ROW_KEY, "left")
-    return judged.mapInArrow(partial(_without_repeats, width=window_words), _RESULT)
+    return by_row.drop("doubtful").join(cleared, ROW_KEY, "left")
 
 
 def _stretches(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
