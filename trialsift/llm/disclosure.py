@@ -9,7 +9,7 @@ model for document redaction and sanitization", 2016). Probabilities are shares
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trialsift.llm.corpus import matches
+from trialsift.llm.corpus import matches, text_digest, with_copy_weight
 from trialsift.operators.skew import Lookup, salted_join
 from trialsift.sources.workspace import materialize, stored
 
@@ -19,20 +19,20 @@ TERM = r"[\p{L}\p{N}\p{M}]+"
 
 @stored
 def revealing_terms(
-    texts: DataFrame, mentions: DataFrame, min_disclosure: float, min_texts: int
+    docs: DataFrame, texts: DataFrame, mentions: DataFrame, min_disclosure: float, min_texts: int
 ) -> DataFrame:
     """A stored table of each ``digest``, ``term`` and highest ``disclosure`` that reach the limits.
 
-    ``texts`` has the columns of ``corpus.with_copy_weight``, and ``mentions`` names the protected
-    ``entity`` values of each ``digest``. A term must stand with an entity in ``min_texts`` texts,
-    since any rare word would seem to reveal whatever it was once seen with.
+    ``docs`` is the whole corpus. ``mentions`` names the protected ``entity`` values of each
+    ``digest``, and ``texts`` has those digests' ``text`` once. A term must stand with an entity in
+    ``min_texts`` texts, since any rare word would seem to reveal whatever it was once seen with.
 
     Terms are paired with the entities of their text only after those that cannot reach the limits
     are gone: terms that are too rare or too common, and entities that are too rare.
     """
     subjects = materialize(_subjects(mentions.distinct(), min_texts))
     most_mentions = subjects.agg(F.max("n_subject")).first()[0] or 1
-    n_texts = round(texts.agg(F.sum("weight")).first()[0] or 1)
+    n_texts = docs.select(text_digest()).distinct().count() or 1
 
     def disclosure(together: Column, n_subject: Column) -> Column:
         supplied = F.log(together / F.col("n_term") * n_texts / n_subject)
@@ -42,10 +42,10 @@ def revealing_terms(
         limit = F.pow(n_subject, min_disclosure) * n_texts ** (1 - min_disclosure)
         return F.col("n_term") <= F.ceil(limit)
 
-    frequencies = _terms(texts, "weight").groupBy("term")
+    frequencies = _terms(with_copy_weight(docs), "weight").groupBy("term")
     counted = frequencies.agg(F.round(F.sum("weight")).cast("bigint").alias("n_term"))
     telling = counted.where((F.col("n_term") >= min_texts) & can_reveal(F.lit(most_mentions)))
-    nearby = _terms(materialize(distinct_texts(texts, subjects)), "digest")
+    nearby = _terms(materialize(texts.join(subjects, "digest", "left_semi")), "digest")
     candidates = salted_join(nearby, telling, ["term"], "inner", spread_by=["digest"])
     pairs = materialize(candidates.join(subjects, "digest").where(can_reveal(F.col("n_subject"))))
 
@@ -58,13 +58,6 @@ def revealing_terms(
     return exposed.groupBy("digest", "term").agg(F.max("disclosure").alias("disclosure"))
 
 
-def distinct_texts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """One row of ``digest`` and ``text`` for each digest that a stored table names."""
-    digests = Lookup(materialize(wanted.select("digest").distinct()), ["digest"])
-    chosen = digests.join(texts, "left_semi", spread_by=["doc_id"])
-    return chosen.select("digest", "text").dropDuplicates(["digest"])
-
-
 def _terms(texts: DataFrame, beside: str) -> DataFrame:
     terms = F.array_distinct(matches(F.lower("text"), TERM))
     return texts.select(beside, F.explode(terms).alias("term"))

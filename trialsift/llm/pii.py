@@ -12,10 +12,11 @@ changed.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trialsift.functions.columns import any_of
 from trialsift.llm import corpus, disclosure
 from trialsift.llm.corpus import bind, matches, places
 from trialsift.operators.skew import Lookup
-from trialsift.sources.workspace import materialize
+from trialsift.sources.workspace import materialize, stored
 
 # The kinds of personal data. Possessive repeats and look-behinds keep matching linear in the text.
 PATTERNS = {
@@ -38,7 +39,8 @@ def find_spans(docs: DataFrame, min_disclosure: float = 0.9, min_texts: int = 3)
     of an entity of that text, and stands with it in at least ``min_texts`` different texts.
     """
     rows = docs.select("doc_id", corpus.text_digest().alias("digest"))
-    found = _spans_by_text(docs, min_disclosure, min_texts).join(rows, "left", ["doc_id"])
+    by_text = Lookup(_spans_by_text(docs, min_disclosure, min_texts), ["digest"])
+    found = by_text.join(rows, "left", spread_by=["doc_id"])
     spans = F.transform("spans", lambda span: span.dropFields("free_from"))
     return found.select("doc_id", F.coalesce(spans, F.array()).alias("spans"))
 
@@ -57,7 +59,8 @@ def sanitize(
     Where a text changes, its new number of characters goes into ``length_column``.
     """
     rows = corpus.wrapped(docs, F.col("doc_id"), corpus.text_digest().alias("digest"))
-    found = _spans_by_text(docs, min_disclosure, min_texts).join(rows, "left", ["doc_id"])
+    by_text = Lookup(_spans_by_text(docs, min_disclosure, min_texts), ["digest"])
+    found = by_text.join(rows, "left", spread_by=["doc_id"])
     text, spans = F.col("row.text"), F.col("spans")
     # With four bytes to each code point, a cut costs the same wherever it is in the text.
     masked = bind(F.encode(text, "UTF-32"), lambda wide: _masked(wide, spans, remove_from))
@@ -68,18 +71,26 @@ def sanitize(
     return found.select(F.inline(F.array(F.when(spans.isNull(), F.col("row")).otherwise(changed))))
 
 
-def _spans_by_text(docs: DataFrame, min_disclosure: float, min_texts: int) -> Lookup:
-    """The ``spans`` of each ``digest`` that has any; ``free_from`` is where earlier ones end."""
-    texts = corpus.with_copy_weight(docs.select("doc_id", corpus.whole_text().alias("text")))
-    personal = materialize(_locate(texts, _personal_matches()).where(_is_valid()))
+@stored
+def _spans_by_text(docs: DataFrame, min_disclosure: float, min_texts: int) -> DataFrame:
+    """The ``spans`` of each ``digest`` that has any; ``free_from`` is where earlier ones end.
+
+    Beyond the counts of terms, all work is done on one copy of each text that matches a pattern.
+    """
+    texts = docs.select("doc_id", corpus.whole_text().alias("text"))
+    matching = texts.where(any_of(map(_may_hold, PATTERNS)))
+    digested = matching.select(corpus.text_digest().alias("digest"), "text")
+    suspects = materialize(digested.dropDuplicates(["digest"]))
+    found = F.concat(*[_matches(kind, pattern) for kind, pattern in PATTERNS.items()])
+    personal = materialize(_locate(suspects, found).where(_is_valid()))
 
     value = F.col("value")
     is_number = F.col("kind").isin("card", "phone")
     entity = F.when(is_number, _digits(value)).otherwise(F.lower(value)).alias("entity")
     mentions = personal.select("digest", entity)
-    revealing = disclosure.revealing_terms(texts, mentions, min_disclosure, min_texts)
+    revealing = disclosure.revealing_terms(texts, suspects, mentions, min_disclosure, min_texts)
 
-    exposed = disclosure.distinct_texts(texts, revealing)
+    exposed = suspects.join(revealing, "digest", "left_semi")
     terms = _locate(exposed, _matches(TERM_KIND, disclosure.TERM))
     marked = terms.withColumn("term", F.lower(value)).join(revealing, ["digest", "term"])
 
@@ -90,8 +101,7 @@ def _spans_by_text(docs: DataFrame, min_disclosure: float, min_texts: int) -> Lo
     # A term within personal data needs no span of its own.
     spans = spans.where((F.col("kind") != TERM_KIND) | (F.col("end") > F.col("free_from")))
     span = F.struct("start", "free_from", "end", "kind", "disclosure")
-    by_text = spans.groupBy("digest").agg(F.sort_array(F.collect_list(span)).alias("spans"))
-    return Lookup(materialize(by_text), ["digest"])
+    return spans.groupBy("digest").agg(F.sort_array(F.collect_list(span)).alias("spans"))
 
 
 def _matches(kind: str, pattern: str) -> Column:
@@ -113,20 +123,19 @@ def _matches(kind: str, pattern: str) -> Column:
     return bind(matches(text, pattern), with_gaps)
 
 
-def _personal_matches() -> Column:
-    found = {kind: _matches(kind, pattern) for kind, pattern in PATTERNS.items()}
+def _may_hold(kind: str) -> Column:
     # Every word starts like an address, so that pattern is only tried where it can succeed.
-    found["email"] = F.when(F.col("text").contains("@"), found["email"]).otherwise(F.array())
-    return F.concat(*found.values())
+    is_worth_trying = F.col("text").contains("@") if kind == "email" else F.lit(True)
+    return is_worth_trying & F.col("text").rlike(PATTERNS[kind])
 
 
 def _locate(texts: DataFrame, found: Column) -> DataFrame:
-    """One row of ``digest``, ``kind``, ``value``, ``start`` and ``end`` per match of a text."""
+    """One row of ``digest``, ``kind``, ``value``, ``start`` and ``end`` per match of each text."""
     rows = texts.select("digest", F.posexplode_outer(found).alias("number", "match"))
-    once = rows.where("match IS NOT NULL").select("digest", "number", "match.*").distinct()
+    rows = rows.where("match IS NOT NULL").select("digest", "number", "match.*")
     size = F.length("value")
     end = F.sum(F.col("gap") + size).over(Window.partitionBy("digest", "kind").orderBy("number"))
-    return once.select("digest", "kind", "value", (end - size).alias("start"), end.alias("end"))
+    return rows.select("digest", "kind", "value", (end - size).alias("start"), end.alias("end"))
 
 
 def _digits(value: Column) -> Column:
