@@ -1,9 +1,10 @@
 """What the corpus operators compute, stated in plain Python with no regard for speed."""
 
+import math
 import re
 import string
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, product
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -111,3 +112,21 @@ def personal_spans(text):
         for match in re.finditer(pattern, text or "")
         if _is_valid(kind, match[0])
     ]
+
+
+def revealing_terms(texts, min_disclosure, min_texts):
+    """Per distinct text of plain words and addresses, the highest disclosure of each risky term."""
+    terms = {text: set(re.findall(r"[^\W_]+", text.lower())) for text in texts}
+    entities = {text: {text[start:end] for _, start, end in personal_spans(text)} for text in terms}
+    seen = Counter(item for text in terms for item in [*terms[text], *entities[text]])
+    pairs = {text: list(product(entities[text], terms[text])) for text in terms}
+    together = Counter(pair for text in terms for pair in pairs[text])
+
+    found = {text: {} for text in terms}
+    for text, own in found.items():
+        for entity, term in pairs[text]:
+            prior = seen[entity] / len(terms)
+            share = math.log(together[entity, term] / seen[term] / prior) / -math.log(prior)
+            if together[entity, term] >= min_texts and share >= min_disclosure:
+                own[term] = max(own.get(term, 0), share)
+    return found

@@ -60,6 +60,24 @@ def test_terms_are_sanitised_by_how_much_they_disclose(spark, either_join):
     assert bag(pii.sanitize(docs)) == bag(documents(spark, masked + rest))
 
 
+def test_disclosure_matches_brute_force(spark):
+    draw = random.Random(1)
+
+    def text_about(people):
+        nicknames = [f"nick{draw.choice([person] * 9 + [person + 1])}" for person in people]
+        addresses = [f"p{person}@example.org" for person in people]
+        return " ".join([prose(draw.random(), 15), *nicknames, *addresses])
+
+    texts = [text_about(draw.sample(range(60), draw.choice([0, 0, 1, 2]))) for _ in range(400)]
+    expected = brute_force.revealing_terms(texts, 0.8, 2)
+    assert sum(map(len, expected.values())) > 100
+    for doc_id, spans in pii.find_spans(documents(spark, enumerate(texts * 2)), 0.8).collect():
+        text = texts[doc_id % len(texts)]
+        found = {text[span.start : span.end]: span.disclosure for span in spans if span.disclosure}
+        outside = {term: share for term, share in expected[text].items() if term in text.split()}
+        assert found == pytest.approx(outside)
+
+
 def test_overlapping_spans_leave_nothing_behind(spark):
     rows = [(1, f"\ufeff😀 {CARD} +1 555 010 0199 10.0.0.1@example.org\ufeff"), (2, "+10.20.30.40")]
     masked = [(1, "\ufeff😀 [CARD] +1 555 010 0199 [EMAIL]\ufeff"), (2, "[PHONE]")]

@@ -28,10 +28,15 @@ PATTERNS = {
 TERM_KIND = "term"
 KINDS = [*PATTERNS, TERM_KIND]
 
+MIN_DISCLOSURE = 0.9
+MIN_TEXTS = 2
+
 _BYTE_ORDER_MARK = b"\x00\x00\xfe\xff"
 
 
-def find_spans(docs: DataFrame, min_disclosure: float = 0.9, min_texts: int = 3) -> DataFrame:
+def find_spans(
+    docs: DataFrame, min_disclosure: float = MIN_DISCLOSURE, min_texts: int = MIN_TEXTS
+) -> DataFrame:
     """Per row: ``doc_id`` and its ``spans``, in the order of their starts.
 
     A span has a ``start`` and an exclusive ``end`` in code points, a ``kind``, and for a term its
@@ -47,9 +52,9 @@ def find_spans(docs: DataFrame, min_disclosure: float = 0.9, min_texts: int = 3)
 
 def sanitize(
     docs: DataFrame,
-    min_disclosure: float = 0.9,
+    min_disclosure: float = MIN_DISCLOSURE,
     remove_from: float = 1.0,
-    min_texts: int = 3,
+    min_texts: int = MIN_TEXTS,
     length_column: str | None = None,
 ) -> DataFrame:
     """All rows and columns, with the spans of ``find_spans`` replaced in ``text``.
