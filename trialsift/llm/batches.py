@@ -32,6 +32,9 @@ def chunk_ranges(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[sl
     chunk = (np.cumsum(sizes) - sizes) // chunk_bytes
     for start, stop in pairwise([*np.flatnonzero(opens_run(chunk)), len(texts)]):
         yield slice(start, stop)
+    # A worker outlives its tasks, and would otherwise keep the most that any of them ever needed.
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def text_chunks(

@@ -36,9 +36,20 @@ END_OF_DOCUMENT = 1
 TOXIC_FROM = 0.3
 N_SHARDS = 16
 
+BATCH_SIZE_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, let it hand texts to Python 4 MiB at a time.
+
+    Every task holds several copies of a batch outside the heap, and the default size is 64 MiB.
+    """
+    spark.conf.set(BATCH_SIZE_SETTING, spark.conf.get(BATCH_SIZE_SETTING, "4m"))
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``documents``. A single file may be one row group, so its rows are dealt to all cores."""
+    use_small_batches(spark)
     docs = read_table(spark, data_dir, "documents")
     is_one_file = len(docs.inputFiles()) == 1
     return docs.repartition(spark.sparkContext.defaultParallelism) if is_one_file else docs
