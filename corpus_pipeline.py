@@ -16,11 +16,13 @@ from trialsift.sources.workspace import materialize
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that are null, have no letter, or clearly fit no labelled language."""
+    jobs.use_small_batches(spark)
     return language.keep_identified(docs, jobs.learn_languages(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of copies and near copies."""
+    jobs.use_small_batches(spark)
     return jaccard.drop_near_duplicates(docs)
 
 
@@ -36,6 +38,7 @@ def sanitize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every piece of every document its place in a sequence of 4096 tokens."""
+    jobs.use_small_batches(spark)
     return jobs.packing_plan(docs)
 
 
