@@ -65,28 +65,25 @@ def train_model(
     is_confirmed = F.coalesce(confirmed, F.lit(False)).alias("confirmed")
     texts = corpus.with_copy_weight(docs.select("doc_id", "text", is_confirmed))
     sizes = texts.groupBy("confirmed").agg(F.sum("weight").alias("texts"), F.count("*").alias("n"))
-    strata = {row.confirmed: row for row in sizes.collect()}
+    strata = sorted(sizes.collect())
+    n_texts = sum(stratum.texts for stratum in strata)
+    n_confirmed = sum(stratum.texts for stratum in strata if stratum.confirmed)
     prior = min(max(prior, 1e-6), 1 - 1e-6)
-    n_texts = sum(stratum.texts for stratum in strata.values())
-    terms = True in strata and _telling_terms(texts, strata[True].texts / n_texts, prior, max_terms)
+    terms = _telling_terms(texts, n_confirmed / n_texts, prior, max_terms) if n_confirmed else []
     if not terms:
         return ToxicityModel([], np.zeros(0), _logit(prior))
 
-    samples = [
-        _sample(texts.where(F.col("confirmed") == flag), terms, stratum.n, max_examples)
-        for flag, stratum in sorted(strata.items())
-    ]
     # Each row stands for its part of its stratum, so that the sample mirrors the corpus.
-    in_corpus = np.concatenate(
-        [
-            _normalized(sample["weight"].to_numpy()) * stratum.texts / n_texts
-            for sample, (_, stratum) in zip(samples, sorted(strata.items()), strict=True)
-        ]
-    )
+    samples, shares = [], []
+    for stratum in strata:
+        members = texts.where(F.col("confirmed") == stratum.confirmed)
+        samples.append(_sample(members, terms, stratum.n, max_examples))
+        shares.append(_normalized(samples[-1]["weight"].to_numpy()) * stratum.texts / n_texts)
+    in_corpus = np.concatenate(shares)
     examples = pa.concat_tables(samples)
     in_confirmed = _normalized(in_corpus * examples["confirmed"].to_numpy())
     features = examples["features"].combine_chunks()
-    penalty = _PENALTY * prior / strata[True].texts
+    penalty = _PENALTY * prior / n_confirmed
     weights, bias = minimize_risk(features, 2 * len(terms), in_confirmed, in_corpus, prior, penalty)
     return ToxicityModel(terms, weights, bias)
 
