@@ -11,7 +11,7 @@ from trialsift.functions.text import contains_any
 from trialsift.operators.skew import Lookup
 from trialsift.sources.workspace import materialize
 
-# At about this many terms, searching for each costs as much as looking up every gram of the text.
+# Up to this many terms are written into the plan, and each is searched for in every text.
 MAX_INLINE_TERMS = 64
 _GRAM_LENGTH = 4
 
