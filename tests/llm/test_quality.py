@@ -67,5 +67,14 @@ def test_a_text_is_judged_against_its_own_source(spark):
     assert [row.distance for row in verdicts if row.doc_id == 400] == [None, None]
 
 
+def test_a_flood_of_one_junk_text_does_not_become_the_norm(spark):
+    essays = [(i, prose(i, 60 + 5 * i), "aa", "essays") for i in range(60)]
+    junk = prose(0, 100).upper().replace(" ", " $$ ")
+    flood = [(i, junk, "aa", "essays") for i in range(1000, 1500)]
+    verdicts = judge_quality(documents(spark, essays + flood, FULL_DOCS))
+    expected = Counter((doc_id, doc_id < 1000) for doc_id, *_ in essays + flood)
+    assert bag(verdicts.select("doc_id", "kept")) == expected
+
+
 def test_no_documents(spark):
     assert judge_quality(documents(spark, [], FULL_DOCS)).isEmpty()

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialsift.llm import mcd
+from trialsift.llm.corpus import whole_text
 from trialsift.llm.text_statistics import text_statistics
 from trialsift.operators.skew import Lookup
 from trialsift.sources.workspace import materialize
@@ -22,22 +23,31 @@ def judge_quality(
     ``source``, which rests on the share ``support`` of the group and so ignores its junk. One is
     kept unless its Mahalanobis ``distance`` lies beyond the chi-square quantile ``confidence``.
 
-    A null language or source is a value like any other. Sources with under ``min_group`` such
-    texts are pooled within their language; if the pool is as small, its texts are kept with a null
-    distance. Null and empty texts fail the base rules. Repeated rows count each time, and get the
-    same verdict. Other columns are ignored, and an empty table gives an empty result.
+    Copies and repeated rows count as one text of their source and all get its verdict, so a flood
+    of one junk text cannot become the norm. Sources with under ``min_group`` texts are pooled
+    within their language; if the pool is as small, its texts are kept with a null distance.
+
+    A null language or source is a value like any other, and null and empty texts fail the base
+    rules. Other columns are ignored, and an empty table gives an empty result.
     """
     coordinates, noise = zip(*_coordinates(), strict=True)
     too_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
-    counted = materialize(text_statistics(docs, keep=["doc_id", "lang", "source"]))
+    keyed = docs.select("doc_id", "lang", "source", "text", F.xxhash64(whole_text()).alias("id"))
+    counted = materialize(text_statistics(keyed, keep=["doc_id", "lang", "source", "id"]))
     judged = counted.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | too_repetitive)
-    located = judged.withColumns({"id": F.col("doc_id"), "point": F.array(*coordinates)})
-    points = materialize(_with_group(located, min_group))
+    origin = F.when(~F.col("base_failed"), F.to_json(F.struct("lang", "source")))
+    location = {"origin": origin, "point": F.array(*coordinates)}
+
+    distinct = judged.where("NOT base_failed").drop("doc_id").distinct()
+    texts = materialize(distinct.withColumns(location).select("lang", "id", *location))
+    groups = Lookup(materialize(_groups(texts, min_group)), ["origin"])
+    points = materialize(groups.join(texts, "inner", ["id"]).select("group", "id", "point"))
+    estimates = mcd.fit_estimates(points, noise, support)
 
-    estimates = mcd.fit_estimates(points.where("group IS NOT NULL"), noise, support)
+    rows = groups.join(judged.withColumns({"id": F.col("doc_id"), **location}), "left", ["id"])
     far = F.col("squared_distance") > mcd.chi_square_quantile(confidence, len(noise))
-    return mcd.with_distance(points, estimates, len(noise)).select(
-        *judged.drop("lang", "source").columns,
+    return mcd.with_distance(rows, estimates, len(noise)).select(
+        *judged.drop("lang", "source", "id").columns,
         (~F.col("base_failed") & ~F.coalesce(far, F.lit(False))).alias("kept"),
         F.sqrt("squared_distance").alias("distance"),
     )
@@ -62,15 +72,11 @@ def _coordinates() -> list[tuple[Column, float]]:
     ]
 
 
-def _with_group(rows: DataFrame, min_group: int) -> DataFrame:
-    """Add the name of the ``group`` that each row is measured against, or null if there is none."""
-    source = F.when(~F.col("base_failed"), F.to_json(F.struct("lang", "source")))
-    rows = rows.withColumn("origin", source)
-    pool = F.to_json(F.array("lang")).alias("pool")
-    sizes = rows.where("NOT base_failed").groupBy("origin", pool).count()
+def _groups(texts: DataFrame, min_group: int) -> DataFrame:
+    """The ``group`` that the texts of each ``origin`` are measured against, if there is one."""
+    sizes = texts.groupBy("origin", F.to_json(F.array("lang")).alias("pool")).count()
     small = sizes.where(F.col("count") < min_group)
     pools = small.groupBy("pool").agg(F.sum("count").alias("n")).where(F.col("n") >= min_group)
     pooled = small.join(pools, "pool").selectExpr("origin", "pool AS group")
     alone = sizes.where(F.col("count") >= min_group).selectExpr("origin", "origin AS group")
-    groups = Lookup(materialize(alone.union(pooled)), ["origin"])
-    return groups.join(rows, "left", spread_by=["id"]).drop("origin")
+    return alone.union(pooled)
