@@ -29,6 +29,15 @@ def test_overlap_matches_brute_force(spark, either_join):
     )
 
 
+def test_items_of_every_length_are_found_up_to_a_texts_last_word(spark):
+    words = prose(7, 12).split()
+    items = [(n, " ".join(words[:n])) for n in range(1, 13)]
+    rows = [(n, " ".join(["before", *words[:n]])) for n in range(13)]
+    found = decontamination.find_overlap(documents(spark, rows), frame(spark, items, ITEMS))
+    expected = brute_force.benchmark_hits([text for _, text in rows], items)
+    assert sorted(map(tuple, found.collect())) == [(n, *hits) for n, hits in enumerate(expected)]
+
+
 def test_spans_or_documents_are_removed(spark):
     benchmark = frame(spark, [(1, QUESTION)], ITEMS)
     clean = [(3, "Nothing, at all."), (3, "Nothing, at all."), (4, None), (None, "")]

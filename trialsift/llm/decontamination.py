@@ -71,21 +71,21 @@ def remove_spans(
 def _hits(docs: DataFrame, benchmark: DataFrame, window_words: int) -> DataFrame:
     """A stored table of the contaminated rows' keys, ``hit_words`` and ``item_ids``.
 
-    Every window of a document is looked up in the set of the benchmark's hashes, and only those
-    found are spelled out and compared. Both lookups are broadcast if they are measured to be small
-    enough, so that no text is shuffled, and are salted joins otherwise.
+    A word is followed up only for the widths of the benchmark's windows that it opens, so short
+    items add little work. Those windows are looked up in the set of the benchmark's hashes, and the
+    ones found are spelled out and compared. The lookups are broadcast if they are measured to be
+    small enough, so that no text is shuffled, and are salted joins otherwise.
     """
-    items = benchmark.select("item_id", _words().alias("words")).where(F.size("words") > 0)
+    items = benchmark.select("item_id", _words().alias("words"))
     sized = items.withColumn("width", F.least(F.size("words"), F.lit(window_words)))
-    grams = materialize(_windows(sized).drop("start").distinct())
-    # There are at most ``window_words`` widths.
-    widths = [row.width for row in grams.select("width").distinct().collect()]
+    grams = materialize(_windows(_starts(sized, window_words)).drop("start").distinct())
+    openings = Lookup(grams.select("opening", "width").distinct(), ["opening"])
     hashes = Lookup(grams.select("hash").distinct(), ["hash"])
     spellings = Lookup(grams.select("gram", "item_id"), ["gram"])
 
-    texts = docs.select(*corpus.row_key(), _words().alias("words"))
-    windows = _windows(texts.withColumn("width", F.explode(F.lit(widths).cast("array<int>"))))
+    starts = _starts(docs.select(*corpus.row_key(), _words().alias("words")), window_words)
     spread_by = [*ROW_KEY, "start"]
+    windows = _windows(openings.join(starts, "inner", spread_by)).drop("opening")
     suspects = spellings.prepared(hashes.join(windows, "left_semi", spread_by))
     verified = spellings.join(suspects, "inner", spread_by)
 
@@ -102,9 +102,24 @@ def _words() -> Column:
     return matches(lowered, _WORD)
 
 
-def _windows(texts: DataFrame) -> DataFrame:
-    """Replace ``words`` by a row per run of ``width``: its ``start``, ``hash`` and ``gram``."""
-    starts = F.explode(places(F.size("words") - F.col("width") + 1))
-    window = F.slice("words", F.col("start") + 1, F.col("width"))
+def _starts(texts: DataFrame, window_words: int) -> DataFrame:
+    """Replace ``words`` by a row per ``start``, with its word's hash as ``opening``.
+
+    ``n_left`` counts the words from there on, and ``ahead`` holds a window of them at most.
+    """
+    words, start = F.col("words"), F.col("start")
+    described = {
+        "opening": F.xxhash64(words[start]),
+        "n_left": F.size(words) - start,
+        "ahead": F.slice(words, start + 1, window_words),
+    }
+    starts = texts.withColumn("start", F.explode(places(F.size(words))))
+    return starts.withColumns(described).drop("words")
+
+
+def _windows(starts: DataFrame) -> DataFrame:
+    """The starts with room for ``width`` words, and the ``hash`` and ``gram`` of those words."""
+    ahead, width = F.col("ahead"), F.col("width")
+    window = F.when(F.size(ahead) > width, F.slice(ahead, 1, width)).otherwise(ahead)
     described = {"hash": F.xxhash64(window), "gram": F.concat_ws(" ", window)}
-    return texts.withColumn("start", starts).withColumns(described).drop("words")
+    return starts.where(F.col("n_left") >= width).withColumns(described).drop("n_left", "ahead")
