@@ -5,8 +5,9 @@
 2. If all stretches of a shared anchor consist of the same words, all their windows are repeats.
 3. The stretches of the other shared anchors are compared window by window.
 
-Words are compared by 64-bit hashes, within an anchor. All counts are summed in each task before
-they are shuffled and the one join is salted, so a passage may stand in any number of documents.
+Stretches are compared by 64-bit hashes, and only within an anchor. Windows meet those of the whole
+corpus, where 64 bits would collide, and so get 128. All counts are summed in each task before they
+are shuffled and the one join is salted, so a passage may stand in any number of documents.
 """
 
 from collections.abc import Iterator
@@ -29,7 +30,7 @@ from trialsift.sources.workspace import materialize, stored
 WINDOW_WORDS = 35
 
 _STRETCHES = f"{ROW_KEY_SCHEMA}, first int, n_windows int, anchor bigint, content bigint"
-_WINDOWS = f"{ROW_KEY_SCHEMA}, first int, content bigint"
+_WINDOWS = f"{ROW_KEY_SCHEMA}, first int, content binary"
 _RESULT = "doc_id bigint, n_words bigint, n_removed bigint, text string"
 
 _CHUNK_BYTES = 2**19
@@ -93,13 +94,14 @@ def _stretches(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Rec
             continue
         hashes = word_hashes(words)
         found = anchored_stretches(hashes, is_window, width)
+        runs = _runs_of_words(hashes, found.first, found.n_windows + width - 1)
         yield _with_row_key(
             chunk,
             words.owners[found.first],
             first=place[found.first].astype(np.int32),
             n_windows=found.n_windows.astype(np.int32),
             anchor=found.anchor.view(np.int64),
-            content=_fingerprints(hashes, found.first, found.n_windows + width - 1),
+            content=np.fromiter(map(xxhash.xxh3_64_intdigest, runs), np.uint64).view(np.int64),
         )
 
 
@@ -107,11 +109,12 @@ def _doubtful_windows(batches: Iterator[pa.RecordBatch], width: int) -> Iterator
     for chunk in text_chunks(batches):
         words = split_words(chunk["text"])
         starts = _window_starts(chunk["doubtful"], words)
+        runs = _runs_of_words(word_hashes(words), starts, width)
         yield _with_row_key(
             chunk,
             words.owners[starts],
             first=places_within(words.counts)[starts].astype(np.int32),
-            content=_fingerprints(word_hashes(words), starts, width),
+            content=pa.array(map(xxhash.xxh3_128_digest, runs), pa.binary()),
         )
 
 
@@ -138,7 +141,9 @@ def _without_repeats(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[
         )
 
 
-def _with_row_key(chunk: pa.RecordBatch, rows: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+def _with_row_key(
+    chunk: pa.RecordBatch, rows: np.ndarray, **columns: np.ndarray | pa.Array
+) -> pa.RecordBatch:
     return pa.record_batch({name: chunk[name].take(rows) for name in ROW_KEY} | columns)
 
 
@@ -153,8 +158,8 @@ def _window_starts(stretches: pa.ListArray, words: Words) -> np.ndarray:
     return np.repeat(_text_starts(stretches, words) + first, n_windows) + places_within(n_windows)
 
 
-def _fingerprints(hashes: np.ndarray, starts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
-    """A hash of each of these runs of words."""
+def _runs_of_words(
+    hashes: np.ndarray, starts: np.ndarray, lengths: np.ndarray | int
+) -> Iterator[memoryview]:
     view, ranges = memoryview(hashes), zip(starts.tolist(), (starts + lengths).tolist())
-    digests = [xxhash.xxh3_64_intdigest(view[start:end]) for start, end in ranges]
-    return np.array(digests, np.uint64).view(np.int64)
+    return (view[start:end] for start, end in ranges)
