@@ -118,6 +118,21 @@ def test_a_newer_update_takes_a_count_back_and_a_late_one_does_not(spark, tmp_pa
         assert rows_of(live.final()) == expected
 
 
+def test_trials_with_neighbouring_numbers_are_counted_apart(spark, tmp_path):
+    def done(update_id, day, number, year):
+        fields = {"study_status": "COMPLETED", "conditions": "Diabetes"}
+        return update(update_id, day, number, completion_date=f"{year}-01-01", **fields)
+
+    numbers = ["NCT1", "NCT100", "NCT101", "NCT199", "NCT101\n", "01"]
+    first = [done(2**62 + serial, 5, number, 2019) for serial, number in enumerate(numbers)]
+    second = [done(1, 6, "NCT100", 2020), done(2, 4, "NCT101", 2021), update(3, 6, "NCT199")]
+    for batch, expected in [(first, [(2019, 6)]), (second, [(2019, 4), (2020, 1)])]:
+        add_file(tmp_path, "trial_updates", batch)
+        arriving = stream_table(spark, str(tmp_path), "trial_updates")
+        live = answers.follow_topic_trials_by_year(arriving, str(tmp_path / "out"))
+        assert sorted(rows_of(live.final())) == expected
+
+
 def test_a_stopped_stream_of_merges_resumes_to_the_same_table(spark, tmp_path, monkeypatch):
     arrivals = made_up_rows("trial_updates")
     add_file(tmp_path, "trial_records", made_up_rows("trial_records"))

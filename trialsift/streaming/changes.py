@@ -1,22 +1,28 @@
 """Turning a stream of versions into changes to the counts of each key's latest value."""
 
+from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-_STATE = "time bigint, serial bigint, value int"
+_VERSION = ["key", "time", "serial", "value"]
+_STATE = "key array<string>, time array<bigint>, serial array<bigint>, value array<int>"
 _CHANGES = "value int, change bigint"
 
 
 def value_changes(versions: DataFrame) -> DataFrame:
-    """A ``change`` of -1 for the ``value`` that a key loses, and of +1 for the one that it gains.
+    """Each ``change`` in the number of keys whose latest version has a ``value``.
 
-    ``versions`` has a ``key``, the non-null numbers ``time`` and ``serial`` that order its rows,
-    and an integer ``value``, which is null where a version counts for nothing.
+    ``versions`` has a text ``key``, the non-null numbers ``time`` and ``serial`` that order its
+    rows, and an integer ``value``, which is null where a version counts for nothing.
+
+    A call into Python costs far more than a key does, and registry numbers are given out in order.
+    So keys that differ only in two final digits share a page of the state, of 101 keys at most.
     """
 
     def newest_of_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -26,20 +32,23 @@ def value_changes(versions: DataFrame) -> DataFrame:
             yield ordered.take(pc.index_in(pc.unique(ordered["key"]), ordered["key"]))
 
     def follow(
-        key: tuple, frames: Iterator[pd.DataFrame], state: GroupState
+        page: tuple, frames: Iterator[pd.DataFrame], state: GroupState
     ) -> Iterator[pd.DataFrame]:
-        time, serial, value = max(
-            max(zip(frame["time"], frame["serial"], frame["value"], strict=True))
-            for frame in frames
-        )
-        *held, old = state.get if state.exists else [None]
-        if [time, serial] <= held:
-            return
-        new = None if pd.isna(value) else int(value)
-        state.update((time, serial, new))
-        if new != old:
-            yield pd.DataFrame({"value": pd.array([old, new], "Int32"), "change": [-1, 1]}).dropna()
-
-    keys = versions.mapInArrow(newest_of_batch, versions.schema).groupBy("key")
+        latest = {key: version for key, *version in zip(*state.get)} if state.exists else {}
+        changes = Counter()
+        for frame in frames:
+            for key, time, serial, value in zip(*(frame[name].tolist() for name in _VERSION)):
+                *held, old = latest.get(key, [None])
+                if [time, serial] > held:
+                    new = None if pd.isna(value) else int(value)
+                    latest[key] = [time, serial, new]
+                    changes[old] -= 1
+                    changes[new] += 1
+        state.update((list(latest), *map(list, zip(*latest.values()))))
+        if net := [(value, n) for value, n in changes.items() if n and value is not None]:
+            yield pd.DataFrame(net, columns=["value", "change"])
+
+    newest = versions.mapInArrow(newest_of_batch, versions.schema)
+    pages = newest.withColumn("page", F.regexp_replace("key", r"[0-9]{2}\z", "")).groupBy("page")
     never = GroupStateTimeout.NoTimeout
-    return keys.applyInPandasWithState(follow, _CHANGES, _STATE, "append", never)
+    return pages.applyInPandasWithState(follow, _CHANGES, _STATE, "append", never)
