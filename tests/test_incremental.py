@@ -123,9 +123,9 @@ def test_trials_with_neighbouring_numbers_are_counted_apart(spark, tmp_path):
         fields = {"study_status": "COMPLETED", "conditions": "Diabetes"}
         return update(update_id, day, number, completion_date=f"{year}-01-01", **fields)
 
-    numbers = ["NCT1", "NCT100", "NCT101", "NCT199", "NCT101\n", "01"]
+    numbers = ["NCT10", "NCT100", "NCT101", "NCT109", "NCT101\n", "01"]
     first = [done(2**62 + serial, 5, number, 2019) for serial, number in enumerate(numbers)]
-    second = [done(1, 6, "NCT100", 2020), done(2, 4, "NCT101", 2021), update(3, 6, "NCT199")]
+    second = [done(1, 6, "NCT100", 2020), done(2, 4, "NCT101", 2021), update(3, 6, "NCT109")]
     for batch, expected in [(first, [(2019, 6)]), (second, [(2019, 4), (2020, 1)])]:
         add_file(tmp_path, "trial_updates", batch)
         arriving = stream_table(spark, str(tmp_path), "trial_updates")

@@ -61,7 +61,7 @@ def follow_topic_trials_by_year(
     """Question 4 over each trial's latest update, however late that arrives.
 
     The state holds a version and a year per trial. When a trial's year changes it passes on -1 for
-    the old year and +1 for the new, so a batch costs the same however many trials came before. Each
+    the old year and +1 for the new, so a batch rewrites only the pages of its own trials. Each
     answer bears the number of the last batch in it, so a replayed batch is not added again.
     """
     answer = SnapshotTable(updates.sparkSession, f"{output}/answer")

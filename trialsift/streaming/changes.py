@@ -22,7 +22,8 @@ def value_changes(versions: DataFrame) -> DataFrame:
     rows, and an integer ``value``, which is null where a version counts for nothing.
 
     A call into Python costs far more than a key does, and registry numbers are given out in order.
-    So keys that differ only in two final digits share a page of the state, of 101 keys at most.
+    So keys that differ only in a final digit share a page of the state, of 11 keys at most. A page
+    is rewritten whole, so larger ones would make scattered updates costly.
     """
 
     def newest_of_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -49,6 +50,6 @@ def value_changes(versions: DataFrame) -> DataFrame:
             yield pd.DataFrame(net, columns=["value", "change"])
 
     newest = versions.mapInArrow(newest_of_batch, versions.schema)
-    pages = newest.withColumn("page", F.regexp_replace("key", r"[0-9]{2}\z", "")).groupBy("page")
+    pages = newest.withColumn("page", F.regexp_replace("key", r"[0-9]\z", "")).groupBy("page")
     never = GroupStateTimeout.NoTimeout
     return pages.applyInPandasWithState(follow, _CHANGES, _STATE, "append", never)
