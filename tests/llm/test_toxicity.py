@@ -1,3 +1,5 @@
+from itertools import product
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -5,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.samples import documents, odd_rows, prose
 from trialsift.llm import toxicity
+from trialsift.llm.near_copies import with_family_weight
 
 # Insults that are made up for the test.
 INSULTS = ["zorblat", "Zorbling", "quaffle!", "vexmuk"]
@@ -38,6 +41,50 @@ def test_unreported_toxic_texts_are_found(spark, max_examples):
     assert len(set(harmless)) == 1 and 0 <= harmless[0] < 0.1 and 0.5 < at_the_end <= 1
 
 
+def test_near_copies_of_a_long_toxic_text_do_not_crowd_out_other_terms(spark):
+    long_text = prose(-1, 6000)
+    rows = [(i, text_of(i), i % 15 == 0) for i in range(3000)]
+    rows += [(i, f"{long_text} {INSULTS[0]} {i}", True) for i in range(5000, 5300)]
+    model = toxicity.train_model(documents(spark, rows, SCHEMA), F.col("reported"), 900 / 3300)
+
+    unseen = np.arange(10_000, 10_500)
+    flagged = scores(spark, [text_of(int(number)) for number in unseen], model) >= 0.5
+    assert flagged[unseen % 5 == 0].all() and flagged[unseen % 5 != 0].mean() <= 0.01
+
+
+def test_every_telling_term_reaches_the_model(spark):
+    # 50 jargons of 30 insults each, made up for the test.
+    insults = ["".join(letters) for letters in product("bcdfjkl", repeat=4)][:1500]
+
+    def rant(number):
+        jargon = insults[number % 50 * 30 :][:30]
+        return " ".join(f"{insult} {prose(f'{number} {insult}', 1)}" for insult in jargon)
+
+    rows = [(i, rant(i) if i < 300 else prose(i, 60), i < 300) for i in range(3000)]
+    model = toxicity.train_model(documents(spark, rows, SCHEMA), F.col("reported"), 0.1)
+    assert (scores(spark, map(rant, range(10_000, 10_050)), model) >= 0.5).all()
+    assert set(insults) <= set(model.terms)
+
+
+def test_a_family_of_near_copies_weighs_about_as_much_as_one_text(spark, either_join):
+    words = prose(0, 300).split()
+    rows = [(i, " ".join([*words[:i], "changed", *words[i + 1 :]])) for i in range(200)]
+    rows += [(i, prose(i, 40)) for i in range(200, 300)]
+    rows += [(300, "one"), (301, "one"), (302, None), (303, ""), (304, "two")]
+    weighted = with_family_weight(documents(spark, rows).select("doc_id", "text"))
+    weights = [row.weight for row in weighted.orderBy("doc_id").collect()]
+    assert sum(weights[:200]) == pytest.approx(1, abs=0.2)
+    assert weights[200:] == [1] * 100 + [0.5] * 4 + [1]
+
+
+def test_near_copies_do_not_move_the_estimated_prior(spark):
+    rows = [(i, prose(i, 30), False if i < 9 else None) for i in range(20)]
+    rows += [(i, f"{prose(100, 30)} {i}", True) for i in range(100, 200)]
+    docs = documents(spark, rows, SCHEMA)
+    model = toxicity.train_model(docs, F.col("reported"), prior=F.col("reported"))
+    assert scores(spark, ["text"], model) == pytest.approx([0.1])
+
+
 def test_the_risk_on_clean_texts_is_kept_from_going_negative():
     # Each example has a term of its own, so an unchecked fit would memorise the confirmed ones.
     features = pa.array([[{"feature": number, "value": 1.0}] for number in range(100)])

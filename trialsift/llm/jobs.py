@@ -26,7 +26,7 @@ from trialsift.llm import (
 from trialsift.llm.lattice import Vocabulary
 from trialsift.operators.skew import Lookup
 from trialsift.sources.tables import read_table
-from trialsift.sources.workspace import new_folder
+from trialsift.sources.workspace import materialize, new_folder
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 LANGUAGE_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -122,10 +122,10 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs = read_documents(spark, data_dir).select("doc_id", "text")
     labels = read_table(spark, data_dir, "labels").where(~is_held_out())
-    prior = labels.agg(F.avg((F.col("toxic") == 1).cast("int"))).first()[0] or 0.0
-    cases = Lookup(labels.where("toxic = 1").select("doc_id", "toxic").distinct(), ["doc_id"])
+    ratings = labels.groupBy("doc_id").agg(F.max(F.col("toxic") == 1).alias("toxic"))
+    cases = Lookup(materialize(ratings), ["doc_id"])
     training = cases.join(docs.where(~is_held_out()), "left", spread_by=["text"])
-    model = toxicity.train_model(training, F.col("toxic") == 1, prior)
+    model = toxicity.train_model(training, F.col("toxic"), prior=F.col("toxic"))
 
     score = toxicity.toxicity_of(F.col("text"), model).alias("score")
     scored = docs.select("doc_id", is_held_out().alias("held_out"), score)

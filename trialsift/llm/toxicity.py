@@ -19,8 +19,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trialsift.llm import corpus
 from trialsift.llm.batches import chunk_ranges, letter_words, text_chunks
+from trialsift.llm.near_copies import with_family_weight
 from trialsift.sources.workspace import materialize
 
 STEM_LETTERS = 4
@@ -47,29 +47,36 @@ class ToxicityModel(NamedTuple):
 
 
 def train_model(
-    docs: DataFrame,
-    confirmed: Column,
-    prior: float,
-    max_terms: int = 1024,
-    max_examples: int = 30_000,
+    docs: DataFrame, confirmed: Column, prior: float | Column, max_examples: int = 30_000
 ) -> ToxicityModel:
     """Learn from the rows where ``confirmed`` is true, with all rows as the unlabelled corpus.
 
-    ``prior`` is the share of toxic texts in the corpus. The ``max_terms`` most telling terms are
-    chosen by counts over all rows. Their weights are fitted on ``max_examples`` confirmed and as
-    many other rows at most, which are picked by a hash of the id.
+    ``prior`` is the share of toxic texts in the corpus, or a column to estimate it from: 1 or 0 on
+    rows that were rated at random, and null on the others.
+
+    Every term that the counts over all rows show to be telling enters the model. The weights are
+    fitted on ``max_examples`` confirmed and as many other rows at most, picked by a hash of the id.
 
-    Exact copies count as one text, and a null text is empty. Without rows, confirmed rows or
-    telling terms, the model gives every text the prior.
+    Copies and near copies count as about one text, so a flood of them can neither make its
+    ordinary words telling nor move the estimated prior. A null text is empty. Without rows,
+    confirmed rows or telling terms, the model gives every text the prior.
     """
     is_confirmed = F.coalesce(confirmed, F.lit(False)).alias("confirmed")
-    texts = corpus.with_copy_weight(docs.select("doc_id", "text", is_confirmed))
-    sizes = texts.groupBy("confirmed").agg(F.sum("weight").alias("texts"), F.count("*").alias("n"))
+    rating = F.lit(prior).cast("double").alias("rating")
+    texts = with_family_weight(docs.select("doc_id", "text", is_confirmed, rating))
+    sizes = texts.groupBy("confirmed").agg(
+        F.count("*").alias("n"),
+        F.sum("weight").alias("texts"),
+        F.expr("sum(if(rating IS NULL, 0, weight)) AS rated"),
+        F.expr("sum(coalesce(rating, 0) * weight) AS toxic"),
+    )
     strata = sorted(sizes.collect())
     n_texts = sum(stratum.texts for stratum in strata)
     n_confirmed = sum(stratum.texts for stratum in strata if stratum.confirmed)
-    prior = min(max(prior, 1e-6), 1 - 1e-6)
-    terms = _telling_terms(texts, n_confirmed / n_texts, prior, max_terms) if n_confirmed else []
+    n_rated = sum(stratum.rated for stratum in strata)
+    n_toxic = sum(stratum.toxic for stratum in strata)
+    prior = min(max(n_toxic / n_rated if n_rated else 0, 1e-6), 1 - 1e-6)
+    terms = _telling_terms(texts, n_confirmed / n_texts, prior) if n_confirmed else []
     if not terms:
         return ToxicityModel([], np.zeros(0), _logit(prior))
 
@@ -134,8 +141,8 @@ def minimize_risk(
     return parameters[:-1], float(parameters[-1])
 
 
-def _telling_terms(texts: DataFrame, confirmed_share: float, prior: float, limit: int) -> list[str]:
-    """Of the terms that often stand in toxic texts, those that chance explains least."""
+def _telling_terms(texts: DataFrame, confirmed_share: float, prior: float) -> list[str]:
+    """All terms that often stand in toxic texts, and more often than chance explains."""
 
     def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
@@ -159,7 +166,7 @@ def _telling_terms(texts: DataFrame, confirmed_share: float, prior: float, limit
         & (prior * found >= _MIN_PRECISION * expected)
         & (deviance >= _MIN_DEVIANCE)
     )
-    return [row.term for row in telling.orderBy(deviance.desc(), "term").limit(limit).collect()]
+    return sorted(telling.select("term").toArrow()["term"].to_pylist())
 
 
 def _sample(texts: DataFrame, terms: list[str], n_rows: int, limit: int) -> pa.Table:
