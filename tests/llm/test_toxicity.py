@@ -85,6 +85,21 @@ def test_near_copies_do_not_move_the_estimated_prior(spark):
     assert scores(spark, ["text"], model) == pytest.approx([0.1])
 
 
+def test_every_unconfirmed_text_takes_part_in_the_fit(spark, either_grouping):
+    texts = [f"{text_of(i)} {prose(f'end {i}', i % 40)}" for i in range(1500)]
+    reported = np.arange(1500) % 15 == 0
+    docs = documents(spark, zip(range(1500), texts, reported.tolist(), strict=True), SCHEMA)
+    model = toxicity.train_model(docs, F.col("reported"), 0.15, max_examples=100)
+
+    features, n_features = toxicity._features(pa.array(texts), model.terms), len(model.weights)
+    in_corpus, penalty = np.full(1500, 1 / 1500), toxicity._PENALTY * 0.15 / 100
+    weights, bias = toxicity.minimize_risk(
+        features, n_features, reported / 100, in_corpus, 0.15, penalty
+    )
+    assert weights.any() and model.weights == pytest.approx(weights, abs=1e-6)
+    assert model.bias == pytest.approx(bias, abs=1e-6)
+
+
 def test_the_risk_on_clean_texts_is_kept_from_going_negative():
     # Each example has a term of its own, so an unchecked fit would memorise the confirmed ones.
     features = pa.array([[{"feature": number, "value": 1.0}] for number in range(100)])

@@ -10,17 +10,21 @@ The model is linear in whether and how densely a text holds each term: a word, o
 as a stem. Its loss is the sigmoid, which is bounded, so no few examples can outweigh the rest.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialsift.llm.batches import chunk_ranges, letter_words, text_chunks
 from trialsift.llm.near_copies import with_family_weight
+from trialsift.operators.skew import tasks_needed
 from trialsift.sources.workspace import materialize
 
 STEM_LETTERS = 4
@@ -37,6 +41,11 @@ _PENALTY = 0.01
 _SMOOTHING_WORDS = 20
 _FEATURES = "array<struct<feature int, value float>>"
 
+_SUMS_PER_MERGE = 64
+
+# From the weights and bias to some texts' weighted sum of chances, followed by its gradient.
+_Risk = Callable[[np.ndarray], np.ndarray]
+
 
 class ToxicityModel(NamedTuple):
     """What each term's presence, and then each term's density, adds to a text's log-odds."""
@@ -54,8 +63,9 @@ def train_model(
     ``prior`` is the share of toxic texts in the corpus, or a column to estimate it from: 1 or 0 on
     rows that were rated at random, and null on the others.
 
-    Every term that the counts over all rows show to be telling enters the model. The weights are
-    fitted on ``max_examples`` confirmed and as many other rows at most, picked by a hash of the id.
+    Every term that the counts over all rows show to be telling enters the model. Each step of the
+    fit sums over all unconfirmed rows, and over ``max_examples`` confirmed ones at most, which are
+    picked by a hash of the id.
 
     Copies and near copies count as about one text, so a flood of them can neither make its
     ordinary words telling nor move the estimated prior. A null text is empty. Without rows,
@@ -73,25 +83,25 @@ def train_model(
     strata = sorted(sizes.collect())
     n_texts = sum(stratum.texts for stratum in strata)
     n_confirmed = sum(stratum.texts for stratum in strata if stratum.confirmed)
-    n_rated = sum(stratum.rated for stratum in strata)
-    n_toxic = sum(stratum.toxic for stratum in strata)
-    prior = min(max(n_toxic / n_rated if n_rated else 0, 1e-6), 1 - 1e-6)
+    if isinstance(prior, Column):
+        n_rated = sum(stratum.rated for stratum in strata)
+        prior = sum(stratum.toxic for stratum in strata) / n_rated if n_rated else 0.0
+    prior = min(max(prior, 1e-6), 1 - 1e-6)
     terms = _telling_terms(texts, n_confirmed / n_texts, prior) if n_confirmed else []
     if not terms:
         return ToxicityModel([], np.zeros(0), _logit(prior))
 
-    # Each row stands for its part of its stratum, so that the sample mirrors the corpus.
-    samples, shares = [], []
-    for stratum in strata:
-        members = texts.where(F.col("confirmed") == stratum.confirmed)
-        samples.append(_sample(members, terms, stratum.n, max_examples))
-        shares.append(_normalized(samples[-1]["weight"].to_numpy()) * stratum.texts / n_texts)
-    in_corpus = np.concatenate(shares)
-    examples = pa.concat_tables(samples)
-    in_confirmed = _normalized(in_corpus * examples["confirmed"].to_numpy())
+    n_rows = sum(stratum.n for stratum in strata if stratum.confirmed)
+    examples = _sample(texts.where("confirmed"), terms, n_rows, max_examples)
     features = examples["features"].combine_chunks()
+    in_confirmed = _normalized(examples["weight"].to_numpy())
+    in_corpus = in_confirmed * n_confirmed / n_texts
+    others = texts.where("NOT confirmed").withColumn("weight", F.col("weight") / n_texts)
     penalty = _PENALTY * prior / n_confirmed
-    weights, bias = minimize_risk(features, 2 * len(terms), in_confirmed, in_corpus, prior, penalty)
+    with _risk_as_clean(others, terms) as rest:
+        weights, bias = minimize_risk(
+            features, 2 * len(terms), in_confirmed, in_corpus, prior, penalty, rest
+        )
     return ToxicityModel(terms, weights, bias)
 
 
@@ -114,11 +124,13 @@ def minimize_risk(
     in_corpus: np.ndarray,
     prior: float,
     penalty: float,
+    rest: _Risk | None = None,
 ) -> tuple[np.ndarray, float]:
     """The non-negative weights and the bias that minimise the non-negative risk, found by Adam.
 
     Each example has a list of ``feature`` and ``value``. The two arrays give its weight among the
-    confirmed texts and in the whole corpus, and each sum to 1.
+    confirmed texts and in the whole corpus. ``rest`` sums over the texts of the corpus that are no
+    examples. With theirs, both kinds of weights sum to 1.
     """
     rows, columns, values = _entries(features)
     as_toxic = prior * in_confirmed
@@ -128,11 +140,13 @@ def minimize_risk(
     for step in range(1, _STEPS + 1):
         evidence = np.bincount(rows, parameters[columns] * values, len(features))
         chance = _sigmoid(evidence + parameters[-1])
+        sums = rest(parameters) if rest else np.zeros(1 + len(parameters))
         # No real loss is negative. If the estimate is, the model has overfitted and steps back.
-        pull = as_clean - as_toxic if as_clean @ chance >= 0 else -as_clean
+        overfitted = as_clean @ chance + sums[0] < 0
+        pull, from_rest = (-as_clean, -sums[1:]) if overfitted else (as_clean - as_toxic, sums[1:])
         slope = pull * chance * (1 - chance)
         by_feature = np.bincount(columns, slope[rows] * values, n_features)
-        gradient = np.append(by_feature + penalty, slope.sum())
+        gradient = np.append(by_feature + penalty, slope.sum()) + from_rest
         momentum += 0.1 * (gradient - momentum)
         spread += 0.01 * (gradient**2 - spread)
         scale = np.sqrt(spread / (1 - 0.99**step)) + 1e-12
@@ -141,6 +155,55 @@ def minimize_risk(
     return parameters[:-1], float(parameters[-1])
 
 
+@contextmanager
+def _risk_as_clean(texts: DataFrame, terms: list[str]) -> Iterator[_Risk]:
+    """The loss of taking all these texts for clean, summed over their stored features.
+
+    Texts of equal features are merged. The sums run in Spark, unless a single task would do them
+    all; its rows are then fetched once, which spares a job per step.
+    """
+    described = texts.select(F.sort_array(_features_of(terms)).alias("features"), "weight")
+    merged = materialize(described.groupBy("features").agg(F.sum("weight").alias("weight")))
+    n_tasks = tasks_needed(merged.select(F.explode("features")))
+    if n_tasks <= 1:
+        block = _block(merged.toArrow())
+        yield lambda parameters: _block_risk(block, parameters)
+        return
+
+    def serialize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            stream = batch.schema.serialize().to_pybytes() + batch.serialize().to_pybytes()
+            yield pa.record_batch([[stream]], ["stream"])
+
+    n_tasks = min(n_tasks, texts.sparkSession.sparkContext.defaultParallelism)
+    depth = max(1, math.ceil(math.log(n_tasks, _SUMS_PER_MERGE)))
+    streams = merged.repartition(n_tasks).mapInArrow(serialize, "stream binary")
+    blocks = streams.rdd.map(lambda row: _block(pa.ipc.open_stream(row.stream).read_all()))
+
+    def risk(parameters: np.ndarray) -> np.ndarray:
+        return blocks.map(lambda block: _block_risk(block, parameters)).treeReduce(np.add, depth)
+
+    blocks.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield risk
+    finally:
+        blocks.unpersist()
+
+
+def _block(described: pa.Table) -> list[np.ndarray]:
+    """The entries of some rows' ``features``, and the rows' ``weight``."""
+    return [*_entries(described["features"].combine_chunks()), described["weight"].to_numpy()]
+
+
+def _block_risk(block: list[np.ndarray], parameters: np.ndarray) -> np.ndarray:
+    """A block's weighted sum of chances, followed by its gradient."""
+    rows, columns, values, weight = block
+    chance = _sigmoid(np.bincount(rows, parameters[columns] * values, len(weight)) + parameters[-1])
+    slope = weight * chance * (1 - chance)
+    by_feature = np.bincount(columns, slope[rows] * values, len(parameters) - 1)
+    return np.concatenate([[(weight * chance).sum()], by_feature, [slope.sum()]])
+
+
 def _telling_terms(texts: DataFrame, confirmed_share: float, prior: float) -> list[str]:
     """All terms that often stand in toxic texts, and more often than chance explains."""
 
@@ -170,17 +233,22 @@ def _telling_terms(texts: DataFrame, confirmed_share: float, prior: float) -> li
 
 
 def _sample(texts: DataFrame, terms: list[str], n_rows: int, limit: int) -> pa.Table:
-    """The ``features``, ``weight`` and ``confirmed`` of the ``limit`` rows of lowest hash."""
+    """The ``features`` and ``weight`` of the ``limit`` rows of lowest hash."""
+    # The threshold spares most rows of a large corpus from being read for terms, and leaves enough.
+    lot = F.shiftrightunsigned(F.xxhash64("doc_id", "digest"), 11) / 2.0**53
+    drawn = texts.withColumn("lot", lot).where(F.col("lot") * n_rows < 1.1 * limit + 100)
+    described = drawn.select("lot", "weight", _features_of(terms).alias("features"))
+    return materialize(described).orderBy("lot").limit(limit).toArrow()
+
+
+def _features_of(terms: list[str]) -> Column:
+    """The features of the column ``text``."""
 
     @F.arrow_udf(_FEATURES)
     def features(column: pa.Array) -> pa.Array:
         return _features(column, terms)
 
-    # The threshold spares most rows of a large corpus from being read for terms, and leaves enough.
-    lot = F.shiftrightunsigned(F.xxhash64("doc_id", "digest"), 11) / 2.0**53
-    drawn = texts.withColumn("lot", lot).where(F.col("lot") * n_rows < 1.1 * limit + 100)
-    described = drawn.select("lot", "weight", "confirmed", features("text").alias("features"))
-    return materialize(described).orderBy("lot").limit(limit).toArrow()
+    return features("text")
 
 
 def _all_terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
