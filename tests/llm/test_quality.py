@@ -64,7 +64,29 @@ def test_a_text_is_judged_against_its_own_source(spark):
     assert sorted(row.doc_id for row in verdicts if row.kept) == [row[0] for row in rows + alone]
     assert len(verdicts) == len(rows + misfits + alone + odd)
     assert {row.doc_id for row in verdicts if row.base_failed} == {303, *[row[0] for row in odd]}
-    assert [row.distance for row in verdicts if row.doc_id == 400] == [None, None]
+    assert all(row.distance is not None for row in verdicts if not row.base_failed)
+
+
+def test_a_small_pool_is_judged_by_its_language_or_else_by_the_corpus(spark):
+    def table(seed):
+        return prose(seed, 100).replace(" ", " | ")
+
+    junk = prose(0, 100).upper().replace(" ", " $$ ")
+    rows = [(i, prose(i, 60 + i), "aa", "essays") for i in range(300)]
+    rows += [(i, table(i), "bb", "tables") for i in range(300, 335)]
+    rows += [(400, table(400), "bb", "tiny"), (401, prose(401, 150), "zz", "tiny")]
+    misfits = [(500, junk, "bb", "tiny"), (501, junk, "bb", "tiny"), (502, junk, "zz", "tiny")]
+    misfits += [(503, prose(503, 150), "bb", "other")]
+
+    verdicts = judge_quality(documents(spark, rows + misfits, FULL_DOCS))
+    expected = Counter((doc_id, doc_id < 500, True) for doc_id, *_ in rows + misfits)
+    assert bag(verdicts.selectExpr("doc_id", "kept", "distance IS NOT NULL")) == expected
+
+
+def test_a_corpus_too_small_for_any_estimate_is_kept(spark):
+    rows = [(i, prose(i, 100), "aa", "essays") for i in range(2)]
+    verdicts = judge_quality(documents(spark, rows, FULL_DOCS))
+    assert bag(verdicts.select("kept", "distance")) == Counter({(True, None): 2})
 
 
 def test_a_flood_of_one_junk_text_does_not_become_the_norm(spark):

@@ -12,6 +12,8 @@ from trialsift.sources.workspace import materialize
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 
+_WHOLE_CORPUS = "corpus"
+
 
 def judge_quality(
     docs: DataFrame, confidence: float = 0.999, support: float = 0.75, min_group: int = 30
@@ -25,7 +27,9 @@ def judge_quality(
 
     Copies and repeated rows count as one text of their source and all get its verdict, so a flood
     of one junk text cannot become the norm. Sources with under ``min_group`` texts are pooled
-    within their language; if the pool is as small, its texts are kept with a null distance.
+    within their language. A pool that is as small is measured against its whole language, and a
+    language that is as small against the whole corpus. Only where the corpus itself has under
+    ``min_group`` texts is there no estimate, and they are kept with a null distance.
 
     A null language or source is a value like any other, and null and empty texts fail the base
     rules. Other columns are ignored, and an empty table gives an empty result.
@@ -41,7 +45,8 @@ def judge_quality(
     distinct = judged.where("NOT base_failed").drop("doc_id").distinct()
     texts = materialize(distinct.withColumns(location).select("lang", "id", *location))
     groups = Lookup(materialize(_groups(texts, min_group)), ["origin"])
-    points = materialize(groups.join(texts, "inner", ["id"]).select("group", "id", "point"))
+    members = Lookup(materialize(_members(groups.table)), ["origin"])
+    points = materialize(members.join(texts, "inner", ["id"]).select("group", "id", "point"))
     estimates = mcd.fit_estimates(points, noise, support)
 
     rows = groups.join(judged.withColumns({"id": F.col("doc_id"), **location}), "left", ["id"])
@@ -74,9 +79,23 @@ def _coordinates() -> list[tuple[Column, float]]:
 
 def _groups(texts: DataFrame, min_group: int) -> DataFrame:
     """The ``group`` that the texts of each ``origin`` are measured against, if there is one."""
-    sizes = texts.groupBy("origin", F.to_json(F.array("lang")).alias("pool")).count()
-    small = sizes.where(F.col("count") < min_group)
-    pools = small.groupBy("pool").agg(F.sum("count").alias("n")).where(F.col("n") >= min_group)
-    pooled = small.join(pools, "pool").selectExpr("origin", "pool AS group")
-    alone = sizes.where(F.col("count") >= min_group).selectExpr("origin", "origin AS group")
-    return alone.union(pooled)
+    sizes = texts.groupBy("origin", F.to_json(F.array("lang")).alias("language")).count()
+    is_small = F.col("count") < min_group
+    totals = sizes.groupBy("language").agg(
+        F.sum("count").alias("in_language"),
+        F.sum(F.when(is_small, F.col("count"))).alias("in_pool"),
+    )
+    group = (
+        F.when(~is_small, F.col("origin"))
+        .when(F.col("in_pool") >= min_group, F.concat(F.lit("pool "), "language"))
+        .when(F.col("in_language") >= min_group, F.col("language"))
+        .when(F.lit(texts.count() >= min_group), _WHOLE_CORPUS)
+    )
+    return sizes.join(totals, "language").select("origin", "language", group.alias("group"))
+
+
+def _members(groups: DataFrame) -> DataFrame:
+    """Per ``origin``, each ``group`` in use whose estimate rests on its texts."""
+    within = F.array_distinct(F.array("group", "language", F.lit(_WHOLE_CORPUS)))
+    candidates = groups.select("origin", F.explode(within).alias("group"))
+    return candidates.join(groups.select("group").distinct(), "group", "left_semi")
