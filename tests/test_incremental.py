@@ -3,6 +3,7 @@
 import os
 import random
 import time
+from collections import Counter
 from datetime import datetime
 from functools import partial
 
@@ -17,6 +18,7 @@ from trialsift.sources.csv_files import CsvExport
 from trialsift.sources.store import HistoryTable, SnapshotTable
 from trialsift.sources.tables import stream_table
 from trialsift.streaming import answers, updates
+from trialsift.streaming.changes import value_changes, version_table
 from trialsift.trial_table import TrialTable
 
 STREAMS = [
@@ -28,6 +30,7 @@ STREAMS = [
     (updates.follow_daily_quality, "trial_updates", HistoryTable, "append_new"),
     (updates.follow_daily_quality, "trial_updates", SnapshotTable, "replace"),
 ]
+VERSIONS = "key string, time bigint, serial bigint, value int"
 
 
 def made_up_rows(table):
@@ -133,6 +136,42 @@ def test_trials_with_neighbouring_numbers_are_counted_apart(spark, tmp_path):
         assert sorted(rows_of(live.final())) == expected
 
 
+def test_yearly_counts_of_odd_updates_need_no_python_on_the_executors(spark, tmp_path, capsys):
+    done = {"study_status": "COMPLETED", "conditions": "Diabetes", "completion_date": "2019-01-01"}
+    rows = [update(1, 1, None, **done), update(2, 1, "", **done), update(3, None, " ", **done)]
+    rows += [update(4, 1, "twice", **done)] * 2
+    rows += [update(5, None, "emptied", **done), update(6, None, "emptied")]
+    add_file(tmp_path, "trial_updates", rows)
+    arriving = stream_table(spark, str(tmp_path), "trial_updates")
+    live = answers.follow_topic_trials_by_year(arriving, str(tmp_path / "out"))
+    assert rows_of(live.final()) == [(2019, 2)]
+
+    live.query.explain()
+    plan = capsys.readouterr().out
+    assert "FileScan" in plan and "Pandas" not in plan and "Arrow" not in plan
+
+
+def test_changes_add_up_to_the_latest_values_across_a_merge_of_layers(spark, tmp_path):
+    rng = random.Random(9)
+    table = version_table(spark, str(tmp_path))
+    latest, counts = {}, Counter()
+    for number in range(1, 10):
+        # Few times and serials, so that versions come late and tie with those of earlier batches.
+        keys = rng.sample(range(80), 0 if number == 3 else 40)
+        rows = [(str(key), *rng.choices(range(3), k=2), rng.choice([None, 1, 2])) for key in keys]
+        for key, *version, value in rows:
+            if key not in latest or version > latest[key][0]:
+                latest[key] = version, value
+        for value, change in rows_of(value_changes(frame(spark, rows, VERSIONS), number, table)):
+            counts[value] += change
+        assert counts == Counter(value for _, value in latest.values() if value)
+
+
+def test_changes_are_refused_without_the_earlier_batches(spark, tmp_path):
+    with pytest.raises(ValueError, match="lacks batch 1"):
+        value_changes(frame(spark, [], VERSIONS), 2, version_table(spark, str(tmp_path)))
+
+
 def test_a_stopped_stream_of_merges_resumes_to_the_same_table(spark, tmp_path, monkeypatch):
     arrivals = made_up_rows("trial_updates")
     add_file(tmp_path, "trial_records", made_up_rows("trial_records"))

stream_completed_diabetes_by_year: track versions without Python

Symptom: The yearly counts took 7690 CPU seconds per GB of updates, 7345 of them in Python.
Evidence: 133 of 137 task seconds lay in the stage that called a pandas state function for every page of up to 11 trials.
Fix: A built-in aggregate finds each trial's newest version and the year it replaces, and appends them to a layered table. Later batches scan that table and shuffle only the trials that count. Streams started before this change need a new output folder.
Effect: at 1 GB of input CPU 1128 -> 186 s, shuffle 0.07 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 34 -> 42 MB; at 6 GB of input CPU 6014 -> 303 s, shuffle 0.41 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 37 -> 10 s, peak JVM execution memory of a task 36 -> 134 MB; with hot keys, at 1 GB of input CPU 1297 -> 188 s, shuffle 0.07 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 34 -> 42 MB.

@@ -4,6 +4,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from trialsift.analysis import Analysis, clean
 from trialsift.functions.columns import cols, is_filled
@@ -11,7 +12,7 @@ from trialsift.operators.frequency import most_frequent
 from trialsift.registry import DIABETES_TERMS, MIN_ROWS, TOP_K
 from trialsift.sources.store import SnapshotTable
 from trialsift.sources.tables import empty_table
-from trialsift.streaming.changes import value_changes
+from trialsift.streaming.changes import value_changes, version_table
 from trialsift.streaming.runner import LiveResult, start
 
 
@@ -60,13 +61,13 @@ def follow_topic_trials_by_year(
 ) -> LiveResult:
     """Question 4 over each trial's latest update, however late that arrives.
 
-    The state holds a version and a year per trial. When a trial's year changes it passes on -1 for
-    the old year and +1 for the new, so a batch rewrites only the pages of its own trials. Each
-    answer bears the number of the last batch in it, so a replayed batch is not added again.
+    ``output/versions`` holds a version and a year per trial, and a batch appends only its own. When
+    a trial's year changes it passes on -1 for the old year and +1 for the new. Each answer bears
+    the number of the last batch in it, so a replayed batch is not added again.
     """
     answer = SnapshotTable(updates.sparkSession, f"{output}/answer")
     analysis = Analysis(clean(updates.where(is_filled("nct_number"))), terms=terms)
-    # Python could not hold every timestamp, so times travel as numbers. Null sorts first.
+    # Times are kept as numbers. Null sorts first.
     age = F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ '1970-01-01'"), "updated_at")
     versions = analysis.trials.select(
         F.col("nct_number").alias("key"),
@@ -74,19 +75,19 @@ def follow_topic_trials_by_year(
         F.col("update_id").alias("serial"),
         analysis.topic_year().alias("value"),
     )
-    changes = value_changes(versions).toDF("completion_year", f"{topic}_trials")
+    known = version_table(updates.sparkSession, f"{output}/versions")
+    schema = StructType().add("completion_year", "integer").add(f"{topic}_trials", "long")
 
     def publish(batch: DataFrame, number: int) -> None:
         if answer.latest_number() >= number:
-            # The state moves on only if the batch is computed.
-            batch.write.format("noop").mode("append").save()
             return
-        year, count = cols(batch.columns)
-        counts = batch.union(answer.read(batch.schema)).groupBy(year).agg(F.sum(count))
-        answer.replace(counts.toDF(*batch.columns).where(count > 0), number)
+        changes = value_changes(batch, number, known).toDF(*schema.names)
+        year, count = cols(schema.names)
+        counts = changes.union(answer.read(schema)).groupBy(year).agg(F.sum(count))
+        answer.replace(counts.toDF(*schema.names).where(count > 0), number)
 
-    query = start(changes, output, "append", publish, interval, numbered=True)
-    return LiveResult(query, lambda: answer.read(changes.schema))
+    query = start(versions, output, "append", publish, interval, numbered=True)
+    return LiveResult(query, lambda: answer.read(schema))
 
 
 def _follow_counts(

@@ -1,55 +1,62 @@
 """Turning a stream of versions into changes to the counts of each key's latest value."""
 
-from collections import Counter
-from collections.abc import Iterator
-
-import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StructType
+
+from trialsift.operators.skew import Lookup
+from trialsift.operators.versions import latest_per_key
+from trialsift.sources.store import LayeredTable
+from trialsift.sources.workspace import materialize, stored
+
+_ORDER = ["time", "serial"]
+_STORED = "key string, time bigint, serial bigint, value int, replaced int, batch bigint"
+
 
-_VERSION = ["key", "time", "serial", "value"]
-_STATE = "key array<string>, time array<bigint>, serial array<bigint>, value array<int>"
-_CHANGES = "value int, change bigint"
+def version_table(spark: SparkSession, path: str) -> LayeredTable:
+    """Where ``value_changes`` keeps the versions. A layer holds one per key at most."""
+    schema = StructType.fromDDL(_STORED)
+    return LayeredTable(spark, path, schema, lambda rows: latest_per_key(rows, "key", _ORDER))
 
 
-def value_changes(versions: DataFrame) -> DataFrame:
-    """Each ``change`` in the number of keys whose latest version has a ``value``.
+def value_changes(versions: DataFrame, number: int, table: LayeredTable) -> DataFrame:
+    """Each ``change`` by a batch in the number of keys whose latest version has a ``value``.
 
     ``versions`` has a text ``key``, the non-null numbers ``time`` and ``serial`` that order its
     rows, and an integer ``value``, which is null where a version counts for nothing.
 
-    A call into Python costs far more than a key does, and registry numbers are given out in order.
-    So keys that differ only in a final digit share a page of the state, of 11 keys at most. A page
-    is rewritten whole, so larger ones would make scattered updates costly.
+    Batches are numbered from 1. Each is appended to ``table`` once, with the values that it
+    ``replaced``, so a replayed batch gives the same changes again.
     """
+    n_stored = table.latest_number()
+    if n_stored < number - 1:
+        raise ValueError(f"{table.path} lacks batch {n_stored + 1}; start again in a new folder")
+    if n_stored < number:
+        held = _contested(table.read(), versions) if n_stored else table.read()
+        table.append(_newer(versions, held).withColumn("batch", F.lit(number)))
+    own = table.read().where(F.col("batch") == number)
+    return own.selectExpr("stack(2, value, 1L, replaced, -1L) AS (value, change)").dropna()
 
-    def newest_of_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Drop superseded versions before the shuffle, so that a hot key is no burden."""
-        for batch in batches:
-            ordered = batch.sort_by([("time", "descending"), ("serial", "descending")])
-            yield ordered.take(pc.index_in(pc.unique(ordered["key"]), ordered["key"]))
-
-    def follow(
-        page: tuple, frames: Iterator[pd.DataFrame], state: GroupState
-    ) -> Iterator[pd.DataFrame]:
-        latest = {key: version for key, *version in zip(*state.get)} if state.exists else {}
-        changes = Counter()
-        for frame in frames:
-            for key, time, serial, value in zip(*(frame[name].tolist() for name in _VERSION)):
-                *held, old = latest.get(key, [None])
-                if [time, serial] > held:
-                    new = None if pd.isna(value) else int(value)
-                    latest[key] = [time, serial, new]
-                    changes[old] -= 1
-                    changes[new] += 1
-        state.update((list(latest), *map(list, zip(*latest.values()))))
-        if net := [(value, n) for value, n in changes.items() if n and value is not None]:
-            yield pd.DataFrame(net, columns=["value", "change"])
-
-    newest = versions.mapInArrow(newest_of_batch, versions.schema)
-    pages = newest.withColumn("page", F.regexp_replace("key", r"[0-9]\z", "")).groupBy("page")
-    never = GroupStateTimeout.NoTimeout
-    return pages.applyInPandasWithState(follow, _CHANGES, _STATE, "append", never)
+
+@stored
+def _contested(held: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The held versions of the arriving keys that have a value on either side.
+
+    No other key can change a count, so the rest of the history is dropped as it is scanned.
+    """
+    counted = held.where("value IS NOT NULL").selectExpr("key", "value", "false AS is_new")
+    sides = counted.union(arrived.selectExpr("key", "value", "true AS is_new"))
+    matters = (F.bool_or("is_new") & (F.count("value") > 0)).alias("matters")
+    keys = materialize(sides.groupBy("key").agg(matters).where("matters").select("key"))
+    return Lookup(keys, ["key"]).join(held, "left_semi", spread_by=["serial"])
+
+
+def _newer(arrived: DataFrame, held: DataFrame) -> DataFrame:
+    """Each key's latest arrival unless a held version is as new, and the value it ``replaced``."""
+    version = F.struct(*_ORDER, "value")
+    sides = arrived.select("key", version.alias("new")).unionByName(
+        held.select("key", version.alias("old")), allowMissingColumns=True
+    )
+    latest = sides.groupBy("key").agg(F.max("new").alias("new"), F.max("old").alias("old"))
+    newer = latest.where("old IS NULL OR (new.time, new.serial) > (old.time, old.serial)")
+    return newer.select("key", "new.*", F.col("old.value").alias("replaced"))
