@@ -1,12 +1,16 @@
+import re
+from collections import Counter
 from itertools import product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.samples import documents, odd_rows, prose
 from trialsift.llm import toxicity
+from trialsift.llm.batches import letter_words
 from trialsift.llm.near_copies import with_family_weight
 
 # Insults that are made up for the test.
@@ -100,6 +104,30 @@ def test_every_unconfirmed_text_takes_part_in_the_fit(spark, either_grouping):
     assert model.bias == pytest.approx(bias, abs=1e-6)
 
 
+def test_unwanted_words_are_counted_but_not_encoded():
+    words = letter_words(pa.array([" a, B a", None, "", "b"]), lambda found: pc.equal(found, "a"))
+    assert words.distinct.to_pylist() == ["a"] and words.owners.tolist() == [0, 0]
+    assert words.counts.tolist() == [3, 0, 0, 1]
+
+
+@pytest.mark.parametrize("text_type", [pa.string(), pa.large_string()])
+@pytest.mark.parametrize(
+    "known", [[], ["ab", "ab*", "abcd*", "abcé*", "zorblat", "ж*", "жужж*", "日本語", "😀*"]]
+)
+def test_features_match_brute_force_for_short_words_and_any_script(text_type, known):
+    texts = [None, "", " 12 *", "AB abc abcd abcde ab* abcéf abcè zorblat zorbling"]
+    texts += ["Ж жу жужжать жужелица", "日本語 日本 😀 😀😀", "nothing known", texts[-1]]
+    features = toxicity._features(pa.array(texts, text_type), known).to_pylist()
+    for text, found in zip(texts, features, strict=True):
+        words = re.findall("[a-z\x80-\U0010ffff]+", (text or "").lower())
+        counts = Counter(words + [f"{word[:4]}*" for word in words])
+        held = {place: counts[term] for place, term in enumerate(known) if term in counts}
+        expected = dict.fromkeys(held, 1.0)
+        for place, n in held.items():
+            expected[place + len(known)] = n * (20 / (len(words) + 20)) ** 0.5
+        assert {entry["feature"]: entry["value"] for entry in found} == pytest.approx(expected)
+
+
 def test_the_risk_on_clean_texts_is_kept_from_going_negative():
     # Each example has a term of its own, so an unchecked fit would memorise the confirmed ones.
     features = pa.array([[{"feature": number, "value": 1.0}] for number in range(100)])

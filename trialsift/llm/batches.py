@@ -1,6 +1,6 @@
 """Cutting Arrow batches of texts into words inside a task, a few megabytes at a time."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -16,6 +16,9 @@ _BLANK_OUT_ASCII_NON_LETTERS = bytes(
     byte if byte > 127 or chr(byte).isalpha() else ord(" ") for byte in range(256)
 )
 
+# From some words to whether each of them is wanted.
+WordTest = Callable[[pa.Array], pa.BooleanArray]
+
 
 class Words(NamedTuple):
     """The words of several texts, in reading order."""
@@ -46,23 +49,30 @@ def text_chunks(
             yield batch[rows]
 
 
-def split_words(texts: pa.Array) -> Words:
-    """The runs of anything but ASCII white space. A null text has none."""
+def split_words(texts: pa.Array, wanted: WordTest | None = None) -> Words:
+    """The runs of anything but ASCII white space. A null text has none.
+
+    Words that are not ``wanted`` are left out of everything but the ``counts``.
+    """
     lists = pc.ascii_split_whitespace(texts.fill_null(""))
     pieces = lists.flatten()
     filled = pc.not_equal(pieces, "")
-    encoded = pieces.filter(filled).dictionary_encode()
-    owners = pc.list_parent_indices(lists).filter(filled).to_numpy()
-    counts = np.bincount(owners, minlength=len(texts))
-    return Words(encoded.dictionary, encoded.indices.to_numpy(), owners, counts)
+    words, owners = pieces.filter(filled), pc.list_parent_indices(lists).filter(filled)
+    counts = np.bincount(owners.to_numpy(), minlength=len(texts))
+    if wanted:
+        kept = wanted(words)
+        words, owners = words.filter(kept), owners.filter(kept)
+    encoded = words.dictionary_encode()
+    return Words(encoded.dictionary, encoded.indices.to_numpy(), owners.to_numpy(), counts)
 
 
-def letter_words(texts: pa.Array) -> Words:
+def letter_words(texts: pa.Array, wanted: WordTest | None = None) -> Words:
     """The words in lower case, where ASCII digits and punctuation separate words as well."""
     lower = pc.utf8_lower(texts.fill_null(""))
     _, offsets, data = lower.buffers()
     blanked = pa.py_buffer(data.to_pybytes().translate(_BLANK_OUT_ASCII_NON_LETTERS))
-    return split_words(pa.Array.from_buffers(lower.type, len(lower), [None, offsets, blanked]))
+    letters = pa.Array.from_buffers(lower.type, len(lower), [None, offsets, blanked])
+    return split_words(letters, wanted)
 
 
 def word_hashes(words: Words) -> np.ndarray:

@@ -22,7 +22,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trialsift.llm.batches import chunk_ranges, letter_words, text_chunks
+from trialsift.llm.batches import Words, chunk_ranges, letter_words, text_chunks
 from trialsift.llm.near_copies import with_family_weight
 from trialsift.operators.skew import tasks_needed
 from trialsift.sources.workspace import materialize
@@ -209,7 +209,7 @@ def _telling_terms(texts: DataFrame, confirmed_share: float, prior: float) -> li
 
     def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
-            names, rows, terms, _ = _all_terms(chunk["text"])
+            names, rows, terms, _ = _all_terms(letter_words(chunk["text"]))
             weight = chunk["weight"].to_numpy()[rows]
             is_confirmed = chunk["confirmed"].to_numpy(zero_copy_only=False)[rows]
             sums = [np.bincount(terms, w).astype(float) for w in (weight, weight * is_confirmed)]
@@ -251,9 +251,8 @@ def _features_of(terms: list[str]) -> Column:
     return features("text")
 
 
-def _all_terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+def _all_terms(words: Words) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
     """The terms of some texts; and per term of each text, the two's numbers and its density."""
-    words = letter_words(texts)
     stems = pc.utf8_replace_slice(words.distinct, STEM_LETTERS, 2**31, "*")
     terms = pa.concat_arrays([words.distinct, stems]).dictionary_encode()
     of_word = terms.indices.to_numpy().reshape(2, -1)
@@ -265,9 +264,12 @@ def _all_terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.nd
 
 def _features(texts: pa.Array, known: list[str]) -> pa.ListArray:
     """Per text, a presence and a density for each of the ``known`` terms that it holds."""
+    # Only a word that opens as a known term does can give one, so no other is encoded or counted.
+    openings = _openings(pc.utf8_rtrim(pa.array(known, pa.string()), "*"))
     lists = []
     for chunk in (texts[some] for some in chunk_ranges(texts)):
-        names, rows, terms, density = _all_terms(chunk)
+        words = letter_words(chunk, lambda found: pc.is_in(_openings(found), openings))
+        names, rows, terms, density = _all_terms(words)
         place = pc.index_in(names, pa.array(known, names.type)).fill_null(-1).to_numpy()[terms]
         rows, density, place = (column[place >= 0] for column in (rows, density, place))
         numbers = np.column_stack([place, place + len(known)]).ravel()
@@ -278,6 +280,11 @@ def _features(texts: pa.Array, known: list[str]) -> pa.ListArray:
     return pa.concat_arrays(lists)
 
 
+def _openings(words: pa.Array) -> pa.Array:
+    """The first bytes of each word, few enough to lie within its stem in any script."""
+    return pc.binary_slice(words.cast(pa.binary()), 0, STEM_LETTERS)
+
+
 def _entries(features: pa.ListArray) -> list[np.ndarray]:
     """The rows, columns and values of a sparse matrix that has a list per row."""
     parts = [pc.list_parent_indices(features), *features.flatten().flatten()]
