@@ -2,12 +2,14 @@
 
 import itertools
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
 
 from tests import brute_force
-from tests.helpers import bag, frame, rows_of
+from tests.helpers import bag, frame, plan_of, rows_of
+from trialsift.operators import cooccurrence
 from trialsift.operators.components import connected_components
 from trialsift.operators.cooccurrence import item_families, item_pairs
 from trialsift.operators.skew import GROUP_LIMIT_SETTING
@@ -56,6 +58,28 @@ def test_overlapping_and_repeated_long_lists_match_brute_force(spark, min_rows):
     )
 
 
+def test_pairs_are_shuffled_as_numbers_by_tasks_that_follow_the_listings(spark, monkeypatch):
+    monkeypatch.setattr(cooccurrence, "_LISTINGS_PER_TASK", 2)
+    plan = plan_of(item_pairs(lists_table(spark, ["a|b"] * 1000), "text", "id"))
+    assert re.search(r"Exchange hashpartitioning\(code_a#\d+L, code_b#\d+L, \d+\)", plan)
+    assert "hashpartitioning(item" not in plan
+    assert re.search(r"Exchange hashpartitioning\(id#.*, 1000\)", plan)
+
+
+@pytest.mark.parametrize(
+    "rows, expected",
+    [
+        ([], []),
+        ([(1, None), (2, ""), (3, " | |"), (4, "a|a"), (5, "a|b")], []),
+        ([(1, "b|a"), (1, "b|a"), (None, " a|b|c"), (None, None), (2, "b")], [("a", "b", 3, 3, 4)]),
+    ],
+    ids=["no rows", "no pairs", "repeated and null ids"],
+)
+def test_pairs_of_odd_rows(spark, rows, expected):
+    table = frame(spark, rows, "id bigint, text string")
+    assert rows_of(item_pairs(table, "text", "id")) == expected
+
+
 def test_a_giant_list_is_not_paired_up(spark):
     """Forming its 1.8 billion pairs would not end in any reasonable time."""
     names = [f"item {n:05d}" for n in range(60_000)]

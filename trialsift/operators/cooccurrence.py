condition_pairs: count pairs as numbers and name them afterwards

Symptom: Pairing conditions wrote and read 107 MB of shuffle for 52 MB of records.
Evidence: 66 MB were 2.1 million partial pair counts that each carried both texts and both totals, although only 318,477 pairs qualify; regrouping the lists took 19 MB more.
Fix: Frequent conditions get a number that sorts as their text does. Lists and pairs travel as these numbers, in tasks sized by the number of listings, and only qualifying pairs are joined to their texts, without a broadcast. condition_families shares this code.
Effect: at 1 GB of input CPU 388 -> 371 s, shuffle 1.43 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.29 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 336 -> 316 MB; at 6 GB of input CPU 1934 -> 1318 s, shuffle 9.84 -> 5.43 GB, spill 5.41 -> 0.00 GB, read 2.00 -> 2.10 GB, longest task 41 -> 10 s, peak JVM execution memory of a task 1074 -> 478 MB; with hot keys, at 1 GB of input CPU 363 -> 346 s, shuffle 1.43 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.29 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 336 -> 316 MB.

@@ -7,8 +7,12 @@ The results are exact for lists of any length, yet the rows' items are not all p
   the pairs found elsewhere are looked up in that list. So a giant list costs its length, not the
   square of it, and a second one only what it shares with the first.
 * What then remains of a long list is spread over the tasks in tiles.
+* Items are paired and counted as numbers. Only the pairs that qualify get their texts back.
 """
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +25,9 @@ from trialsift.sources.workspace import materialize
 # A list of more items than this is long. No tile pairs up more than two blocks of this size.
 BLOCK_SIZE = 512
 
+# Lists take far fewer bytes than their pairs, so the tasks that pair them are sized by a count.
+_LISTINGS_PER_TASK = 250_000
+
 
 def item_pairs(
     df: DataFrame, column: str, id_column: str, min_rows: int = 2, block_size: int = BLOCK_SIZE
@@ -31,7 +38,7 @@ def item_pairs(
     """
     lists = _ItemLists(df, column, id_column, min_rows, block_size)
     # Every pair of a list that is itself on enough rows belongs to the result.
-    return lists.pairs(may_be_home=F.col("weight") < min_rows)
+    return lists.named(lists.pairs(may_be_home=F.col("weight") < min_rows))
 
 
 def item_families(
@@ -64,7 +71,8 @@ class _ItemLists:
     """The lists in one column of a table.
 
     ``support`` stores the number ``n`` of rows that list each ``item``, and ``long_members`` the
-    items of the long lists, if there are any.
+    items of the long lists, if there are any. ``frequent`` stores the items on enough rows with a
+    ``code``, a distinct number that sorts as the item does.
     """
 
     def __init__(
@@ -79,15 +87,20 @@ class _ItemLists:
             listed.groupBy("item").agg(F.count("*").alias("n"), F.max("place").alias("place"))
         )
         self.support = items.select("item", "n")
+        ordered = self.support.where(F.col("n") >= min_rows).orderBy("item")
+        self.frequent = materialize(ordered.withColumn("code", F.monotonically_increasing_id()))
         self.long_members = None
         if not items.where(F.col("place") >= block_size).isEmpty():
             long_texts = self.rows.where(F.octet_length("text") > 2 * block_size)
             members = _members(_distinct_lists(long_texts))
             self.long_members = materialize(members.where(F.col("list.size") > block_size))
 
-    def pairs(self, may_be_home: Column) -> DataFrame:
-        """The pairs on enough rows, with their counts, but for those that only a home lists."""
-        items = self.support.where(F.col("n") >= self.min_rows)
+    def pairs(self, may_be_home: Column, carried: Sequence[str] = ()) -> DataFrame:
+        """The pairs of codes on enough rows, with ``n_both``, but for those only a home lists.
+
+        The columns ``carried`` of ``frequent`` come along for both items.
+        """
+        items = self.frequent.select("item", "code", *carried)
         if self.long_members is None:
             pairs = self._paired(items, is_paired=F.lit(True))
         else:
@@ -95,20 +108,29 @@ class _ItemLists:
             homes = members.groupBy("item").agg(F.max("list").alias("home"))
             items = materialize(items.join(homes, "item", "left"))
             away = self._paired(items, is_paired=~F.col("list").eqNullSafe(F.col("home")))
-            pairs = _with_home_rows(away, members)
-        frequent = pairs.where(F.col("n_both") >= self.min_rows)
-        return frequent.select("item_a", "item_b", "n_both", "n_a", "n_b")
+            codes = items.where(F.col("home").isNotNull()).select("item", "code")
+            pairs = _with_home_rows(away, materialize(members.join(codes, "item").drop("item")))
+        return pairs.where(F.col("n_both") >= self.min_rows)
+
+    def named(self, pairs: DataFrame) -> DataFrame:
+        """Pairs of codes as ``item_a`` < ``item_b``, with ``n_both``, ``n_a`` and ``n_b``."""
+        return (
+            pairs.select("code_a", "code_b", "n_both")
+            .join(self.frequent.toDF("item_a", "n_a", "code_a"), "code_a")
+            .join(self.frequent.toDF("item_b", "n_b", "code_b"), "code_b")
+            .select("item_a", "item_b", "n_both", "n_a", "n_b")
+        )
 
     def links(self, one_in: int) -> DataFrame:
         """Enough links between items to connect every family."""
         commoner = F.greatest("n_a", "n_b")
         # The first test follows from the second, but Spark can apply it before pairs are counted.
-        links = (
-            self.pairs(may_be_home=F.lit(True))
+        close = (
+            self.pairs(may_be_home=F.lit(True), carried=["n"])
             .where(F.least("n_a", "n_b") * one_in >= commoner)
             .where(F.col("n_both") * one_in >= commoner)
-            .select("item_a", "item_b")
         )
+        links = self.named(close).select("item_a", "item_b")
         if self.long_members is None:
             return links
         # A repeated list alone links all its items that are rare enough. A star joins the same.
@@ -118,20 +140,26 @@ class _ItemLists:
         return links.union(bound.select(F.min("item").over(Window.partitionBy("list")), "item"))
 
     def _paired(self, items: DataFrame, is_paired: Column) -> DataFrame:
-        """``n_both`` for pairs of ``items``, whose columns come twice, ending in _a and _b."""
+        """``n_both`` for pairs of ``items``, whose columns but the text come as _a and _b."""
         known = Lookup(items, ["item"])
         lists = known.prepared(_distinct_lists(self.rows))
         members = known.join(_members(lists), "inner", spread_by=["list"]).where(is_paired)
-        first, second = ([f"{name}_{side}" for name in items.columns] for side in "ab")
+        entry = items.drop("item").columns
+        first, second = ([f"{name}_{side}" for name in entry] for side in "ab")
         return (
-            _tiles(members, F.struct(*items.columns), self.block_size)
+            _tiles(members, entry, self.block_size, self._pairing_tasks())
             .select("weight", "right", F.inline("left").alias(*first))
             .select("weight", *first, F.inline("right").alias(*second))
-            .where(F.col("item_a") < F.col("item_b"))
+            .where(F.col("code_a") < F.col("code_b"))
             .groupBy(*first, *second)
             .agg(F.sum("weight").alias("n_both"))
         )
 
+    def _pairing_tasks(self) -> int:
+        n_listings = self.frequent.agg(F.sum("n")).first()[0] or 0
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        return max(cores, math.ceil(n_listings / _LISTINGS_PER_TASK))
+
 
 def _distinct_lists(rows: DataFrame) -> DataFrame:
     """Each ``text`` of several pieces once, with an ``id`` and its number of rows as ``weight``."""
@@ -146,16 +174,20 @@ def _members(lists: DataFrame) -> DataFrame:
     return sized.select("list", "weight", F.posexplode("items").alias("place", "item"))
 
 
-def _tiles(members: DataFrame, entry: Column, block_size: int) -> DataFrame:
+def _tiles(members: DataFrame, entry: Sequence[str], block_size: int, n_tasks: int) -> DataFrame:
     """One row per list and pair of its blocks, with their entries as ``left`` and ``right``."""
-    block, other = F.floor(F.col("place") / block_size), F.col("other_block")
+    own_block = F.floor(F.col("place") / block_size).alias("block")
     last_block = F.floor((F.col("list.size") - 1) / block_size)
+    every_block = F.explode(F.sequence(F.lit(0), last_block)).alias("other_block")
+    block, other = F.col("block"), F.col("other_block")
     return (
-        members.withColumn("other_block", F.explode(F.sequence(F.lit(0), last_block)))
-        .groupBy("list.id", "weight", F.least(block, other), F.greatest(block, other))
+        members.select("list.id", "weight", own_block, every_block, *entry)
+        .withColumns({"low": F.least(block, other), "high": F.greatest(block, other)})
+        .repartition(n_tasks, "id", "low", "high")
+        .groupBy("id", "low", "high", "weight")
         .agg(
-            F.collect_list(F.when(block <= other, entry)).alias("left"),
-            F.collect_list(F.when(block >= other, entry)).alias("right"),
+            F.collect_list(F.when(block <= other, F.struct(*entry))).alias("left"),
+            F.collect_list(F.when(block >= other, F.struct(*entry))).alias("right"),
         )
     )
 
@@ -166,8 +198,8 @@ def _with_home_rows(pairs: DataFrame, members: DataFrame) -> DataFrame:
     A list with both items is no longer than the home of either, so only the shorter home can be it.
     """
     home = F.least("home_a", "home_b")
-    guest = F.when(home == F.col("home_a"), F.col("item_b")).otherwise(F.col("item_a"))
-    listed = Lookup(members.select("list", "item", "weight"), ["list", "item"])
-    asked = listed.prepared(pairs).withColumns({"list": home, "item": guest})
-    found = listed.join(asked, "left", spread_by=["item_a", "item_b"])
+    guest = F.when(home == F.col("home_a"), F.col("code_b")).otherwise(F.col("code_a"))
+    listed = Lookup(members.select("list", "code", "weight"), ["list", "code"])
+    asked = listed.prepared(pairs).withColumns({"list": home, "code": guest})
+    found = listed.join(asked, "left", spread_by=["code_a", "code_b"])
     return found.withColumn("n_both", F.col("n_both") + F.coalesce("weight", F.lit(0)))
